@@ -35,7 +35,7 @@ BOX_COLUMNS = Box._fields
 
 
 def in_box(box: Box | None = None) -> Column:
-    """Whether the row's ``lat`` and ``lon`` lie in ``box``, or else in the row's own box columns."""
+    """Whether the row's ``lat`` and ``lon`` lie in ``box``, or else in its own box columns."""
     lat_min, lon_min, lat_max, lon_max = box or map(F.col, BOX_COLUMNS)
     return F.col("lat").between(lat_min, lat_max) & F.col("lon").between(lon_min, lon_max)
 

@@ -29,6 +29,7 @@ TRAILING_PUNCTUATION = ",.!?:-)"
 
 # Only spaces and line breaks separate tokens; tabs and no-break spaces stay inside them.
 _TOKEN_CHARACTER = r"[^ \r\n]"
+_MARK = f"[{re.escape(TRAILING_PUNCTUATION)}]"
 
 
 @dataclass(frozen=True)
@@ -128,17 +129,17 @@ def tags_of(text: Column, rules: TagRules = DEFAULT_RULES) -> Column:
     return F.transform(valid, lambda token: clean_tag(token, rules))
 
 
-def as_term(token: Column) -> Column:
-    """A token in the form in which it is compared with tracked terms."""
-    return F.lower(strip_punctuation(token))
+def words_of(text: Column) -> Column:
+    """A text's distinct tokens as they are compared with terms: lower case, less a final mark."""
+    bare = F.regexp_replace(F.lower(text), f"{_MARK}(?!{_TOKEN_CHARACTER})", "")
+    return F.array_distinct(tokens(bare))
 
 
 def _term_pattern(terms: Iterable[str]) -> str:
-    """Matches, in lower-case text, each whole token whose :func:`as_term` form is a term."""
+    """Matches, in lower-case text, each whole token that is a term once a final mark is off."""
     usable = sorted({term.lower() for term in terms if re.fullmatch(f"{_TOKEN_CHARACTER}+", term)})
     choices = "|".join(map(re.escape, usable)) or "(?!)"
-    mark = f"[{re.escape(TRAILING_PUNCTUATION)}]"
-    return f"(?<!{_TOKEN_CHARACTER})({choices})(?:{mark}|(?<!{mark}))(?!{_TOKEN_CHARACTER})"
+    return f"(?<!{_TOKEN_CHARACTER})({choices})(?:{_MARK}|(?<!{_MARK}))(?!{_TOKEN_CHARACTER})"
 
 
 def has_term(text: Column, terms: Iterable[str] = TRACKED_TERMS) -> Column:

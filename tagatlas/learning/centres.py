@@ -71,7 +71,8 @@ def learn_centres(points: DataFrame, count: int, iterations: int = 20, seed: int
         points.sparkSession.range(0, 1, 1, 1)
         .select(F.posexplode(listed).alias("centre", "at"))
         .join(served, "centre", "left")
-        .select("centre", F.col("at")[0].alias("lat"), F.col("at")[1].alias("lon"), or_zero("posts"))
+        .withColumns({"lat": F.col("at")[0], "lon": F.col("at")[1]})
+        .select("centre", "lat", "lon", or_zero("posts"))
     )
 
 

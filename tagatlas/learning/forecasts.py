@@ -84,11 +84,31 @@ def forecast_tag_counts(
     )
 
 
-def _daily_pace(days: int) -> Column:
-    """A county's mean daily increase over the reports of its last ``days`` days; 0 if it fell."""
-    recent = Window.partitionBy("county_id").orderBy("day").rangeBetween(-days, 0)
-    rise = F.col("cases") - F.first("cases").over(recent)
-    return F.greatest(F.try_divide(rise, F.col("day") - F.first("day").over(recent)), F.lit(0.0))
+def _origins(values: DataFrame, horizon: int) -> DataFrame:
+    """Each report with what was known by its day, and the ``outcomes`` of the days after it.
+
+    Paces are median daily increases, and ``blip`` is how far the report lies from the median of
+    what it and the two before it imply. So one restated total bends neither trend nor level.
+    """
+    days = Window.partitionBy("county_id").orderBy("day")
+    cases, day = F.col("cases"), F.col("day")
+    rise = (cases - F.lag(cases).over(days)) / (day - F.lag(day).over(days))
+    outcome = F.struct(day.alias("target"), cases.alias("actual"))
+
+    def pace(span: int) -> Column:
+        return F.greatest(F.percentile("rise", 0.5).over(days.rangeBetween(1 - span, 0)), F.lit(0))
+
+    def implied(back: int) -> Column:
+        elapsed = day - F.lag(day, back).over(days)
+        return F.coalesce(F.lag(cases, back).over(days) + F.col("pace") * elapsed, cases)
+
+    return (
+        values.withColumn("rise", rise)
+        .withColumns({"pace": pace(horizon), "long_pace": pace(2 * horizon)})
+        .withColumn("blip", cases - F.sort_array(F.array(cases, implied(1), implied(2)))[1])
+        .withColumn("outcomes", F.collect_list(outcome).over(days.rangeBetween(1, horizon)))
+        .withColumn("is_last", F.lead(day).over(days).isNull())
+    )
 
 
 def _with_projections(origins: DataFrame, horizon: int) -> DataFrame:
@@ -112,26 +132,15 @@ def forecast_county_cases(reports: DataFrame, horizon: int = 7) -> DataFrame:
         last=F.max("day"),
     )
     last_day = F.lit(span["last"]).cast("int")
-    days = Window.partitionBy("county_id").orderBy("day")
-    outcome = F.struct(F.col("day").alias("target"), F.col("cases").alias("actual"))
-    origins = materialize(
-        values.where(F.col("day") <= last_day - horizon).withColumns(
-            {
-                "pace": _daily_pace(horizon),
-                "long_pace": _daily_pace(2 * horizon),
-                "outcomes": F.collect_list(outcome).over(days.rangeBetween(1, horizon)),
-                "is_last": F.lead("day").over(days).isNull(),
-            }
-        )
-    )
+    origins = materialize(_origins(values.where(F.col("day") <= last_day - horizon), horizon))
     training = _with_projections(origins.select("*", F.inline("outcomes")), horizon)
     increase = fit_least_absolute(
         training.withColumn("increase", F.col("actual") - F.col("cases")),
         "increase",
-        {"short": 1.0, "long": 0.0, "bend": 0.0},
+        {"short": 1.0, "long": 0.0, "bend": 0.0, "blip": 0.0},
     )
     test_days = F.explode(F.sequence(last_day - horizon + 1, last_day)).alias("target")
-    predicted = F.greatest(F.col("cases") + increase, F.col("cases"), F.lit(0.0))
+    predicted = F.greatest(F.col("cases") + increase, F.lit(0.0))
     return (
         _with_projections(origins.where("is_last").select("*", test_days), horizon)
         .join(values.toDF("county_id", "target", "actual"), ["county_id", "target"], "left")

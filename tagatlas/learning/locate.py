@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.common import once
-from tagatlas.learning.text import evidence, in_units, is_held_out, surprise, words_of
+from tagatlas.functions.tags import words_of
+from tagatlas.learning.text import evidence, in_units, is_held_out, surprise
 from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.subscriptions import region_index
 from tagatlas.scratch import materialize
@@ -37,8 +38,13 @@ class Locator(NamedTuple):
         return posts.join(best, "post_id", "left").withColumn("predicted_abbr", predicted)
 
 
-def train_locator(labelled: DataFrame, min_surprise: float = 10, smoothing: float = 3) -> Locator:
-    """Learn from posts that have ``words`` and a ``region``."""
+def train_locator(
+    labelled: DataFrame, min_lift: float = 3, min_surprise: float = 10, smoothing: float = 3
+) -> Locator:
+    """Learn from posts that have ``words`` and a ``region``.
+
+    A clue is ``min_lift`` times commoner in its region than overall, and not just by chance.
+    """
     sizes = measure(labelled.groupBy("region").agg(F.count("*").alias("size")))
     total, largest = sizes.frame.agg(F.sum("size"), F.max(F.struct("size", "region"))).first()
     largest_size, commonest = largest or (None, None)
@@ -52,7 +58,7 @@ def train_locator(labelled: DataFrame, min_surprise: float = 10, smoothing: floa
     )
     clues = (
         lookup(counts.where(hits > 1), sizes, "region")
-        .where(surprise(hits, uses * rate) >= min_surprise)
+        .where((hits >= min_lift * uses * rate) & (surprise(hits, uses * rate) >= min_surprise))
         .select(
             "word",
             "region",

@@ -1,52 +1,23 @@
 """Finding hashtags that mean the same from the words around them."""
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagatlas.functions.common import once
-from tagatlas.functions.tags import DEFAULT_RULES, TagRules, canonical_tag, tags_of
-from tagatlas.learning.text import surprise, words_of
-from tagatlas.operators.joins import Measured, lookup, measure
+from tagatlas.functions.tags import DEFAULT_RULES, TagRules, canonical_tag
+from tagatlas.learning.contexts import build_corpus, tag_contexts
+from tagatlas.operators.joins import lookup
 from tagatlas.operators.ranking import first_per_group
-from tagatlas.scratch import materialize, materialize_with
 
-
-def _usage(documents: DataFrame, items: str, item: str, count: str, min_posts: int) -> Measured:
-    uses = documents.select(F.explode(items).alias(item))
-    return measure(uses.groupBy(item).agg(F.count("*").alias(count)).where(F.col(count) >= min_posts))
-
-
-def _contexts(documents: DataFrame, total: int, min_posts: int, min_surprise: float) -> DataFrame:
-    """Each tag as a unit vector over the words that occur with it clearly more than by chance."""
-    tags = _usage(documents, "tags", "tag", "posts", min_posts)
-    words = _usage(documents, "words", "word", "word_posts", min_posts)
-    tagged = lookup(documents.withColumn("tag", F.explode("tags")).drop("tags"), tags, "tag")
-    meetings = (
-        lookup(tagged.withColumn("word", F.explode("words")).drop("words"), words, "word")
-        .groupBy("tag", "posts", "word", "word_posts")
-        .count()
-    )
-    excess = surprise(F.col("count"), F.col("posts") / total * F.col("word_posts"))
-    telling = materialize(
-        meetings.where((F.col("count") > 1) & (excess >= min_surprise)).select(
-            "tag", "posts", "word", excess.alias("excess")
-        )
-    )
-    lengths = telling.groupBy("tag").agg(F.sum("excess").alias("squared_length"))
-    weight = F.sqrt(F.col("excess") / F.col("squared_length")).alias("weight")
-    return lookup(telling, lengths, "tag").select("tag", "posts", "word", weight)
+_MENTION_TAG_OR_LINK = "^@|#|://"
 
 
 def related_tags(
     posts: DataFrame,
     limit: int = 3,
     min_similarity: float = 0.2,
-    min_posts: int = 5,
     established_one_in: int = 2000,
-    min_surprise: float = 6,
     rules: TagRules = DEFAULT_RULES,
 ) -> DataFrame:
     """For each lower-cased tag, the commoner established tags that are used among the same words.
@@ -55,29 +26,18 @@ def related_tags(
     be at most ``established_one_in`` of those, and every tag is compared with all of them, exactly.
     The alias list is not applied, so pairs that are ``already_aliases`` show that the model works.
     """
-    as_written = replace(rules, aliases=(), fold_case=True)
-    plain_words = F.filter(words_of(F.col("text")), lambda word: ~word.rlike("^@|#|://"))
-    documents, corpus = materialize_with(
-        posts.select("post_id", "text")
-        .distinct()
-        .withColumn("tags", once(F.array_distinct(tags_of(F.col("text"), as_written))))
-        .where(F.array_size("tags") > 0)
-        .select("tags", plain_words.alias("words")),
-        posts=F.count("*"),
-        uses=F.sum(F.size("tags")),
-    )
-    contexts = _contexts(documents, corpus["posts"], min_posts, min_surprise)
-    established = contexts.where(
-        F.col("posts") >= math.ceil((corpus["uses"] or 0) / established_one_in)
-    ).toDF("related_tag", "related_posts", "word", "related_weight")
+    corpus = build_corpus(posts, replace(rules, aliases=(), fold_case=True))
+    contexts = tag_contexts(corpus, ~F.col("word").rlike(_MENTION_TAG_OR_LINK)).drop("explained")
+    established = contexts.where(F.col("posts") >= corpus.posts_for_share(established_one_in))
+    targets = established.toDF("related_tag", "related_posts", "word", "related_weight")
 
     similarity = F.round(F.sum(F.col("weight") * F.col("related_weight")), 6).alias("similarity")
     pairs = (
-        lookup(contexts, established, "word")
+        lookup(contexts, targets, "word")
         .where(F.struct("related_posts", "related_tag") > F.struct("posts", "tag"))
         .groupBy("tag", "posts", "related_tag", "related_posts")
-        .agg(similarity)
-        .where(F.col("similarity") >= min_similarity)
+        .agg(similarity, F.count("*").alias("shared_words"))
+        .where((F.col("similarity") >= min_similarity) & (F.col("shared_words") > 1))
     )
     listed = canonical_tag(F.col("tag"), rules) == canonical_tag(F.col("related_tag"), rules)
     return (

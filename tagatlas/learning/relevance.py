@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.common import once
-from tagatlas.functions.tags import TRACKED_TERMS
-from tagatlas.learning.text import EVIDENCE_UNITS, evidence, is_held_out, words_of
+from tagatlas.functions.tags import TRACKED_TERMS, words_of
+from tagatlas.learning.text import EVIDENCE_UNITS, evidence, is_held_out
 from tagatlas.operators.joins import lookup
 from tagatlas.scratch import materialize, materialize_with
 

@@ -3,20 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagatlas.functions.tags import as_term, tokens
-
 HOLD_OUT_ONE_IN = 5
 # Evidence is summed in whole millionths: unlike doubles, integers add up the same in any order.
 EVIDENCE_UNITS = 1_000_000
 
 
-def words_of(text: Column) -> Column:
-    """The distinct words and hashtags of a text, in lower case and without final punctuation."""
-    return F.array_remove(F.array_distinct(F.transform(tokens(text), as_term)), "")
-
-
 def is_held_out() -> Column:
-    """Whether a post is kept out of training, so that the model can be judged on it."""
+    """Whether a post is kept out of training, so that the model can be tested on it."""
     return F.col("post_id") % HOLD_OUT_ONE_IN == 0
 
 

@@ -1,75 +1,91 @@
-"""The themes behind posts' words and hashtags, by latent Dirichlet allocation."""
+"""The themes behind posts' words and hashtags, and each region's mix of them.
 
-import math
+A single post is too short to reveal a theme, but all posts with one hashtag together do. So the
+established hashtags are clustered by their contexts, a theme's words are those that its hashtags
+explain, and through those words every post counts, whether it has a hashtag or not.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagatlas.functions.common import once
-from tagatlas.learning.text import words_of
+from tagatlas.functions.tags import DEFAULT_RULES, TagRules
+from tagatlas.learning.contexts import build_corpus, tag_contexts
+from tagatlas.operators.joins import lookup, measure
+from tagatlas.operators.ranking import first_per_group
 from tagatlas.operators.subscriptions import region_index
-from tagatlas.scratch import materialize_with
+from tagatlas.scratch import materialize, materialize_with
+
+_SCHEMA = "abbr STRING, theme INT, share DOUBLE, lift DOUBLE, terms STRING"
+_MENTION_OR_LINK = "^@|://"
+# Hashing words into this many signed buckets keeps the angles between contexts, at a fixed width.
+_DIMENSIONS = 512
+# Seeding draws random numbers per partition, so a fixed layout makes a rerun find the same themes.
+_TRAINING_TASKS = 4
+
 
-_SCHEMA = "abbr STRING, theme INT, share DOUBLE, posts BIGINT, terms STRING"
-_POSTS_PER_TASK = 250_000
-_FEWEST_TASKS = 8
-_FEWEST_POSTS_PER_STEP = 8000
+def _cluster_tags(contexts: DataFrame, themes: int, seed: int) -> DataFrame:
+    """The ``theme`` of each ``tag``, by k-means on its hashed context."""
+    code = F.xxhash64("word")
+    signed = F.round(F.sum(F.signum(code) * F.col("weight")), 6).alias("value")
+    values = F.transform(
+        F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1)),
+        lambda bucket: F.coalesce(F.col("buckets")[bucket], F.lit(0.0)),
+    )
+    vectors = materialize(
+        contexts.groupBy("tag", F.pmod(code, F.lit(_DIMENSIONS)).alias("bucket"))
+        .agg(signed)
+        .groupBy("tag")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "value"))).alias("buckets"))
+        .select("tag", array_to_vector(values).alias("features"))
+    )
+    examples = vectors.repartition(_TRAINING_TASKS, "tag").sortWithinPartitions("tag")
+    model = KMeans(k=themes, seed=seed, predictionCol="theme").fit(examples)
+    return model.transform(vectors).select("tag", "theme")
 
 
-def _vocabulary(documents: DataFrame, size: int, min_posts: int, max_posts: float) -> list[str]:
-    """The commonest words, less those so common that they say nothing about a theme."""
-    usage = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(min_posts, max_posts))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").select("word").take(size)]
+def _name_themes(word_shares: DataFrame, terms: int) -> DataFrame:
+    leading = first_per_group(word_shares, ["theme"], [F.desc("salience"), "word"], terms)
+    words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leading.groupBy("theme").agg(F.array_join(words, " ").alias("terms"))
 
 
 def discover_themes(
     posts: DataFrame,
     regions: DataFrame,
     themes: int = 24,
-    vocabulary_size: int = 10_000,
-    min_posts: int = 5,
-    max_share: float = 0.04,
-    steps: int = 20,
+    established_one_in: int = 1000,
+    terms: int = 10,
     seed: int = 0,
+    rules: TagRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each region's mean ``share`` of every theme, over its ``posts`` that have a known word.
+    """Each region's ``share`` of every theme, and its ``lift`` over the share in all regions.
 
-    ``terms`` names a theme by its ten most likely words. All distinct posts train the model, placed
-    or not. Its size is ``themes`` times ``vocabulary_size``, whatever the size of the input.
+    ``terms`` names a theme by its most characteristic words and hashtags.
     """
-    documents, corpus = materialize_with(
-        posts.select("post_id", "lat", "lon", "text")
-        .where(F.col("text").isNotNull())
-        .distinct()
-        .select("post_id", "lat", "lon", once(words_of(F.col("text"))).alias("words")),
-        posts=F.count("*"),
-    )
-    words = _vocabulary(documents, vocabulary_size, min_posts, max_share * corpus["posts"])
-    if not words:
+    corpus = build_corpus(posts, replace(rules, fold_case=True), "lat", "lon")
+    is_context = ~F.col("word").rlike(_MENTION_OR_LINK) & ~F.col("word").isin(list(rules.aliases))
+    contexts = tag_contexts(corpus, is_context, corpus.posts_for_share(established_one_in))
+    if contexts.isEmpty():
         return posts.sparkSession.createDataFrame([], _SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(words, "words", "features")
-    # Each step draws its posts per partition, so the layout may depend on the data alone.
-    tasks = max(_FEWEST_TASKS, math.ceil(corpus["posts"] / _POSTS_PER_TASK))
-    examples = counter.transform(documents).repartition(tasks, "post_id")
-    share_per_step = min(1.0, max(1 / steps, _FEWEST_POSTS_PER_STEP / corpus["posts"]))
-    model = LDA(
-        k=themes, maxIter=steps, subsamplingRate=share_per_step, learningOffset=1.0, seed=seed
-    ).fit(examples.sortWithinPartitions("post_id"))
-
-    names = [
-        " ".join(words[index] for index in theme.termIndices)
-        for theme in sorted(model.describeTopics(10).collect())
-    ]
-    mixes = model.transform(counter.transform(region_index(regions).join(documents)))
+    word_shares = measure(
+        lookup(contexts, _cluster_tags(contexts, themes, seed), "tag")
+        .groupBy("theme", "word")
+        .agg(F.max("explained").alias("explained"), F.round(F.sum("weight"), 6).alias("salience"))
+    )
+    placed = region_index(regions).join(corpus.documents)
+    used = lookup(placed.select("abbr", F.explode("words").alias("word")), word_shares, "word")
+    masses, overall = materialize_with(
+        used.groupBy("abbr", "theme").agg(F.sum("explained").alias("mass")), mass=F.sum("mass")
+    )
+    share = F.col("mass") / F.sum("mass").over(Window.partitionBy("abbr"))
+    lift = share * F.lit(overall["mass"]) / F.sum("mass").over(Window.partitionBy("theme"))
     return (
-        mixes.select("abbr", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "p"))
-        .where(F.col("p") > 0)
-        .groupBy("abbr", "theme")
-        .agg(F.round(F.avg("p"), 6).alias("share"), F.count("*").alias("posts"))
-        .withColumn("terms", F.lit(names)[F.col("theme")])
+        masses.withColumns({"share": F.round(share, 6), "lift": F.round(lift, 6)})
+        .join(_name_themes(word_shares.frame, terms), "theme")
+        .select("abbr", "theme", "share", "lift", "terms")
     )

@@ -16,24 +16,35 @@ from tagatlas.functions.geometry import (
 from tagatlas.operators.joins import Measured, lookup, row_size
 from tagatlas.scratch import materialize
 
-_CELL_DEGREES = (1 / 16, 1 / 4, 1.0, 4.0, 16.0, 64.0)
+# The coarsest grid has so few cells that even boxes around the whole globe fit it.
+_CELL_DEGREES = [1 / 16, 1 / 4, 1.0, 4.0, 16.0, 64.0]
 _CELLS_PER_ROW = 8192
 _MEAN_CELLS_PER_BOX = 48
 # A slab is this many average edges tall: few edges to test per point, few copies of each edge.
 _EDGES_PER_SLAB = 2
 
 
-def _cell_row(lat: str | Column, degrees: float) -> Column:
+def _cell_row(lat: Column | str, degrees: Column | float) -> Column:
     return F.floor(F.least(F.greatest(lat, F.lit(-90.0)), F.lit(90.0)) / degrees)
 
 
-def _cell_column(lon: str | Column, degrees: float) -> Column:
+def _cell_column(lon: Column | str, degrees: Column | float) -> Column:
     return F.floor(F.least(F.greatest(lon, F.lit(-180.0)), F.lit(180.0)) / degrees)
 
 
-def _cells_covered(degrees: float) -> Column:
-    rows = _cell_row("lat_max", degrees) - _cell_row("lat_min", degrees) + 1
-    return rows * (_cell_column("lon_max", degrees) - _cell_column("lon_min", degrees) + 1)
+def _choose_grid(boxes: DataFrame) -> tuple[float, int, int]:
+    """The cell size in degrees, and the rows and bytes that an index of the boxes then has."""
+    degrees = F.col("_degrees")
+    height = _cell_row("lat_max", degrees) - _cell_row("lat_min", degrees) + 1
+    cells = height * (_cell_column("lon_max", degrees) - _cell_column("lon_min", degrees) + 1)
+    grids = (
+        boxes.withColumn("_size", row_size(boxes))
+        .withColumn("_degrees", F.explode(F.lit(_CELL_DEGREES)))
+        .groupBy(degrees)
+        .agg(F.sum(cells), F.sum(cells * F.col("_size")), F.avg(cells).alias("per_box"))
+    )
+    fitting = [grid[:3] for grid in grids.collect() if grid.per_box <= _MEAN_CELLS_PER_BOX]
+    return min(fitting, default=(_CELL_DEGREES[-1], 0, 0))
 
 
 class BoxIndex:
@@ -49,7 +60,7 @@ class BoxIndex:
         boxes = boxes.where(box_holds_any_point())
         self._keys = ["_cell", *keys]
         self._labels = [name for name in boxes.columns if name not in (*BOX_COLUMNS, *keys)]
-        self._degrees, rows, size = self._choose_grid(boxes)
+        self._degrees, rows, size = _choose_grid(boxes)
 
         def covered(position, low: str, high: str) -> Column:
             return F.explode(
@@ -64,21 +75,7 @@ class BoxIndex:
         )
         self._cells = Measured(cells, rows, size)
 
-    @staticmethod
-    def _choose_grid(boxes: DataFrame) -> tuple[float, int, int]:
-        """The cell size to use, and the rows and bytes of the index at that size."""
-        entries = F.array(*map(_cells_covered, _CELL_DEGREES))
-        grids = (
-            boxes.select(row_size(boxes).alias("size"), F.posexplode(entries).alias("grid", "cells"))
-            .groupBy("grid")
-            .agg(F.sum("cells"), F.sum(F.col("cells") * F.col("size")), F.avg("cells"))
-        )
-        for grid, rows, size, mean_cells in sorted(grids.collect()):
-            if mean_cells <= _MEAN_CELLS_PER_BOX:
-                return _CELL_DEGREES[grid], rows, size
-        return _CELL_DEGREES[-1], 0, 0
-
-    def _cell(self, lat: str | Column, lon: str | Column) -> Column:
+    def _cell(self, lat: Column | str, lon: Column | str) -> Column:
         return _cell_row(lat, self._degrees) * _CELLS_PER_ROW + _cell_column(lon, self._degrees)
 
     def join(self, points: DataFrame) -> DataFrame:

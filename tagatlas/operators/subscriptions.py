@@ -13,10 +13,9 @@ from tagatlas.functions.tags import (
     DEFAULT_RULES,
     TRACKED_TERMS,
     TagRules,
-    as_term,
     has_term,
     matched_terms,
-    tokens,
+    words_of,
 )
 from tagatlas.operators.spatial import BoxIndex
 from tagatlas.operators.tags import explode_tags
@@ -188,8 +187,8 @@ def match_subscriptions(subscriptions: DataFrame, posts: DataFrame) -> DataFrame
         .where(F.col("term") != "")
         .select("subscription_id", "term", "lang", "box.*")
     )
-    used = posts.withColumn("token", F.explode(tokens(F.col("text")))).select(
-        "post_id", "lang", "lat", "lon", once(as_term(F.col("token"))).alias("term")
+    used = posts.select(
+        "post_id", "lang", "lat", "lon", F.explode(words_of(F.col("text"))).alias("term")
     )
     return (
         BoxIndex(wanted, keys=["term", "lang"])

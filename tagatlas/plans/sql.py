@@ -78,8 +78,11 @@ def json_number(document: str, path: str) -> str:
 
 
 def json_object(text: str) -> str:
-    """A text as JSON if it is one object."""
-    return f"if(json_type(try_cast({text} AS JSON)) = 'OBJECT', try_cast({text} AS JSON), NULL)"
+    """A text as JSON if it is one object, without the trailing commas and NaNs DuckDB allows."""
+    outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
+    strict = rf"NOT regexp_matches({outside_strings}, ',\s*[\]}}]|(?i:nan|inf)')"
+    parsed = f"try_cast({text} AS JSON)"
+    return f"if({strict} AND json_type({parsed}) = 'OBJECT', {parsed}, NULL)"
 
 
 def polygons(geometry: str) -> str:

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a result out cuts its lineage, survives the loss of any executor and tells the planner its
-true size, which estimates stop doing after a few rounds of an iterative job.
+true size, which estimates stop doing after a few passes of an iterative job.
 """
 
 import tempfile

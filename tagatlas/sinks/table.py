@@ -113,7 +113,7 @@ class Table:
         return self._rows(version.writes, wanted)
 
     def read_raw_lines(self) -> DataFrame:
-        """The unparsed lines of a partitioned table: partition value, ``file_name`` and ``value``."""
+        """A partitioned table's unparsed lines: partition value, ``file_name`` and ``value``."""
         version = self._current()
         label = F.coalesce(f"by_{version.partition_by}", F.lit(""))
         return self._scan(version.writes, "text", "value STRING").select(
@@ -196,8 +196,9 @@ class Table:
         labels = []
         if column := self._known.partition_by:
             labels = [f"by_{column}"]
+            frame = frame.withColumn(*labels, _folder_label(F.col(column)))
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            frame = frame.withColumn(*labels, _folder_label(F.col(column))).hint("rebalance", *labels)
+            frame = frame.hint("rebalance", *labels)
         if self._sort_by:
             frame = frame.sortWithinPartitions(*labels, *self._sort_by)
         if self._known.format == "text":

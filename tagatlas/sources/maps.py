@@ -7,7 +7,9 @@ from tagatlas.functions.common import once
 from tagatlas.functions.geometry import bounds_of, points_of, polygons_of
 from tagatlas.functions.strict_json import json_number, parse_object
 
-_FEATURE = "type STRING, id STRING, properties STRUCT<name STRING, density VARIANT>, geometry STRING"
+_FEATURE = (
+    "type STRING, id STRING, properties STRUCT<name STRING, density VARIANT>, geometry STRING"
+)
 _OUTER_BRACES = r"(?s)\A[^{]*+(\{.*\})"
 # Everything up to the next comma that directly precedes ']', skipping over JSON strings.
 _UP_TO_TRAILING_COMMA = r'(?s)\G((?:[^",]++|"(?:[^"\\]++|\\.)*+"|,(?!\s*+\]))*+,)'
@@ -83,7 +85,7 @@ def count_features(parsed: DataFrame) -> DataFrame:
 
 
 def with_bounds(features: DataFrame) -> DataFrame:
-    """The features that have a polygon with points, with their bounding box and ``points`` count."""
+    """The features that have a non-empty polygon, with their bounding box and ``points`` count."""
     points = F.col("_points")
     return (
         features.withColumn("_points", once(points_of(polygons_of(F.col("geometry")))))

@@ -1,6 +1,7 @@
 """The hand-kept list of regions and their boxes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagatlas.functions.geometry import BOX_COLUMNS, box_is_usable
 from tagatlas.sources.tables import read_table
@@ -15,23 +16,26 @@ _CSV_COLUMNS = {
     "lon_max": "DOUBLE",
     "region_id": "STRING",
 }
-# Standard quoting, nothing trimmed, and an empty field is empty text rather than null.
+# Standard quoting; no text is trimmed, has its line breaks changed, or stands for null.
 _CSV_DIALECT = {
     "header": False,
     "escape": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "nullValue": "\\N",
+    "lineSep": "\n",
+    "nullValue": "\0",
 }
 
 
 def read_region_csv(spark: SparkSession, location: str) -> DataFrame:
     """The regions of a headerless seven-column CSV, with ``box_ok`` false for unusable boxes."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _CSV_COLUMNS.items())
-    regions = spark.read.schema(schema).options(**_CSV_DIALECT).csv(location)
+    regions = spark.read.schema(schema).options(**_CSV_DIALECT).csv(location).dropna(thresh=2)
     box_ok = box_is_usable().eqNullSafe(True).alias("box_ok")
-    return regions.select("region_id", "name", "abbr", *BOX_COLUMNS, box_ok)
+    # In a file with Windows line ends, the last column is followed by a carriage return.
+    region_id = F.rtrim("region_id", F.lit("\r")).alias("region_id")
+    return regions.select(region_id, "name", "abbr", *BOX_COLUMNS, box_ok)
 
 
 def write_region_csv(regions: DataFrame, location: str) -> None:

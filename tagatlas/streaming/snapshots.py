@@ -11,11 +11,10 @@ from tagatlas.operators.joins import lookup
 from tagatlas.operators.stored import WINDOW_KEY
 from tagatlas.operators.tags import explode_tags
 from tagatlas.operators.trends import latest_window, tumbling_counts
-from tagatlas.scratch import materialize, scratch_folder
+from tagatlas.scratch import materialize
 from tagatlas.sinks.table import BatchId, KeyedTable, Table
 from tagatlas.sources.schemas import SCHEMAS
-from tagatlas.sources.text import DEFAULT_HOST, DEFAULT_PORT, socket_lines
-from tagatlas.streaming.job import TIMED, Schedule, StatefulJob
+from tagatlas.streaming.job import StatefulJob
 from tagatlas.streaming.windows import LineJob, watermarked_counts
 
 _SNAPSHOT_NAMES = {"tag": "hashtags", "n": "count"}
@@ -91,20 +90,3 @@ class TimedCollection(StatefulJob):
 
     def result(self) -> DataFrame:
         return self.counts.read()
-
-
-def collect_from_socket(
-    spark: SparkSession,
-    abbr: str,
-    counts: str,
-    host: str = DEFAULT_HOST,
-    port: int = DEFAULT_PORT,
-    schedule: Schedule = TIMED,
-) -> DataFrame:
-    """Count one region's lines from a socket for a while, then load them into the counts table.
-
-    A socket cannot be resumed, so every collection gets a checkpoint of its own.
-    """
-    work = scratch_folder(spark, "socket")
-    job = TimedCollection(spark, f"{work}/windows", counts)
-    return job.run(socket_lines(spark, abbr, host, port), f"{work}/checkpoint", schedule)

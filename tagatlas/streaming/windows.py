@@ -65,7 +65,7 @@ def watermarked_counts(
 class PunctualTrends(StreamJob):
     """Regional ``counts`` by the time of writing; posts that arrive late are set aside as ``late``.
 
-    Lateness is judged from a post's own two timestamps and not from a watermark, so the result is
+    Lateness follows from a post's own two timestamps and not from a watermark, so the result is
     the same wherever the stream was stopped and restarted.
     """
 

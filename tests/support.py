@@ -2,16 +2,20 @@
 
 import math
 import os
+import re
+import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagatlas.functions.tags import ANCHOR, TRACKED_TERMS
 from tagatlas.sources.schemas import SCHEMAS
 
 EPOCH = datetime(2021, 3, 1, tzinfo=UTC)
@@ -38,6 +42,36 @@ def arrow_table(schema: str, records: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in records], fields)
 
 
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Add one more file to each named input table of a data folder, and return the folder."""
+    for name, records in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, records), table / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+def post(
+    post_id: int,
+    text: str | None,
+    point: tuple = (None, None),
+    second: float = 0,
+    author: int = 1,
+) -> tuple:
+    """A row of ``posts`` in English that arrived as it was written."""
+    return (post_id, at(second), at(second), author, text, "en", *point)
+
+
+def plain_tags(text: str | None) -> list[str]:
+    """The default cleaning rules in plain Python."""
+    found = []
+    for token in re.split("[ \r\n]", text or ""):
+        if re.fullmatch("#[^…@]+", token) and not re.fullmatch("(?is).*rt|#breaking|#watch", token):
+            tag = token[:-1] if token[-1] in ",.!?:-)" else token
+            found.append(ANCHOR if tag.lower() in TRACKED_TERMS else tag)
+    return found
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
