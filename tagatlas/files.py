@@ -29,6 +29,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def file_size(self, name: str) -> int | None:
+        """The bytes of a file; None if the name is a folder, a pattern or missing."""
+        if not self.has(name):
+            return None
+        status = self._system.getFileStatus(self._to_path(self / name))
+        return status.getLen() if status.isFile() else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._to_path(self / name))

@@ -7,14 +7,7 @@ from tagatlas.functions.display import csv_line
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
 from tagatlas.functions.times import utc_day
 from tagatlas.operators.renames import apply_renames
-from tagatlas.operators.stored import (
-    WINDOW_KEY,
-    daily_rollup,
-    region_totals,
-    retag,
-    upsert_counts,
-    usable,
-)
+from tagatlas.operators.stored import daily_rollup, region_totals, retag, upsert_counts, usable
 from tagatlas.operators.subscriptions import region_index, regional_tags
 from tagatlas.operators.trends import sum_counts, tumbling_counts
 from tagatlas.scratch import materialize, materialize_with
@@ -31,34 +24,34 @@ class CountsArchive:
     """A counts table kept by UTC day, so that a backfill rewrites only the days it recounts."""
 
     def __init__(self, spark: SparkSession, location: str):
-        schema = f"{SCHEMAS['stored_counts']}, day DATE"
+        schema = f"{SCHEMAS['stored_counts']}, action STRING, day DATE"
         self._table = Table(spark, location, schema, partition_by="day")
 
     def read(self) -> DataFrame:
         """The archived counts, one row per region, window and tag."""
-        return self._table.read().drop("day")
+        return self._table.read().drop("action", "day")
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill a new archive with earlier counts; an archive that exists is left alone."""
-        self._table.create(self._dated(sum_counts(usable(stored), ["abbr", "window_start"])))
+        summed = sum_counts(usable(stored), ["abbr", "window_start"])
+        labels = {"action": F.lit("kept"), "day": utc_day("window_start")}
+        self._table.create(summed.withColumns(labels))
 
     def backfill(
         self, posts: DataFrame, regions: DataFrame, rules: TagRules = DEFAULT_RULES
     ) -> DataFrame:
         """Recount the posts' windows and upsert them; return all rows with the ``action`` taken."""
         recounted = tumbling_counts(regional_tags(posts, region_index(regions), rules=rules), "ts")
-        day = utc_day("window_start").cast("string")
-        fresh, touched = materialize_with(recounted, days=F.concat_ws(" ", F.collect_set(day)))
+        day = utc_day("window_start")
+        fresh, touched = materialize_with(
+            recounted, days=F.concat_ws(" ", F.collect_set(day.cast("string")))
+        )
         days = touched["days"].split()
 
-        merged = materialize(upsert_counts(self._table.read_partitions(days), fresh))
-        self._table.replace_partitions(self._dated(merged))
-        untouched = self.read().where(~day.isin(days))
-        return merged.unionByName(untouched.withColumn("action", F.lit("kept")))
-
-    @staticmethod
-    def _dated(counts: DataFrame) -> DataFrame:
-        return counts.select(*WINDOW_KEY, "n", utc_day("window_start").alias("day"))
+        merged = upsert_counts(self._table.read_partitions(days), fresh)
+        self._table.replace_partitions(merged.withColumn("day", day))
+        action = F.when(F.col("day").cast("string").isin(days), F.col("action")).otherwise("kept")
+        return self._table.read().withColumn("action", action).drop("day")
 
 
 def rename_tag(counts: DataFrame, old_tag: str, new_tag: str, table: Table) -> DataFrame:

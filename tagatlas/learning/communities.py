@@ -10,7 +10,7 @@ from tagatlas.scratch import materialize_with
 
 def _ties(edges: DataFrame, members: Measured) -> DataFrame:
     """Each ``node`` with the summed weight of its links to each ``candidate`` community."""
-    theirs = members._replace(frame=members.frame.select("node", "community"))
+    theirs = members.reshaped(members.frame.select("node", "community"))
     reached = lookup(edges, theirs.renamed(node="other", community="candidate"), "other")
     own = members.frame.select("node", "community", F.lit(0))
     both = reached.select("node", "candidate", "together").union(own)
@@ -24,7 +24,7 @@ def _move(edges: DataFrame, members: Measured, total: int, step: int) -> DataFra
     heavier community, but a lighter one only on about every second step.
     """
     volumes = members.frame.groupBy("community").agg(F.sum("degree").alias("volume"))
-    volumes = members._replace(frame=volumes)
+    volumes = members.reshaped(volumes)
     options = lookup(lookup(_ties(edges, members), members, "node"), volumes, "community")
     options = lookup(options, volumes.renamed(community="candidate", volume="joined"), "candidate")
 

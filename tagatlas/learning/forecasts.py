@@ -66,15 +66,21 @@ def forecast_tag_counts(
         .where(F.col("overall") >= min_count)
     )
     spans = {"actual": (0, 0), "previous": (1, 1), "recent": (2, 3), "older": (4, history)}
+    seen = F.col("previous") + F.col("recent") + F.col("older")
+    # The part of the last minute's departure from the mean that counting noise cannot explain.
+    departure, noise = F.col("previous") - seen / history, 2 * F.sqrt(seen / history)
+    changes = {"surge": departure - noise, "slump": -departure - noise / 2}
     examples = materialize(
         counts.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(history))))
         .groupBy("tag", (minute + ago).alias("minute"))
         .agg(*(sum_if(ago.between(*span), n).alias(name) for name, span in spans.items()))
-        .where(F.col("previous") + F.col("recent") + F.col("older") >= min_count)
+        .where(seen >= min_count)
+        .withColumns({name: F.greatest(change, F.lit(0.0)) for name, change in changes.items()})
     )
     training = examples.where(minute.between(first + history, last - test_minutes))
     plain_mean = dict.fromkeys(("previous", "recent", "older"), 1 / history)
-    predicted = F.greatest(fit_least_absolute(training, "actual", plain_mean), F.lit(0.0))
+    model = fit_least_absolute(training, "actual", plain_mean | dict.fromkeys(changes, 0.0))
+    predicted = F.greatest(model, F.lit(0.0))
     return examples.where(minute.between(last - test_minutes + 1, last)).select(
         "tag",
         F.timestamp_seconds(minute * MINUTE).alias("minute_start"),

@@ -13,7 +13,8 @@ from tagatlas.functions.common import sum_if
 from tagatlas.operators.joins import Measured, lookup, measure
 from tagatlas.scratch import materialize, materialize_with
 
-_TOLERANCE = 1e-13
+# Beyond these digits a sum depends on the order in which tasks finish, which must not break ties.
+_DIGITS = 11
 
 
 class _Grouping(NamedTuple):
@@ -28,7 +29,8 @@ class _Grouping(NamedTuple):
 
     def tightness(self) -> float:
         """The number of regions less their summed squared distance to their group's mean."""
-        return sum(square / size for square, size in zip(self.squares, self.sizes, strict=True))
+        parts = (square / size for square, size in zip(self.squares, self.sizes, strict=True))
+        return round(sum(parts), _DIGITS)
 
     def squared_distance(self, cluster: Column) -> Column:
         """From a region's profile to the mean of a group."""
@@ -41,10 +43,11 @@ class _Grouping(NamedTuple):
         own = F.col("cluster")
 
         def joining_cost(size: Column, cluster: Column) -> Column:
-            return F.when(cluster != own, self.squared_distance(cluster) * size / (size + 1))
+            cost = F.round(self.squared_distance(cluster) * size / (size + 1), _DIGITS)
+            return F.when(cluster != own, cost)
 
         size = F.lit(self.sizes)[own]
-        saving = F.try_divide(self.squared_distance(own) * size, size - 1)
+        saving = F.round(F.try_divide(self.squared_distance(own) * size, size - 1), _DIGITS)
         costed = self.regions.withColumn("costs", F.transform(F.lit(self.sizes), joining_cost))
         cheapest = F.array_min("costs")
         target = (F.array_position("costs", cheapest) - 1).cast("int")
@@ -82,7 +85,7 @@ def cluster_profiles(profiles: DataFrame, groups: int = 6) -> DataFrame:
     groups = max(len(founders), 1)
 
     def evaluate(frame: DataFrame, cluster: Column) -> _Grouping:
-        assignment = regions._replace(frame=frame.select("abbr", cluster.alias("cluster")))
+        assignment = regions.reshaped(frame.select("abbr", cluster.alias("cluster")))
         return _evaluate(profiles, assignment, groups)
 
     founded = [F.when(F.col("fingerprint") == row[0], i) for i, row in enumerate(founders)]
@@ -92,7 +95,7 @@ def cluster_profiles(profiles: DataFrame, groups: int = 6) -> DataFrame:
     while True:
         moves = current.with_best_moves()
         wanted, cutoff, best = (
-            moves.where(gain > _TOLERANCE)
+            moves.where(gain > 0)
             .agg(F.count("*"), F.percentile_approx(gain, 1 - share), F.max(F.struct(gain, "abbr")))
             .first()
         )
@@ -101,7 +104,7 @@ def cluster_profiles(profiles: DataFrame, groups: int = 6) -> DataFrame:
         alone = wanted * share < 2
         moving = F.col("abbr") == best["abbr"] if alone else gain >= cutoff
         trial = evaluate(moves, F.when(moving, F.col("target")).otherwise(F.col("cluster")))
-        if alone or (all(trial.sizes) and trial.tightness() > current.tightness() + _TOLERANCE):
+        if alone or (all(trial.sizes) and trial.tightness() > current.tightness()):
             current = trial
         else:
             share /= 2

@@ -43,7 +43,8 @@ def _cluster_tags(contexts: DataFrame, themes: int, seed: int) -> DataFrame:
         .select("tag", array_to_vector(values).alias("features"))
     )
     examples = vectors.repartition(_TRAINING_TASKS, "tag").sortWithinPartitions("tag")
-    model = KMeans(k=themes, seed=seed, predictionCol="theme").fit(examples)
+    # The block solver fails when there are fewer tags than themes.
+    model = KMeans(k=themes, seed=seed, solver="row", predictionCol="theme").fit(examples)
     return model.transform(vectors).select("tag", "theme")
 
 

@@ -1,6 +1,7 @@
 """Where posts come from: by region box, by true shape and by grid cell."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tagatlas.functions.common import once, or_zero
 from tagatlas.functions.geometry import on_globe
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules, tags_of
 from tagatlas.operators.components import connected_components
+from tagatlas.operators.ranking import first_per_group
 from tagatlas.operators.spatial import points_in_shapes
 from tagatlas.operators.subscriptions import region_index
 from tagatlas.scratch import materialize, materialize_with
@@ -72,11 +74,28 @@ def _grid_cell(cells_per_degree: int) -> list[Column]:
 def grid_topics(
     posts: DataFrame, cells_per_degree: int = 2, rules: TagRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per grid cell: its posts, those with the anchor, and its most used other tag."""
-    cell = ["cell_y", "cell_x"]
-    tagged = posts.where(on_globe()).select(
-        *_grid_cell(cells_per_degree), once(tags_of(F.col("text"), rules)).alias("tags")
-    )
+    """The :func:`area_topics` of every grid cell that has posts."""
+    placed = posts.where(on_globe()).select(*_grid_cell(cells_per_degree), "text")
+    return area_topics(placed, ["cell_y", "cell_x"], rules)
+
+
+def county_topics(
+    posts: DataFrame, features: DataFrame, rules: TagRules = DEFAULT_RULES
+) -> DataFrame:
+    """The :func:`area_topics` of every ``feature_id`` with a shape, by the first one listed."""
+    drawn = features.dropna(subset=["feature_id"]).where(F.col("geometry_type").endswith("Polygon"))
+    first = first_per_group(drawn, ["feature_id"], ["file_id", "position"], 1)
+    shapes = materialize(first.select(F.col("feature_id").alias("id"), "geometry"))
+    topics = area_topics(points_in_shapes(posts, shapes), ["id"], rules)
+    counties = shapes.select("id").join(topics, "id", "left").fillna(0, ["posts", "anchor_posts"])
+    return counties.withColumnRenamed("id", "feature_id")
+
+
+def area_topics(
+    posts: DataFrame, area: Sequence[str], rules: TagRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per area: its posts, those with the anchor, and its most used other tag."""
+    tagged = posts.select(*area, once(tags_of(F.col("text"), rules)).alias("tags"))
     occurrences = tagged.withColumn("anchored", F.array_contains("tags", rules.anchor)).select(
         "*", F.posexplode_outer(F.array_remove("tags", rules.anchor)).alias("index", "tag")
     )
@@ -84,19 +103,19 @@ def grid_topics(
     opens_post = F.coalesce("index", F.lit(0)) == 0
     contender = F.struct(-F.col("n"), F.col("tag").alias("lead_tag"), F.col("n").alias("lead_n"))
     return (
-        occurrences.groupBy(*cell, "tag")
+        occurrences.groupBy(*area, "tag")
         .agg(
             F.count("*").alias("n"),
             F.count_if(opens_post).alias("posts"),
             F.count_if(opens_post & F.col("anchored")).alias("anchor_posts"),
         )
-        .groupBy(*cell)
+        .groupBy(*area)
         .agg(
             F.sum("posts").alias("posts"),
             F.sum("anchor_posts").alias("anchor_posts"),
             F.min(F.when(F.col("tag").isNotNull(), contender)).alias("lead"),
         )
-        .select(*cell, "posts", "anchor_posts", "lead.lead_tag", "lead.lead_n")
+        .select(*area, "posts", "anchor_posts", "lead.lead_tag", "lead.lead_n")
     )
 
 

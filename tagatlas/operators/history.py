@@ -8,7 +8,8 @@ from tagatlas.functions.tags import ANCHOR
 from tagatlas.functions.times import utc_day
 from tagatlas.operators.cases import known_totals
 from tagatlas.operators.stored import usable
-from tagatlas.operators.trends import SKIPPED_RANKS, subtopics, sum_counts, top_tags
+from tagatlas.operators.trends import SKIPPED_RANKS, latest_window, subtopics, sum_counts, top_tags
+from tagatlas.scratch import materialize
 
 _FEWEST_PAIRS = 3
 
@@ -62,6 +63,29 @@ def rank_changes(counts: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def snapshot_fidelity(counts: DataFrame) -> DataFrame:
+    """Per region: how much of its talk, and how many of its subtopics, its last window retains."""
+    counts, is_last = usable(counts), F.col("is_last")
+    totals = sum_counts(counts).withColumn("is_last", F.lit(False))
+    last = latest_window(counts).drop("window_start").withColumn("is_last", F.lit(True))
+    both = materialize(totals.unionByName(last))
+    volumes = both.groupBy("abbr").agg(
+        sum_if(~is_last, F.col("n")).alias("n"), sum_if(is_last, F.col("n")).alias("snapshot_n")
+    )
+    agreement = (
+        subtopics(both, ["abbr", "is_last"])
+        .groupBy("abbr", "tag")
+        .agg(F.bool_or(~is_last).alias("real"), F.bool_or(is_last).alias("shown"))
+        .groupBy("abbr")
+        .agg(
+            F.count_if("real").alias("subtopics"),
+            F.count_if(F.col("real") & F.col("shown")).alias("retained"),
+            F.count_if(~F.col("real")).alias("spurious"),
+        )
+    )
+    return volumes.join(agreement, "abbr", "left").fillna(0)
+
+
 def lagged_correlation(
     counts: DataFrame, reports: DataFrame, regions: DataFrame, tag: str = ANCHOR, max_lag: int = 7
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from tagatlas.scratch import materialize_with
 
 # Session settings with their defaults: the largest table that is broadcast, and the number of rows
 # of one key that a single task should take.
-BROADCAST_BYTES = ("spark.tagatlas.broadcastBytes", 64 << 20)
+BROADCAST_BYTES = ("spark.tagatlas.broadcastBytes", 32 << 20)
 HOT_KEY_ROWS = ("spark.tagatlas.hotKeyRows", 1_000_000)
 
 # Any key after the heaviest 200 has under 0.5% of the rows, which adaptive execution evens out.
@@ -33,10 +33,14 @@ class Measured(NamedTuple):
     rows: int
     size: int
 
+    def reshaped(self, frame: DataFrame) -> "Measured":
+        """A table made from this one that cannot be larger, and so need not be measured again."""
+        return Measured(frame, self.rows, self.size)
+
     def renamed(self, **new_names: str) -> "Measured":
         """The same table with ``old_name="new_name"`` applied to its columns."""
         columns = [new_names.get(name, name) for name in self.frame.columns]
-        return self._replace(frame=self.frame.toDF(*columns))
+        return self.reshaped(self.frame.toDF(*columns))
 
 
 def _setting(frame: DataFrame, setting: tuple[str, int]) -> int:

@@ -1,6 +1,8 @@
 """Point-in-box and point-in-polygon joins, run as equi-joins on grid cells."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,80 +18,86 @@ from tagatlas.functions.geometry import (
 from tagatlas.operators.joins import Measured, lookup, row_size
 from tagatlas.scratch import materialize
 
-# The coarsest grid has so few cells that even boxes around the whole globe fit it.
-_CELL_DEGREES = [1 / 16, 1 / 4, 1.0, 4.0, 16.0, 64.0]
-_CELLS_PER_ROW = 8192
-_MEAN_CELLS_PER_BOX = 48
+# An average box is this many cells tall and wide.
+_CELLS_PER_SIDE = 5
+_FINEST_DEGREES = 1e-6
 # A slab is this many average edges tall: few edges to test per point, few copies of each edge.
 _EDGES_PER_SLAB = 2
 
 
-def _cell_row(lat: Column | str, degrees: Column | float) -> Column:
-    return F.floor(F.least(F.greatest(lat, F.lit(-90.0)), F.lit(90.0)) / degrees)
+def _clamp(coordinate: Column | str, limit: float) -> Column:
+    return F.least(F.greatest(coordinate, F.lit(-limit)), F.lit(limit))
 
 
-def _cell_column(lon: Column | str, degrees: Column | float) -> Column:
-    return F.floor(F.least(F.greatest(lon, F.lit(-180.0)), F.lit(180.0)) / degrees)
+class _Grid(NamedTuple):
+    """Cells of a size in degrees. Coordinates beyond the globe fall in the outermost cells."""
 
+    height: float
+    width: float
 
-def _choose_grid(boxes: DataFrame) -> tuple[float, int, int]:
-    """The cell size in degrees, and the rows and bytes that an index of the boxes then has."""
-    degrees = F.col("_degrees")
-    height = _cell_row("lat_max", degrees) - _cell_row("lat_min", degrees) + 1
-    cells = height * (_cell_column("lon_max", degrees) - _cell_column("lon_min", degrees) + 1)
-    grids = (
-        boxes.withColumn("_size", row_size(boxes))
-        .withColumn("_degrees", F.explode(F.lit(_CELL_DEGREES)))
-        .groupBy(degrees)
-        .agg(F.sum(cells), F.sum(cells * F.col("_size")), F.avg(cells).alias("per_box"))
-    )
-    fitting = [grid[:3] for grid in grids.collect() if grid.per_box <= _MEAN_CELLS_PER_BOX]
-    return min(fitting, default=(_CELL_DEGREES[-1], 0, 0))
+    def row(self, lat: Column | str) -> Column:
+        return F.floor(_clamp(lat, 90.0) / self.height).cast("int")
+
+    def column(self, lon: Column | str) -> Column:
+        return F.floor(_clamp(lon, 180.0) / self.width).cast("int")
+
+
+def _fit_grid(boxes: DataFrame) -> tuple[_Grid, int, int]:
+    """A grid for the boxes, and upper bounds on the rows and bytes of their index in it."""
+    height = _clamp("lat_max", 90.0) - _clamp("lat_min", 90.0)
+    width = _clamp("lon_max", 180.0) - _clamp("lon_min", 180.0)
+    extents, size = [height * width, height, width, F.lit(1)], row_size(boxes)
+    sums = boxes.agg(*map(F.sum, extents), *(F.sum(extent * size) for extent in extents)).first()
+    area, heights, widths, count = sums[:4]
+    if not count:
+        return _Grid(1.0, 1.0), 0, 0
+
+    # A few huge boxes among small ones would cover too many cells, so they coarsen the grid.
+    unevenness = math.sqrt(max(1.0, area * count / (heights * widths))) if area else 1.0
+    scale = unevenness / count / _CELLS_PER_SIDE
+    grid = _Grid(max(heights * scale, _FINEST_DEGREES), max(widths * scale, _FINEST_DEGREES))
+
+    def covered(area: float, heights: float, widths: float, count: int) -> int:
+        rim = 2 * (heights / grid.height + widths / grid.width) + 4 * count
+        return math.ceil(area / grid.height / grid.width + rim)
+
+    return grid, covered(*sums[:4]), covered(*sums[4:])
 
 
 class BoxIndex:
     """Boxes listed under the grid cells that they touch, so a point meets only nearby boxes.
 
     ``boxes`` has the four box columns and whatever else should be attached to the points. Columns
-    named in ``keys`` must also be equal on both sides. The grid is the finest that keeps the index
-    within a fixed multiple of the box count. Coordinates beyond the globe fall in the outermost
-    cells and are still compared exactly.
+    named in ``keys`` must also be equal on both sides. The grid is fitted so that the index has at
+    most 49 times as many rows as there are boxes; every match is then checked exactly.
     """
 
     def __init__(self, boxes: DataFrame, keys: Sequence[str] = ()):
         boxes = boxes.where(box_holds_any_point())
-        self._keys = ["_cell", *keys]
+        self._keys = ["_row", "_column", *keys]
         self._labels = [name for name in boxes.columns if name not in (*BOX_COLUMNS, *keys)]
-        self._degrees, rows, size = _choose_grid(boxes)
-
-        def covered(position, low: str, high: str) -> Column:
-            return F.explode(
-                F.sequence(position(low, self._degrees), position(high, self._degrees))
-            )
-
-        cells = (
-            boxes.withColumn("_row", covered(_cell_row, "lat_min", "lat_max"))
-            .withColumn("_column", covered(_cell_column, "lon_min", "lon_max"))
-            .withColumn("_cell", F.col("_row") * _CELLS_PER_ROW + F.col("_column"))
-            .drop("_row", "_column")
+        self._grid, rows, size = _fit_grid(boxes)
+        cells = boxes.withColumn(
+            "_row", F.explode(F.sequence(*map(self._grid.row, ("lat_min", "lat_max"))))
+        ).withColumn(
+            "_column", F.explode(F.sequence(*map(self._grid.column, ("lon_min", "lon_max"))))
         )
         self._cells = Measured(cells, rows, size)
 
-    def _cell(self, lat: Column | str, lon: Column | str) -> Column:
-        return _cell_row(lat, self._degrees) * _CELLS_PER_ROW + _cell_column(lon, self._degrees)
+    def _locate(self, points: DataFrame) -> DataFrame:
+        cell = {"_row": self._grid.row("lat"), "_column": self._grid.column("lon")}
+        return points.withColumns(cell)
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row for each row of ``points`` and each box that holds its ``lat`` and ``lon``."""
-        located = points.withColumn("_cell", self._cell("lat", "lon"))
-        matches = lookup(located, self._cells, self._keys).where(in_box())
+        matches = lookup(self._locate(points), self._cells, self._keys).where(in_box())
         return matches.select(*points.columns, *self._labels)
 
     def annotate(self, points: DataFrame, name: str) -> DataFrame:
         """Add to every row of ``points`` the possibly empty array of the boxes that hold it."""
         entry = F.struct(*BOX_COLUMNS, F.struct(*self._labels).alias("labels"))
         nearby = self._cells.frame.groupBy(*self._keys).agg(F.collect_list(entry).alias("_nearby"))
-        located = points.withColumn("_cell", self._cell("lat", "lon"))
-        candidates = lookup(located, self._cells._replace(frame=nearby), self._keys, "left")
+        candidates = lookup(self._locate(points), self._cells.reshaped(nearby), self._keys, "left")
 
         def holds_point(box: Column) -> Column:
             in_lat = F.col("lat").between(box["lat_min"], box["lat_max"])
@@ -101,11 +109,12 @@ class BoxIndex:
     def overlaps(self) -> DataFrame:
         """The labels of each box with those of every ``other`` box that it touches, itself too."""
         other = F.struct(*BOX_COLUMNS, F.struct(*self._labels).alias("labels")).alias("other")
-        others = self._cells._replace(frame=self._cells.frame.select(*self._keys, other))
+        others = self._cells.reshaped(self._cells.frame.select(*self._keys, other))
         south, west = (F.greatest(edge, f"other.{edge}") for edge in ("lat_min", "lon_min"))
         north, east = (F.least(edge, f"other.{edge}") for edge in ("lat_max", "lon_max"))
         # Two boxes meet in many cells; only the one with the overlap's first corner reports them.
-        reported_here = F.col("_cell") == self._cell(south, west)
+        row, column = self._grid.row(south), self._grid.column(west)
+        reported_here = (F.col("_row") == row) & (F.col("_column") == column)
         return (
             lookup(self._cells.frame, others, self._keys)
             .where((south <= north) & (west <= east) & reported_here)
@@ -137,7 +146,7 @@ def _slabs(shapes: DataFrame) -> DataFrame:
     edges = materialize(_edges(shapes))
     low, high, height = F.least("y1", "y2"), F.greatest("y1", "y2"), F.col("_height")
     heights = edges.groupBy("id").agg(
-        F.greatest(F.avg(high - low) * _EDGES_PER_SLAB, F.lit(1e-6)).alias("_height")
+        F.greatest(F.avg(high - low) * _EDGES_PER_SLAB, F.lit(_FINEST_DEGREES)).alias("_height")
     )
     crossed = F.sequence(F.floor(low / height), F.floor(high / height))
     slab = ["id", "_height", "_slab"]

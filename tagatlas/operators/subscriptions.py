@@ -17,8 +17,9 @@ from tagatlas.functions.tags import (
     matched_terms,
     words_of,
 )
+from tagatlas.operators.joins import lookup
 from tagatlas.operators.spatial import BoxIndex
-from tagatlas.operators.tags import explode_tags
+from tagatlas.operators.tags import explode_tags, post_tag_sets
 from tagatlas.operators.trends import (
     SKIPPED_RANKS,
     SUBTOPICS,
@@ -196,3 +197,24 @@ def match_subscriptions(subscriptions: DataFrame, posts: DataFrame) -> DataFrame
         .groupBy("subscription_id", "post_id")
         .agg(F.count_distinct("term").cast("int").alias("matched_terms"))
     )
+
+
+def subscription_topics(
+    subscriptions: DataFrame,
+    posts: DataFrame,
+    limit: int = SUBTOPICS,
+    rules: TagRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The tags in most of each subscription's distinct posts, other than its own terms."""
+    deliveries = match_subscriptions(subscriptions, posts).select("post_id", "subscription_id")
+    tags = lookup(post_tag_sets(posts, rules=rules), deliveries, "post_id").select(
+        "subscription_id", F.explode("tags").alias("tag")
+    )
+    own_terms = subscriptions.select("subscription_id", F.explode("terms").alias("term"))
+    counts = lookup(
+        count_tags(tags, ["subscription_id"]).withColumn("term", F.lower("tag")),
+        own_terms.withColumn("term", F.lower("term")),
+        ["subscription_id", "term"],
+        "left_anti",
+    )
+    return top_tags(counts, ["subscription_id"], limit)

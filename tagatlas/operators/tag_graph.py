@@ -15,7 +15,7 @@ from tagatlas.operators.components import connected_components
 from tagatlas.operators.cooccurrence import Baskets, tag_links
 from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.pairs import tiled_pairs
-from tagatlas.scratch import materialize
+from tagatlas.scratch import cached, materialize
 
 _LAYERS_PER_PLAN = 32
 
@@ -93,13 +93,16 @@ def affinity_to(
     offered = F.coalesce(F.col("score") / F.col("weight"), F.lit(0.0))
     from_others = F.sum(offered).over(Window.partitionBy("basket")) - offered
     restart = F.when(is_origin, 1 - damping).otherwise(0.0)
-    scores = memberships.where(is_origin).select("tag", F.lit(1.0).alias("score")).distinct()
-    for _ in range(steps):
-        scores = (
-            lookup(memberships, scores, "tag", "left")
-            .select("tag", (F.col("posts") * from_others).alias("received"))
-            .groupBy("tag")
-            .agg((damping * F.sum("received") + restart).alias("score"))
-        )
-    scored = _link_counts(memberships).join(scores, "tag", "left")
+    start = memberships.where(is_origin).select("tag", F.lit(1.0).alias("score"))
+    scores = measure(start.distinct())
+    # Laid out by basket once, the memberships need no further shuffle while scores are broadcast.
+    with cached(memberships.repartition("basket").sortWithinPartitions("basket")) as by_basket:
+        for _ in range(steps):
+            scores = measure(
+                lookup(by_basket, scores, "tag", "left")
+                .select("tag", (F.col("posts") * from_others).alias("received"))
+                .groupBy("tag")
+                .agg((damping * F.sum("received") + restart).alias("score"))
+            )
+    scored = _link_counts(memberships).join(scores.frame, "tag", "left")
     return scored.select("tag", "links", or_zero("score"))

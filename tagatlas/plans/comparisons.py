@@ -48,6 +48,28 @@ SUBTOPIC_RANK_CHANGES_SQL = f"""
 """
 
 
+def snapshot_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a report loses when it is built from each region's last window instead of from all."""
+    return history.snapshot_fidelity(DataFolder(spark, data_dir)["stored_counts"])
+
+
+SNAPSHOT_FIDELITY_SQL = f"""
+    WITH sums AS (
+        SELECT abbr, tag, sum(n) AS total, sum(n) FILTER (is_last) AS in_last
+        FROM (SELECT *, window_start = max(window_start) OVER (PARTITION BY abbr) AS is_last
+              FROM {sql.USABLE_COUNTS})
+        GROUP BY abbr, tag),
+    lists AS (
+        SELECT abbr, sum(total)::BIGINT AS n, sum(in_last)::BIGINT AS snapshot_n,
+            list(tag ORDER BY total DESC, tag)[2:11] AS overall,
+            (list(tag ORDER BY in_last DESC, tag) FILTER (in_last > 0))[2:11] AS shown
+        FROM sums GROUP BY abbr)
+    SELECT abbr, n, snapshot_n, len(overall) AS subtopics,
+        len(list_intersect(overall, shown)) AS retained, len(shown) - retained AS spurious
+    FROM lists
+"""
+
+
 def tag_case_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a region's use of the anchor tag runs ahead of its new cases, by up to a week."""
     data = DataFolder(spark, data_dir)

@@ -11,22 +11,7 @@ from tagatlas.plans import sql
 from tagatlas.sources.tables import DataFolder
 
 _ON_GLOBE_SQL = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
-_POINTS_IN_SHAPES_SQL = f"""(
-    WITH shapes AS (
-        SELECT id, {sql.polygons("shape")} AS parts
-        FROM (SELECT id, {sql.json_object("geometry")} AS shape FROM map_features)),
-    parts AS (SELECT id, generate_subscripts(parts, 1) AS part, unnest(parts) AS rings FROM shapes),
-    rings AS (SELECT id, part, generate_subscripts(rings, 1) AS ring, unnest(rings) ps FROM parts),
-    edges AS (
-        SELECT id, part, ring, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
-        FROM (SELECT id, part, ring, unnest(ps) AS a, unnest(ps[2:] || ps[:1]) AS b FROM rings)),
-    enclosing AS (
-        SELECT id, part, ring, lat, lon
-        FROM (SELECT DISTINCT lat, lon FROM posts)
-        JOIN edges ON lat >= least(y1, y2) AND lat < greatest(y1, y2)
-        WHERE lon < x1 + (x2 - x1) * (lat - y1) / (y2 - y1)
-        GROUP BY ALL HAVING count(*) % 2 = 1)
-    SELECT DISTINCT id, lat, lon FROM enclosing GROUP BY id, part, lat, lon HAVING max(ring) = 1)"""
+_POINTS_IN_SHAPES_SQL = sql.points_in_shapes("map_features")
 
 
 def polygon_region_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,21 +58,11 @@ def grid_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.grid_topics(DataFolder(spark, data_dir)["posts"])
 
 
-GRID_TOPICS_SQL = f"""
-    WITH placed AS (
-        SELECT *, floor(2 * lat)::INT AS cell_y, floor(2 * lon)::INT AS cell_x,
-            post_id IN (SELECT post_id FROM {sql.POST_TAGS} WHERE tag = '#covid19') AS anchored
-        FROM posts WHERE {_ON_GLOBE_SQL}),
-    leads AS (
-        SELECT *, {sql.rank("cell_y, cell_x")}
-        FROM (SELECT cell_y, cell_x, tag, count(*) AS n
-              FROM {sql.tagged("placed")} WHERE tag <> '#covid19' GROUP BY ALL)
-        QUALIFY rank = 1)
-    SELECT cell_y, cell_x, posts, anchor_posts, tag AS lead_tag, n AS lead_n
-    FROM (SELECT cell_y, cell_x, count(*) AS posts, count(*) FILTER (anchored) AS anchor_posts
-          FROM placed GROUP BY ALL)
-    LEFT JOIN leads USING (cell_y, cell_x)
-"""
+GRID_TOPICS_SQL = sql.area_topics(
+    f"""(SELECT *, floor(2 * lat)::INT AS cell_y, floor(2 * lon)::INT AS cell_x
+         FROM posts WHERE {_ON_GLOBE_SQL})""",
+    "cell_y, cell_x",
+)
 
 
 def dense_post_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.functions.geometry import BOX_COLUMNS
 from tagatlas.jobs.reports import publish_county_map, scan_map_files
+from tagatlas.operators import geography
 from tagatlas.operators.cases import FIGURES
 from tagatlas.plans import sql
 from tagatlas.plans.output import output_folder
@@ -68,3 +69,28 @@ COUNTY_CASE_MAP_SQL = f"""
     LEFT JOIN (SELECT county_id::VARCHAR AS feature_id, {sql.SUMMED_FIGURES}
                FROM {sql.LATEST_REPORTS} GROUP BY county_id) USING (feature_id)
 """
+
+
+def county_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each county of the map files talks about: its posts and leading other hashtag."""
+    data = DataFolder(spark, data_dir)
+    features = explode_features(parse_map_files(data["map_files"]))
+    return geography.county_topics(data["posts"], features)
+
+
+_COUNTY_SHAPES_SQL = f"""(
+    SELECT DISTINCT ON (id) feature ->> 'id' AS id, feature ->> 'geometry' AS geometry
+    FROM {_FEATURES_SQL}
+    WHERE id IS NOT NULL AND (feature ->> '$.geometry.type') IN ('Polygon', 'MultiPolygon')
+    ORDER BY file_id, position)"""
+_BUSY_COUNTIES_SQL = sql.area_topics(
+    f"""(SELECT *, id AS feature_id
+         FROM posts JOIN {sql.points_in_shapes(_COUNTY_SHAPES_SQL)} USING (lat, lon))""",
+    "feature_id",
+)
+COUNTY_TOPICS_SQL = f"""
+    SELECT feature_id, coalesce(posts, 0) AS posts, coalesce(anchor_posts, 0) AS anchor_posts,
+        lead_tag, lead_n
+    FROM (SELECT id AS feature_id FROM {_COUNTY_SHAPES_SQL})
+    LEFT JOIN ({_BUSY_COUNTIES_SQL}) USING (feature_id)
+"""

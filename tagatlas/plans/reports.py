@@ -16,7 +16,7 @@ from tagatlas.plans import sql
 from tagatlas.plans.output import output_folder
 from tagatlas.sources.tables import DataFolder
 from tagatlas.streaming.job import CATCH_UP, Schedule
-from tagatlas.streaming.reports import FeedToReport, ReportRefresher
+from tagatlas.streaming.reports import FeedToReport, LiveReport, ReportRefresher, counts_and_posts
 
 
 def _enriched_features_sql(totals: str) -> str:
@@ -74,10 +74,11 @@ def refresh_report(
     schedule: Schedule = CATCH_UP,
     variable: str | None = None,
 ) -> DataFrame:
-    """Keep rebuilding and publishing the anchored report as new counts arrive."""
+    """Keep rebuilding and publishing the anchored report as new counts and posts arrive."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
-    job = ReportRefresher(spark, MapInputs.of(data), data.path("posts"), output, variable=variable)
-    return flatten_report(job.run(data.stream("stored_counts"), f"{output}/checkpoint", schedule))
+    job = ReportRefresher(LiveReport(spark, MapInputs.of(data), output, ANCHORED_SEARCH, variable))
+    arrivals = counts_and_posts(data.stream("stored_counts"), data.stream("posts"))
+    return flatten_report(job.run(arrivals, f"{output}/checkpoint", schedule))
 
 
 ANCHORED_REPORT_SQL = _report_sql(sql.REGION_TOTALS, sql.example_lists(20, anchored=True))

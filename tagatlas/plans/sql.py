@@ -92,6 +92,27 @@ def polygons(geometry: str) -> str:
         WHEN 'MultiPolygon' THEN try_cast({geometry} -> 'coordinates' AS DOUBLE[][][][]) END"""
 
 
+def points_in_shapes(source: str) -> str:
+    """Each ``lat, lon`` of the posts with the ``id`` of every ``geometry`` that holds it."""
+    return f"""(
+        WITH shapes AS (
+            SELECT id, {polygons("shape")} AS parts
+            FROM (SELECT id, {json_object("geometry")} AS shape FROM {source})),
+        parts AS (SELECT id, generate_subscripts(parts, 1) part, unnest(parts) rings FROM shapes),
+        rings AS (SELECT id, part, generate_subscripts(rings, 1) ring, unnest(rings) ps FROM parts),
+        edges AS (
+            SELECT id, part, ring, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
+            FROM (SELECT id, part, ring, unnest(ps) a, unnest(ps[2:] || ps[:1]) b FROM rings)),
+        enclosing AS (
+            SELECT id, part, ring, lat, lon
+            FROM (SELECT DISTINCT lat, lon FROM posts)
+            JOIN edges ON lat >= least(y1, y2) AND lat < greatest(y1, y2)
+            WHERE lon < x1 + (x2 - x1) * (lat - y1) / (y2 - y1)
+            GROUP BY ALL HAVING count(*) % 2 = 1)
+        SELECT DISTINCT id, lat, lon FROM enclosing
+        GROUP BY id, part, lat, lon HAVING max(ring) = 1)"""
+
+
 IN_BOX = "lat BETWEEN lat_min AND lat_max AND lon BETWEEN lon_min AND lon_max"
 USED_TERMS = f"list_transform({split('text')}, lambda token: lower({strip('token')}))"
 HAS_TERM = f"coalesce(list_has_any({USED_TERMS}, {TERMS}), false)"
@@ -121,6 +142,23 @@ FEED_POSTS = f"(SELECT * FROM {FEED} WHERE text IS NOT NULL)"
 ENGLISH_FEED_TAGS = tagged(routed(f"(SELECT * FROM {FEED_POSTS} WHERE lang = 'en')"))
 
 
+def area_topics(placed: str, area: str) -> str:
+    """Posts, anchor posts and the leading other tag for each ``area`` of the placed posts."""
+    return f"""
+        WITH placed AS (
+            SELECT *, post_id IN (SELECT post_id FROM {POST_TAGS} WHERE tag = '#covid19') anchored
+            FROM {placed}),
+        leads AS (
+            SELECT *, {rank(area)}
+            FROM (SELECT {area}, tag, count(*) AS n
+                  FROM {tagged("placed")} WHERE tag <> '#covid19' GROUP BY ALL)
+            QUALIFY rank = 1)
+        SELECT {area}, posts, anchor_posts, tag AS lead_tag, n AS lead_n
+        FROM (SELECT {area}, count(*) AS posts, count(*) FILTER (anchored) AS anchor_posts
+              FROM placed GROUP BY ALL)
+        LEFT JOIN leads USING ({area})"""
+
+
 def example_lists(limit: int, anchored: bool) -> str:
     """Per ``folded_tag``, the ``ids`` of its newest posts."""
     anchor_posts = f"SELECT post_id FROM {POST_TAGS} WHERE tag = '#covid19'"

@@ -48,7 +48,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also take the named aggregates in the same pass."""
+    """Like :func:`materialize`, and also take the named aggregates in the same pass.
+
+    They are taken in the writing tasks, of which Spark counts one attempt each, so they stay exact
+    when tasks are retried.
+    """
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
     return materialize(frame.observe(observation, *named)), observation.get

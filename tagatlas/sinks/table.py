@@ -19,14 +19,18 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagatlas.files import Folder
-from tagatlas.operators.ranking import first_per_group
+from tagatlas.session import settings_applied
 
 RETENTION_SECONDS = 3600
 
+_MOST_COMPACTIONS = 4
+# Few rows can still mean many partition files, which one task would have to open one by one.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 class BatchId(NamedTuple):
     """One micro-batch of one stream. Both parts stay the same when the batch is replayed."""
@@ -37,10 +41,10 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class _Write:
-    """The folder of one Spark write, less the partitions that were replaced or dropped since."""
+    """The folder of one Spark write, and those of its subfolders that are still live."""
 
     folder: str
-    hidden: list[str] = field(default_factory=list)
+    partitions: list[str]
     compactions: int = 0
 
 
@@ -60,6 +64,10 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
+def _without(writes: Sequence[_Write], partitions: Sequence[str]) -> list[_Write]:
+    return [replace(one, partitions=sorted({*one.partitions} - {*partitions})) for one in writes]
+
+
 def _folder_label(value: Column) -> Column:
     """A partition value as it is safe in a path. The files keep the value itself."""
     return F.url_encode(value.cast("string"))
@@ -68,9 +76,10 @@ def _folder_label(value: Column) -> Column:
 class Table:
     """A table at ``location``; an existing one keeps the layout that it was written with.
 
-    ``schema`` is only needed to read a table before its first write. Replaced files stay readable
-    for ``retention`` seconds. After that this object removes those that it wrote itself; files left
-    by other runs are never removed.
+    ``schema`` is only needed to read a table before its first write. ``rebalance`` shuffles rows so
+    that a small partition gets one file and a large one many writers; with very few partitions it
+    is not worth its cost. Replaced files stay readable for ``retention`` seconds. After that this
+    object removes those that it wrote itself; files left by other runs are never removed.
     """
 
     def __init__(
@@ -82,11 +91,13 @@ class Table:
         format: str = "parquet",
         partition_by: str | None = None,
         sort_by: Sequence[Column | str] = (),
+        rebalance: bool = True,
         retention: float = RETENTION_SECONDS,
     ):
         self.spark = spark
         self._root = Folder(spark, location)
         self._sort_by = sort_by
+        self._rebalance = rebalance
         self._retention = retention
         self._known = _Version(0, schema, format, partition_by)
         self._own_files: set[str] = set()
@@ -144,15 +155,14 @@ class Table:
         if not base.partition_by:
             raise ValueError(f"the table at {self._root.location} has no partitions")
         write = self._write(frame)
-        replaced = self._live_partitions(write)
-        self._commit(base, [*self._hide(base.writes, replaced), write], frame, batch)
-        return replaced
+        self._commit(base, [*_without(base.writes, write.partitions), write], frame, batch)
+        return write.partitions
 
     def drop_partitions(self, folder_names: Sequence[str]) -> None:
         """Take the named partitions out of the table."""
         if folder_names:
             base = self._current()
-            self._commit(base, self._hide(base.writes, folder_names))
+            self._commit(base, _without(base.writes, folder_names))
 
     def _current(self) -> _Version:
         known = self._known.number
@@ -163,18 +173,8 @@ class Table:
                 self._known = _Version(**stored)
         return self._known
 
-    def _live_partitions(self, write: _Write) -> list[str]:
-        return sorted(set(self._root.names(write.folder)) - set(write.hidden))
-
-    def _hide(self, writes: Sequence[_Write], folder_names: Sequence[str]) -> list[_Write]:
-        rest = [replace(write, hidden=sorted({*write.hidden, *folder_names})) for write in writes]
-        return [write for write in rest if self._live_partitions(write)]
-
     def _scan(self, writes: Sequence[_Write], format: str, schema: str) -> DataFrame:
-        folders = []
-        for write in writes:
-            parts = self._live_partitions(write) if write.hidden else [""]
-            folders += [self._root / f"{write.folder}/{part}" for part in parts]
+        folders = [self._root / f"{one.folder}/{name}" for one in writes for name in one.partitions]
         if column := self._known.partition_by:
             schema += f", by_{column} STRING"
         reader = self.spark.read.format(format).schema(f"{schema}, write STRING")
@@ -197,16 +197,16 @@ class Table:
         if column := self._known.partition_by:
             labels = [f"by_{column}"]
             frame = frame.withColumn(*labels, _folder_label(F.col(column)))
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            frame = frame.hint("rebalance", *labels)
+            frame = frame.hint("rebalance", *labels) if self._rebalance else frame
         if self._sort_by:
             frame = frame.sortWithinPartitions(*labels, *self._sort_by)
         if self._known.format == "text":
             frame = frame.select("value", *labels)
         folder = f"data/write={uuid.uuid4().hex}"
         self._own_files.add(folder)
-        frame.write.format(self._known.format).partitionBy(labels).save(self._root / folder)
-        return _Write(folder)
+        with settings_applied(frame.sparkSession, _USE_ALL_CORES if labels else {}):
+            frame.write.format(self._known.format).partitionBy(labels).save(self._root / folder)
+        return _Write(folder, self._root.names(folder) if labels else [""])
 
     def _commit(
         self,
@@ -219,7 +219,7 @@ class Table:
             base,
             number=base.number + 1,
             schema=base.schema if frame is None else frame.schema.toNullable().toDDL(),
-            writes=[write for write in writes if self._root.names(write.folder)],
+            writes=[write for write in writes if write.partitions],
             batches={**base.batches, batch.stream: batch.number} if batch else base.batches,
         )
         name = _version_file(version.number)
@@ -241,15 +241,15 @@ class MergedTable(Table):
 
     ``combine`` merges rows, and must give the same result however they were grouped before, as a
     sum or a top ten does. A change then costs only its own size, whatever the table's. Every
-    ``fan_in`` writes of one generation are compacted into one, so the file count and the number of
-    times that a row is rewritten both grow only logarithmically.
+    ``fan_in`` writes of one generation are compacted into one to keep small files few, but no row
+    is rewritten more than four times, so a compaction never grows into a rewrite of the table.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        schema: str,
+        schema: str | None,
         combine: Callable[[DataFrame], DataFrame],
         *,
         fan_in: int = 8,
@@ -265,7 +265,7 @@ class MergedTable(Table):
         while len((base := self._current()).writes) >= self._fan_in:
             older, newest = base.writes[: -self._fan_in], base.writes[-self._fan_in :]
             generation = newest[0].compactions
-            if generation != newest[-1].compactions:
+            if generation != newest[-1].compactions or generation == _MOST_COMPACTIONS:
                 break
             compacted = replace(self._write(self._rows(newest)), compactions=generation + 1)
             self._commit(base, [*older, compacted])
@@ -297,8 +297,8 @@ class KeyedTable:
         self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], **layout
     ):
         def newest(rows: DataFrame) -> DataFrame:
-            packed = rows.select(*keys, "revision", F.struct("*").alias("row"))
-            return first_per_group(packed, keys, [F.desc("revision")], 1).select("row.*")
+            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("revision")))
+            return rows.withColumn("_age", age).where(F.col("_age") == 1)
 
         self._revisions = MergedTable(
             spark, location, f"{schema}, revision BIGINT", newest, **layout

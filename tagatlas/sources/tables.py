@@ -5,9 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagatlas.files import Folder
 from tagatlas.sources.schemas import SCHEMAS
 
 _BATCH_BYTES_PER_CORE = 256 << 20
+_TEXT_TABLES = ("posts", "feed_messages", "text_lines", "map_files")
+_SMALL_FILE_BYTES = range(1 << 20, 24 << 20)
 
 
 def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
@@ -17,9 +20,17 @@ def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, i
     return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
+def _spread_if_small(rows: DataFrame, location: str, table: str) -> DataFrame:
+    """Share out the texts of one small file, which has too few row groups to occupy the cores."""
+    spark = rows.sparkSession
+    if table in _TEXT_TABLES and (Folder(spark, location).file_size("") or 0) in _SMALL_FILE_BYTES:
+        return rows.repartition(min(spark.sparkContext.defaultParallelism, 32))
+    return rows
+
+
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """A Parquet file or folder with the schema of the named input table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(location)
+    return _spread_if_small(spark.read.schema(SCHEMAS[table]).parquet(location), location, table)
 
 
 def stream_table(
@@ -30,7 +41,7 @@ def stream_table(
     # A file stream accepts a folder or a pattern; a pattern of one name covers a single file too.
     pattern = parent + separator + "{" + re.sub(r"([\\{},*?\[\]])", r"\\\1", name) + "}"
     reader = spark.readStream.schema(SCHEMAS[table]).options(**batch_limit(spark, files_per_batch))
-    return reader.parquet(pattern)
+    return _spread_if_small(reader.parquet(pattern), location, table)
 
 
 @dataclass(frozen=True)

@@ -24,57 +24,70 @@ class ClosingWindows(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, by: Sequence[str], size: int, lookback: int = 0
+        self,
+        spark: SparkSession,
+        output: str,
+        results: KeyedTable,
+        by: Sequence[str],
+        size: int,
+        lookback: int = 0,
     ):
         schema = ", ".join([*(f"{name} STRING" for name in by), WINDOW_COUNTS_SCHEMA])
         self.counts = MergedTable(
             spark, f"{output}/counts", schema, summing("n"), sort_by=["window_start"]
         )
+        self.results = results
         self._by = by
         self._size = size
         self._lookback = lookback
+        # Window starts in epoch seconds: the newest seen, and the last that may have results.
         self._newest: int | None = None
+        self._closed_until: int | None = None
 
     @abstractmethod
-    def close(self, counts: DataFrame, closing: Column, batch: BatchId | None) -> None:
-        """Write the results of the ``closing`` windows, as far as they are not written already."""
+    def news(self, counts: DataFrame, closing: Column, written: DataFrame) -> DataFrame:
+        """The result rows of the ``closing`` windows that differ from those already ``written``."""
+
+    def begin(self) -> None:
+        if self.counts.version:
+            newest = self.counts.read().agg(F.unix_seconds(F.max("window_start"))).first()[0]
+            self._newest = self._closed_until = newest
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         if self.counts.holds(batch):
-            self._newest = None
             return
         fresh, span = with_time_span(tumbling_counts(rows, "received_at", self._by, self._size))
         if not span:
             return
         first, last = span
-        was_open = self._open_window(default=first)
-        now_open = max(was_open, last)
+        was_open = first if self._newest is None else self._newest
+        self._newest = max(was_open, last)
         # Results are committed before the counts, so a replay starts from the same open window.
-        self._close_between(
+        self._close(
             self.counts.read().unionByName(fresh),
             min(first, was_open),
-            min(last + self._lookback, now_open - self._size),
+            min(last + self._lookback, self._newest - self._size),
             batch,
         )
         self.counts.merge(fresh, batch)
-        self._newest = now_open
 
     def finish(self) -> None:
-        if (start := self._open_window(default=None)) is not None:
-            self._close_between(self.counts.read(), start, start, None)
+        if self._newest is not None:
+            self._close(self.counts.read(), self._newest, self._newest, None)
 
-    def _open_window(self, default: int | None) -> int | None:
-        if self._newest is None and self.counts.version:
-            self._newest = self.counts.read().agg(F.unix_seconds(F.max("window_start"))).first()[0]
-        return default if self._newest is None else self._newest
+    def _close(self, counts: DataFrame, first: int, last: int, batch: BatchId | None) -> None:
+        if first > last:
+            return
+        closing = within("window_start", first, last)
+        written = self.results.read().where(closing)
+        if self._closed_until is None or first > self._closed_until:
+            # In the usual case all these windows are new, and no earlier result needs to be read.
+            written, self._closed_until = written.limit(0), last
+        self._closed_until = max(self._closed_until, last)
 
-    def _close_between(
-        self, counts: DataFrame, first: int, last: int, batch: BatchId | None
-    ) -> None:
-        if first <= last:
-            needed = counts.where(within("window_start", first - self._lookback, last))
-            summed = sum_counts(needed, [*self._by, "window_start"])
-            self.close(summed, within("window_start", first, last), batch)
+        needed = counts.where(within("window_start", first - self._lookback, last))
+        summed = sum_counts(needed, [*self._by, "window_start"])
+        self.results.upsert(self.news(summed, closing, written), batch)
 
 
 class WindowHistory(ClosingWindows):
@@ -87,8 +100,7 @@ class WindowHistory(ClosingWindows):
         size: int = WINDOW_SECONDS,
         rules: TagRules = DEFAULT_RULES,
     ):
-        super().__init__(spark, output, ["abbr"], size)
-        self.history = KeyedTable(
+        history = KeyedTable(
             spark,
             f"{output}/history",
             "abbr STRING, window_start TIMESTAMP, hashtags STRING, count BIGINT, rank INT",
@@ -97,19 +109,19 @@ class WindowHistory(ClosingWindows):
             partition_by="abbr",
             sort_by=["window_start", "rank"],
         )
+        super().__init__(spark, output, history, ["abbr"], size)
         self._rules = rules
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return explode_tags(stream.select("abbr", "received_at", "value"), "value", self._rules)
 
-    def close(self, counts: DataFrame, closing: Column, batch: BatchId | None) -> None:
+    def news(self, counts: DataFrame, closing: Column, written: DataFrame) -> DataFrame:
         ranked = rank_all_tags(counts, ["abbr", "window_start"])
         rows = ranked.withColumnsRenamed({"tag": "hashtags", "n": "count"})
-        written = self.history.read().where(closing)
-        self.history.upsert(rows.join(written, rows.columns, "left_anti"), batch)
+        return rows.join(written, rows.columns, "left_anti")
 
     def result(self) -> DataFrame:
-        return self.history.read()
+        return self.results.read()
 
 
 class BurstAlerts(ClosingWindows):
@@ -127,31 +139,30 @@ class BurstAlerts(ClosingWindows):
         baseline_minutes: int = 5,
         rules: TagRules = DEFAULT_RULES,
     ):
-        super().__init__(spark, output, [], MINUTE, lookback=baseline_minutes * MINUTE)
         schema = "tag STRING, window_start TIMESTAMP, n BIGINT, baseline BIGINT"
-        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, ["tag", "window_start"])
+        alerts = KeyedTable(spark, f"{output}/alerts", schema, ["tag", "window_start"])
+        super().__init__(spark, output, alerts, [], MINUTE, lookback=baseline_minutes * MINUTE)
         self._min_count = min_count
-        self._factor = factor
-        self._baseline_minutes = baseline_minutes
+        self._is_burst = F.col("n") * baseline_minutes > F.col("baseline") * factor
         self._rules = rules
 
-    def _is_burst(self) -> Column:
-        return F.col("n") * self._baseline_minutes > F.col("baseline") * self._factor
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return explode_tags(stream.select("received_at", "text"), rules=self._rules)
 
-    def close(self, counts: DataFrame, closing: Column, batch: BatchId | None) -> None:
+    def news(self, counts: DataFrame, closing: Column, written: DataFrame) -> DataFrame:
         minutes = Window.partitionBy("tag").orderBy(F.unix_seconds("window_start"))
-        baseline = F.sum("n").over(minutes.rangeBetween(-self._baseline_minutes * MINUTE, -1))
-        rates = counts.withColumn("baseline", F.coalesce(baseline, F.lit(0)))
+        baseline = F.sum("n").over(minutes.rangeBetween(-self._lookback, -1))
         key, figures = ["tag", "window_start"], F.struct("n", "baseline")
-        written = self.alerts.read().where(closing).select(*key, figures.alias("was"))
         # Stragglers can change an alert's figures, even so far that it is no longer a burst.
-        is_news = F.when(F.col("was").isNull(), self._is_burst()).otherwise(F.col("was") != figures)
-        busy = rates.where(closing & (F.col("n") >= self._min_count))
-        self.alerts.upsert(busy.join(written, key, "left").where(is_news).drop("was"), batch)
+        is_news = F.when(F.col("was").isNull(), self._is_burst).otherwise(F.col("was") != figures)
+        return (
+            counts.withColumn("baseline", F.coalesce(baseline, F.lit(0)))
+            .where(closing & (F.col("n") >= self._min_count))
+            .join(written.select(*key, figures.alias("was")), key, "left")
+            .where(is_news)
+            .drop("was")
+        )
 
     def result(self) -> DataFrame:
-        alerts = self.alerts.read().where(self._is_burst())
+        alerts = self.results.read().where(self._is_burst)
         return alerts.withColumnRenamed("window_start", "minute_start")

@@ -62,9 +62,13 @@ class RegionTrends(FeedJob):
         self._languages = languages
         self._rules = rules
 
-    def store_posts(self, posts: DataFrame, batch: BatchId) -> None:
+    def count(self, posts: DataFrame) -> DataFrame:
+        """The window counts of one batch's posts."""
         tags = regional_tags(posts, self._regions, self._languages, self._rules)
-        self.counts.merge(tumbling_counts(tags, "received_at", size=self._size), batch)
+        return tumbling_counts(tags, "received_at", size=self._size)
+
+    def store_posts(self, posts: DataFrame, batch: BatchId) -> None:
+        self.counts.merge(self.count(posts), batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -46,6 +46,9 @@ class StreamJob(ABC):
         """The streaming part of the plan."""
         return stream
 
+    def begin(self) -> None:
+        """Called before the stream starts."""
+
     @abstractmethod
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         """Write one micro-batch. After a failure it is called again with the same arguments."""
@@ -69,6 +72,7 @@ class StreamJob(ABC):
                 self.store(rows, BatchId(stream_id, number))
             stored_batches += 1
 
+        self.begin()
         if schedule.every is None:
             trigger = {"availableNow": True}
         else:

@@ -1,69 +1,91 @@
 """Jobs that publish a complete map report after every micro-batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
 from tagatlas.jobs.reports import MapInputs
 from tagatlas.operators.report import (
-    ANCHORED_SEARCH,
     PLAIN_SEARCH,
     ExampleSearch,
     example_candidates,
-    illustrated_topics,
     newest_examples,
     region_topics,
     with_examples,
 )
 from tagatlas.operators.stored import region_totals
+from tagatlas.scratch import cached
 from tagatlas.sinks.geojson import ReportDocument
 from tagatlas.sinks.table import BatchId, MergedTable, summing
 from tagatlas.sources.regions import read_regions
-from tagatlas.sources.tables import read_table
 from tagatlas.streaming.feed import RegionTrends
 from tagatlas.streaming.job import StreamJob
 
 
-class ReportRefresher(StreamJob):
-    """The ``report`` over a stream of window counts, which it sums into ``totals``.
+class LiveReport:
+    """The published ``report``, and the two tables from which it is rebuilt.
 
-    The map inputs and the table at ``posts`` are read anew for every refresh.
+    ``totals`` sums all stored counts per region and tag, and ``examples`` keeps the newest posts of
+    every tag. So a refresh reads what is new, and never again all windows or all posts. The map
+    inputs, case reports among them, are read anew each time.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         inputs: MapInputs,
-        posts: str,
         output: str,
-        search: ExampleSearch = ANCHORED_SEARCH,
+        search: ExampleSearch = PLAIN_SEARCH,
         variable: str | None = None,
         rules: TagRules = DEFAULT_RULES,
     ):
-        schema = "abbr STRING, tag STRING, n BIGINT"
-        self.totals = MergedTable(spark, f"{output}/totals", schema, summing("n"))
-        self.report = ReportDocument(spark, f"{output}/report", variable)
+        self._newest = partial(newest_examples, limit=search.limit)
+        self.totals = MergedTable(spark, f"{output}/totals", None, summing("n"))
+        self.examples = MergedTable(spark, f"{output}/examples", None, self._newest)
+        self.document = ReportDocument(spark, f"{output}/report", variable)
         self._inputs = inputs
-        self._posts = posts
         self._search = search
         self._rules = rules
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("abbr", "tag", "n")
+    def refresh(self, counts: DataFrame, posts: DataFrame, recency: str, batch: BatchId) -> None:
+        """Take in new window counts and new posts, ordered by the column ``recency``; publish."""
+        self.totals.merge(region_totals(counts), batch)
+        identified = posts.dropna(subset=["post_id"])
+        candidates = example_candidates(identified, recency, self._search.anchored, self._rules)
+        self.examples.merge(self._newest(candidates), batch)
+
+        topics = region_topics(self.totals.read())
+        topics = with_examples(topics, self.examples.read(), self._search.limit)
+        self.document.publish(self._inputs.report(topics), batch)
+
+
+def counts_and_posts(counts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Both streams as the one that :class:`ReportRefresher` runs on, with a single checkpoint."""
+    return counts.select("abbr", "tag", "n").unionByName(
+        posts.select("post_id", "ts", "text"), allowMissingColumns=True
+    )
+
+
+class ReportRefresher(StreamJob):
+    """Refreshes a live report whenever window counts or posts arrive."""
+
+    def __init__(self, report: LiveReport):
+        self.report = report
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        self.totals.merge(region_totals(rows), batch)
-        posts = read_table(self.totals.spark, self._posts, "posts")
-        topics = illustrated_topics(self.totals.read(), posts, self._search, self._rules)
-        self.report.publish(self._inputs.report(topics), batch)
+        is_post = F.col("post_id").isNotNull()
+        self.report.refresh(rows.where(~is_post), rows.where(is_post), "ts", batch)
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.document.read()
 
 
 class FeedToReport(RegionTrends):
-    """The whole application: from the raw feed through stored ``counts`` to the live ``report``.
+    """The whole application: from the raw feed through stored ``counts`` to the live report.
 
-    Example posts are the feed's most recent deliveries, of which ``examples`` keeps a few per tag.
+    Example posts are the feed's most recent deliveries.
     """
 
     def __init__(
@@ -76,25 +98,12 @@ class FeedToReport(RegionTrends):
         rules: TagRules = DEFAULT_RULES,
     ):
         super().__init__(read_regions(spark, inputs.regions), output, rules=rules)
-        schema = "folded_tag STRING, post_id STRING, recency BIGINT, rank INT"
-        self.examples = MergedTable(spark, f"{output}/examples", schema, self._newest)
-        self.report = ReportDocument(spark, f"{output}/report", variable)
-        self._inputs = inputs
-        self._search = search
-
-    def _newest(self, candidates: DataFrame) -> DataFrame:
-        return newest_examples(candidates, self._search.limit)
+        self.report = LiveReport(spark, inputs, output, search, variable, rules)
 
     def store_posts(self, posts: DataFrame, batch: BatchId) -> None:
-        super().store_posts(posts, batch)
-        candidates = example_candidates(
-            posts.dropna(subset=["post_id"]), "message_id", self._search.anchored, self._rules
-        )
-        self.examples.merge(self._newest(candidates), batch)
-
-        topics = region_topics(region_totals(self.counts.read()))
-        topics = with_examples(topics, self.examples.read(), self._search.limit)
-        self.report.publish(self._inputs.report(topics), batch)
+        with cached(self.count(posts)) as counts:
+            self.counts.merge(counts, batch)
+            self.report.refresh(counts, posts, "message_id", batch)
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.document.read()

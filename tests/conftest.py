@@ -1,11 +1,17 @@
 """A local session, and data folders that the tests build themselves."""
 
+import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+
 import pytest
+from pyspark.sql import SparkSession
 
-from tagatlas import build_session
+from tagatlas.session import build_session, settings_applied
 from tagatlas.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -15,6 +21,7 @@ _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
 }
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -25,32 +32,38 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Sets session settings for the length of one test."""
-    earlier = {}
-
-    def apply(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(settings_applied(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
     """Makes small inputs take the paths of large ones: no broadcasts, salting, many partitions."""
-    configure(
-        {
-            "spark.tagatlas.broadcastBytes": -1,
-            "spark.tagatlas.hotKeyRows": 20,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture
+def concurrently(request, spark):
+    """Runs ``check(session, name)`` for a test that is parametrized by ``name``.
+
+    One query on tiny tables leaves most cores idle. So the first case runs all selected cases at
+    once, each in a session of its own, and every case then reports its own outcome.
+    """
+
+    def run(check: Callable[[SparkSession, str], None], settings: dict | None = None) -> None:
+        def in_own_session(name: str) -> None:
+            with settings_applied(session := spark.newSession(), settings or {}):
+                check(session, name)
+
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(min(os.cpu_count(), 8)) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        name = case.callspec.params["name"]
+                        case.stash[_OUTCOME] = pool.submit(in_own_session, name)
+        request.node.stash[_OUTCOME].result()
+
+    return run
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,13 @@ from tagatlas.functions.tags import ANCHOR, TRACKED_TERMS
 from tagatlas.sources.schemas import SCHEMAS
 
 EPOCH = datetime(2021, 3, 1, tzinfo=UTC)
+FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Pacific/Chatham"}
+AS_IF_LARGE = {
+    "spark.tagatlas.broadcastBytes": -1,
+    "spark.tagatlas.hotKeyRows": 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 def sample_folder(name: str) -> str:

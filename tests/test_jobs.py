@@ -99,8 +99,11 @@ def test_a_sweep_replaces_the_earlier_one_whole(spark, tmp_path):
 
 def test_every_message_lands_in_exactly_one_table(spark, awkward, tmp_path):
     decoded = rows(feed.decode_posts(spark, awkward, str(tmp_path)).select("message_id"))
-    rejects = stored(spark, tmp_path / "rejects", "message_id", "status", "payload")
-    landed = stored(spark, tmp_path / "posts", "message_id") + [row[:1] for row in rejects]
+    table = Table(spark, str(tmp_path))
+    rejects = rows(table.read_partitions(["rejects"]).select("message_id", "status", "payload"))
+    posts = rows(table.read_partitions(["posts"]).select("message_id", "status"))
+    landed = [row[:1] for row in posts + rejects]
+    assert {status for _, status in posts} == {"post"}
     assert sorted(landed) == sorted(set(decoded))
     assert (0, "malformed", "Service Unavailable") in rejects
 
@@ -109,9 +112,10 @@ def test_routed_posts_are_stored_by_region_and_the_others_apart(spark, tmp_path)
     posts = [post(1, "edge", (2.0, 2.0)), post(2, "outside", (9.0, 9.0)), post(3, "nowhere")]
     folder = write_tables(tmp_path, posts=posts, regions=REGIONS[:2])
     subscriptions.route_regions(spark, folder, str(tmp_path))
-    assert stored(spark, tmp_path / "routed", "abbr", "text") == [("EL", "edge"), ("a/b=c", "edge")]
-    assert len(list(tmp_path.glob("routed/data/*/by_abbr=*"))) == 2
-    assert stored(spark, tmp_path / "unrouted", "post_id") == [(2,), (3,)]
+    table = Table(spark, str(tmp_path))
+    expected = {"EL": ["edge"], "a/b=c": ["edge"], "unrouted": ["nowhere", "outside"]}
+    for route, texts in expected.items():
+        assert [text for (text,) in rows(table.read_partitions([route]).select("text"))] == texts
 
 
 def test_one_box_includes_its_edges(spark):

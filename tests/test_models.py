@@ -16,6 +16,7 @@ from tagatlas.learning.related import related_tags
 from tagatlas.learning.relevance import score_relevance
 from tagatlas.learning.themes import discover_themes
 from tagatlas.plans import models, sql
+from tagatlas.plans.catalog import QUERIES
 from tests.awkward import REGIONS, awkward_tables
 from tests.support import (
     assert_rows,
@@ -232,18 +233,17 @@ def test_communities_split_cliques_that_one_chain_connects(spark):
     assert min(inside_share for *_, inside_share in found) == pytest.approx(25 / 29)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        models.cluster_regions_by_topics,
-        models.discover_themes,
-        models.forecast_county_cases,
-        models.forecast_tag_counts,
-        models.learn_activity_centres,
-        models.related_tags,
-        models.score_topic_relevance,
-        models.tag_communities,
-    ],
-)
-def test_nothing_is_learned_from_empty_tables(spark, empty, query):
-    assert rows(query(spark, empty)) == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(models, name)])
+def test_nothing_is_learned_from_empty_tables(concurrently, empty, name):
+    def check(spark, name: str) -> None:
+        assert rows(QUERIES[name](spark, empty)) == []
+
+    concurrently(check)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(models, name)])
+def test_a_rerun_on_awkward_tables_gives_the_same_rows(concurrently, awkward, name):
+    def check(spark, name: str) -> None:
+        assert_rows(QUERIES[name](spark, awkward), rows(QUERIES[name](spark, awkward)))
+
+    concurrently(check)

@@ -6,7 +6,7 @@ import pytest
 
 from tagatlas.plans import reports
 from tagatlas.plans.catalog import QUERIES
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, assert_matches_sql, sample_folder
 
 STATEMENTS = {
     name: statement
@@ -17,19 +17,24 @@ STREAMING = [name for name in STATEMENTS if "schedule" in QUERIES[name].__annota
 BATCH = [name for name in STATEMENTS if name not in STREAMING]
 
 
+def comparison_on(folder: str, has_rows: bool = True):
+    def check(spark, name: str) -> None:
+        found = assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+        assert bool(found) == has_rows
+
+    return check
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, name):
-    folder = sample_folder("sf0.001")
-    assert assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder) > 0
+def test_on_the_sample_tables(concurrently, name):
+    concurrently(comparison_on(sample_folder("sf0.001")))
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_on_awkward_tables_in_a_far_time_zone(spark, awkward, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
-    assert assert_matches_sql(QUERIES[name](spark, awkward), STATEMENTS[name], awkward) > 0
+def test_on_awkward_tables_in_a_far_time_zone(concurrently, awkward, name):
+    concurrently(comparison_on(awkward), FAR_TIME_ZONE)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
     [
@@ -44,8 +49,8 @@ def test_on_awkward_tables_in_a_far_time_zone(spark, awkward, configure, name):
         "tag_cooccurrence",
     ],
 )
-def test_without_broadcasts(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), STATEMENTS[name], awkward)
+def test_without_broadcasts(concurrently, awkward, name):
+    concurrently(comparison_on(awkward), AS_IF_LARGE)
 
 
 @pytest.mark.parametrize(
@@ -64,5 +69,5 @@ def test_without_broadcasts(spark, awkward, name):
         "sweep_region_subscriptions",
     ],
 )
-def test_on_empty_tables(spark, empty, name):
-    assert assert_matches_sql(QUERIES[name](spark, empty), STATEMENTS[name], empty) == 0
+def test_on_empty_tables(concurrently, empty, name):
+    concurrently(comparison_on(empty, has_rows=False))

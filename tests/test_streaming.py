@@ -3,7 +3,6 @@
 import json
 import time
 from collections import Counter
-from contextlib import contextmanager
 from random import Random
 
 import pytest
@@ -22,6 +21,7 @@ from tagatlas.streaming.totals import HeavyTags
 from tagatlas.streaming.windows import PunctualTrends, watermarked_counts
 from tests.awkward import REGIONS, awkward_tables
 from tests.support import (
+    FAR_TIME_ZONE,
     assert_matches_sql,
     assert_rows,
     at,
@@ -40,19 +40,18 @@ STREAMED_TABLES = {
 LIVE_TABLES = ["feed_messages", "posts", "text_lines", "page_requests"]
 
 
-@contextmanager
-def crash_after_a_commit():
-    """Expects a stream to fail between its next table commit and its checkpoint."""
-    commit = Table._commit
+@pytest.fixture
+def doomed_outputs(monkeypatch) -> set[str]:
+    """A stream that writes below one of these fails between a table commit and its checkpoint."""
+    doomed, commit = set(), Table._commit
 
-    def commit_and_crash(*arguments):
-        commit(*arguments)
-        raise RuntimeError("made to crash")
+    def commit_and_crash(table, *arguments):
+        commit(table, *arguments)
+        if table._root.location.startswith(tuple(doomed)):
+            raise RuntimeError("made to crash")
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_commit", commit_and_crash)
-        with pytest.raises(StreamingQueryException, match="made to crash"):
-            yield
+    monkeypatch.setattr(Table, "_commit", commit_and_crash)
+    return doomed
 
 
 def lines(*records: tuple[str, float, str]) -> list[tuple]:
@@ -65,20 +64,24 @@ def stored_rows(spark, location) -> int:
 
 
 @pytest.mark.parametrize("name", STREAMING)
-def test_unordered_deliveries_with_a_stop_and_a_crash(spark, tmp_path, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
-    tables, data = awkward_tables(), tmp_path / "data"
-    streamed = {table: tables.pop(table) for table in STREAMED_TABLES.get(name, LIVE_TABLES)}
-    folder = write_tables(data, **tables)
-
-    def deliver_and_run(part: int):
-        write_tables(data, **{table: records[part::3] for table, records in streamed.items()})
-        return QUERIES[name](spark, folder, output=str(tmp_path / "output"))
-
-    deliver_and_run(0)
-    with crash_after_a_commit():
-        deliver_and_run(1)
-    assert assert_matches_sql(deliver_and_run(2), STATEMENTS[name], folder) > 0
+def test_unordered_deliveries_with_a_stop_and_a_crash(concurrently, tmp_path, doomed_outputs, name):
+    def check(spark, name: str) -> None:
+        tables, data, output = awkward_tables(), tmp_path / name, f"{tmp_path}/{name}/output"
+        streamed = {table: tables.pop(table) for table in STREAMED_TABLES.get(name, LIVE_TABLES)}
+        folder = write_tables(data, **tables)
+
+        def deliver_and_run(part: int):
+            write_tables(data, **{table: records[part::3] for table, records in streamed.items()})
+            return QUERIES[name](spark, folder, output)
+
+        deliver_and_run(0)
+        doomed_outputs.add(output)
+        with pytest.raises(StreamingQueryException, match="made to crash"):
+            deliver_and_run(1)
+        doomed_outputs.remove(output)
+        assert assert_matches_sql(deliver_and_run(2), STATEMENTS[name], folder) > 0
+
+    concurrently(check, FAR_TIME_ZONE)
 
 
 def test_a_stop_with_input_left_loses_and_doubles_nothing(spark, tmp_path):
