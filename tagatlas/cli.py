@@ -30,6 +30,8 @@ def _add_parameters(parser: argparse.ArgumentParser, query: Callable) -> None:
             _add_schedule(parser, default)
         elif isinstance(default, tuple):
             parser.add_argument(option, nargs="+", default=default)
+        elif default is False:
+            parser.add_argument(option, action="store_true")
         elif default is None:
             parser.add_argument(option)
         else:

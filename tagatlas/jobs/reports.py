@@ -18,7 +18,7 @@ from tagatlas.operators.stored import region_totals
 from tagatlas.scratch import materialize
 from tagatlas.sinks.geojson import ReportDocument, write_feature_lines
 from tagatlas.sinks.table import Table
-from tagatlas.sources.maps import explode_features, parse_map_files, unreadable_files
+from tagatlas.sources.maps import explode_features, parse_map_files, read_features, unreadable_files
 from tagatlas.sources.regions import read_regions
 from tagatlas.sources.tables import DataFolder, read_table
 
@@ -40,7 +40,7 @@ class MapInputs:
         """The report for the given topics, from the inputs as they are at this moment."""
         spark = topics.sparkSession
         return build_report(
-            read_table(spark, self.features, "map_features"),
+            read_features(spark, self.features),
             read_regions(spark, self.regions),
             topics,
             read_table(spark, self.case_reports, "case_reports"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagatlas.functions.tags import TagRules, tags_of, words_of
 from tagatlas.learning.text import surprise
 from tagatlas.operators.joins import lookup, measure
+from tagatlas.operators.ranking import first_per_group
 from tagatlas.scratch import materialize, materialize_with
 
 # Fewer posts than this say nothing about a word or tag.
@@ -71,3 +72,26 @@ def tag_contexts(corpus: Corpus, is_context: Column, min_posts: int = MIN_POSTS)
     lengths = telling.groupBy("tag").agg(F.sum("surprise").alias("squared_length"))
     weight = F.sqrt(F.col("surprise") / F.col("squared_length")).alias("weight")
     return lookup(telling, lengths, "tag").select("tag", "posts", "word", weight, "explained")
+
+
+def similar_tags(
+    contexts: DataFrame, established_posts: int, min_similarity: float, limit: int
+) -> DataFrame:
+    """For each ``tag``, the commoner established tags with the most similar contexts, by ``rank``.
+
+    Every tag is compared exactly with all that have ``established_posts``, through shared words.
+    """
+    vectors = contexts.select("tag", "posts", "word", "weight")
+    established = vectors.where(F.col("posts") >= established_posts)
+    targets = established.toDF("related_tag", "related_posts", "word", "related_weight")
+    similarity = F.round(F.sum(F.col("weight") * F.col("related_weight")), 6).alias("similarity")
+    pairs = (
+        lookup(vectors, targets, "word")
+        .where(F.struct("related_posts", "related_tag") > F.struct("posts", "tag"))
+        .groupBy("tag", "posts", "related_tag", "related_posts")
+        .agg(similarity, F.count("*").alias("shared_words"))
+        .where((F.col("similarity") >= min_similarity) & (F.col("shared_words") > 1))
+    )
+    return first_per_group(pairs, ["tag"], [F.desc("similarity"), "related_tag"], limit).select(
+        "tag", "rank", "related_tag", "similarity", "posts", "related_posts"
+    )

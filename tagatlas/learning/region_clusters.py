@@ -4,17 +4,21 @@ MLlib would need each profile in one row and each mean as a dense vector as long
 Here profiles stay one row per region and tag, and only their products with the means are kept.
 """
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagatlas.functions.common import sum_if
+from tagatlas.functions.common import once, sum_if
 from tagatlas.operators.joins import Measured, lookup, measure
 from tagatlas.scratch import materialize, materialize_with
 
 # Beyond these digits a sum depends on the order in which tasks finish, which must not break ties.
 _DIGITS = 11
+# A pass that saves less squared distance than this per region is not worth another.
+_SETTLED = 0.002
 
 
 class _Grouping(NamedTuple):
@@ -32,29 +36,38 @@ class _Grouping(NamedTuple):
         parts = (square / size for square, size in zip(self.squares, self.sizes, strict=True))
         return round(sum(parts), _DIGITS)
 
-    def squared_distance(self, cluster: Column) -> Column:
-        """From a region's profile to the mean of a group."""
-        size, square = F.lit(self.sizes)[cluster], F.lit(self.squares)[cluster]
-        exact = 1 - 2 * F.col("products")[cluster] / size + square / size / size
-        return F.greatest(exact, F.lit(0.0))
+    def with_distances(self) -> DataFrame:
+        """Add the squared ``distances`` from each region's profile to every group's mean."""
+
+        def to_mean(product: Column, cluster: Column) -> Column:
+            size, square = F.lit(self.sizes)[cluster], F.lit(self.squares)[cluster]
+            return F.greatest(1 - 2 * product / size + square / size / size, F.lit(0.0))
+
+        return self.regions.withColumn("distances", once(F.transform("products", to_mean)))
 
     def with_best_moves(self) -> DataFrame:
-        """Add each region's best other group as ``target``, and the ``gain`` of moving it alone."""
-        own = F.col("cluster")
+        """Add each region's best other group as ``target``, and the ``gain`` of moving it alone.
+
+        A region is ``misplaced`` if another group's mean is nearer than that of its own.
+        """
+        own, sizes, distances = F.col("cluster"), F.lit(self.sizes), F.col("distances")
 
         def joining_cost(size: Column, cluster: Column) -> Column:
-            cost = F.round(self.squared_distance(cluster) * size / (size + 1), _DIGITS)
-            return F.when(cluster != own, cost)
+            return F.when(cluster != own, F.round(distances[cluster] * size / (size + 1), _DIGITS))
 
-        size = F.lit(self.sizes)[own]
-        saving = F.round(F.try_divide(self.squared_distance(own) * size, size - 1), _DIGITS)
-        costed = self.regions.withColumn("costs", F.transform(F.lit(self.sizes), joining_cost))
+        saving = F.round(F.try_divide(distances[own] * sizes[own], sizes[own] - 1), _DIGITS)
         cheapest = F.array_min("costs")
-        target = (F.array_position("costs", cheapest) - 1).cast("int")
-        return costed.withColumns({"target": target, "gain": saving - cheapest})
+        return (
+            self.with_distances()
+            .withColumn("costs", F.transform(sizes, joining_cost))
+            .withColumn("target", (F.array_position("costs", cheapest) - 1).cast("int"))
+            .withColumn("gain", saving - cheapest)
+            .withColumn("misplaced", F.array_min(distances) < distances[own])
+        )
 
 
 def _evaluate(profiles: DataFrame, assignment: Measured, groups: int) -> _Grouping:
+    """One pass over the profiles, for a table of ``abbr`` and ``cluster``."""
     cluster, weight = F.col("cluster"), F.col("weight")
     users = Window.partitionBy("tag")
     sums = {f"sum{i}": sum_if(cluster == i, weight).over(users) for i in range(groups)}
@@ -71,42 +84,54 @@ def _evaluate(profiles: DataFrame, assignment: Measured, groups: int) -> _Groupi
     return _Grouping(regions, sizes, squares)
 
 
-def cluster_profiles(profiles: DataFrame, groups: int = 6) -> DataFrame:
-    """Split the regions of unit profiles into ``groups``, or one per distinct profile if fewer.
+def _improve(current: _Grouping, evaluate: Callable[[DataFrame], _Grouping]) -> _Grouping:
+    """Move regions by Hartigan's rule, which unlike Lloyd's does not stall on sparse profiles.
 
-    Starting from a split by hash, regions move while a move lowers the summed squared distance
-    (Hartigan's rule, which unlike Lloyd's does not stall on sparse profiles). They move together;
-    when that does not pay, only the better half moves, down to the single best move.
+    All that would gain move together. When that does not pay, only the better half does, down to
+    the single best move, which always pays.
     """
-    profiles = materialize(profiles)
-    fingerprint = F.bit_xor(F.xxhash64("tag", F.round("weight", 12))).alias("fingerprint")
-    regions = measure(profiles.groupBy("abbr").agg(fingerprint))
-    founders = regions.frame.select("fingerprint").distinct().orderBy("fingerprint").take(groups)
-    groups = max(len(founders), 1)
-
-    def evaluate(frame: DataFrame, cluster: Column) -> _Grouping:
-        assignment = regions.reshaped(frame.select("abbr", cluster.alias("cluster")))
-        return _evaluate(profiles, assignment, groups)
-
-    founded = [F.when(F.col("fingerprint") == row[0], i) for i, row in enumerate(founders)]
-    by_hash = F.pmod("fingerprint", F.lit(groups)).cast("int")
-    current = evaluate(regions.frame, F.coalesce(*founded, by_hash))
-    gain, share = F.col("gain"), 1.0
+    gain, share, progress = F.col("gain"), 1.0, math.inf
     while True:
         moves = current.with_best_moves()
-        wanted, cutoff, best = (
+        wanted, misplaced, cutoff, best = (
             moves.where(gain > 0)
-            .agg(F.count("*"), F.percentile_approx(gain, 1 - share), F.max(F.struct(gain, "abbr")))
+            .agg(
+                F.count("*"),
+                F.count_if("misplaced"),
+                F.percentile_approx(gain, 1 - share),
+                F.max(F.struct(gain, "abbr"))["abbr"],
+            )
             .first()
         )
-        if not wanted:
-            break
+        if not wanted or (not misplaced and progress < _SETTLED * sum(current.sizes)):
+            return current
         alone = wanted * share < 2
-        moving = F.col("abbr") == best["abbr"] if alone else gain >= cutoff
-        trial = evaluate(moves, F.when(moving, F.col("target")).otherwise(F.col("cluster")))
+        moving = F.col("abbr") == best if alone else gain >= cutoff
+        cluster = F.when(moving, F.col("target")).otherwise(F.col("cluster"))
+        trial = evaluate(moves.withColumn("cluster", cluster))
         if alone or (all(trial.sizes) and trial.tightness() > current.tightness()):
-            current = trial
+            current, progress = trial, trial.tightness() - current.tightness()
         else:
             share /= 2
-    distance = F.sqrt(current.squared_distance(F.col("cluster")))
-    return current.regions.select("abbr", "tags", "cluster", distance.alias("distance"))
+
+
+def cluster_profiles(profiles: DataFrame, groups: int = 6) -> DataFrame:
+    """Split the regions of unit profiles into ``groups``, or one per distinct profile if fewer.
+
+    A split by hash is improved until every region is nearest to its own group's mean and further
+    moves hardly tighten the groups.
+    """
+    profiles = materialize(profiles)
+    fingerprint = F.bit_xor(F.xxhash64("tag", F.round("weight", _DIGITS))).alias("fingerprint")
+    regions = measure(profiles.groupBy("abbr").agg(fingerprint))
+    founders = regions.frame.select("fingerprint").distinct().orderBy("fingerprint").take(groups)
+
+    def evaluate(assigned: DataFrame) -> _Grouping:
+        assignment = regions.reshaped(assigned.select("abbr", "cluster"))
+        return _evaluate(profiles, assignment, max(len(founders), 1))
+
+    founded = [F.when(F.col("fingerprint") == row[0], i) for i, row in enumerate(founders)]
+    by_hash = F.pmod("fingerprint", F.lit(groups)).cast("int")
+    start = evaluate(regions.frame.withColumn("cluster", F.coalesce(*founded, by_hash)))
+    distance = F.sqrt(F.col("distances")[F.col("cluster")]).alias("distance")
+    return _improve(start, evaluate).with_distances().select("abbr", "tags", "cluster", distance)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules, canonical_tag
-from tagatlas.learning.contexts import build_corpus, tag_contexts
-from tagatlas.operators.joins import lookup
-from tagatlas.operators.ranking import first_per_group
+from tagatlas.learning.contexts import build_corpus, similar_tags, tag_contexts
 
 _MENTION_TAG_OR_LINK = "^@|#|://"
 
@@ -27,21 +25,8 @@ def related_tags(
     The alias list is not applied, so pairs that are ``already_aliases`` show that the model works.
     """
     corpus = build_corpus(posts, replace(rules, aliases=(), fold_case=True))
-    contexts = tag_contexts(corpus, ~F.col("word").rlike(_MENTION_TAG_OR_LINK)).drop("explained")
-    established = contexts.where(F.col("posts") >= corpus.posts_for_share(established_one_in))
-    targets = established.toDF("related_tag", "related_posts", "word", "related_weight")
-
-    similarity = F.round(F.sum(F.col("weight") * F.col("related_weight")), 6).alias("similarity")
-    pairs = (
-        lookup(contexts, targets, "word")
-        .where(F.struct("related_posts", "related_tag") > F.struct("posts", "tag"))
-        .groupBy("tag", "posts", "related_tag", "related_posts")
-        .agg(similarity, F.count("*").alias("shared_words"))
-        .where((F.col("similarity") >= min_similarity) & (F.col("shared_words") > 1))
-    )
+    contexts = tag_contexts(corpus, ~F.col("word").rlike(_MENTION_TAG_OR_LINK))
+    established = corpus.posts_for_share(established_one_in)
+    pairs = similar_tags(contexts, established, min_similarity, limit)
     listed = canonical_tag(F.col("tag"), rules) == canonical_tag(F.col("related_tag"), rules)
-    return (
-        first_per_group(pairs, ["tag"], [F.desc("similarity"), "related_tag"], limit)
-        .select("tag", "rank", "related_tag", "similarity", "posts", "related_posts")
-        .withColumn("already_aliases", listed)
-    )
+    return pairs.withColumn("already_aliases", listed)

@@ -1,92 +1,70 @@
 """The themes behind posts' words and hashtags, and each region's mix of them.
 
-A single post is too short to reveal a theme, but all posts with one hashtag together do. So the
-established hashtags are clustered by their contexts, a theme's words are those that its hashtags
-explain, and through those words every post counts, whether it has a hashtag or not.
+A single post is too short to reveal a theme, but all posts with one hashtag together do. So every
+established hashtag attaches itself to the commoner one whose context is most like its own, as in
+density-peak clustering, and the groups that result are the themes; their number need not be known.
+A theme's words are those that its hashtags explain, and through them every post counts, whether it
+has a hashtag or not.
 """
 
 from dataclasses import replace
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
-from tagatlas.learning.contexts import build_corpus, tag_contexts
+from tagatlas.learning.contexts import build_corpus, similar_tags, tag_contexts
+from tagatlas.operators.components import connected_components
 from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.ranking import first_per_group
 from tagatlas.operators.subscriptions import region_index
-from tagatlas.scratch import materialize, materialize_with
+from tagatlas.scratch import materialize_with
 
-_SCHEMA = "abbr STRING, theme INT, share DOUBLE, lift DOUBLE, terms STRING"
 _MENTION_OR_LINK = "^@|://"
-# Hashing words into this many signed buckets keeps the angles between contexts, at a fixed width.
-_DIMENSIONS = 512
-# Seeding draws random numbers per partition, so a fixed layout makes a rerun find the same themes.
-_TRAINING_TASKS = 4
 
 
-def _cluster_tags(contexts: DataFrame, themes: int, seed: int) -> DataFrame:
-    """The ``theme`` of each ``tag``, by k-means on its hashed context."""
-    code = F.xxhash64("word")
-    signed = F.round(F.sum(F.signum(code) * F.col("weight")), 6).alias("value")
-    values = F.transform(
-        F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1)),
-        lambda bucket: F.coalesce(F.col("buckets")[bucket], F.lit(0.0)),
-    )
-    vectors = materialize(
-        contexts.groupBy("tag", F.pmod(code, F.lit(_DIMENSIONS)).alias("bucket"))
-        .agg(signed)
-        .groupBy("tag")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "value"))).alias("buckets"))
-        .select("tag", array_to_vector(values).alias("features"))
-    )
-    examples = vectors.repartition(_TRAINING_TASKS, "tag").sortWithinPartitions("tag")
-    # The block solver fails when there are fewer tags than themes.
-    model = KMeans(k=themes, seed=seed, solver="row", predictionCol="theme").fit(examples)
-    return model.transform(vectors).select("tag", "theme")
-
-
-def _name_themes(word_shares: DataFrame, terms: int) -> DataFrame:
-    leading = first_per_group(word_shares, ["theme"], [F.desc("salience"), "word"], terms)
-    words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    return leading.groupBy("theme").agg(F.array_join(words, " ").alias("terms"))
+def _describe(members: DataFrame, words: DataFrame, terms: int) -> DataFrame:
+    """Per ``component``: its commonest tag as ``theme``, and its most characteristic ``terms``."""
+    leading = first_per_group(words, ["component"], [F.desc("salience"), "word"], terms)
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], " ")
+    names = members.groupBy("component").agg(F.max(F.struct("posts", "tag"))["tag"].alias("theme"))
+    return names.join(leading.groupBy("component").agg(listed.alias("terms")), "component")
 
 
 def discover_themes(
     posts: DataFrame,
     regions: DataFrame,
-    themes: int = 24,
+    min_similarity: float = 0.3,
     established_one_in: int = 1000,
     terms: int = 10,
-    seed: int = 0,
     rules: TagRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each region's ``share`` of every theme, and its ``lift`` over the share in all regions.
+    """Each region's ``share`` of every ``theme``, and its ``lift`` over the share in all regions.
 
-    ``terms`` names a theme by its most characteristic words and hashtags.
+    The tracked subject runs through all themes, so its own tags are left out.
     """
     corpus = build_corpus(posts, replace(rules, fold_case=True), "lat", "lon")
+    established = corpus.posts_for_share(established_one_in)
     is_context = ~F.col("word").rlike(_MENTION_OR_LINK) & ~F.col("word").isin(list(rules.aliases))
-    contexts = tag_contexts(corpus, is_context, corpus.posts_for_share(established_one_in))
-    if contexts.isEmpty():
-        return posts.sparkSession.createDataFrame([], _SCHEMA)
+    contexts = tag_contexts(corpus, is_context, established).where(F.col("tag") != rules.anchor)
 
-    word_shares = measure(
-        lookup(contexts, _cluster_tags(contexts, themes, seed), "tag")
-        .groupBy("theme", "word")
-        .agg(F.max("explained").alias("explained"), F.round(F.sum("weight"), 6).alias("salience"))
+    attachments = similar_tags(contexts, established, min_similarity, limit=1)
+    groups = connected_components(attachments.withColumnsRenamed({"tag": "a", "related_tag": "b"}))
+    members = lookup(contexts, groups.withColumnRenamed("node", "tag"), "tag")
+    salience = F.round(F.sum(F.col("weight") * F.col("posts")), 6).alias("salience")
+    words = measure(
+        members.groupBy("component", "word").agg(F.max("explained").alias("explained"), salience)
     )
+
     placed = region_index(regions).join(corpus.documents)
-    used = lookup(placed.select("abbr", F.explode("words").alias("word")), word_shares, "word")
+    used = lookup(placed.select("abbr", F.explode("words").alias("word")), words, "word")
     masses, overall = materialize_with(
-        used.groupBy("abbr", "theme").agg(F.sum("explained").alias("mass")), mass=F.sum("mass")
+        used.groupBy("abbr", "component").agg(F.sum("explained").alias("mass")), mass=F.sum("mass")
     )
     share = F.col("mass") / F.sum("mass").over(Window.partitionBy("abbr"))
-    lift = share * F.lit(overall["mass"]) / F.sum("mass").over(Window.partitionBy("theme"))
+    lift = share * F.lit(overall["mass"]) / F.sum("mass").over(Window.partitionBy("component"))
     return (
         masses.withColumns({"share": F.round(share, 6), "lift": F.round(lift, 6)})
-        .join(_name_themes(word_shares.frame, terms), "theme")
+        .join(_describe(members, words.frame, terms), "component")
         .select("abbr", "theme", "share", "lift", "terms")
     )

@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagatlas.functions.common import or_zero
 from tagatlas.functions.tags import ANCHOR
 from tagatlas.operators.components import connected_components
 from tagatlas.operators.cooccurrence import Baskets, tag_links
@@ -17,7 +16,9 @@ from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.pairs import tiled_pairs
 from tagatlas.scratch import cached, materialize
 
+# How much of an iteration may pile up in one plan before its lineage is cut.
 _LAYERS_PER_PLAN = 32
+_STEPS_PER_PLAN = 5
 
 
 def tag_groups(baskets: Baskets, min_posts: int = 2) -> DataFrame:
@@ -84,25 +85,24 @@ def affinity_to(
     the rest. Tags without ``links`` are left out.
     """
     shared = baskets.memberships().where(F.col("size") > 1)
-    usage = shared.groupBy("tag").agg(
-        F.sum(F.col("posts") * (F.col("size") - 1)).alias("weight"), F.count("*").alias("baskets")
-    )
+    weight = F.sum(F.col("posts") * (F.col("size") - 1)).alias("weight")
+    usage = measure(shared.groupBy("tag").agg(weight, F.count("*").alias("baskets")))
     memberships = materialize(lookup(shared, usage, "tag"))
 
     is_origin = F.col("tag") == origin
-    offered = F.coalesce(F.col("score") / F.col("weight"), F.lit(0.0))
+    offered = F.col("score") / F.col("weight")
     from_others = F.sum(offered).over(Window.partitionBy("basket")) - offered
     restart = F.when(is_origin, 1 - damping).otherwise(0.0)
-    start = memberships.where(is_origin).select("tag", F.lit(1.0).alias("score"))
-    scores = measure(start.distinct())
+    scores = usage.frame.select("tag", is_origin.cast("double").alias("score"))
     # Laid out by basket once, the memberships need no further shuffle while scores are broadcast.
     with cached(memberships.repartition("basket").sortWithinPartitions("basket")) as by_basket:
-        for _ in range(steps):
-            scores = measure(
-                lookup(by_basket, scores, "tag", "left")
+        for steps_left in reversed(range(steps)):
+            scores = (
+                lookup(by_basket, usage.reshaped(scores), "tag")
                 .select("tag", (F.col("posts") * from_others).alias("received"))
                 .groupBy("tag")
                 .agg((damping * F.sum("received") + restart).alias("score"))
             )
-    scored = _link_counts(memberships).join(scores.frame, "tag", "left")
-    return scored.select("tag", "links", or_zero("score"))
+            if steps_left % _STEPS_PER_PLAN == 0:
+                scores = materialize(scores)
+    return _link_counts(memberships).join(scores, "tag")

@@ -1,5 +1,7 @@
 """Jobs on plain files and sockets, which take their own locations instead of a data folder."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.functions.geometry import Box
@@ -7,17 +9,20 @@ from tagatlas.functions.tags import TRACKED_TERMS, VARIANTS
 from tagatlas.jobs.counts import counts_by_region
 from tagatlas.jobs.loading import load_lines, summarize_load
 from tagatlas.jobs.posts import top_tags_in_files
+from tagatlas.jobs.reports import MapInputs, publish_report
+from tagatlas.operators.report import ANCHORED_SEARCH, PLAIN_SEARCH, flatten_report
 from tagatlas.operators.subscriptions import LANGUAGES, Subscription
-from tagatlas.scratch import scratch_folder
+from tagatlas.scratch import scratch_folder, scratch_scope
 from tagatlas.sinks.table import Table
-from tagatlas.sources.regions import read_region_csv
+from tagatlas.sources.regions import read_region_csv, read_regions
 from tagatlas.sources.staging import read_staging_folders
 from tagatlas.sources.tables import stream_table
 from tagatlas.sources.text import DEFAULT_HOST, DEFAULT_PORT, socket_lines, watch_lines
-from tagatlas.streaming.feed import FeedRelay
+from tagatlas.streaming.feed import FeedRelay, run_region_trends
 from tagatlas.streaming.job import CATCH_UP, TIMED, Schedule
 from tagatlas.streaming.snapshots import TimedCollection
 from tagatlas.streaming.totals import LineTotals
+from tagatlas.streaming.windows import PunctualTrends
 
 
 def file_top_tags(
@@ -70,6 +75,56 @@ def relay_feed(
     return job.run(stream_table(spark, source, "feed_messages"), f"{output}/checkpoint", schedule)
 
 
+def count_feed(
+    spark: SparkSession, source: str, regions: str, output: str, schedule: Schedule = CATCH_UP
+) -> DataFrame:
+    """Count a folder of raw feed messages by region and window of arrival."""
+    return run_region_trends(spark, source, regions, output, f"{output}/checkpoint", schedule)
+
+
+def count_punctual_posts(
+    spark: SparkSession,
+    source: str,
+    regions: str,
+    output: str,
+    schedule: Schedule = CATCH_UP,
+    files_per_batch: int = 0,
+) -> DataFrame:
+    """Count a folder of posts by region and window of writing, and set the late ones aside."""
+    job = PunctualTrends(read_regions(spark, regions), output)
+    posts = stream_table(spark, source, "posts", files_per_batch)
+    return job.run(posts, f"{output}/checkpoint", schedule)
+
+
+def publish_map(
+    spark: SparkSession,
+    features: str,
+    regions: str,
+    counts: str,
+    case_reports: str,
+    posts: str,
+    output: str,
+    anchored: bool = False,
+    variable: str | None = None,
+    times: int = 1,
+    pause: float = 5.0,
+) -> DataFrame:
+    """Publish the report from a map file, a region list and any job's counts; 0 times is for ever.
+
+    Every input is read anew each time, so this also follows counts that are replaced, not added to.
+    """
+    inputs = MapInputs(features, regions, case_reports)
+    search = ANCHORED_SEARCH if anchored else PLAIN_SEARCH
+    published = 0
+    while True:
+        with scratch_scope(spark):
+            live = publish_report(spark, inputs, counts, posts, output, search, variable)
+        published += 1
+        if published == times:
+            return flatten_report(live)
+        time.sleep(pause)
+
+
 def load_staging_folders(spark: SparkSession, staging: str, output: str) -> DataFrame:
     """Load the JSON counts that lie in a folder per region; the files themselves are left alone."""
     counts = counts_by_region(spark, f"{output}/counts")

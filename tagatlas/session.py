@@ -5,11 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; speed and memory use do.
-RECOMMENDED_SETTINGS = {
+# Results never depend on any of these settings; speed and memory use do.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Iterative jobs and micro-batches repeat more plans than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A table kept by region has too few folders to be worth a Spark job for listing them.
@@ -21,20 +25,21 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Iterative jobs and micro-batches repeat more plans than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session; ``settings`` take precedence over the recommended ones."""
+    """Start or reuse a session, with tuned defaults for whatever has not been set."""
     builder = SparkSession.builder.appName("tagatlas")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

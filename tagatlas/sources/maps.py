@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagatlas.functions.common import once
 from tagatlas.functions.geometry import bounds_of, points_of, polygons_of
 from tagatlas.functions.strict_json import json_number, parse_object
+from tagatlas.sources.tables import read_table
 
 _FEATURE = (
     "type STRING, id STRING, properties STRUCT<name STRING, density VARIANT>, geometry STRING"
@@ -73,6 +74,20 @@ def explode_features(parsed: DataFrame) -> DataFrame:
     )
 
 
+def read_features(spark: SparkSession, location: str) -> DataFrame:
+    """The region map's features, from one GeoJSON or script file or from a Parquet table."""
+    if not location.endswith((".js", ".json", ".geojson")):
+        return read_table(spark, location, "map_features")
+    problem = F.raise_error(F.lit(f"{location} is not a readable feature collection"))
+    parsed = parse_map_files(read_map_files(spark, location))
+    return explode_features(parsed.withColumn("features", F.coalesce("features", problem))).select(
+        F.col("feature_id").alias("id"),
+        "type",
+        F.struct("name", "density").alias("properties"),
+        "geometry",
+    )
+
+
 def count_features(parsed: DataFrame) -> DataFrame:
     """Per file: whether it is readable, and its number of features and of distinct feature ids."""
     ids = F.array_compact(F.transform("features", lambda feature: _field(feature, "id")))

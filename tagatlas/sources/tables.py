@@ -4,8 +4,10 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tagatlas.files import Folder
+from tagatlas.sinks.table import Table
 from tagatlas.sources.schemas import SCHEMAS
 
 _BATCH_BYTES_PER_CORE = 256 << 20
@@ -29,7 +31,9 @@ def _spread_if_small(rows: DataFrame, location: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """A Parquet file or folder with the schema of the named input table."""
+    """The named input table from a Parquet file or folder, or from another job's output."""
+    if (output := Table(spark, location)).version:
+        return output.read().to(StructType.fromDDL(SCHEMAS[table]))
     return _spread_if_small(spark.read.schema(SCHEMAS[table]).parquet(location), location, table)
 
 
@@ -37,6 +41,8 @@ def stream_table(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream over one Parquet file, or over a folder in which such files keep arriving."""
+    if Table(spark, location).version:
+        raise ValueError(f"{location} is a job's output; a stream would see its replaced files too")
     parent, separator, name = location.rstrip("/").rpartition("/")
     # A file stream accepts a folder or a pattern; a pattern of one name covers a single file too.
     pattern = parent + separator + "{" + re.sub(r"([\\{},*?\[\]])", r"\\\1", name) + "}"

@@ -208,7 +208,8 @@ def test_centres_for_very_few_points(spark, count, expected):
 
 
 def test_themes_recover_the_planted_subjects(themed_posts, two_regions):
-    mixes = rows(discover_themes(themed_posts, two_regions, themes=3))
+    mixes = rows(discover_themes(themed_posts, two_regions))
+    assert [mix[:2] for mix in mixes] == [(FIRST, "#ball"), (FIRST, "#vote"), (SECOND, "#rain")]
     rain = Counter()
     for abbr, _, share, _, terms in mixes:
         rain[abbr] += share * all("rain" in term for term in terms.split())

@@ -2,16 +2,18 @@
 
 import json
 from collections import Counter
+from functools import partial
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagatlas.plans import maps, pages, reports
+from tagatlas.plans import files, maps, pages, reports
 from tagatlas.sinks.geojson import ReportDocument
 from tagatlas.sinks.table import Table
 from tagatlas.sources.maps import count_features, parse_map_files, read_map_files
+from tagatlas.sources.tables import DataFolder, stream_table
 from tests.awkward import COUNTIES, OVERLAPPING, UNCLOSED, WITH_HOLE
 from tests.support import at, frame, rows, run_sql, write_tables
 
@@ -45,6 +47,26 @@ def test_the_published_report_is_one_valid_document(spark, awkward, tmp_path):
         assert properties.get("tweets_id") == (examples and examples.split(","))
 
 
+def test_the_map_is_published_from_plain_files_and_the_live_jobs_counts(spark, awkward, tmp_path):
+    data, regions, shapes = DataFolder(spark, awkward), tmp_path / "list.csv", tmp_path / "map.js"
+    regions.write_text("Elm,EL,0,0,2,2,01\n")
+    feature = {"type": "Feature", "id": "01", "properties": {"name": "Elm"}, "geometry": WITH_HOLE}
+    shapes.write_text(f'var shapes = {{"features": [{json.dumps(feature)},]}};')
+    files.count_feed(spark, data.path("feed_messages"), str(regions), f"{tmp_path}/live")
+
+    inputs = shapes, regions, tmp_path / "live/counts", *map(data.path, ("case_reports", "posts"))
+    publish = partial(files.publish_map, spark, *map(str, inputs), f"{tmp_path}/site")
+    [published] = rows(publish(times=2, pause=0))
+    assert published[:5] == rows(run_sql(reports.FEED_TO_MAP_REPORT_SQL, awkward))[0][:5]
+
+    shapes.write_text('var shapes = {"features": [')
+    with pytest.raises(Exception, match="not a readable feature collection"):
+        publish()
+    assert Table(spark, f"{tmp_path}/site").version == 2
+    with pytest.raises(ValueError, match="replaced files"):
+        stream_table(spark, f"{tmp_path}/live/counts", "stored_counts")
+
+
 def test_a_failed_build_leaves_the_live_report_unchanged(spark, tmp_path):
     report = frame(spark, FEATURE, [("01", "Feature", None, "Elm")])
     ReportDocument(spark, str(tmp_path)).publish(report)
@@ -55,12 +77,12 @@ def test_a_failed_build_leaves_the_live_report_unchanged(spark, tmp_path):
     assert served(ReportDocument(spark, str(tmp_path))) == before
 
 
-@pytest.mark.parametrize(("size", "files"), [(0, 1), (1, 1), (60, 5)])
-def test_a_large_document_is_written_in_parts_that_join_up(spark, tmp_path, size, files):
+@pytest.mark.parametrize(("size", "parts"), [(0, 1), (1, 1), (60, 5)])
+def test_a_large_document_is_written_in_parts_that_join_up(spark, tmp_path, size, parts):
     ids = [f"{number:02}" for number in range(size)]
     document = ReportDocument(spark, str(tmp_path), part_bytes=1000)
     document.publish(frame(spark, FEATURE, [(id, "Feature", None, "é") for id in reversed(ids)]))
-    assert len(document.files()) == files
+    assert len(document.files()) == parts
     assert [feature["id"] for feature in strict_json(served(document))["features"]] == ids
 
 
@@ -86,8 +108,8 @@ def test_the_export_has_the_same_features_as_lines_and_as_a_script(spark, awkwar
         numbered = (f"{n}. {tag}" for n, tag in zip(range(1, 6), properties.get("topics", {})))
         assert " ".join(numbered) == (shown[-1] or "")
 
-    files = parse_map_files(read_map_files(spark, f"{tmp_path}/document/data"))
-    assert rows(count_features(files).drop("file_id")) == [(True, 7, 7)]
+    parsed = parse_map_files(read_map_files(spark, f"{tmp_path}/document/data"))
+    assert rows(count_features(parsed).drop("file_id")) == [(True, 7, 7)]
 
 
 def test_scanned_features_keep_their_values(spark, awkward, tmp_path):
