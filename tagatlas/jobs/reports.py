@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
@@ -48,19 +48,16 @@ class MapInputs:
 
 
 def publish_report(
-    spark: SparkSession,
     inputs: MapInputs,
     counts: str,
     posts: str,
-    output: str,
+    live: ReportDocument,
     search: ExampleSearch = PLAIN_SEARCH,
-    variable: str | None = None,
     rules: TagRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build the report from the tables at the given locations; return it as its readers see it."""
-    totals = region_totals(read_table(spark, counts, "stored_counts"))
-    topics = illustrated_topics(totals, read_table(spark, posts, "posts"), search, rules)
-    live = ReportDocument(spark, output, variable)
+    totals = region_totals(read_table(live.spark, counts, "stored_counts"))
+    topics = illustrated_topics(totals, read_table(live.spark, posts, "posts"), search, rules)
     live.publish(inputs.report(topics))
     return live.read()
 

@@ -57,9 +57,13 @@ def discover_themes(
     )
 
     placed = region_index(regions).join(corpus.documents)
-    used = lookup(placed.select("abbr", F.explode("words").alias("word")), words, "word")
+    uses = placed.select("abbr", F.explode("words").alias("word"))
+    counts = lookup(uses, words, "word", "left_semi").groupBy("abbr", "word").count()
     masses, overall = materialize_with(
-        used.groupBy("abbr", "component").agg(F.sum("explained").alias("mass")), mass=F.sum("mass")
+        lookup(counts, words, "word")
+        .groupBy("abbr", "component")
+        .agg(F.sum(F.col("count") * F.col("explained")).alias("mass")),
+        mass=F.sum("mass"),
     )
     share = F.col("mass") / F.sum("mass").over(Window.partitionBy("abbr"))
     lift = share * F.lit(overall["mass"]) / F.sum("mass").over(Window.partitionBy("component"))

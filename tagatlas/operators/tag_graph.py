@@ -22,8 +22,21 @@ _STEPS_PER_PLAN = 5
 
 
 def tag_groups(baskets: Baskets, min_posts: int = 2) -> DataFrame:
-    """Each linked tag with the least tag and the size of the group that chains of links form."""
-    members = materialize(connected_components(tag_links(baskets, min_posts)))
+    """Each linked tag with the least tag and the size of the group that chains of links form.
+
+    A basket with ``min_posts`` of its own links all its tags, for which a star of edges suffices.
+    Only the rarer baskets need their pairs counted.
+    """
+    links_itself = F.col("posts") >= min_posts
+    stars = (
+        baskets.frame.where(links_itself)
+        .withColumn("a", F.array_min("tags"))
+        .select("a", F.explode("tags").alias("b"))
+        .where(F.col("a") != F.col("b"))
+    )
+    rare = Baskets(baskets.frame.where(~links_itself), baskets.posts)
+    edges = stars.unionByName(tag_links(rare, min_posts).drop("together"))
+    members = materialize(connected_components(edges))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_tag"), F.count("*").alias("group_size")
     )

@@ -13,6 +13,7 @@ from tagatlas.jobs.reports import MapInputs, publish_report
 from tagatlas.operators.report import ANCHORED_SEARCH, PLAIN_SEARCH, flatten_report
 from tagatlas.operators.subscriptions import LANGUAGES, Subscription
 from tagatlas.scratch import scratch_folder, scratch_scope
+from tagatlas.sinks.geojson import ReportDocument
 from tagatlas.sinks.table import Table
 from tagatlas.sources.regions import read_region_csv, read_regions
 from tagatlas.sources.staging import read_staging_folders
@@ -115,13 +116,13 @@ def publish_map(
     """
     inputs = MapInputs(features, regions, case_reports)
     search = ANCHORED_SEARCH if anchored else PLAIN_SEARCH
-    published = 0
+    live, published = ReportDocument(spark, output, variable), 0
     while True:
         with scratch_scope(spark):
-            live = publish_report(spark, inputs, counts, posts, output, search, variable)
+            report = publish_report(inputs, counts, posts, live, search)
         published += 1
         if published == times:
-            return flatten_report(live)
+            return flatten_report(report)
         time.sleep(pause)
 
 

@@ -14,6 +14,7 @@ from tagatlas.operators.report import (
 from tagatlas.operators.stored import region_totals
 from tagatlas.plans import sql
 from tagatlas.plans.output import output_folder
+from tagatlas.sinks.geojson import ReportDocument
 from tagatlas.sources.tables import DataFolder
 from tagatlas.streaming.job import CATCH_UP, Schedule
 from tagatlas.streaming.reports import FeedToReport, LiveReport, ReportRefresher, counts_and_posts
@@ -41,9 +42,8 @@ def _publish(
     data: DataFolder, output: str | None, search: ExampleSearch, variable: str | None
 ) -> DataFrame:
     counts, posts = data.path("stored_counts"), data.path("posts")
-    output = output_folder(data.spark, output)
-    live = publish_report(data.spark, MapInputs.of(data), counts, posts, output, search, variable)
-    return flatten_report(live)
+    live = ReportDocument(data.spark, output_folder(data.spark, output), variable)
+    return flatten_report(publish_report(MapInputs.of(data), counts, posts, live, search))
 
 
 def _report_without_examples(data: DataFolder) -> DataFrame:

@@ -78,6 +78,7 @@ class ReportDocument:
     ):
         if variable and not re.fullmatch(r"[A-Za-z_$][\w$]*", variable):
             raise ValueError(f"{variable!r} is not a script variable name")
+        self.spark = spark
         self._table = Table(spark, location, "value STRING", format="text")
         self._opening = f"var {variable} = {_OPENING}" if variable else _OPENING
         self._closing = f"{_CLOSING};" if variable else _CLOSING

@@ -64,8 +64,7 @@ def decode_feed(messages: DataFrame) -> DataFrame:
 
 def posts_of(decoded: DataFrame) -> DataFrame:
     """The decoded messages that are posts."""
-    posts = decoded.where(F.col("status") == "post")
-    return posts.select("message_id", "received_at", *POST_COLUMNS)
+    return decoded.where(F.col("status") == "post").drop("status", "payload", "limit_notice")
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ class FeedJob(StreamJob):
         self.rejects = MergedTable(spark, f"{output}/rejects", REJECT_SCHEMA, unchanged)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_feed(stream)
+        # These jobs go by the time of arrival, and a cached batch is not pruned by the optimizer.
+        return decode_feed(stream).drop("ts", "limit_notice")
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
