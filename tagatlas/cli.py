@@ -17,6 +17,7 @@ def _add_schedule(parser: argparse.ArgumentParser, default: Schedule) -> None:
     group.add_argument("--duration", type=float, help="stop gracefully after so many seconds")
     group.add_argument("--batches", type=int, help="stop gracefully after so many batches")
     group.add_argument("--until-idle", action="store_true", help="stop when no input is waiting")
+    group.add_argument("--stop-file", help="stop gracefully when this file appears")
     parser.set_defaults(**asdict(default))
 
 

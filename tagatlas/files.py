@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's storage. All names are relative to it."""
+    """A folder on the cluster's storage. Names are relative to it; "" is the location itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")

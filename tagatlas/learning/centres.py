@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagatlas.functions.common import once, or_zero
+from tagatlas.functions.common import is_finite, once, or_zero
 from tagatlas.operators.geography import post_points
 from tagatlas.operators.joins import Measured, measure
 from tagatlas.operators.subscriptions import region_index
@@ -46,7 +46,8 @@ def _k_means(points: Measured, count: int, iterations: int, seed: int) -> list[P
 
 def learn_centres(points: DataFrame, count: int, iterations: int = 20, seed: int = 0) -> DataFrame:
     """``count`` different centres, or one per distinct point if fewer, and the posts of each."""
-    weighted = measure(points.groupBy("lat", "lon").agg(F.count("*").alias("posts")))
+    finite = points.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
+    weighted = measure(finite.groupBy("lat", "lon").agg(F.count("*").alias("posts")))
     places = weighted.frame.select("lat", "lon")
     if weighted.rows <= count:
         centres = sorted(map(tuple, places.take(count)))

@@ -36,26 +36,22 @@ def _move(edges: DataFrame, members: Measured, total: int, step: int) -> DataFra
     best = F.max(F.struct(gain, stays, "candidate"))["candidate"]
     return (
         options.where(stays | is_heavier | has_turn)
-        .groupBy("node", degree, F.col("community").alias("previous"))
+        .groupBy("node", degree)
         .agg(best.alias("community"))
     )
 
 
-def tag_communities(links: DataFrame, max_steps: int = 15, settled: float = 0.01) -> DataFrame:
+def tag_communities(links: DataFrame, steps: int = 8) -> DataFrame:
     """Divide linked tags into communities by local moves that raise modularity, as Louvain does.
 
-    Moves stop when no more than a ``settled`` share of the tags still changes. A ``community`` is
-    named after its best connected tag, and ``inside_share`` is how much of a tag's link weight
-    stays within it.
+    Modularity levels off after a handful of ``steps``. A ``community`` is named after its best
+    connected tag, and ``inside_share`` is how much of a tag's link weight stays within it.
     """
     edges, weights = materialize_with(both_ways(links), total=F.sum("together"))
     degrees = edges.groupBy("node").agg(F.sum("together").alias("degree"))
     members = measure(degrees.withColumn("community", F.col("node")))
-    for step in range(max_steps if members.rows else 0):
+    for step in range(steps):
         members = measure(_move(edges, members, weights["total"], step))
-        moved = members.frame.where(F.col("community") != F.col("previous")).count()
-        if moved <= settled * members.rows:
-            break
 
     communities = members.frame.groupBy("community").agg(
         F.min(F.struct(-F.col("degree"), "node"))["node"].alias("name"),

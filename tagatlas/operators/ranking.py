@@ -34,6 +34,7 @@ def running_total(
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = ["_slice", *by]
 
+    # This window sees one row per slice and group, however many rows the table has.
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a slice's first group can have begun earlier, so this has at most one row per slice.
     carried = (

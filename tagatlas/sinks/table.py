@@ -70,7 +70,8 @@ def _without(writes: Sequence[_Write], partitions: Sequence[str]) -> list[_Write
 
 def _folder_label(value: Column) -> Column:
     """A partition value as it is safe in a path. The files keep the value itself."""
-    return F.url_encode(value.cast("string"))
+    # Spark reserves a label that starts with underscores, so a leading one is encoded as well.
+    return F.regexp_replace(F.url_encode(value.cast("string")), "^_", "%5F")
 
 
 class Table:

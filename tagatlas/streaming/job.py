@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tagatlas.files import Folder
 from tagatlas.scratch import scratch_scope
 from tagatlas.sinks.table import BatchId, KeyedTable
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.25
 
 
 @dataclass(frozen=True)
@@ -19,14 +20,16 @@ class Schedule:
     """When a stream starts its batches, and when it stops.
 
     Without ``every`` it works off the input that is there and then stops. With it, a batch starts
-    every so many seconds until ``duration`` seconds have passed, ``batches`` batches are done or,
-    with ``until_idle``, no input is waiting; if none of these is set, it runs for ever.
+    every so many seconds until ``duration`` seconds have passed, ``batches`` batches are done, the
+    ``stop_file`` appears or, with ``until_idle``, no input is waiting; otherwise it runs for ever.
+    A batch that is under way at that moment is finished first.
     """
 
     every: float | None = None
     duration: float = math.inf
     batches: float = math.inf
     until_idle: bool = False
+    stop_file: str | None = None
 
 
 CATCH_UP = Schedule()
@@ -80,10 +83,15 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         query = writer.foreachBatch(on_batch).option("checkpointLocation", checkpoint).start()
         deadline = time.monotonic() + schedule.duration
+        stop_file = schedule.stop_file and Folder(stream.sparkSession, schedule.stop_file)
         try:
             while not query.awaitTermination(_POLL_SECONDS):
-                used_up = time.monotonic() >= deadline or stored_batches >= schedule.batches
-                if used_up or (schedule.until_idle and _is_idle(query)):
+                if (
+                    time.monotonic() >= deadline
+                    or stored_batches >= schedule.batches
+                    or (schedule.until_idle and _is_idle(query))
+                    or (stop_file and stop_file.has(""))
+                ):
                     _await_running_batch(query)
                     break
         finally:

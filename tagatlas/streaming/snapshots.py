@@ -42,6 +42,7 @@ class RegionSnapshots(LineJob):
             format="json",
             partition_by="abbr",
             sort_by=[F.desc("count"), "hashtags"],
+            retention=0,
         )
         self.counts = counts_by_region(spark, f"{output}/counts")
         self.bad_lines = Table(spark, f"{output}/bad_lines")

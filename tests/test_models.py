@@ -203,7 +203,7 @@ def test_learned_centres_beat_the_boxes_midpoints_and_repeat(spark, sample):
     ("count", "expected"), [(5, [(0, 0.0, 0.0, 3), (1, 0.0, 4.0, 1)]), (1, [(0, 0.0, 1.0, 4)])]
 )
 def test_centres_for_very_few_points(spark, count, expected):
-    points = frame(spark, "lat DOUBLE, lon DOUBLE", [(0.0, 0.0)] * 3 + [(0.0, 4.0)])
+    points = frame(spark, "lat DOUBLE, lon DOUBLE", [(0.0, 0.0)] * 3 + [(0.0, 4.0), (np.inf, 0.0)])
     assert rows(learn_centres(points, count)) == expected
 
 

@@ -164,6 +164,19 @@ def test_staging_is_cleared_only_after_its_load_succeeded(spark, tmp_path, monke
     assert rows(job.staging.read()) == []
 
 
+def test_a_run_removes_the_snapshots_that_it_staged_and_loaded(spark, tmp_path):
+    folder = write_tables(tmp_path, text_lines=lines(("EL", 0, "#a"), ("YE", 10, "#b")))
+    assert QUERIES["collect_region_snapshot"](spark, folder, str(tmp_path)).count() == 2
+    assert list((tmp_path / "staging/data").iterdir()) == []
+
+
+def test_a_stop_file_ends_an_endless_job_with_its_last_window_closed(spark, tmp_path):
+    folder = write_tables(tmp_path, posts=[post(1, "#a " * 5)])
+    schedule = Schedule(every=0.5, stop_file=f"{tmp_path}/checkpoint/offsets/0")
+    alerts = QUERIES["tag_burst_alerts"](spark, folder, str(tmp_path), schedule)
+    assert rows(alerts) == [("#a", at(0), 5, 0)]
+
+
 def test_a_timed_collection_stops_by_itself_and_loads_its_region(spark, tmp_path):
     earlier = [("EL", at(-50), "#old", 1), ("YE", at(-50), "#kept", 1)]
     counts_by_region(spark, f"{tmp_path}/counts").replace(frame(spark, "stored_counts", earlier))
