@@ -138,8 +138,13 @@ def words_of(text: Column) -> Column:
 def _term_pattern(terms: Iterable[str]) -> str:
     """Matches, in lower-case text, each whole token that is a term once a final mark is off."""
     usable = sorted({term.lower() for term in terms if re.fullmatch(f"{_TOKEN_CHARACTER}+", term)})
-    choices = "|".join(map(re.escape, usable)) or "(?!)"
-    return f"(?<!{_TOKEN_CHARACTER})({choices})(?:{_MARK}|(?<!{_MARK}))(?!{_TOKEN_CHARACTER})"
+    if not usable:
+        return "((?!))"
+    # Testing the first character alone rules out most positions cheaply.
+    initials = re.escape("".join(sorted({term[0] for term in usable})))
+    start = f"(?=[{initials}])(?<!{_TOKEN_CHARACTER})"
+    end = f"(?:{_MARK}|(?<!{_MARK}))(?!{_TOKEN_CHARACTER})"
+    return f"{start}({'|'.join(map(re.escape, usable))}){end}"
 
 
 def has_term(text: Column, terms: Iterable[str] = TRACKED_TERMS) -> Column:

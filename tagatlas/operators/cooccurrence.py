@@ -19,9 +19,10 @@ from tagatlas.scratch import materialize, materialize_with
 
 
 class Baskets(NamedTuple):
-    """A stored table of ``basket, tags, posts``, and the number of posts behind all of it."""
+    """A stored table of ``basket, tags, posts``, its rows, and the posts behind all of them."""
 
     frame: DataFrame
+    rows: int
     posts: int
 
     def memberships(self) -> DataFrame:
@@ -42,8 +43,8 @@ def tag_baskets(
         .groupBy("tags")
         .agg(F.min("post_id").alias("basket"), F.count("*").alias("posts"))
     )
-    stored, totals = materialize_with(baskets, posts=F.sum("posts"))
-    return Baskets(stored, totals["posts"] or 0)
+    stored, totals = materialize_with(baskets, rows=F.count("*"), posts=F.sum("posts"))
+    return Baskets(stored, totals["rows"], totals["posts"] or 0)
 
 
 def _frequent_tags(baskets: Baskets, min_posts: int) -> Measured:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagatlas.scratch import materialize_with
+from tagatlas.session import shuffle_partitions
 
 # Session settings with their defaults: the largest table that is broadcast, and the number of rows
 # of one key that a single task should take.
@@ -81,7 +82,7 @@ def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     if facts.isStreaming:
         return F.lit(_STREAM_SALTS)
     task_rows = _setting(facts, HOT_KEY_ROWS)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(facts.sparkSession)
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
     hot = facts.groupBy(key.alias("key")).count().where(F.col("count") > task_rows)
     salts = [

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagatlas.session import shuffle_partitions
+
 _TILE = 64
 
 
@@ -23,13 +25,12 @@ def tiled_pairs(groups: DataFrame, members: str) -> DataFrame:
     narrow = groups.where(size <= _TILE).select(
         *keep, F.col(members).alias("_firsts"), F.col(members).alias("_seconds")
     )
-    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wide = (
         groups.where(size > _TILE)
         .withColumn("_row", F.explode(F.sequence(F.lit(0), last_tile)))
         .withColumn("_column", F.explode(F.sequence("_row", last_tile)))
         .select(*keep, tile("_row").alias("_firsts"), tile("_column").alias("_seconds"))
-        .repartition(tasks, "_firsts", "_seconds")
+        .repartition(shuffle_partitions(groups.sparkSession), "_firsts", "_seconds")
     )
     return (
         narrow.unionByName(wide)

@@ -19,6 +19,8 @@ from tagatlas.scratch import cached, materialize
 # How much of an iteration may pile up in one plan before its lineage is cut.
 _LAYERS_PER_PLAN = 32
 _STEPS_PER_PLAN = 5
+# Adaptive execution leaves cached partitions as they are, so they are sized by hand.
+_BYTES_PER_TASK = 64 << 20
 
 
 def tag_groups(baskets: Baskets, min_posts: int = 2) -> DataFrame:
@@ -34,7 +36,7 @@ def tag_groups(baskets: Baskets, min_posts: int = 2) -> DataFrame:
         .select("a", F.explode("tags").alias("b"))
         .where(F.col("a") != F.col("b"))
     )
-    rare = Baskets(baskets.frame.where(~links_itself), baskets.posts)
+    rare = baskets._replace(frame=baskets.frame.where(~links_itself))
     edges = stars.unionByName(tag_links(rare, min_posts).drop("together"))
     members = materialize(connected_components(edges))
     groups = members.groupBy("component").agg(
@@ -50,7 +52,7 @@ def distances_from(baskets: Baskets, origin: str = ANCHOR) -> DataFrame:
     memberships = baskets.memberships().where(F.col("size") > 1).select("basket", "tag")
     start = tags.where(F.col("tag") == origin).withColumn("via", F.lit(None).cast("string"))
 
-    frontier, unopened, hops = measure(start), memberships, 0
+    frontier, unopened, baskets_left, hops = measure(start), memberships, baskets.rows, 0
     layers = [frontier.frame.withColumn("hops", F.lit(hops))]
     while frontier.rows:
         hops += 1
@@ -60,6 +62,10 @@ def distances_from(baskets: Baskets, origin: str = ANCHOR) -> DataFrame:
         frontier = measure(reached.groupBy("tag").agg(F.min("via").alias("via")))
         # A basket spans at most two layers, so only those just opened can touch the new frontier.
         unopened = lookup(memberships, opened, "basket", "left_anti")
+        if opened.rows * 10 > baskets_left:
+            # The bulk is reached in a few hops; the long thin chains after it need not rescan it.
+            memberships = unopened = materialize(unopened)
+            baskets_left -= opened.rows
         layers.append(frontier.frame.withColumn("hops", F.lit(hops)))
         if len(layers) == _LAYERS_PER_PLAN:
             layers = [materialize(reduce(DataFrame.unionByName, layers))]
@@ -100,7 +106,9 @@ def affinity_to(
     shared = baskets.memberships().where(F.col("size") > 1)
     weight = F.sum(F.col("posts") * (F.col("size") - 1)).alias("weight")
     usage = measure(shared.groupBy("tag").agg(weight, F.count("*").alias("baskets")))
-    memberships = materialize(lookup(shared, usage, "tag"))
+    memberships, _, size = measure(lookup(shared, usage, "tag"))
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    laid_out = memberships.repartition(max(cores, size // _BYTES_PER_TASK), "basket")
 
     is_origin = F.col("tag") == origin
     offered = F.col("score") / F.col("weight")
@@ -108,7 +116,7 @@ def affinity_to(
     restart = F.when(is_origin, 1 - damping).otherwise(0.0)
     scores = usage.frame.select("tag", is_origin.cast("double").alias("score"))
     # Laid out by basket once, the memberships need no further shuffle while scores are broadcast.
-    with cached(memberships.repartition("basket").sortWithinPartitions("basket")) as by_basket:
+    with cached(laid_out.sortWithinPartitions("basket")) as by_basket:
         for steps_left in reversed(range(steps)):
             scores = (
                 lookup(by_basket, usage.reshaped(scores), "tag")

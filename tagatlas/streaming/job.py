@@ -5,11 +5,12 @@ import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagatlas.files import Folder
 from tagatlas.scratch import scratch_scope
+from tagatlas.session import is_local, settings_applied, shuffle_partitions
 from tagatlas.sinks.table import BatchId, KeyedTable
 
 _POLL_SECONDS = 0.25
@@ -31,6 +32,12 @@ class Schedule:
     until_idle: bool = False
     stop_file: str | None = None
 
+    def trigger(self) -> dict[str, object]:
+        """The arguments for ``DataStreamWriter.trigger``."""
+        if self.every is None:
+            return {"availableNow": True}
+        return {"processingTime": f"{int(self.every * 1000)} milliseconds"}
+
 
 CATCH_UP = Schedule()
 TIMED = Schedule(every=5, duration=185)
@@ -45,6 +52,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    def settings(self, spark: SparkSession) -> dict[str, object]:
+        """Session settings for this stream alone."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return stream
@@ -76,12 +87,15 @@ class StreamJob(ABC):
             stored_batches += 1
 
         self.begin()
-        if schedule.every is None:
-            trigger = {"availableNow": True}
-        else:
-            trigger = {"processingTime": f"{int(schedule.every * 1000)} milliseconds"}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        query = writer.foreachBatch(on_batch).option("checkpointLocation", checkpoint).start()
+        with settings_applied(stream.sparkSession, self.settings(stream.sparkSession)):
+            query = (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .trigger(**schedule.trigger())
+                .foreachBatch(on_batch)
+                .option("checkpointLocation", checkpoint)
+                .start()
+            )
         deadline = time.monotonic() + schedule.duration
         stop_file = schedule.stop_file and Folder(stream.sparkSession, schedule.stop_file)
         try:
@@ -127,6 +141,15 @@ class StatefulJob(StreamJob):
     def __init__(self, table: KeyedTable):
         self.table = table
 
+    def settings(self, spark: SparkSession) -> dict[str, object]:
+        # In update mode a batch without input has no output either.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+        if is_local(spark):
+            # Every state partition is committed in every batch, so more than one per core is waste.
+            cores = spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(spark))
+        return settings
+
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         if self.table.holds(batch):
             # The rows of a replayed batch are stored already, but the state advances only if read.

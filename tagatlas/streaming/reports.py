@@ -16,7 +16,7 @@ from tagatlas.operators.report import (
     with_examples,
 )
 from tagatlas.operators.stored import region_totals
-from tagatlas.scratch import cached
+from tagatlas.scratch import materialize
 from tagatlas.sinks.geojson import ReportDocument
 from tagatlas.sinks.table import BatchId, MergedTable, summing
 from tagatlas.sources.regions import read_regions
@@ -101,9 +101,9 @@ class FeedToReport(RegionTrends):
         self.report = LiveReport(spark, inputs, output, search, variable, rules)
 
     def store_posts(self, posts: DataFrame, batch: BatchId) -> None:
-        with cached(self.count(posts)) as counts:
-            self.counts.merge(counts, batch)
-            self.report.refresh(counts, posts, "message_id", batch)
+        counts = materialize(self.count(posts))
+        self.counts.merge(counts, batch)
+        self.report.refresh(counts, posts, "message_id", batch)
 
     def result(self) -> DataFrame:
         return self.report.document.read()
