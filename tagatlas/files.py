@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The full address of a file, with the scheme of its file system."""
+        return self._system.makeQualified(self._to_path(self / name)).toUri().toString()
+
     def has(self, name: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._system.exists(self._to_path(self / name))
@@ -29,13 +33,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def file_size(self, name: str) -> int | None:
-        """The bytes of a file; None if the name is a folder, a pattern or missing."""
-        if not self.has(name):
-            return None
-        status = self._system.getFileStatus(self._to_path(self / name))
-        return status.getLen() if status.isFile() else None
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._to_path(self / name))
@@ -44,12 +41,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a new small file that appears complete or not at all."""
         draft, target = self._to_path(self / f".{uuid.uuid4().hex}"), self._to_path(self / name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._system.mkdirs(target.getParent())

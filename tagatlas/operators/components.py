@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.operators.joins import Measured, lookup, measure
+from tagatlas.scratch import release
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, passes = measure(edges.select("a", "b")), []
     while remaining.rows or not passes:
         passes.append(measure(_merge_with_neighbours(remaining.frame, seed=len(passes))))
-        remaining = measure(_contract(remaining.frame, passes[-1]))
+        before, remaining = remaining, measure(_contract(remaining.frame, passes[-1]))
+        release(before.frame)
 
     labels = passes[0].frame.withColumnRenamed("into", "component")
     for renames in passes[1:]:

@@ -56,6 +56,11 @@ def row_size(frame: DataFrame) -> Column:
         for field in frame.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
+    lengths += [
+        8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
+        for field in frame.schema
+        if isinstance(field.dataType, T.ArrayType)
+    ]
     return sum(lengths, F.lit(8 + 8 * len(frame.columns)).cast("long"))
 
 
@@ -66,25 +71,36 @@ def measure(frame: DataFrame) -> Measured:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame | Measured,
+    on: str | Sequence[str],
+    how: str = "inner",
+    uses: str | None = None,
 ) -> DataFrame:
-    """Equi-join ``facts`` to ``table``; ``how`` is inner, left, left_semi or left_anti."""
+    """Equi-join ``facts`` to ``table``; ``how`` is inner, left, left_semi or left_anti.
+
+    ``uses`` names a column of ``table`` that tells how many facts have the key, if every frequent
+    key is in the table. It spares a shuffle join the pass over ``facts`` that finds the hot keys.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     if not isinstance(table, Measured):
         table = measure(table)
     if table.size <= _setting(facts, BROADCAST_BYTES):
         return facts.join(F.broadcast(table.frame), keys, how)
-    return salted_join(facts, table.frame, keys, how)
+    return salted_join(facts, table.frame, keys, how, uses)
 
 
-def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+def _salts_per_key(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], uses: str | None
+) -> Column:
     """An expression over the key columns for how many tasks should share that key."""
     if facts.isStreaming:
         return F.lit(_STREAM_SALTS)
     task_rows = _setting(facts, HOT_KEY_ROWS)
     tasks = shuffle_partitions(facts.sparkSession)
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
-    hot = facts.groupBy(key.alias("key")).count().where(F.col("count") > task_rows)
+    counts = table.select(key, uses) if uses else facts.groupBy(key).count()
+    hot = counts.toDF("key", "count").where(F.col("count") > task_rows)
     salts = [
         F.when(key == value, min(tasks, math.ceil(rows / task_rows)))
         for value, rows in hot.orderBy(F.desc("count")).take(_SALTED_KEYS)
@@ -92,9 +108,11 @@ def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     return F.coalesce(*salts, F.lit(1))
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, uses: str | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts`` and copies its ``table`` rows."""
-    salts = _salts_per_key(facts, keys)
+    salts = _salts_per_key(facts, table, keys, uses)
     # The partition number separates identical rows and, unlike rand(), is the same on a retry.
     spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
     salted = facts.withColumn("_salt", F.pmod(spread, salts).cast("int"))

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,7 @@ from tagatlas.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_stored_as: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -45,7 +47,16 @@ def materialize(frame: DataFrame) -> DataFrame:
         made.append(name)
     location = f"{_application_folder(spark)}/{name}"
     frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    stored = spark.read.schema(frame.schema).parquet(location)
+    _stored_as[stored] = name
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again; ignore other frames."""
+    for frame in frames:
+        if name := _stored_as.pop(frame, None):
+            Folder(frame.sparkSession, _application_folder(frame.sparkSession)).remove(name)
 
 
 def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

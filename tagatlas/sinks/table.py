@@ -224,7 +224,7 @@ class Table:
             batches={**base.batches, batch.stream: batch.number} if batch else base.batches,
         )
         name = _version_file(version.number)
-        self._root.create_text(name, json.dumps(asdict(version)))
+        self._root.create(name, json.dumps(asdict(version)).encode())
         self._known = version
         self._own_files.add(name)
         self._retire_all_but({name, *(write.folder for write in version.writes)})
