@@ -47,10 +47,14 @@ def _shared_buckets(rows: DataFrame, *facts: Column) -> Measured:
     return measure(shared.withColumn("child", F.monotonically_increasing_id()))
 
 
+def _descend(rows: DataFrame, *carried: str) -> DataFrame:
+    return rows.select("doc_id", "record", F.col("child").alias("bucket"), *carried)
+
+
 def _alone(rows: DataFrame) -> DataFrame:
     return rows.select(
         "record",
-        F.col("record.doc_id").alias("keep_id"),
+        F.col("doc_id").alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
     )
@@ -60,29 +64,26 @@ def _settled(rows: DataFrame) -> DataFrame:
     """The verdicts on rows that were joined to their bucket, or found none and so are alone."""
     return rows.select(
         "record",
-        F.coalesce("winner.doc_id", "record.doc_id").alias("keep_id"),
+        F.coalesce("winner.doc_id", "doc_id").alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
         F.coalesce(F.col("winner.row") == F.col("row"), F.lit(True)).alias("kept"),
     )
 
 
 def _partition(documents: DataFrame, digits: Digits) -> DataFrame:
-    rows = documents.select(F.struct("*").alias("record"))
+    rows = documents.select("doc_id", F.struct("*").alias("record"))
     rows = rows.withColumns({"bucket": _length(), "digit": _digit(0, digits.first_width)})
     buckets = _shared_buckets(rows)
     settled = [_alone(lookup(rows, buckets, _SPLIT_BY, "left_anti", uses="size"))]
-    crowded = materialize(
-        lookup(rows, buckets, _SPLIT_BY, uses="size").select(
-            "record", F.col("child").alias("bucket"), F.monotonically_increasing_id().alias("row")
-        )
-    )
+    crowded = _descend(lookup(rows, buckets, _SPLIT_BY, uses="size"))
+    crowded = materialize(crowded.withColumn("row", F.monotonically_increasing_id()))
 
     offset = width = digits.first_width
     while True:
         width = min(width * digits.growth, digits.max_width)
         rows = crowded.withColumn("digit", _digit(offset, width))
         offset += width
-        winner = F.max(F.struct(F.col("record.doc_id").alias("doc_id"), "row")).alias("winner")
+        winner = F.max(F.struct("doc_id", "row")).alias("winner")
         buckets = _shared_buckets(rows, winner, (F.max(_length()) > offset).alias("open"))
         placed = lookup(rows, buckets, _SPLIT_BY, "left", uses="size").drop(*_SPLIT_BY)
         if buckets.frame.where("open").isEmpty():
@@ -91,7 +92,7 @@ def _partition(documents: DataFrame, digits: Digits) -> DataFrame:
         placed = materialize(placed)
         release(crowded, buckets.frame)
         settled.append(_settled(placed.where(~F.col("open").eqNullSafe(True))))
-        crowded = placed.where("open").select("record", F.col("child").alias("bucket"), "row")
+        crowded = _descend(placed.where("open"), "row")
 
 
 def mark_exact_copies(documents: DataFrame, digits: Digits = Digits()) -> DataFrame:
