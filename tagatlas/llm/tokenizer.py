@@ -25,13 +25,13 @@ _LONGEST_CACHED = 32
 _ENCODED_AT_ONCE = 4096
 _PROBE = "It's  12.5%,\n\n  or so. Ünḯcöde  x\tfor all,\r\nof them... ' s 世界 (ok).\n"
 
-_SPACE, _LETTER, _STOP, _MAYBE_SPACE = 1, 2, 3, 4
+_SPACE, _LETTER, _STOP, _UNSURE = 1, 2, 3, 4
 _KIND = np.zeros(256, dtype=np.uint8)
 _KIND[list(b" \t\n\x0b\x0c\r")] = _SPACE
 _KIND[ord("A") : ord("Z") + 1] = _KIND[ord("a") : ord("z") + 1] = _LETTER
 _KIND[list(b".,")] = _STOP
-# The ASCII separators, and the first bytes of all white space beyond ASCII.
-_KIND[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = _MAYBE_SPACE
+# The first bytes of special tokens, and of whatever else may count as white space.
+_KIND[list(b"<[\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")] = _UNSURE
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,7 +56,9 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     kind = _KIND[data]
     here, following = kind[:-1], kind[1:]
     cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[:-2] = (here == _SPACE) & (following != _SPACE) & (following != _MAYBE_SPACE)
+    cut[:-2] = (here == _SPACE) & (following != _SPACE) & (following != _UNSURE)
+    # What follows a text's last byte belongs to another text.
+    cut[offsets - 1] = False
     cut[1:-1] |= (here == _LETTER) & (following == _STOP)
     cut[offsets] = True
     return np.flatnonzero(cut)
