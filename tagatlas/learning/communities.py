@@ -1,11 +1,21 @@
-"""Tightly knit communities within the web of hashtags that are posted together."""
+"""Tightly knit communities within the web of hashtags that are posted together.
+
+This is the Louvain method (Blondel et al., 2008): nodes move between communities while that raises
+modularity, then each community becomes one node, and so on until nothing more is gained.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagatlas.functions.common import sum_if
 from tagatlas.operators.components import both_ways
 from tagatlas.operators.joins import Measured, lookup, measure
-from tagatlas.scratch import materialize_with
+from tagatlas.scratch import materialize, materialize_with, release
+
+# A step moves only some of the nodes, so one step without a gain does not yet end a level.
+_PATIENCE = 2
 
 
 def _ties(edges: DataFrame, members: Measured) -> DataFrame:
@@ -17,11 +27,12 @@ def _ties(edges: DataFrame, members: Measured) -> DataFrame:
     return both.groupBy("node", "candidate").agg(F.sum("together").alias("tie"))
 
 
-def _move(edges: DataFrame, members: Measured, total: int, step: int) -> DataFrame:
+def _move(edges: DataFrame, members: Measured, total: int, step: int) -> tuple[Measured, float]:
     """Let nodes join the neighbouring community that raises modularity most.
 
     Were all to move at once, neighbours would swap places for ever. So a node may always join a
-    heavier community, but a lighter one only on about every second step.
+    heavier community, but a lighter one only on about every second step. Also returns the
+    modularity before the move, less the fixed part that lies inside single nodes.
     """
     volumes = members.frame.groupBy("community").agg(F.sum("degree").alias("volume"))
     volumes = members.reshaped(volumes)
@@ -34,25 +45,69 @@ def _move(edges: DataFrame, members: Measured, total: int, step: int) -> DataFra
     is_heavier = F.struct("joined", "candidate") > F.struct("volume", "community")
     has_turn = F.xxhash64(F.lit(step), "node") % 2 == 0
     best = F.max(F.struct(gain, stays, "candidate"))["candidate"]
-    return (
+    merit = sum_if(stays, F.col("tie") - degree / total * F.col("volume")) / total
+    moved, totals = materialize_with(
         options.where(stays | is_heavier | has_turn)
         .groupBy("node", degree)
-        .agg(best.alias("community"))
+        .agg(best.alias("community"), merit.alias("merit")),
+        modularity=F.round(F.sum("merit"), 9),
     )
+    return members.reshaped(moved), totals["modularity"] or 0.0
+
+
+def _settle(edges: DataFrame, alone: Measured, total: int, tolerance: float) -> Measured:
+    """The best division that moves reach from ``alone``, or that itself if they gain nothing."""
+    members, best, best_modularity, best_step = alone, alone, float("-inf"), 0
+    for step in count():
+        moved, modularity = _move(edges, members, total, step)
+        spent = members
+        if modularity > best_modularity + tolerance:
+            spent, best, best_modularity, best_step = best, members, modularity, step
+        if spent is not alone:
+            release(spent.frame)
+        if step - best_step == _PATIENCE:
+            release(moved.frame)
+            return best
+        members = moved
+
 
+def _contract(edges: DataFrame, homes: Measured) -> DataFrame:
+    """The summed links between different communities."""
+    edges = lookup(edges, homes.renamed(node="other", community="far"), "other")
+    between = lookup(edges, homes, "node").where(F.col("community") != F.col("far"))
+    return between.groupBy("community", "far").sum("together").toDF("node", "other", "together")
 
-def tag_communities(links: DataFrame, steps: int = 8) -> DataFrame:
-    """Divide linked tags into communities by local moves that raise modularity, as Louvain does.
 
-    Modularity levels off after a handful of ``steps``. A ``community`` is named after its best
-    connected tag, and ``inside_share`` is how much of a tag's link weight stays within it.
+def _alone(nodes: DataFrame, name: str, weight: str) -> Measured:
+    degrees = nodes.groupBy(F.col(name).alias("node")).agg(F.sum(weight).alias("degree"))
+    return measure(degrees.withColumn("community", F.col("node")))
+
+
+def _louvain(edges: DataFrame, total: int, tolerance: float) -> Measured:
+    """Every ``node`` with its ``degree`` and ``community``."""
+    members = alone = _alone(edges, "node", "together")
+    steps = [alone.frame]
+    while (settled := _settle(edges, alone, total, tolerance)) is not alone:
+        homes = settled.reshaped(settled.frame.select("node", "community"))
+        merged_into = homes.renamed(node="community", community="home")
+        moved = lookup(members.frame, merged_into, "community")
+        members = members.reshaped(moved.select("node", "degree", F.col("home").alias("community")))
+        edges = materialize(_contract(edges, homes))
+        alone = _alone(settled.frame, "community", "degree")
+        steps += [settled.frame, edges, alone.frame]
+    members = measure(members.frame)
+    release(*steps)
+    return members
+
+
+def tag_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Divide linked tags into communities, until modularity rises by no more than ``tolerance``.
+
+    A ``community`` is named after its best connected tag, and ``inside_share`` is how much of a
+    tag's link weight stays within it.
     """
     edges, weights = materialize_with(both_ways(links), total=F.sum("together"))
-    degrees = edges.groupBy("node").agg(F.sum("together").alias("degree"))
-    members = measure(degrees.withColumn("community", F.col("node")))
-    for step in range(steps):
-        members = measure(_move(edges, members, weights["total"], step))
-
+    members = _louvain(edges, weights["total"], tolerance)
     communities = members.frame.groupBy("community").agg(
         F.min(F.struct(-F.col("degree"), "node"))["node"].alias("name"),
         F.count("*").alias("size"),

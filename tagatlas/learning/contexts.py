@@ -1,6 +1,5 @@
 """Hashtags described by the words that are used around them."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,26 +8,24 @@ from pyspark.sql import functions as F
 from tagatlas.functions.tags import TagRules, tags_of, words_of
 from tagatlas.learning.text import surprise
 from tagatlas.operators.joins import lookup, measure
-from tagatlas.operators.ranking import first_per_group
+from tagatlas.operators.ranking import first_per_group, running_total
 from tagatlas.scratch import materialize, materialize_with
+from tagatlas.session import shuffle_partitions
 
 # Fewer posts than this say nothing about a word or tag.
 MIN_POSTS = 5
 # A word is part of a tag's context if it is this much commoner there, and not just by chance.
 _MIN_LIFT = 1.5
 _MIN_SURPRISE = 6
+# A word that lists more tags than this is shared among tasks.
+_TAGS_PER_BLOCK = 256
 
 
 class Corpus(NamedTuple):
-    """The distinct posts, stored with their ``tags`` and ``words``, and two totals over them."""
+    """The distinct posts, stored with their ``tags`` and ``words``, and their number."""
 
     documents: DataFrame
     posts: int
-    tag_uses: int
-
-    def posts_for_share(self, one_use_in: int) -> int:
-        """The posts that a tag needs for a share of all tag uses, which few tags can have."""
-        return max(MIN_POSTS, math.ceil(self.tag_uses / one_use_in))
 
 
 def build_corpus(posts: DataFrame, rules: TagRules, *keep: str) -> Corpus:
@@ -39,26 +36,26 @@ def build_corpus(posts: DataFrame, rules: TagRules, *keep: str) -> Corpus:
         .distinct()
         .select(*keep, tags, words_of(F.col("text")).alias("words")),
         posts=F.count("words"),
-        tag_uses=F.sum(F.array_size("tags")),
     )
-    return Corpus(documents, totals["posts"], totals["tag_uses"] or 0)
+    return Corpus(documents, totals["posts"])
 
 
-def _usage(corpus: Corpus, item: str, count: str, min_posts: int) -> DataFrame:
+def _usage(corpus: Corpus, item: str, count: str) -> DataFrame:
     uses = corpus.documents.select(F.explode(f"{item}s").alias(item))
-    return uses.groupBy(item).agg(F.count("*").alias(count)).where(F.col(count) >= min_posts)
+    return uses.groupBy(item).agg(F.count("*").alias(count)).where(F.col(count) >= MIN_POSTS)
 
 
-def tag_contexts(corpus: Corpus, is_context: Column, min_posts: int = MIN_POSTS) -> DataFrame:
+def tag_contexts(corpus: Corpus, is_context: Column) -> DataFrame:
     """Each ``tag`` that has enough ``posts`` as a unit vector: a ``weight`` per ``word``.
 
     ``is_context`` says which words may take part. ``explained`` is the share of a word's posts that
     go back to the tag, beyond what chance would give.
     """
-    tags = measure(_usage(corpus, "tag", "posts", min_posts))
-    words = measure(_usage(corpus, "word", "word_posts", MIN_POSTS).where(is_context))
+    tags = measure(_usage(corpus, "tag", "posts"))
+    words = measure(_usage(corpus, "word", "word_posts").where(is_context))
     tagged = corpus.documents.select(F.explode("tags").alias("tag"), "words")
-    pairs = lookup(tagged, tags, "tag", "left_semi").select("tag", F.explode("words").alias("word"))
+    pairs = lookup(tagged, tags, "tag", "left_semi", uses="posts")
+    pairs = pairs.select("tag", F.explode("words").alias("word"))
     meetings = lookup(pairs, words, "word", "left_semi").groupBy("tag", "word").count()
 
     hits, expected = F.col("count"), F.col("posts") / corpus.posts * F.col("word_posts")
@@ -74,20 +71,45 @@ def tag_contexts(corpus: Corpus, is_context: Column, min_posts: int = MIN_POSTS)
     return lookup(telling, lengths, "tag").select("tag", "posts", "word", weight, "explained")
 
 
-def similar_tags(
-    contexts: DataFrame, established_posts: int, min_similarity: float, limit: int
-) -> DataFrame:
-    """For each ``tag``, the commoner established tags with the most similar contexts, by ``rank``.
+def _candidates(vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """Each tag with the commoner ones that can reach ``min_similarity`` over two or more words.
 
-    Every tag is compared exactly with all that have ``established_posts``, through shared words.
+    Words are ordered from common to rare. All that two tags share lies at or before their rarest
+    shared word, so the lengths of their vectors up to that word bound their similarity (Anastasiu
+    and Karypis, 2014). A tag need therefore not be listed under its commonest words at all.
     """
-    vectors = contexts.select("tag", "posts", "word", "weight")
-    established = vectors.where(F.col("posts") >= established_posts)
-    targets = established.toDF("related_tag", "related_posts", "word", "related_weight")
-    similarity = F.round(F.sum(F.col("weight") * F.col("related_weight")), 6).alias("similarity")
-    pairs = (
-        lookup(vectors, targets, "word")
+    usage = vectors.groupBy("word").agg(F.count("*").alias("tags"))
+    entries = lookup(vectors, usage, "word", uses="tags")
+    order, square = [F.desc("tags"), "word"], F.col("weight") ** 2
+    summed = running_total(entries, ["tag"], order, square, "sum")
+    least = max(0.0, min_similarity - 1e-6) ** 2
+    listed = summed.where((F.col("sum") >= least) & (F.col("sum") > square))
+
+    blocks, facts = F.ceil(F.col("tags") / _TAGS_PER_BLOCK), ("tag", "posts", "sum")
+    own = listed.select("word", F.pmod(F.xxhash64("tag"), blocks).alias("block"), *facts)
+    others = listed.select("word", F.explode(F.sequence(F.lit(0), blocks - 1)), *facts)
+    others = others.toDF("word", "block", "related_tag", "related_posts", "related_sum")
+    return (
+        own.repartition(shuffle_partitions(vectors.sparkSession), "word", "block")
+        .join(others, ["word", "block"])
         .where(F.struct("related_posts", "related_tag") > F.struct("posts", "tag"))
+        .where(F.col("sum") * F.col("related_sum") >= least)
+        .select("tag", "related_tag", "related_posts")
+        .distinct()
+    )
+
+
+def similar_tags(contexts: DataFrame, min_similarity: float, limit: int) -> DataFrame:
+    """For each ``tag``, the commoner tags with the most similar contexts, by ``rank``.
+
+    The search is exact: every pair that can reach ``min_similarity`` is compared in full.
+    """
+    vectors = measure(contexts.select("tag", "posts", "word", "weight"))
+    related = vectors.reshaped(vectors.frame.drop("posts").toDF("related_tag", "word", "other"))
+    spelled_out = lookup(_candidates(vectors.frame, min_similarity), vectors, "tag")
+    similarity = F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("similarity")
+    pairs = (
+        lookup(spelled_out, related, ["related_tag", "word"])
         .groupBy("tag", "posts", "related_tag", "related_posts")
         .agg(similarity, F.count("*").alias("shared_words"))
         .where((F.col("similarity") >= min_similarity) & (F.col("shared_words") > 1))

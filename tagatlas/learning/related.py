@@ -15,18 +15,15 @@ def related_tags(
     posts: DataFrame,
     limit: int = 3,
     min_similarity: float = 0.2,
-    established_one_in: int = 2000,
     rules: TagRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """For each lower-cased tag, the commoner established tags that are used among the same words.
+    """For each lower-cased tag, the commoner tags that are used among the same words.
 
-    An alias maps a spelling to an established tag, one with a set share of all tag uses. There can
-    be at most ``established_one_in`` of those, and every tag is compared with all of them, exactly.
+    Every tag with a handful of posts takes part, however large the corpus is.
     The alias list is not applied, so pairs that are ``already_aliases`` show that the model works.
     """
     corpus = build_corpus(posts, replace(rules, aliases=(), fold_case=True))
     contexts = tag_contexts(corpus, ~F.col("word").rlike(_MENTION_TAG_OR_LINK))
-    established = corpus.posts_for_share(established_one_in)
-    pairs = similar_tags(contexts, established, min_similarity, limit)
+    pairs = similar_tags(contexts, min_similarity, limit)
     listed = canonical_tag(F.col("tag"), rules) == canonical_tag(F.col("related_tag"), rules)
     return pairs.withColumn("already_aliases", listed)

@@ -1,8 +1,8 @@
 """The themes behind posts' words and hashtags, and each region's mix of them.
 
 A single post is too short to reveal a theme, but all posts with one hashtag together do. So every
-established hashtag attaches itself to the commoner one whose context is most like its own, as in
-density-peak clustering, and the groups that result are the themes; their number need not be known.
+hashtag attaches itself to the commoner one whose context is most like its own, as in density-peak
+clustering. The groups that result, lone hashtags too, are the themes; their number is not preset.
 A theme's words are those that its hashtags explain, and through them every post counts, whether it
 has a hashtag or not.
 """
@@ -35,22 +35,27 @@ def discover_themes(
     posts: DataFrame,
     regions: DataFrame,
     min_similarity: float = 0.3,
-    established_one_in: int = 1000,
+    min_posts: int = 25,
     terms: int = 10,
     rules: TagRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each region's ``share`` of every ``theme``, and its ``lift`` over the share in all regions.
 
-    The tracked subject runs through all themes, so its own tags are left out.
+    A theme's tags must have ``min_posts`` together, whatever the size of the corpus. The tracked
+    subject runs through all themes, so its own tags are left out.
     """
     corpus = build_corpus(posts, replace(rules, fold_case=True), "lat", "lon")
-    established = corpus.posts_for_share(established_one_in)
     is_context = ~F.col("word").rlike(_MENTION_OR_LINK) & ~F.col("word").isin(list(rules.aliases))
-    contexts = tag_contexts(corpus, is_context, established).where(F.col("tag") != rules.anchor)
+    contexts = tag_contexts(corpus, is_context).where(F.col("tag") != rules.anchor)
 
-    attachments = similar_tags(contexts, established, min_similarity, limit=1)
+    attachments = similar_tags(contexts, min_similarity, limit=1)
     groups = connected_components(attachments.withColumnsRenamed({"tag": "a", "related_tag": "b"}))
-    members = lookup(contexts, groups.withColumnRenamed("node", "tag"), "tag")
+    tags = contexts.select("tag", "posts").distinct()
+    tags = tags.join(groups.toDF("tag", "group"), "tag", "left")
+    tags = measure(tags.withColumn("component", F.coalesce("group", "tag")))
+    supported = tags.frame.groupBy("component").sum("posts").where(F.col("sum(posts)") >= min_posts)
+    themed = tags.frame.select("tag", "component").join(supported, "component", "left_semi")
+    members = lookup(contexts, tags.reshaped(themed), "tag")
     salience = F.round(F.sum(F.col("weight") * F.col("posts")), 6).alias("salience")
     words = measure(
         members.groupBy("component", "word").agg(F.max("explained").alias("explained"), salience)

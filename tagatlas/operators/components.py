@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.operators.joins import Measured, lookup, measure
-from tagatlas.scratch import release
+from tagatlas.scratch import materialize, release
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -47,4 +47,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for renames in passes[1:]:
         renamed = lookup(labels, renames.renamed(node="component"), "component", "left")
         labels = renamed.select("node", F.coalesce("into", "component").alias("component"))
+    labels = materialize(labels)
+    release(remaining.frame, *(renames.frame for renames in passes))
     return labels

@@ -14,7 +14,7 @@ from tagatlas.operators.components import connected_components
 from tagatlas.operators.cooccurrence import Baskets, tag_links
 from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.pairs import tiled_pairs
-from tagatlas.scratch import cached, materialize
+from tagatlas.scratch import cached, materialize, release
 
 # How much of an iteration may pile up in one plan before its lineage is cut.
 _LAYERS_PER_PLAN = 32
@@ -38,7 +38,7 @@ def tag_groups(baskets: Baskets, min_posts: int = 2) -> DataFrame:
     )
     rare = baskets._replace(frame=baskets.frame.where(~links_itself))
     edges = stars.unionByName(tag_links(rare, min_posts).drop("together"))
-    members = materialize(connected_components(edges))
+    members = connected_components(edges)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_tag"), F.count("*").alias("group_size")
     )
@@ -54,21 +54,26 @@ def distances_from(baskets: Baskets, origin: str = ANCHOR) -> DataFrame:
 
     frontier, unopened, baskets_left, hops = measure(start), memberships, baskets.rows, 0
     layers = [frontier.frame.withColumn("hops", F.lit(hops))]
+    spent: list[DataFrame] = []
     while frontier.rows:
         hops += 1
         touched = lookup(unopened, frontier, "tag", "left_semi")
         opened = measure(touched.groupBy("basket").agg(F.min("tag").alias("via")))
+        release(*spent)
+        spent = [opened.frame]
         reached = lookup(lookup(memberships, opened, "basket"), frontier, "tag", "left_anti")
         frontier = measure(reached.groupBy("tag").agg(F.min("via").alias("via")))
         # A basket spans at most two layers, so only those just opened can touch the new frontier.
         unopened = lookup(memberships, opened, "basket", "left_anti")
         if opened.rows * 10 > baskets_left:
             # The bulk is reached in a few hops; the long thin chains after it need not rescan it.
+            spent.append(memberships)
             memberships = unopened = materialize(unopened)
             baskets_left -= opened.rows
         layers.append(frontier.frame.withColumn("hops", F.lit(hops)))
         if len(layers) == _LAYERS_PER_PLAN:
             layers = [materialize(reduce(DataFrame.unionByName, layers))]
+    release(*spent, memberships)
     reachable = reduce(DataFrame.unionByName, layers)
     return tags.join(reachable, "tag", "left").select("tag", "hops", "via")
 

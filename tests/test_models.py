@@ -1,12 +1,13 @@
 """Models are tested on held-out rows, or on structure planted in posts made up for the test."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagatlas.learning.centres import learn_centres
 from tagatlas.learning.communities import tag_communities
@@ -15,8 +16,10 @@ from tagatlas.learning.locate import locate_posts
 from tagatlas.learning.related import related_tags
 from tagatlas.learning.relevance import score_relevance
 from tagatlas.learning.themes import discover_themes
+from tagatlas.operators.cooccurrence import tag_baskets, tag_links
 from tagatlas.plans import models, sql
 from tagatlas.plans.catalog import QUERIES
+from tagatlas.sources.tables import DataFolder
 from tests.awkward import REGIONS, awkward_tables
 from tests.support import (
     assert_rows,
@@ -225,6 +228,59 @@ def test_tags_used_among_the_same_words_are_related(themed_posts):
     assert all(similarity > 0.9 for _, _, _, similarity, *_ in related)
 
 
+def test_synonyms_and_themes_survive_a_flood_of_unrelated_posts(spark, themed_posts, two_regions):
+    def pick(prefix: str, among: int):
+        return F.format_string(f"{prefix}%d", F.pmod(F.xxhash64("id", F.lit(prefix)), among))
+
+    text = F.concat_ws(" ", F.lit("the"), pick("a", 500), pick("b", 500), pick("#other", 40))
+    flood = spark.range(10**6, 11 * 10**5).select(F.col("id").alias("post_id"), text.alias("text"))
+    lone = [post(2000 + n, f"oven{n % 5} dough{n % 3} #bake", IN_SECOND) for n in range(60)]
+    posts = themed_posts.union(frame(spark, "posts", lone)).unionByName(flood, True)
+
+    related = {(tag, other) for tag, _, other, *_ in rows(related_tags(posts))}
+    assert related >= {(f"#{subject}ing", f"#{subject}") for subject in ("ball", "rain", "vote")}
+    mixes = {mix[:2] for mix in rows(discover_themes(posts, two_regions))}
+    assert mixes == {(FIRST, "#ball"), (FIRST, "#vote"), (SECOND, "#rain"), (SECOND, "#bake")}
+
+
+def modularity(links: list[tuple], home: dict) -> float:
+    inside, volumes = 0, Counter()
+    for a, b, weight in links:
+        inside += 2 * weight * (home[a] == home[b])
+        volumes[home[a]] += weight
+        volumes[home[b]] += weight
+    total = volumes.total()
+    return inside / total - sum((volume / total) ** 2 for volume in volumes.values())
+
+
+def sequential_louvain(links: list[tuple]) -> dict:
+    neighbours, degrees = defaultdict(Counter), Counter()
+    for a, b, weight in [*links, *((b, a, weight) for a, b, weight in links)]:
+        neighbours[a][b] += weight * (a != b)
+        degrees[a] += weight
+    home, volumes, total, before = {node: node for node in degrees}, +degrees, degrees.total(), None
+    while home != before:
+        before = dict(home)
+        for node, degree in degrees.items():
+            volumes[home[node]] -= degree
+            ties = Counter({home[node]: 0})
+            for other, weight in neighbours[node].items():
+                ties[home[other]] += weight
+            home[node] = max(ties, key=lambda one: ties[one] * total - degree * volumes[one])
+            volumes[home[node]] += degree
+    if len(set(home.values())) == len(home):
+        return home
+    coarser = sequential_louvain([(home[a], home[b], weight) for a, b, weight in links])
+    return {node: coarser[community] for node, community in home.items()}
+
+
+def test_communities_are_nearly_as_modular_as_sequential_ones(spark):
+    posts = DataFolder(spark, sample_folder("sf0.1"))["posts"]
+    links = tag_links(tag_baskets(posts, with_anchor=False))
+    found, listed = dict(rows(tag_communities(links).select("tag", "community"))), rows(links)
+    assert modularity(listed, found) > modularity(listed, sequential_louvain(listed)) - 0.02
+
+
 def test_communities_split_cliques_that_one_chain_connects(spark):
     cliques = [[f"#{group}{member}" for member in "abcdef"] for group in range(8)]
     links = [(*pair, 5) for clique in cliques for pair in combinations(clique, 2)]

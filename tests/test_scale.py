@@ -3,6 +3,7 @@
 from itertools import accumulate, combinations
 from random import Random
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,12 +85,14 @@ def test_a_wide_group_is_paired_by_many_tasks(spark):
     assert largest_task_share(pairs) < 0.33
 
 
-def test_a_long_chain_is_one_component_after_few_passes(spark, new_steps):
+def test_a_long_chain_is_one_component_after_few_passes(spark, new_steps, monkeypatch):
+    monkeypatch.setattr("tagatlas.operators.components.measure", written := Mock(wraps=measure))
     chain, star = [(n, n + 1) for n in range(2000)], [(-1, n) for n in range(-300, -1)]
     edges = frame(spark, "a INT, b INT", [*chain, *star, (5, 4), (9000, 9000)])
     sizes = connected_components(edges).groupBy("component").count()
     assert sorted(size for _, size in rows(sizes)) == [1, 300, 2001]
-    assert 0 < new_steps() < 50
+    assert 0 < written.call_count < 50
+    assert new_steps() == 1
 
 
 def test_a_scope_removes_only_what_was_materialized_inside_it(spark, new_steps):
@@ -107,9 +110,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
-def test_the_main_query_prunes_pushes_down_and_limits_before_its_shuffles(spark, configure):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_the_main_query_prunes_pushes_down_and_limits_before_its_shuffles(spark, configure, size):
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    plan = plan_of(QUERIES["regional_subtopics"](spark, sample_folder("sf0.001")))
+    plan = plan_of(QUERIES["regional_subtopics"](spark, sample_folder(size)))
     assert "EqualTo(lang,en)" in plan
     assert "struct<text:string,lang:string,lat:double,lon:double>" in plan
     assert "BroadcastHashJoin" in plan
