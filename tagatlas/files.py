@@ -1,18 +1,34 @@
 """The few file operations that Spark has no DataFrame API for, on any Hadoop file system."""
 
+import re
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"([\\{},*?\[\]])", r"\\\1", path)
+
+
+def plain_paths(uris: Iterable[str]) -> list[str]:
+    """The files that ``DataFrame.inputFiles`` names, in the form that a reader accepts."""
+    return [literal(unquote(uri)) for uri in uris]
+
+
 class Folder:
     """A folder on the cluster's storage. Names are relative to it; "" is the location itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._to_path = self._jvm.org.apache.hadoop.fs.Path
-        self._system = self._to_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._to_path(self.location).getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -33,6 +49,17 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted names that match a pattern of one or more levels."""
+        levels = pattern.strip("/").count("/") + 1
+        entries = self._system.globStatus(self._to_path(f"{literal(self.location)}/{pattern}"))
+        paths = (entry.getPath().toString() for entry in entries or ())
+        return sorted("/".join(path.split("/")[-levels:]) for path in paths)
+
+    def size(self, name: str) -> int:
+        """The bytes of a file."""
+        return self._system.getFileStatus(self._to_path(self / name)).getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._to_path(self / name))
@@ -53,6 +80,44 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer has made {self / name}")
 
+    def replace(self, name: str, parts: Iterable[bytes | tuple[str, int]]) -> None:
+        """Join parts into a file that takes the place of an earlier one in a single step.
+
+        A part is some bytes, or a file from an offset on, which is streamed and never held whole.
+        """
+        hadoop = self._jvm.org.apache.hadoop
+        is_local = self._system.getUri().getScheme() == "file"
+        # A local checksum file could not change in the same step as the file that it describes.
+        system = self._system.getRawFileSystem() if is_local else self._system
+        draft, target = self._to_path(self / f".{uuid.uuid4().hex}"), self._to_path(self / name)
+        try:
+            with closing(system.create(draft, False)) as joined:
+                for part in parts:
+                    if isinstance(part, bytes):
+                        joined.write(part)
+                        continue
+                    path = self._to_path(part[0])
+                    with closing(path.getFileSystem(self._settings).open(path)) as source:
+                        source.seek(part[1])
+                        hadoop.io.IOUtils.copyBytes(source, joined, self._settings, False)
+            if not is_local:
+                overwrite = self._gateway.new_array(hadoop.fs.Options.Rename, 1)
+                overwrite[0] = hadoop.fs.Options.Rename.OVERWRITE
+                context = hadoop.fs.FileContext.getFileContext(system.getUri(), self._settings)
+                context.rename(draft, target, overwrite)
+            elif system.isDirectory(target) or not system.rename(draft, target):
+                raise OSError(f"{self / name} cannot be replaced")
+        finally:
+            system.delete(draft, False)
+
+    def move(self, name: str, destination: str) -> None:
+        """Move a file to a new location on the same file system."""
+        target = self._to_path(destination)
+        if not self._system.exists(folder := target.getParent()):
+            self._system.mkdirs(folder)
+        if not self._system.rename(self._to_path(self / name), target):
+            raise OSError(f"{self / name} cannot be moved to {destination}")
+
     def remove(self, name: str) -> None:
         """Remove a file or subfolder. Callers pass only names that they made up themselves."""
         self._system.delete(self._to_path(self / name), True)

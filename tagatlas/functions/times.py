@@ -1,9 +1,12 @@
 """Time arithmetic on instants. None of it depends on the session's time zone."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE = 60
+HOUR = 3600
 DAY = 86_400
 # The length of a counting window, and how long a post may take to arrive before it is late.
 WINDOW_SECONDS = 10
@@ -23,13 +26,6 @@ def shift_time(instant: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("long") * _MICROS)
 
 
-def within(instant: str, first: int, last: int) -> Column:
-    """Whether a timestamp column lies between two epoch seconds, ends included."""
-    return F.col(instant).between(
-        F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last))
-    )
-
-
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The time from one instant to another in seconds, with fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / _MICROS
@@ -40,6 +36,17 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 
 
+def hour_number(instant: Column | str) -> Column:
+    """The whole hours from the epoch to an instant."""
+    return F.floor(F.unix_seconds(instant) / HOUR)
+
+
+def hours_around(hours: Iterable[str], before: int = 0, after: int = 0) -> list[str]:
+    """Hour numbers as text, together with those up to so many seconds before and after them."""
+    steps = range(-before // HOUR, 1 - (-after // HOUR))
+    return sorted({str(int(hour) + step) for hour in hours for step in steps})
+
+
 def is_late(allowed_seconds: float = LATE_SECONDS) -> Column:
     """Whether a post reached the collector more than ``allowed_seconds`` after it was written."""
     return seconds_between("ts", "received_at") > allowed_seconds

@@ -7,33 +7,43 @@ from pyspark.sql import functions as F
 
 from tagatlas.functions.common import or_zero
 from tagatlas.operators.joins import Measured, lookup, measure
-from tagatlas.scratch import materialize
+from tagatlas.scratch import cached
 from tagatlas.sinks.table import Table
 from tagatlas.sources.staging import parse_staged_lines
 
 
 class Load(NamedTuple):
-    """The regions that a load replaced: as a table of ``abbr``, and as partition folder names."""
+    """The regions that a load replaced: as a table of ``abbr``, and as partition labels."""
 
     regions: Measured
     partitions: list[str]
 
 
+def in_window(lines: DataFrame, counts: Table, window: str | None = None) -> DataFrame:
+    """Add the ``window_start`` under which staged lines, which carry no time, are to be stored.
+
+    That is the given instant, or else the newest window that ``counts`` has, or else the epoch.
+    """
+    given, epoch = F.lit(window).cast("timestamp"), F.timestamp_seconds(F.lit(0))
+    newest = counts.read().agg(F.max("window_start")).scalar()
+    return lines.withColumn("window_start", F.coalesce(given, newest, epoch))
+
+
 def load_lines(lines: DataFrame, counts: Table, bad_lines: Table) -> Load:
     """Replace in ``counts`` every region all of whose staged data lines are good.
 
-    ``lines`` has ``abbr, file_name, value``. A region with a bad line keeps its stored counts, and
-    the line is reported in ``bad_lines``. Loading the same lines again changes nothing.
+    ``lines`` has ``abbr, window_start, file_name, value``. A region with a bad line keeps its
+    stored counts, and the line is reported in ``bad_lines``. Loading the same lines again changes
+    nothing.
     """
     good = F.col("good")
     text_if_bad = F.when(~good, F.col("value"))
-    parsed = materialize(parse_staged_lines(lines).withColumn("value", text_if_bad))
-    bad_lines.replace(parsed.where(~good).select(lines.columns))
-
-    verdicts = parsed.groupBy("abbr").agg(F.bool_and(good).alias("replaced"))
-    sound = measure(verdicts.where("replaced"))
-    rows = lookup(parsed, sound, "abbr", "left_semi").select("abbr", "window_start", "tag", "n")
-    return Load(sound, counts.replace_partitions(rows))
+    with cached(parse_staged_lines(lines).withColumn("value", text_if_bad)) as parsed:
+        bad_lines.replace(parsed.where(~good).select(lines.columns))
+        verdicts = parsed.groupBy("abbr").agg(F.bool_and(good).alias("replaced"))
+        sound = measure(verdicts.where("replaced"))
+        rows = lookup(parsed, sound, "abbr", "left_semi").select("abbr", "window_start", "tag", "n")
+        return Load(sound, counts.replace_partitions(rows))
 
 
 def drain_staging(lines: DataFrame, staging: Table, counts: Table, bad_lines: Table) -> Load:

@@ -63,9 +63,9 @@ def publish_report(
 
 
 def export_features(report: DataFrame, output: str, variable: str | None = None) -> DataFrame:
-    """Write a report both as ``lines`` and as one ``document``; return the lines, read back."""
+    """Write a report both as ``lines`` and as one document; return the lines, read back."""
     report = materialize(report)
-    ReportDocument(report.sparkSession, f"{output}/document", variable).publish(report)
+    ReportDocument.under(report.sparkSession, output, variable).publish(report)
     properties = F.json_object_keys(F.get_json_object("value", "$.properties"))
     return write_feature_lines(report, f"{output}/lines").select(
         F.get_json_object("value", "$.id").alias("id"),

@@ -98,6 +98,36 @@ def audit_counties(reports: DataFrame) -> DataFrame:
     )
 
 
+def repair_series(reports: DataFrame) -> DataFrame:
+    """Each county's cases on every date from its first report to its last, never falling.
+
+    A later, lower report corrects the earlier ones, and gaps are filled along a straight line,
+    rounded down. ``status`` tells whether a value was 'kept', 'lowered' or 'filled'.
+    """
+    backwards = Window.partitionBy("county_id").orderBy(F.desc("date"))
+    step, days, low = F.col("step"), F.col("days"), F.col("low")
+    # Decimals keep the product exact for any figures, and the rise is never negative.
+    rise = F.coalesce(F.lag(low).over(backwards), low).cast("decimal(20)") - low
+    repaired = low + F.call_function("div", F.col("rise") * step, days)
+    status = F.when(step > 0, "filled").when(low < F.col("reported"), "lowered").otherwise("kept")
+    return (
+        reports.dropna(subset=["date", "confirmed_cases"])
+        .groupBy("county_id", "date")
+        .agg(F.max("confirmed_cases").alias("reported"))
+        .withColumn("low", F.min("reported").over(backwards))
+        .withColumn("days", F.coalesce(F.datediff(F.lag("date").over(backwards), "date"), F.lit(1)))
+        .withColumn("rise", rise)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), days - 1)))
+        .select(
+            "county_id",
+            F.date_add("date", step).alias("date"),
+            F.when(step == 0, F.col("reported")).alias("reported"),
+            repaired.alias("repaired"),
+            status.alias("status"),
+        )
+    )
+
+
 def newest_per_county(reports: DataFrame) -> DataFrame:
     """Each county's newest complete report, in batch or on a stream; greater figures win a tie."""
     newest = F.max(F.struct("date", *FIGURES, "state")).alias("report")

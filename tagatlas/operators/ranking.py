@@ -11,7 +11,7 @@ from tagatlas.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def first_per_group(frame: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
+def first_per_group(frame: DataFrame, by: Order, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
     Spark applies a limit of up to 1000 in every task before the shuffle, so a huge group sends no

@@ -102,7 +102,7 @@ def build_report(
     return with_figures(with_topics, reports).drop("abbr")
 
 
-def flatten_report(report: DataFrame) -> DataFrame:
+def flatten_report(report: DataFrame, *further: str) -> DataFrame:
     """A report as a plain table, with its lists spelled out as text."""
     return report.select(
         "id",
@@ -110,6 +110,7 @@ def flatten_report(report: DataFrame) -> DataFrame:
         topic_sums(F.col("topics")).alias("topics"),
         *FIGURES,
         F.array_join(F.col("tweets_id").cast("array<string>"), ",").alias("tweets_id"),
+        *further,
     )
 
 

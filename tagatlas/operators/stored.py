@@ -33,6 +33,13 @@ def tag_activity(counts: DataFrame) -> DataFrame:
     )
 
 
+def daily_activity(counts: DataFrame) -> DataFrame:
+    """Per region, UTC day and tag: the summed count, and the number of windows that have it."""
+    windows = sum_counts(counts, ["abbr", "window_start"])
+    days = windows.groupBy("abbr", utc_day("window_start").alias("day"), "tag")
+    return days.agg(F.sum("n").alias("n"), F.count("*").alias("windows"))
+
+
 def retag(counts: DataFrame, old_tag: str, new_tag: str) -> DataFrame:
     """Rename one exact tag and merge the rows that coincide; ``renamed_n`` is what was moved."""
     renamed = F.col("tag") == old_tag

@@ -17,7 +17,7 @@ from tagatlas.functions.tags import (
     matched_terms,
     words_of,
 )
-from tagatlas.operators.joins import lookup
+from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.spatial import BoxIndex
 from tagatlas.operators.tags import explode_tags, post_tag_sets
 from tagatlas.operators.trends import (
@@ -199,6 +199,25 @@ def match_subscriptions(subscriptions: DataFrame, posts: DataFrame) -> DataFrame
     )
 
 
+class SubscriptionIndex:
+    """Subscriptions that receive the posts in their languages that match a term or their box."""
+
+    def __init__(self, subscriptions: DataFrame):
+        spoken = subscriptions.withColumn("lang", F.explode(F.array_distinct("langs")))
+        terms = spoken.select("subscription_id", "lang", F.explode("terms").alias("term"))
+        self._terms = measure(terms.withColumn("term", F.lower("term")).where(F.col("term") != ""))
+        boxes = spoken.withColumn("box", once(parse_box(F.col("box"))))
+        self._boxes = BoxIndex(boxes.select("subscription_id", "lang", "box.*"), keys=["lang"])
+
+    def subscribers(self, posts: DataFrame, key: str) -> DataFrame:
+        """The ``key`` of each post that anyone receives, and the sorted ids of its subscribers."""
+        used = posts.select(key, "lang", F.explode(words_of(F.col("text"))).alias("term"))
+        by_term = lookup(used, self._terms, ["lang", "term"]).select(key, "subscription_id")
+        by_box = self._boxes.join(posts).select(key, "subscription_id")
+        receivers = F.sort_array(F.collect_set("subscription_id")).alias("subscribers")
+        return by_term.union(by_box).groupBy(key).agg(receivers)
+
+
 def subscription_topics(
     subscriptions: DataFrame,
     posts: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagatlas.operators import cases
 from tagatlas.plans import sql
 from tagatlas.plans.output import output_folder
+from tagatlas.sinks.table import Table
 from tagatlas.sources.tables import DataFolder
 from tagatlas.streaming.job import CATCH_UP, Schedule
 from tagatlas.streaming.totals import LiveCaseTotals
@@ -78,6 +79,33 @@ CASE_REPORT_AUDIT_SQL = """
 """
 
 
+def repair_case_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each county's cases with one value a day, gaps filled and totals that never fall."""
+    table = Table(spark, output_folder(spark, output))
+    table.replace(cases.repair_series(DataFolder(spark, data_dir)["case_reports"]))
+    return table.read()
+
+
+REPAIR_CASE_SERIES_SQL = """
+    WITH reports AS (
+        SELECT county_id, date, max(confirmed_cases) AS reported,
+            min(reported) OVER (PARTITION BY county_id ORDER BY date DESC) AS low
+        FROM case_reports WHERE date IS NOT NULL AND confirmed_cases IS NOT NULL
+        GROUP BY county_id, date),
+    calendar AS (
+        SELECT county_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
+        FROM reports GROUP BY county_id)
+    SELECT c.county_id, day AS date, if(a.date = day, a.reported, NULL) AS reported,
+        (a.low + (b.low::HUGEINT - a.low) * (day - a.date) // greatest(b.date - a.date, 1))::BIGINT
+            AS repaired,
+        CASE WHEN a.date < day THEN 'filled' WHEN a.low < a.reported THEN 'lowered' ELSE 'kept' END
+            AS status
+    FROM calendar c
+    ASOF JOIN reports a ON a.county_id = c.county_id AND day >= a.date
+    ASOF JOIN reports b ON b.county_id = c.county_id AND day <= b.date
+"""
+
+
 def live_case_totals(
     spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = CATCH_UP
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.functions.tags import ANCHOR
 from tagatlas.jobs import counts as jobs
-from tagatlas.jobs.loading import drain_staging, summarize_load
+from tagatlas.jobs.loading import drain_staging, in_window, summarize_load
 from tagatlas.operators import renames, stored, trends
 from tagatlas.plans import sql
 from tagatlas.plans.output import output_folder
@@ -66,14 +66,17 @@ def csv_lines(spark: SparkSession, data_dir: str, output: str | None = None) ->
 CSV_LINES_SQL = f"SELECT abbr, tag, tag || ',' || n AS line FROM {sql.REGION_TOTALS}"
 
 
-def load_staged_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_staged_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, window: str | None = None
+) -> DataFrame:
     """Load staged JSON counts over the stored ones, replacing each region wholly or not at all."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
     counts = jobs.counts_by_region(spark, f"{output}/counts")
     counts.create(data["stored_counts"])
-    staging = Table(spark, f"{output}/staging", partition_by="abbr")
+    staging = Table(spark, f"{output}/staging", partition_by="abbr", keep=0)
     staging.replace_partitions(data["staged_counts"])
-    load = drain_staging(staging.read(), staging, counts, Table(spark, f"{output}/bad_lines"))
+    lines = in_window(staging.read(), counts, window)
+    load = drain_staging(lines, staging, counts, Table(spark, f"{output}/bad_lines"))
     return summarize_load(counts, load)
 
 

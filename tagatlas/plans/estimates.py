@@ -8,7 +8,7 @@ from tagatlas.operators.stored import usable
 from tagatlas.operators.subscriptions import in_languages
 from tagatlas.operators.tags import explode_tags
 from tagatlas.plans.output import output_folder
-from tagatlas.sinks.table import KeyedTable
+from tagatlas.sinks.table import Table, upserting
 from tagatlas.sources.tables import DataFolder
 from tagatlas.streaming.job import CATCH_UP, Schedule
 from tagatlas.streaming.totals import HeavyTags
@@ -34,8 +34,8 @@ def approx_weekly_distinct_tags(
     """Estimate each region's hashtag variety over a rolling week, from stored daily sketches."""
     counts = usable(DataFolder(spark, data_dir)["stored_counts"])
     schema = "abbr STRING, day DATE, n BIGINT, sketch BINARY"
-    summaries = KeyedTable(spark, output_folder(spark, output), schema, ["abbr", "day"])
-    summaries.upsert(sketches.daily_tag_sketches(counts))
+    summaries = Table(spark, output_folder(spark, output), schema, partition_by="day")
+    summaries.merge(sketches.daily_tag_sketches(counts), upserting("abbr", "day"))
     return sketches.rolling_distinct_tags(summaries.read())
 
 

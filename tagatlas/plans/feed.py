@@ -1,5 +1,7 @@
 """Queries on the raw feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.jobs.posts import store_decoded
@@ -7,9 +9,11 @@ from tagatlas.operators.subscriptions import Subscription, region_box
 from tagatlas.plans import sql
 from tagatlas.plans.output import output_folder
 from tagatlas.sources.feed import POST_COLUMNS
-from tagatlas.sources.tables import DataFolder
-from tagatlas.streaming.feed import FeedHealth, FeedRelay, FirstDeliveries, run_region_trends
-from tagatlas.streaming.job import CATCH_UP, Schedule
+from tagatlas.sources.tables import DataFolder, follow
+from tagatlas.streaming.archive import FirstDeliveries, HonouredDeletions
+from tagatlas.streaming.feed import FeedHealth, FeedRelay, run_region_trends
+from tagatlas.streaming.job import CATCH_UP, Schedule, run_chained
+from tagatlas.streaming.subscribers import SubscriptionRelay, SubscriptionTrends
 
 _STATUS_SQL = r"""
     CASE WHEN NOT regexp_matches(coalesce(payload, ''), '[^ \t\r\n]') THEN 'blank'
@@ -89,6 +93,52 @@ DROP_REDELIVERED_POSTS_SQL = f"""
 """
 
 
+def apply_delete_notices(
+    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
+    """Take the posts that the feed's notices delete out of the archive, totals and examples."""
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output)
+    job = HonouredDeletions(spark, output)
+    return job.run(data.stream("feed_messages"), f"{output}/checkpoint", schedule)
+
+
+APPLY_DELETE_NOTICES_SQL = f"""
+    WITH notices AS (
+        SELECT DISTINCT {sql.json_string("body", "$.delete.status.id_str")} AS deleted_id
+        FROM {sql.FEED} WHERE text IS NULL)
+    SELECT tag, count(*) - count(deleted_id) AS n, count(deleted_id) AS retracted_n,
+        arg_max(post_id, message_id) FILTER (deleted_id IS NULL) AS example_id
+    FROM {sql.tagged(f"({DROP_REDELIVERED_POSTS_SQL})")} LEFT JOIN notices ON deleted_id = post_id
+    GROUP BY tag
+"""
+
+
+def live_subscription_trends(
+    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
+    """Relay the feed to all subscriptions, by term or box, and count each one's tags by window."""
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output)
+    relay = SubscriptionRelay(data["subscriptions"], output)
+    trends = SubscriptionTrends(spark, output)
+    return run_chained(
+        partial(relay.run, data.stream("feed_messages"), f"{output}/checkpoint"),
+        partial(trends.run, follow(relay.forwarded), f"{output}/windows"),
+        schedule,
+    )
+
+
+LIVE_SUBSCRIPTION_TRENDS_SQL = f"""
+    WITH received AS (
+        SELECT subscription_id, received_at, text
+        FROM (SELECT *, list_filter({sql.USED_TERMS}, lambda word: word <> '') AS words
+              FROM {sql.FEED_POSTS})
+        JOIN {sql.SUBSCRIPTION_BOXES} ON list_contains(langs, lang)
+        WHERE list_has_any(words, list_transform(terms, lambda term: lower(term))) OR {sql.IN_BOX})
+    SELECT subscription_id, {sql.period("received_at")} AS window_start, tag, count(*) AS n
+    FROM {sql.tagged("received")} GROUP BY ALL
+"""
+
+
 def feed_health(
     spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = CATCH_UP
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagatlas.functions.geometry import Box
 from tagatlas.functions.tags import TRACKED_TERMS, VARIANTS
 from tagatlas.jobs.counts import counts_by_region
-from tagatlas.jobs.loading import load_lines, summarize_load
+from tagatlas.jobs.loading import in_window, load_lines, summarize_load
 from tagatlas.jobs.posts import top_tags_in_files
 from tagatlas.jobs.reports import MapInputs, publish_report
 from tagatlas.operators.report import ANCHORED_SEARCH, PLAIN_SEARCH, flatten_report
@@ -17,13 +17,19 @@ from tagatlas.sinks.geojson import ReportDocument
 from tagatlas.sinks.table import Table
 from tagatlas.sources.regions import read_region_csv, read_regions
 from tagatlas.sources.staging import read_staging_folders
-from tagatlas.sources.tables import stream_table
+from tagatlas.sources.tables import follow, read_table, stream_table
 from tagatlas.sources.text import DEFAULT_HOST, DEFAULT_PORT, socket_lines, watch_lines
 from tagatlas.streaming.feed import FeedRelay, run_region_trends
 from tagatlas.streaming.job import CATCH_UP, TIMED, Schedule
+from tagatlas.streaming.reports import PostIndex, ReportRefresher
 from tagatlas.streaming.snapshots import TimedCollection
 from tagatlas.streaming.totals import LineTotals
-from tagatlas.streaming.windows import PunctualTrends
+from tagatlas.streaming.windows import (
+    LineCollector,
+    PunctualTrends,
+    daily_window_log,
+    regional_window_log,
+)
 
 
 def file_top_tags(
@@ -116,7 +122,7 @@ def publish_map(
     """
     inputs = MapInputs(features, regions, case_reports)
     search = ANCHORED_SEARCH if anchored else PLAIN_SEARCH
-    live, published = ReportDocument(spark, output, variable), 0
+    live, published = ReportDocument.under(spark, output, variable), 0
     while True:
         with scratch_scope(spark):
             report = publish_report(inputs, counts, posts, live, search)
@@ -126,12 +132,48 @@ def publish_map(
         time.sleep(pause)
 
 
-def load_staging_folders(spark: SparkSession, staging: str, output: str) -> DataFrame:
+def collect_lines(
+    spark: SparkSession, source: str, earlier: str, output: str, schedule: Schedule = CATCH_UP
+) -> DataFrame:
+    """Add a folder of regional text lines to a table of counts that starts as the earlier ones."""
+    counts = daily_window_log(read_table(spark, earlier, "stored_counts"), f"{output}/counts")
+    lines = stream_table(spark, source, "text_lines")
+    return LineCollector(counts).run(lines, f"{output}/checkpoint", schedule)
+
+
+def follow_counts(
+    spark: SparkSession,
+    features: str,
+    regions: str,
+    counts: str,
+    case_reports: str,
+    posts: str,
+    report: str,
+    work: str,
+    variable: str | None = None,
+    schedule: Schedule = CATCH_UP,
+) -> DataFrame:
+    """Follow a live job's counts, and keep the anchored report current in the file ``report``."""
+    job = ReportRefresher(
+        MapInputs(features, regions, case_reports),
+        PostIndex(spark, posts, f"{work}/examples", ANCHORED_SEARCH).candidates,
+        ReportDocument(spark, report, variable),
+        work,
+        ANCHORED_SEARCH.limit,
+        activity=True,
+    )
+    arrivals = follow(regional_window_log(spark, counts))
+    return flatten_report(job.run(arrivals, f"{work}/refresher", schedule))
+
+
+def load_staging_folders(
+    spark: SparkSession, staging: str, output: str, window: str | None = None
+) -> DataFrame:
     """Load the JSON counts that lie in a folder per region; the files themselves are left alone."""
     counts = counts_by_region(spark, f"{output}/counts")
     bad_lines = Table(spark, f"{output}/bad_lines")
-    load = load_lines(read_staging_folders(spark, staging), counts, bad_lines)
-    return summarize_load(counts, load)
+    lines = in_window(read_staging_folders(spark, staging), counts, window)
+    return summarize_load(counts, load_lines(lines, counts, bad_lines))
 
 
 def check_region_list(spark: SparkSession, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagatlas.operators import tags, trends
+from tagatlas.operators import reposts, tags, trends
 from tagatlas.plans import sql
 from tagatlas.sources.tables import DataFolder
 
@@ -82,3 +82,28 @@ FOLDED_TAG_COUNTS_SQL = f"""
     FROM (SELECT tag, count(*) AS uses FROM {sql.tagged("posts")} GROUP BY tag)
     GROUP BY folded_tag
 """
+
+
+def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each repost to its original, and recover the hashtags that were cut off."""
+    return reposts.trace_reposts(DataFolder(spark, data_dir)["posts"])
+
+
+TRACE_REPOSTS_SQL = f"""
+    WITH texts AS (
+        SELECT DISTINCT post_id, received_at, text,
+            regexp_replace(text, '^RT @[A-Za-z0-9_]+: ', '') AS body FROM posts),
+    traced AS (
+        SELECT r.post_id, r.body LIKE '%…' AS cut,
+            first(o.post_id ORDER BY o.received_at, o.post_id) AS original_id
+        FROM (SELECT * FROM texts WHERE body <> text) r
+        LEFT JOIN (SELECT * FROM texts WHERE body = text) o ON o.received_at <= r.received_at
+            AND (o.text = r.body OR r.body LIKE '_%…' AND starts_with(o.text, left(r.body, -1)))
+        GROUP BY ALL),
+    recovered AS (
+        SELECT t.post_id, string_agg(o.tag, ' ' ORDER BY o.tag) AS recovered_tags
+        FROM traced t JOIN {sql.POST_TAGS} o ON o.post_id = original_id
+        ANTI JOIN {sql.POST_TAGS} r ON r.post_id = t.post_id AND r.tag = o.tag
+        GROUP BY ALL)
+    SELECT * FROM traced LEFT JOIN recovered USING (post_id)
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.functions.times import MINUTE, WINDOW_SECONDS
+from tagatlas.operators.stored import daily_activity
 from tagatlas.plans import sql
 from tagatlas.plans.output import output_folder
 from tagatlas.sources.tables import DataFolder
@@ -11,7 +12,13 @@ from tagatlas.streaming.episodes import TagEpisodes
 from tagatlas.streaming.job import CATCH_UP, Schedule
 from tagatlas.streaming.snapshots import RegionSnapshots
 from tagatlas.streaming.totals import ExampleIndex, RunningCounts
-from tagatlas.streaming.windows import LateCorrectedCounts, SlidingCounts, WindowPreview
+from tagatlas.streaming.windows import (
+    LateCorrectedCounts,
+    PostCollector,
+    SlidingCounts,
+    WindowPreview,
+    daily_window_log,
+)
 
 _LINE_WINDOWS_SQL = f"""(
     SELECT abbr, {sql.period("received_at")} AS window_start, tag, count(*) AS n
@@ -103,6 +110,28 @@ LATE_CORRECTED_COUNTS_SQL = f"""
 """
 
 
+def shared_counts_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
+    """Add posts to counts that any tool can read as plain Parquet; then merge its small files."""
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output)
+    counts = daily_window_log(data["stored_counts"], f"{output}/counts")
+    job = PostCollector(data["regions"], counts)
+    job.run(data.stream("posts"), f"{output}/checkpoint", schedule)
+    counts.merge_files()
+    return daily_activity(counts.read())
+
+
+SHARED_COUNTS_TABLE_SQL = f"""
+    SELECT abbr, window_start::DATE AS day, tag, sum(n)::BIGINT AS n,
+        count(DISTINCT window_start) AS windows
+    FROM (SELECT abbr, {sql.utc("window_start")} AS window_start, tag, n FROM {sql.USABLE_COUNTS}
+          UNION ALL SELECT abbr, {sql.period("ts")}, tag, 1
+          FROM {sql.tagged(sql.routed(sql.ENGLISH_POSTS))})
+    GROUP BY ALL
+"""
+
+
 def running_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = CATCH_UP
 ) -> DataFrame:

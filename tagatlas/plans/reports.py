@@ -1,5 +1,7 @@
 """Queries that build and publish the map report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.jobs.reports import MapInputs, export_features, publish_report
@@ -15,9 +17,10 @@ from tagatlas.operators.stored import region_totals
 from tagatlas.plans import sql
 from tagatlas.plans.output import output_folder
 from tagatlas.sinks.geojson import ReportDocument
-from tagatlas.sources.tables import DataFolder
-from tagatlas.streaming.job import CATCH_UP, Schedule
-from tagatlas.streaming.reports import FeedToReport, LiveReport, ReportRefresher, counts_and_posts
+from tagatlas.sources.tables import DataFolder, follow
+from tagatlas.streaming.job import CATCH_UP, Schedule, run_chained
+from tagatlas.streaming.reports import PostIndex, ReportRefresher, TrendsWithExamples
+from tagatlas.streaming.windows import LineCollector, daily_window_log
 
 
 def _enriched_features_sql(totals: str) -> str:
@@ -42,10 +45,18 @@ def _publish(
     data: DataFolder, output: str | None, search: ExampleSearch, variable: str | None
 ) -> DataFrame:
     counts, posts = data.path("stored_counts"), data.path("posts")
-    live = ReportDocument(data.spark, output_folder(data.spark, output), variable)
+    live = ReportDocument.under(data.spark, output_folder(data.spark, output), variable)
     return flatten_report(publish_report(MapInputs.of(data), counts, posts, live, search))
 
 
+def _anchored_refresher(
+    data: DataFolder, live: ReportDocument, output: str, activity: bool = False
+) -> ReportRefresher:
+    index = PostIndex(data.spark, data.path("posts"), f"{output}/examples", ANCHORED_SEARCH)
+    inputs = MapInputs.of(data)
+    return ReportRefresher(inputs, index.candidates, live, output, ANCHORED_SEARCH.limit, activity)
+
+
 def _report_without_examples(data: DataFolder) -> DataFrame:
     return MapInputs.of(data).report(region_topics(region_totals(data["stored_counts"])))
 
@@ -74,16 +85,53 @@ def refresh_report(
     schedule: Schedule = CATCH_UP,
     variable: str | None = None,
 ) -> DataFrame:
-    """Keep rebuilding and publishing the anchored report as new counts and posts arrive."""
+    """Keep rebuilding and publishing the anchored report as new counts arrive."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
-    job = ReportRefresher(LiveReport(spark, MapInputs.of(data), output, ANCHORED_SEARCH, variable))
-    arrivals = counts_and_posts(data.stream("stored_counts"), data.stream("posts"))
-    return flatten_report(job.run(arrivals, f"{output}/checkpoint", schedule))
+    job = _anchored_refresher(data, ReportDocument.under(spark, output, variable), output)
+    return flatten_report(job.run(data.stream("stored_counts"), f"{output}/refresher", schedule))
 
 
 ANCHORED_REPORT_SQL = _report_sql(sql.REGION_TOTALS, sql.example_lists(20, anchored=True))
 
 
+def live_counts_to_site(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    schedule: Schedule = CATCH_UP,
+    variable: str | None = None,
+    report: str | None = None,
+) -> DataFrame:
+    """A collector adds text lines to the counts, while a refresher keeps one report file current.
+
+    The two share only the counts. ``collect_lines`` and ``follow_counts`` run them one by one.
+    """
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output)
+    counts = daily_window_log(data["stored_counts"], f"{output}/counts")
+    path = report or ReportDocument.under(spark, output, variable).path
+    refresher = _anchored_refresher(data, ReportDocument(spark, path, variable), output, True)
+    published = run_chained(
+        partial(LineCollector(counts).run, data.stream("text_lines"), f"{output}/checkpoint"),
+        partial(refresher.run, follow(counts), f"{output}/refresher"),
+        schedule,
+    )
+    return flatten_report(published, "total_n", "newest_window")
+
+
+_COUNTS_WITH_LINES_SQL = f"""(
+    SELECT abbr, {sql.utc("window_start")} AS window_start, tag, n FROM {sql.USABLE_COUNTS}
+    UNION ALL SELECT abbr, {sql.period("received_at")}, tag, 1 FROM {sql.LINE_TAGS})"""
+_SITE_REPORT_SQL = _report_sql(
+    f"(SELECT abbr, tag, sum(n)::BIGINT AS n FROM {_COUNTS_WITH_LINES_SQL} GROUP BY ALL)",
+    sql.example_lists(20, anchored=True),
+)
+LIVE_COUNTS_TO_SITE_SQL = f"""
+    SELECT * FROM ({_SITE_REPORT_SQL})
+    LEFT JOIN (SELECT region_id AS id, sum(n)::BIGINT AS total_n, max(window_start) AS newest_window
+               FROM {_COUNTS_WITH_LINES_SQL} JOIN regions USING (abbr) GROUP BY ALL) USING (id)
+"""
+
+
 def feed_to_map_report(
     spark: SparkSession,
     data_dir: str,
@@ -93,8 +141,15 @@ def feed_to_map_report(
 ) -> DataFrame:
     """The whole application in one run: from raw messages through stored counts to the report."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
-    job = FeedToReport(spark, MapInputs.of(data), output, variable=variable)
-    return flatten_report(job.run(data.stream("feed_messages"), f"{output}/checkpoint", schedule))
+    collector = TrendsWithExamples(data["regions"], output)
+    live = ReportDocument.under(spark, output, variable)
+    refresher = ReportRefresher(MapInputs.of(data), collector.examples.read, live, output)
+    published = run_chained(
+        partial(collector.run, data.stream("feed_messages"), f"{output}/checkpoint"),
+        partial(refresher.run, follow(collector.counts), f"{output}/refresher"),
+        schedule,
+    )
+    return flatten_report(published)
 
 
 FEED_TO_MAP_REPORT_SQL = _report_sql(

@@ -56,8 +56,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def settings_applied(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    # What another thread has applied already is left for that thread to take back.
+    earlier = {name: value for name, value in earlier.items() if value != _text(settings[name])}
+    for name in earlier:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -66,3 +68,7 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _text(setting: object) -> str:
+    return str(setting).lower() if isinstance(setting, bool) else str(setting)

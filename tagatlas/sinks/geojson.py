@@ -1,24 +1,25 @@
 """Reports as GeoJSON: one feature per line, or one document for the map page to load."""
 
-import math
+import posixpath
 import re
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagatlas.files import Folder, literal
 from tagatlas.functions.common import is_finite, once
 from tagatlas.functions.strict_json import parse_object
-from tagatlas.scratch import materialize_with
-from tagatlas.sinks.table import BatchId, Table
-
-PART_BYTES = 128 << 20
+from tagatlas.scratch import scratch_folder
+from tagatlas.sinks.table import Table
 
 _OPENING = '{"type":"FeatureCollection","features":['
 _CLOSING = "]}"
 _REPORT_FEATURE = """
     type STRING, id STRING, geometry STRING,
     properties STRUCT<name STRING, density DOUBLE, topics MAP<STRING, BIGINT>,
-                      confirmed_cases BIGINT, deaths BIGINT, tweets_id ARRAY<STRING>>
+                      confirmed_cases BIGINT, deaths BIGINT, tweets_id ARRAY<STRING>,
+                      total_n BIGINT, newest_window TIMESTAMP>
 """
 
 
@@ -62,56 +63,45 @@ def write_feature_lines(report: DataFrame, location: str) -> DataFrame:
 
 
 class ReportDocument:
-    """The live FeatureCollection at ``location``, optionally wrapped as ``var <variable> = ...;``.
+    """One file with a FeatureCollection, optionally wrapped as ``var <variable> = ...;``.
 
-    A new report is built in a folder of its own and takes the place of the old one only when it is
-    complete. Up to ``part_bytes`` it is one file. A larger one is written by many tasks, as files
-    that form the document when they are served one after the other.
+    Tasks write the features in parallel. Their files are joined beside ``path``, and the result
+    takes the place of the old report in one step, so that a web server can serve the path as it is.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        variable: str | None = None,
-        part_bytes: int = PART_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, path: str, variable: str | None = None):
         if variable and not re.fullmatch(r"[A-Za-z_$][\w$]*", variable):
             raise ValueError(f"{variable!r} is not a script variable name")
         self.spark = spark
-        self._table = Table(spark, location, "value STRING", format="text")
-        self._opening = f"var {variable} = {_OPENING}" if variable else _OPENING
-        self._closing = f"{_CLOSING};" if variable else _CLOSING
-        self._part_bytes = part_bytes
-
-    def publish(self, report: DataFrame, batch: BatchId | None = None) -> None:
-        """Replace the live document with a report whose ``id`` is unique."""
-        if self._table.holds(batch):
-            return
-        lines, totals = materialize_with(
-            feature_lines(report), size=F.sum(F.octet_length("value")), last=F.max("id")
-        )
-        separator = F.when(F.col("id") == F.lit(totals["last"]), "").otherwise(",")
-        body = lines.withColumns({"section": F.lit(1), "value": F.concat("value", separator)})
-        ends = F.explode(F.create_map(*map(F.lit, (0, self._opening, 2, self._closing))))
-        frame = lines.sparkSession.range(0, 1, 1, 1).select(ends.alias("section", "value"))
-
-        parts = math.ceil((totals["size"] or 1) / self._part_bytes)
-        document = (
-            body.unionByName(frame, allowMissingColumns=True)
-            .repartitionByRange(parts, "section", "id")
-            .sortWithinPartitions("section", "id")
-        )
-        self._table.replace(document.select("value"), batch)
-
-    def files(self) -> list[str]:
-        """The files of the live document, in the order in which to serve them."""
-        return sorted(self._table.read().inputFiles())
+        self.path = path
+        self._opening = f"var {variable} = {_OPENING}\n" if variable else f"{_OPENING}\n"
+        self._closing = f"{_CLOSING};\n" if variable else f"{_CLOSING}\n"
+
+    @classmethod
+    def under(cls, spark: SparkSession, output: str, variable: str | None = None) -> Self:
+        """The ``report.json`` of an output folder, or with a variable its ``report.js``."""
+        return cls(spark, f"{output}/report.{'js' if variable else 'json'}", variable)
+
+    def publish(self, report: DataFrame) -> None:
+        """Replace the document. If that fails, the earlier one stays as it was."""
+        staging = Folder(self.spark, scratch_folder(self.spark, "report"))
+        lines = feature_lines(report).orderBy("id").select(F.concat(F.lit(","), "value"))
+        folder, name = posixpath.split(self.path)
+        try:
+            lines.write.text(staging.location)
+            files = [staging / part for part in staging.names("") if staging.size(part)]
+            # Every feature starts with a comma, which the very first must lose.
+            body = [(file, int(number == 0)) for number, file in enumerate(files)]
+            parts = [self._opening.encode(), *body, self._closing.encode()]
+            Folder(self.spark, folder or ".").replace(name, parts)
+        finally:
+            staging.remove("")
 
     def read(self) -> DataFrame:
         """The live document's features, with the columns of the report that was published."""
-        text = F.rtrim("value", F.lit(","))
-        lines = self._table.read().where(text.startswith("{") & text.endswith("}"))
+        text = F.ltrim("value", F.lit(","))
+        lines = self.spark.read.text(literal(self.path))
+        lines = lines.where(text.startswith("{") & text.endswith("}"))
         topics = F.map_entries("topics").cast("array<struct<tag: string, n: bigint>>")
         return (
             lines.select(once(F.from_json(text, _REPORT_FEATURE)).alias("feature"))

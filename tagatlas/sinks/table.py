@@ -12,40 +12,20 @@ A table may have many readers, but only one writer at a time.
 """
 
 import json
-import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.files import Folder
-from tagatlas.session import settings_applied
+from tagatlas.scratch import materialize_with
+from tagatlas.sinks.layout import BatchId, folder_label, labels_present, write_files
 
-RETENTION_SECONDS = 3600
-
-_MOST_COMPACTIONS = 4
-# Few rows can still mean many partition files, which one task would have to open one by one.
-_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-
-
-class BatchId(NamedTuple):
-    """One micro-batch of one stream. Both parts stay the same when the batch is replayed."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class _Write:
-    """The folder of one Spark write, and those of its subfolders that are still live."""
-
-    folder: str
-    partitions: list[str]
-    compactions: int = 0
+# Makes the new content of some partitions from their stored rows and the fresh ones.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -56,31 +36,26 @@ class _Version:
     schema: str | None
     format: str
     partition_by: str | None
-    writes: list[_Write] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    note: str = ""
 
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _without(writes: Sequence[_Write], partitions: Sequence[str]) -> list[_Write]:
-    return [replace(one, partitions=sorted({*one.partitions} - {*partitions})) for one in writes]
-
-
-def _folder_label(value: Column) -> Column:
-    """A partition value as it is safe in a path. The files keep the value itself."""
-    # Spark reserves a label that starts with underscores, so a leading one is encoded as well.
-    return F.regexp_replace(F.url_encode(value.cast("string")), "^_", "%5F")
+def _label_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 class Table:
     """A table at ``location``; an existing one keeps the layout that it was written with.
 
-    ``schema`` is only needed to read a table before its first write. ``rebalance`` shuffles rows so
-    that a small partition gets one file and a large one many writers; with very few partitions it
-    is not worth its cost. Replaced files stay readable for ``retention`` seconds. After that this
-    object removes those that it wrote itself; files left by other runs are never removed.
+    ``schema`` is only needed to read a table before its first write. Rows are partitioned by the
+    column ``partition_by``, or by ``partition_value`` under that name. With a ``subfolder`` column,
+    both stand in the path alone and not in the files. Replaced files stay readable for ``keep``
+    more versions. Then this object removes those that it wrote itself, and never any others.
     """
 
     def __init__(
@@ -91,128 +66,151 @@ class Table:
         *,
         format: str = "parquet",
         partition_by: str | None = None,
+        partition_value: Column | None = None,
+        subfolder: str | None = None,
         sort_by: Sequence[Column | str] = (),
         rebalance: bool = True,
-        retention: float = RETENTION_SECONDS,
+        keep: int = 12,
     ):
         self.spark = spark
         self._root = Folder(spark, location)
+        self._partition_value = partition_value
+        self._subfolder = subfolder
         self._sort_by = sort_by
         self._rebalance = rebalance
-        self._retention = retention
-        self._known = _Version(0, schema, format, partition_by)
+        self._unwritten = _Version(0, schema, format, partition_by)
         self._own_files: set[str] = set()
-        self._retired: deque[tuple[float, str]] = deque()
+        self._recent_files: deque[set[str]] = deque(maxlen=keep + 1)
 
     @property
     def version(self) -> int:
         """How many changes have been committed."""
         return self._current().number
 
+    @property
+    def note(self) -> str:
+        """What the writer has said about the newest version."""
+        return self._current().note
+
     def holds(self, batch: BatchId | None) -> bool:
         """Whether a micro-batch has already been written to this table."""
         return batch is not None and self._current().batches.get(batch.stream, -1) >= batch.number
 
     def read(self) -> DataFrame:
         """The rows of the newest version."""
-        return self._rows(self._current().writes)
+        return self._rows(self._current())
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with the given partition values; no other partition's files are opened."""
         version = self._current()
-        labels = [_folder_label(F.lit(value)) for value in values]
-        wanted = F.coalesce(f"by_{version.partition_by}", F.lit("")).isin(labels)
-        return self._rows(version.writes, wanted)
+        labels = [folder_label(F.lit(value)) for value in values]
+        return self._rows(version, F.coalesce(f"by_{version.partition_by}", F.lit("")).isin(labels))
 
     def read_raw_lines(self) -> DataFrame:
-        """A partitioned table's unparsed lines: partition value, ``file_name`` and ``value``."""
-        version = self._current()
-        label = F.coalesce(f"by_{version.partition_by}", F.lit(""))
-        return self._scan(version.writes, "text", "value STRING").select(
-            F.url_decode(label).alias(version.partition_by), "_metadata.file_name", "value"
+        """A partitioned table's unparsed lines: the path's columns, ``file_name`` and ``value``."""
+        version = replace(self._current(), format="text")
+        label = F.url_decode(F.coalesce(f"by_{version.partition_by}", F.lit("")))
+        lines = self._scan(version).select(
+            label.alias(version.partition_by), "_metadata.file_name", "*"
         )
+        return lines.drop("write", f"by_{version.partition_by}")
 
     def create(self, frame: DataFrame) -> None:
         """Give a new table its first rows; a table that already exists is left alone."""
         if not self.version:
             self.replace(frame)
 
-    def append(self, frame: DataFrame, batch: BatchId | None = None) -> None:
+    def append(self, frame: DataFrame, batch: BatchId | None = None, note: str = "") -> None:
         """Add rows."""
         if not self.holds(batch):
-            base = self._current()
-            self._commit(base, [*base.writes, self._write(frame)], frame, batch)
+            base = replace(self._current(), note=note)
+            self._commit(base, [*base.folders, *self._write(base, frame)], frame, batch)
 
-    def replace(self, frame: DataFrame, batch: BatchId | None = None) -> None:
+    def replace(self, frame: DataFrame, batch: BatchId | None = None, note: str = "") -> None:
         """Make ``frame`` the table's whole content."""
         if not self.holds(batch):
-            self._commit(self._current(), [self._write(frame)], frame, batch)
+            base = replace(self._current(), note=note)
+            self._commit(base, self._write(base, frame), frame, batch)
 
     def replace_partitions(self, frame: DataFrame, batch: BatchId | None = None) -> list[str]:
-        """Replace the partitions in which ``frame`` has rows, and return their folder names."""
+        """Replace the partitions in which ``frame`` has rows, and return their labels."""
         if self.holds(batch):
             return []
         base = self._current()
         if not base.partition_by:
             raise ValueError(f"the table at {self._root.location} has no partitions")
-        write = self._write(frame)
-        self._commit(base, [*_without(base.writes, write.partitions), write], frame, batch)
-        return write.partitions
-
-    def drop_partitions(self, folder_names: Sequence[str]) -> None:
-        """Take the named partitions out of the table."""
-        if folder_names:
+        written = self._write(base, frame)
+        labels = set(map(_label_of, written))
+        untouched = [folder for folder in base.folders if _label_of(folder) not in labels]
+        self._commit(base, untouched + written, frame, batch)
+        return sorted(labels)
+
+    def merge(self, fresh: DataFrame, combine: Combine, batch: BatchId | None = None) -> None:
+        """Rewrite the partitions in which ``fresh`` has rows, and read no others."""
+        if self.holds(batch):
+            return
+        base = self._current()
+        if base.folders:
+            fresh, found = materialize_with(fresh, labels=labels_present(self._value(base)))
+            labels = set(found["labels"].split())
+            touched = [folder for folder in base.folders if _label_of(folder) in labels]
+            fresh = combine(self._rows(replace(base, folders=touched)), fresh).select(fresh.columns)
+        self.replace_partitions(fresh, batch)
+
+    def drop_partitions(self, labels: Sequence[str]) -> None:
+        """Take the partitions with these labels out of the table."""
+        if labels:
             base = self._current()
-            self._commit(base, _without(base.writes, folder_names))
+            self._commit(base, [one for one in base.folders if _label_of(one) not in labels])
 
     def _current(self) -> _Version:
-        known = self._known.number
-        if self._root.has(_version_file(known + 1)) or not self._root.has(_version_file(known)):
-            if names := self._root.names("_versions"):
-                stored = json.loads(self._root.read_text(f"_versions/{names[-1]}"))
-                stored["writes"] = [_Write(**write) for write in stored["writes"]]
-                self._known = _Version(**stored)
-        return self._known
-
-    def _scan(self, writes: Sequence[_Write], format: str, schema: str) -> DataFrame:
-        folders = [self._root / f"{one.folder}/{name}" for one in writes for name in one.partitions]
-        if column := self._known.partition_by:
-            schema += f", by_{column} STRING"
-        reader = self.spark.read.format(format).schema(f"{schema}, write STRING")
-        if not folders:
+        if names := self._root.names("_versions"):
+            return _Version(**json.loads(self._root.read_text(f"_versions/{names[-1]}")))
+        return self._unwritten
+
+    def _value(self, version: _Version) -> Column:
+        derived = self._partition_value
+        return F.col(version.partition_by) if derived is None else derived
+
+    def _scan(self, version: _Version) -> DataFrame:
+        columns = ["value STRING" if version.format == "text" else version.schema, "write STRING"]
+        if version.partition_by:
+            columns.append(f"by_{version.partition_by} STRING")
+        if self._subfolder and version.format == "text":
+            columns.append(f"{self._subfolder} STRING")
+        reader = self.spark.read.format(version.format).schema(", ".join(columns))
+        if not version.folders:
             return reader.load([]).limit(0)
+        folders = [self._root / folder for folder in version.folders]
         return reader.option("basePath", self._root / "data").load(folders)
 
-    def _rows(self, writes: Sequence[_Write], wanted: Column | None = None) -> DataFrame:
-        version = self._known
+    def _rows(self, version: _Version, wanted: Column | None = None) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self._root.location}")
-        schema = "value STRING" if version.format == "text" else version.schema
-        rows = self._scan(writes, version.format, schema)
-        if wanted is not None:
-            rows = rows.where(wanted)
+        rows = self._scan(version) if wanted is None else self._scan(version).where(wanted)
         return rows.drop("write", f"by_{version.partition_by}")
 
-    def _write(self, frame: DataFrame) -> _Write:
-        labels = []
-        if column := self._known.partition_by:
-            labels = [f"by_{column}"]
-            frame = frame.withColumn(*labels, _folder_label(F.col(column)))
-            frame = frame.hint("rebalance", *labels) if self._rebalance else frame
-        if self._sort_by:
-            frame = frame.sortWithinPartitions(*labels, *self._sort_by)
-        if self._known.format == "text":
-            frame = frame.select("value", *labels)
+    def _write(self, version: _Version, frame: DataFrame) -> list[str]:
+        levels = []
+        if version.partition_by:
+            levels = [f"by_{version.partition_by}"]
+            frame = frame.withColumn(*levels, folder_label(self._value(version)))
+        if self._subfolder:
+            frame, levels = frame.drop(version.partition_by), [*levels, self._subfolder]
+        if version.format == "text":
+            frame = frame.select("value", *levels)
         folder = f"data/write={uuid.uuid4().hex}"
         self._own_files.add(folder)
-        with settings_applied(frame.sparkSession, _USE_ALL_CORES if labels else {}):
-            frame.write.format(self._known.format).partitionBy(labels).save(self._root / folder)
-        return _Write(folder, self._root.names(folder) if labels else [""])
+        location = self._root / folder
+        write_files(frame, location, version.format, levels, self._sort_by, self._rebalance)
+        written = [f"{folder}/{name}" for name in self._root.names(folder)] if levels else [folder]
+        self._own_files.update(written)
+        return written
 
     def _commit(
         self,
         base: _Version,
-        writes: Sequence[_Write],
+        folders: list[str],
         frame: DataFrame | None = None,
         batch: BatchId | None = None,
     ) -> None:
@@ -220,105 +218,29 @@ class Table:
             base,
             number=base.number + 1,
             schema=base.schema if frame is None else frame.schema.toNullable().toDDL(),
-            writes=[write for write in writes if write.partitions],
+            folders=folders,
             batches={**base.batches, batch.stream: batch.number} if batch else base.batches,
         )
         name = _version_file(version.number)
         self._root.create(name, json.dumps(asdict(version)).encode())
-        self._known = version
         self._own_files.add(name)
-        self._retire_all_but({name, *(write.folder for write in version.writes)})
-
-    def _retire_all_but(self, live: set[str]) -> None:
-        now = time.monotonic()
-        self._retired.extend((now, name) for name in sorted(self._own_files - live))
-        self._own_files &= live
-        while self._retired and now - self._retired[0][0] >= self._retention:
-            self._root.remove(self._retired.popleft()[1])
+        self._recent_files.append({name, *folders, *(one.rpartition("/")[0] for one in folders)})
+        for unused in self._own_files.difference(*self._recent_files):
+            self._root.remove(unused)
+            self._own_files.remove(unused)
 
 
-class MergedTable(Table):
-    """A table to which partial results are added, and which is read as their combination.
+def summing(*measures: str) -> Combine:
+    """The way to merge that adds up ``measures`` over all other columns."""
 
-    ``combine`` merges rows, and must give the same result however they were grouped before, as a
-    sum or a top ten does. A change then costs only its own size, whatever the table's. Every
-    ``fan_in`` writes of one generation are compacted into one to keep small files few, but no row
-    is rewritten more than four times, so a compaction never grows into a rewrite of the table.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str | None,
-        combine: Callable[[DataFrame], DataFrame],
-        *,
-        fan_in: int = 8,
-        **layout,
-    ):
-        super().__init__(spark, location, schema, **layout)
-        self._combine = combine
-        self._fan_in = fan_in
-
-    def merge(self, combined_rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Add rows that are already combined among themselves."""
-        self.append(combined_rows, batch)
-        while len((base := self._current()).writes) >= self._fan_in:
-            older, newest = base.writes[: -self._fan_in], base.writes[-self._fan_in :]
-            generation = newest[0].compactions
-            if generation != newest[-1].compactions or generation == _MOST_COMPACTIONS:
-                break
-            compacted = replace(self._write(self._rows(newest)), compactions=generation + 1)
-            self._commit(base, [*older, compacted])
-
-    def _rows(self, writes: Sequence[_Write], wanted: Column | None = None) -> DataFrame:
-        rows = super()._rows(writes, wanted)
-        return self._combine(rows).select(rows.columns) if len(writes) > 1 else rows
-
-
-def unchanged(rows: DataFrame) -> DataFrame:
-    """The way to combine rows that keeps them all, for a log that only needs compacting."""
-    return rows
-
-
-def summing(*measures: str) -> Callable[[DataFrame], DataFrame]:
-    """The way to combine rows that adds up ``measures`` over all other columns."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        keys = [name for name in rows.columns if name not in measures]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        keys = [name for name in fresh.columns if name not in measures]
+        sums = (F.sum(name).alias(name) for name in measures)
+        return stored.unionByName(fresh).groupBy(*keys).agg(*sums)
 
     return combine
 
 
-class KeyedTable:
-    """A table with one row per key, in which an upsert writes only the rows that it changes."""
-
-    def __init__(
-        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], **layout
-    ):
-        def newest(rows: DataFrame) -> DataFrame:
-            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("revision")))
-            return rows.withColumn("_age", age).where(F.col("_age") == 1)
-
-        self._revisions = MergedTable(
-            spark, location, f"{schema}, revision BIGINT", newest, **layout
-        )
-
-    @property
-    def version(self) -> int:
-        """How many changes have been committed."""
-        return self._revisions.version
-
-    def holds(self, batch: BatchId | None) -> bool:
-        """Whether a micro-batch has already been written to this table."""
-        return self._revisions.holds(batch)
-
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._revisions.read().drop("revision")
-
-    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Insert the rows, at most one per key, in place of any that have the same key."""
-        revision = F.lit(self._revisions.version + 1).cast("long")
-        self._revisions.merge(rows.withColumn("revision", revision), batch)
+def upserting(*keys: str) -> Combine:
+    """The way to merge that puts fresh rows in the place of those with the same keys."""
+    return lambda stored, fresh: stored.join(fresh, list(keys), "left_anti").unionByName(fresh)

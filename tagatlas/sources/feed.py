@@ -10,10 +10,7 @@ POST_COLUMNS = ("post_id", "ts", "text", "lang", "lat", "lon")
 REJECT_SCHEMA = "message_id BIGINT, received_at TIMESTAMP, status STRING, payload STRING"
 
 # Variants keep each field's JSON type, so that a number is not taken for a text.
-_PAYLOAD_FIELDS = (
-    "text VARIANT, id_str VARIANT, lang VARIANT, timestamp_ms VARIANT, "
-    "coordinates VARIANT, `limit` VARIANT"
-)
+_PLAIN_FIELDS = ("text", "id_str", "lang", "timestamp_ms")
 _END_OF_YEAR_9999_MILLIS = 253_402_300_799_999
 
 
@@ -23,6 +20,26 @@ def _written_at(timestamp_ms: Column) -> Column:
     return F.timestamp_millis(F.when(millis <= _END_OF_YEAR_9999_MILLIS, millis))
 
 
+def _body(payload: Column) -> Column:
+    """The fields of a payload that matter, or null unless it is one JSON object.
+
+    A variant cannot hold an object that repeats a key. So if parsing all fields together fails,
+    each is parsed by itself, and only the unusable ones are lost.
+    """
+    names = [*_PLAIN_FIELDS, "coordinates", "limit"]
+    together = parse_object(payload, ", ".join(f"`{name}` VARIANT" for name in names))
+
+    def alone(name: str, kind: str = "VARIANT") -> Column:
+        return parse_object(payload, f"`{name}` {kind}")[name]
+
+    apart = F.struct(
+        *(alone(name).alias(name) for name in _PLAIN_FIELDS),
+        F.to_variant_object(alone("coordinates", "STRUCT<coordinates: VARIANT>")).alias(names[-2]),
+        F.to_variant_object(alone("limit", "STRUCT<track: STRING>")).alias(names[-1]),
+    )
+    return F.coalesce(together, F.when(parse_object(payload, "text STRING").isNotNull(), apart))
+
+
 def decode_feed(messages: DataFrame) -> DataFrame:
     """One row per message, in batch or on a stream.
 
@@ -31,7 +48,7 @@ def decode_feed(messages: DataFrame) -> DataFrame:
     other messages keep their ``payload``, and ``limit_notice`` marks the feed's rate-limit notices.
     """
     payload, body, text = F.col("payload"), F.col("body"), F.col("text")
-    parsed = messages.withColumn("body", once(parse_object(payload, _PAYLOAD_FIELDS)))
+    parsed = messages.withColumn("body", once(_body(payload)))
     is_post = text.isNotNull()
     status = (
         F.when(is_post, "post")
@@ -62,6 +79,12 @@ def decode_feed(messages: DataFrame) -> DataFrame:
     )
 
 
+def deleted_id() -> Column:
+    """The id of the post that a decoded message asks to delete, if it is such a notice."""
+    notice = parse_object(F.col("payload"), "delete STRUCT<status: STRUCT<id_str: VARIANT>>")
+    return F.when(F.col("status") == "no_text", json_string(notice["delete"]["status"]["id_str"]))
+
+
 def posts_of(decoded: DataFrame) -> DataFrame:
     """The decoded messages that are posts."""
     return decoded.where(F.col("status") == "post").drop("status", "payload", "limit_notice")

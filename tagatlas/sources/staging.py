@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagatlas.functions.common import is_blank, once
 from tagatlas.functions.strict_json import is_json_absent, json_integer, json_string, parse_object
 
-_LINE_FIELDS = "hashtags VARIANT, count VARIANT, window_start STRING"
+_LINE_FIELDS = "hashtags VARIANT, count VARIANT"
 
 
 def read_staging_folders(spark: SparkSession, location: str) -> DataFrame:
@@ -18,7 +18,7 @@ def read_staging_folders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def parse_staged_lines(lines: DataFrame) -> DataFrame:
-    """The non-blank lines of data files, with ``window_start``, ``tag``, ``n`` and ``good``.
+    """The non-blank lines of data files, with ``tag``, ``n`` and ``good``.
 
     Temporary and checksum files are passed over. A line is good if it is one JSON object whose
     ``hashtags`` is a string and whose ``count`` is an integer; either may be absent.
@@ -34,11 +34,5 @@ def parse_staged_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(is_data)
         .withColumn("body", once(parse_object(F.col("value"), _LINE_FIELDS)))
-        .select(
-            *lines.columns,
-            body["window_start"].try_cast("timestamp").alias("window_start"),
-            tag.alias("tag"),
-            n.alias("n"),
-            good.alias("good"),
-        )
+        .select(*lines.columns, tag.alias("tag"), n.alias("n"), good.alias("good"))
     )

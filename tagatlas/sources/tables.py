@@ -1,28 +1,47 @@
 """Parquet inputs, read in batch or as streams."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tagatlas.files import literal
+from tagatlas.sinks.log import BatchLog, is_batch_log
 from tagatlas.sinks.table import Table
 from tagatlas.sources.schemas import SCHEMAS
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """Stream options that cut a backlog into micro-batches of a size that the cluster can hold."""
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that skips no file, and cuts a backlog into batches that the cluster can hold."""
+    # By default Spark ignores a file that was last changed a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "365000d")
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
+
+
+def _as_pattern(location: str) -> str:
+    """A pattern of one name, which a stream also accepts for a single file or a missing folder."""
+    parent, separator, name = location.rstrip("/").rpartition("/")
+    return parent + separator + "{" + literal(name) + "}"
+
+
+def follow(log: BatchLog, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of all that another job has appended to its output, or will append."""
+    reader = file_stream(log.spark, files_per_batch).format(log.format).schema(log.schema)
+    return reader.load(_as_pattern(log.location), recursiveFileLookup=True)
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """The named input table from a Parquet file or folder, or from another job's output."""
     if (output := Table(spark, location)).version:
         return output.read().to(StructType.fromDDL(SCHEMAS[table]))
+    if is_batch_log(spark, location):
+        return BatchLog(spark, location, SCHEMAS[table]).read()
     return spark.read.schema(SCHEMAS[table]).parquet(location)
 
 
@@ -31,12 +50,10 @@ def stream_table(
 ) -> DataFrame:
     """A stream over one Parquet file, or over a folder in which such files keep arriving."""
     if Table(spark, location).version:
-        raise ValueError(f"{location} is a job's output; a stream would see its replaced files too")
-    parent, separator, name = location.rstrip("/").rpartition("/")
-    # A file stream accepts a folder or a pattern; a pattern of one name covers a single file too.
-    pattern = parent + separator + "{" + re.sub(r"([\\{},*?\[\]])", r"\\\1", name) + "}"
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**batch_limit(spark, files_per_batch))
-    return reader.parquet(pattern)
+        raise ValueError(f"{location} is rewritten; a stream would see its replaced files too")
+    if is_batch_log(spark, location):
+        return follow(BatchLog(spark, location, SCHEMAS[table]), files_per_batch)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(_as_pattern(location))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.sources.tables import batch_limit
+from tagatlas.sources.tables import file_stream
 
 DEFAULT_HOST = "localhost"
 DEFAULT_PORT = 9001
@@ -16,7 +16,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of every text file that is, or later appears, in a folder."""
-    return spark.readStream.options(**batch_limit(spark, files_per_batch)).text(folder)
+    return file_stream(spark, files_per_batch).text(folder)
 
 
 def socket_lines(

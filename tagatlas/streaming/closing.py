@@ -6,88 +6,104 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagatlas.functions.tags import DEFAULT_RULES, TagRules
-from tagatlas.functions.times import MINUTE, WINDOW_SECONDS, within
-from tagatlas.operators.tags import explode_tags
+from tagatlas.functions.tags import DEFAULT_RULES, TagRules, tags_of
+from tagatlas.functions.times import MINUTE, WINDOW_SECONDS, hour_number, hours_around, shift_time
+from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.trends import rank_all_tags, sum_counts, tumbling_counts
-from tagatlas.sinks.table import BatchId, KeyedTable, MergedTable, summing
+from tagatlas.scratch import materialize, materialize_with
+from tagatlas.sinks.layout import BatchId, labels_present
+from tagatlas.sinks.log import BatchLog
+from tagatlas.sinks.table import Table
 from tagatlas.streaming.job import StreamJob
-from tagatlas.streaming.windows import WINDOW_COUNTS_SCHEMA, with_time_span
+from tagatlas.streaming.windows import WINDOW_COUNTS_SCHEMA, by_hour, with_hours
 
 
 class ClosingWindows(StreamJob):
-    """Counts tags per window of arrival, and closes a window once a later one has been seen.
+    """Counts tags per window of arrival, and logs a window's result once a later one has begun.
 
-    Append mode with a watermark would drop stragglers and withhold the last window for ever. Here a
-    straggler closes its window again with the corrected counts, and a stop closes the last one.
-    ``lookback`` is how many seconds of earlier windows a window's result depends on.
+    The newest window's counts wait in the table ``open``, also across a stop, and its result is
+    worked out when it is asked for. Append mode with a watermark would withhold that window and
+    drop stragglers; here they correct the logged results. ``lookback`` is how many seconds of
+    earlier windows a window's result depends on.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
+        results: BatchLog,
         output: str,
-        results: KeyedTable,
         by: Sequence[str],
+        tags: Column,
         size: int,
         lookback: int = 0,
     ):
         schema = ", ".join([*(f"{name} STRING" for name in by), WINDOW_COUNTS_SCHEMA])
-        self.counts = MergedTable(
-            spark, f"{output}/counts", schema, summing("n"), sort_by=["window_start"]
-        )
         self.results = results
+        self.closed = BatchLog(results.spark, f"{output}/counts", schema, partition_by=by_hour())
+        self.open = Table(results.spark, f"{output}/open", schema)
         self._by = by
+        self._tags = tags
         self._size = size
         self._lookback = lookback
-        # Window starts in epoch seconds: the newest seen, and the last that may have results.
-        self._newest: int | None = None
-        self._closed_until: int | None = None
 
     @abstractmethod
-    def news(self, counts: DataFrame, closing: Column, written: DataFrame) -> DataFrame:
-        """The result rows of the ``closing`` windows that differ from those already ``written``."""
+    def evaluate(self, counts: DataFrame) -> DataFrame:
+        """The result rows of the windows with these summed counts."""
 
-    def begin(self) -> None:
-        if self.counts.version:
-            newest = self.counts.read().agg(F.unix_seconds(F.max("window_start"))).first()[0]
-            self._newest = self._closed_until = newest
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A row without tags still shows that its window has begun.
+        return stream.select(*self._by, "received_at", F.explode_outer(self._tags).alias("tag"))
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        if self.counts.holds(batch):
-            return
-        fresh, span = with_time_span(tumbling_counts(rows, "received_at", self._by, self._size))
-        if not span:
-            return
-        first, last = span
-        was_open = first if self._newest is None else self._newest
-        self._newest = max(was_open, last)
-        # Results are committed before the counts, so a replay starts from the same open window.
-        self._close(
-            self.counts.read().unionByName(fresh),
-            min(first, was_open),
-            min(last + self._lookback, self._newest - self._size),
-            batch,
+        start = F.unix_seconds("window_start")
+        fresh = tumbling_counts(rows, "received_at", self._by, self._size)
+        waiting = self.open.read().withColumn("open_since", start)
+        counts, seen = materialize_with(
+            fresh.unionByName(waiting, allowMissingColumns=True),
+            newest=F.max(start),
+            stragglers=F.min(start) < F.min("open_since"),
+            hours=labels_present(hour_number("window_start")),
         )
-        self.counts.merge(fresh, batch)
-
-    def finish(self) -> None:
-        if self._newest is not None:
-            self._close(self.counts.read(), self._newest, self._newest, None)
+        counts, is_open = counts.drop("open_since"), start == F.lit(seen["newest"])
+        # Each output is written before those that it is computed from, so a replay sees the same.
+        if not self.results.resume(batch):
+            self._log(counts.where(~is_open), seen, batch)
+        self.closed.append(counts.where(~is_open).dropna(subset="tag"), batch)
+        self.open.replace(sum_counts(counts.where(is_open), [*self._by, "window_start"]), batch)
 
-    def _close(self, counts: DataFrame, first: int, last: int, batch: BatchId | None) -> None:
-        if first > last:
+    def result(self) -> DataFrame:
+        waiting, hours = with_hours(self.open.read())
+        is_open = F.col("window_start") == waiting.agg(F.max("window_start")).scalar()
+        return self.results.read().unionByName(self._evaluated(waiting, hours).where(is_open))
+
+    def _evaluated(self, counts: DataFrame, hours: Sequence[str]) -> DataFrame:
+        """The results of these hours from ``counts`` and all that were closed before."""
+        earlier = self.closed.read(hour=hours_around(hours, before=self._lookback))
+        known = earlier.unionByName(counts.dropna(subset="tag"))
+        return self.evaluate(sum_counts(known, [*self._by, "window_start"]))
+
+    def _log(self, closing: DataFrame, seen: dict, batch: BatchId) -> None:
+        hours = hours_around(seen["hours"].split(), after=self._lookback)
+        ahead = F.explode(F.sequence(F.lit(0), F.lit(self._lookback), F.lit(self._size)))
+        affected = measure(
+            closing.select("window_start", ahead.alias("ahead"))
+            .select(shift_time("window_start", F.col("ahead")).alias("window_start"))
+            .where(F.unix_seconds("window_start") < F.lit(seen["newest"]))
+            .distinct()
+        )
+        needed = hours if seen["stragglers"] or self._lookback else []
+        rows = lookup(self._evaluated(closing, needed), affected, "window_start", "left_semi")
+        if not seen["stragglers"]:
+            self.results.append(rows, batch)
             return
-        closing = within("window_start", first, last)
-        written = self.results.read().where(closing)
-        if self._closed_until is None or first > self._closed_until:
-            # In the usual case all these windows are new, and no earlier result needs to be read.
-            written, self._closed_until = written.limit(0), last
-        self._closed_until = max(self._closed_until, last)
 
-        needed = counts.where(within("window_start", first - self._lookback, last))
-        summed = sum_counts(needed, [*self._by, "window_start"])
-        self.results.upsert(self.news(summed, closing, written), batch)
+        logged = self.results.read(hour=hours)
+        rows = materialize(rows.select(logged.columns))
+        outdated = lookup(logged, affected, "window_start", "left_semi").select(logged.columns)
+        if outdated.subtract(rows).isEmpty():
+            self.results.append(rows.subtract(outdated), batch)
+        else:
+            rows = rows.unionByName(lookup(logged, affected, "window_start", "left_anti"))
+            self.results.append(rows, batch, replacing=self.results.files(hour=hours))
 
 
 class WindowHistory(ClosingWindows):
@@ -100,28 +116,19 @@ class WindowHistory(ClosingWindows):
         size: int = WINDOW_SECONDS,
         rules: TagRules = DEFAULT_RULES,
     ):
-        history = KeyedTable(
+        history = BatchLog(
             spark,
             f"{output}/history",
             "abbr STRING, window_start TIMESTAMP, hashtags STRING, count BIGINT, rank INT",
-            ["abbr", "window_start", "hashtags"],
             format="json",
-            partition_by="abbr",
+            partition_by={"abbr": F.col("abbr"), **by_hour()},
             sort_by=["window_start", "rank"],
         )
-        super().__init__(spark, output, history, ["abbr"], size)
-        self._rules = rules
+        super().__init__(history, output, ["abbr"], tags_of(F.col("value"), rules), size)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return explode_tags(stream.select("abbr", "received_at", "value"), "value", self._rules)
-
-    def news(self, counts: DataFrame, closing: Column, written: DataFrame) -> DataFrame:
+    def evaluate(self, counts: DataFrame) -> DataFrame:
         ranked = rank_all_tags(counts, ["abbr", "window_start"])
-        rows = ranked.withColumnsRenamed({"tag": "hashtags", "n": "count"})
-        return rows.join(written, rows.columns, "left_anti")
-
-    def result(self) -> DataFrame:
-        return self.results.read()
+        return ranked.withColumnsRenamed({"tag": "hashtags", "n": "count"})
 
 
 class BurstAlerts(ClosingWindows):
@@ -140,29 +147,16 @@ class BurstAlerts(ClosingWindows):
         rules: TagRules = DEFAULT_RULES,
     ):
         schema = "tag STRING, window_start TIMESTAMP, n BIGINT, baseline BIGINT"
-        alerts = KeyedTable(spark, f"{output}/alerts", schema, ["tag", "window_start"])
-        super().__init__(spark, output, alerts, [], MINUTE, lookback=baseline_minutes * MINUTE)
-        self._min_count = min_count
-        self._is_burst = F.col("n") * baseline_minutes > F.col("baseline") * factor
-        self._rules = rules
+        alerts = BatchLog(spark, f"{output}/alerts", schema, partition_by=by_hour())
+        tags = tags_of(F.col("text"), rules)
+        super().__init__(alerts, output, [], tags, MINUTE, lookback=baseline_minutes * MINUTE)
+        n = F.col("n")
+        self._is_burst = (n >= min_count) & (n * baseline_minutes > F.col("baseline") * factor)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return explode_tags(stream.select("received_at", "text"), rules=self._rules)
-
-    def news(self, counts: DataFrame, closing: Column, written: DataFrame) -> DataFrame:
+    def evaluate(self, counts: DataFrame) -> DataFrame:
         minutes = Window.partitionBy("tag").orderBy(F.unix_seconds("window_start"))
         baseline = F.sum("n").over(minutes.rangeBetween(-self._lookback, -1))
-        key, figures = ["tag", "window_start"], F.struct("n", "baseline")
-        # Stragglers can change an alert's figures, even so far that it is no longer a burst.
-        is_news = F.when(F.col("was").isNull(), self._is_burst).otherwise(F.col("was") != figures)
-        return (
-            counts.withColumn("baseline", F.coalesce(baseline, F.lit(0)))
-            .where(closing & (F.col("n") >= self._min_count))
-            .join(written.select(*key, figures.alias("was")), key, "left")
-            .where(is_news)
-            .drop("was")
-        )
+        return counts.withColumn("baseline", F.coalesce(baseline, F.lit(0))).where(self._is_burst)
 
     def result(self) -> DataFrame:
-        alerts = self.results.read().where(self._is_burst)
-        return alerts.withColumnRenamed("window_start", "minute_start")
+        return super().result().withColumnRenamed("window_start", "minute_start")

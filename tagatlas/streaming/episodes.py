@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tagatlas.functions.common import sum_if
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
 from tagatlas.functions.times import MINUTE, floor_time, shift_time
-from tagatlas.sinks.table import BatchId, MergedTable
+from tagatlas.sinks.layout import BatchId
+from tagatlas.sinks.log import BatchLog
 from tagatlas.streaming.windows import LineJob
 
 
 class TagEpisodes(LineJob):
-    """Each tag's ``episodes``, which a pause of more than ``gap`` seconds separates.
+    """Each tag's episodes, which a pause of more than ``gap`` seconds separates.
 
     A session window would send all occurrences of a hot tag to one task. But occurrences within one
     period of ``gap`` seconds always share an episode, so each period is first summed to a stretch,
@@ -23,7 +24,7 @@ class TagEpisodes(LineJob):
     ):
         super().__init__(rules)
         schema = "tag STRING, first_at TIMESTAMP, last_at TIMESTAMP, n BIGINT, abbrs ARRAY<STRING>"
-        self.episodes = MergedTable(spark, f"{output}/episodes", schema, self._join_up)
+        self.stretches = BatchLog(spark, f"{output}/stretches", schema)
         self._gap = gap
 
     def _join_up(self, stretches: DataFrame) -> DataFrame:
@@ -51,8 +52,8 @@ class TagEpisodes(LineJob):
             F.count("*").alias("n"),
             F.collect_set("abbr").alias("abbrs"),
         )
-        self.episodes.merge(self._join_up(stretches), batch)
+        self.stretches.append(stretches, batch)
 
     def result(self) -> DataFrame:
         regions = F.size("abbrs").cast("long")
-        return self.episodes.read().withColumn("regions", regions).drop("abbrs")
+        return self._join_up(self.stretches.read()).withColumn("regions", regions).drop("abbrs")

@@ -17,19 +17,20 @@ from tagatlas.operators.subscriptions import (
 )
 from tagatlas.operators.trends import tumbling_counts
 from tagatlas.scratch import cached
-from tagatlas.sinks.table import BatchId, KeyedTable, MergedTable, unchanged
+from tagatlas.sinks.layout import BatchId
+from tagatlas.sinks.log import BatchLog
 from tagatlas.sources.feed import REJECT_SCHEMA, decode_feed, posts_of, rejects_of
 from tagatlas.sources.regions import read_regions
 from tagatlas.sources.tables import stream_table
-from tagatlas.streaming.job import CATCH_UP, Schedule, StatefulJob, StreamJob
-from tagatlas.streaming.windows import regional_window_table
+from tagatlas.streaming.job import CATCH_UP, Schedule, StreamJob
+from tagatlas.streaming.windows import regional_window_log, window_totals
 
 
 class FeedJob(StreamJob):
     """Decodes each batch once, sets everything but posts aside under ``rejects``, and goes on."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.rejects = MergedTable(spark, f"{output}/rejects", REJECT_SCHEMA, unchanged)
+        self.rejects = BatchLog(spark, f"{output}/rejects", REJECT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # These jobs go by the time of arrival, and a cached batch is not pruned by the optimizer.
@@ -37,7 +38,7 @@ class FeedJob(StreamJob):
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
-            self.rejects.merge(rejects_of(rows), batch)
+            self.rejects.append(rejects_of(rows), batch)
             self.store_posts(posts_of(rows), batch)
 
     @abstractmethod
@@ -57,7 +58,7 @@ class RegionTrends(FeedJob):
         rules: TagRules = DEFAULT_RULES,
     ):
         super().__init__(regions.sparkSession, output)
-        self.counts = regional_window_table(regions.sparkSession, f"{output}/counts")
+        self.counts = regional_window_log(regions.sparkSession, f"{output}/counts")
         self._regions = region_index(regions)
         self._size = size
         self._languages = languages
@@ -69,10 +70,10 @@ class RegionTrends(FeedJob):
         return tumbling_counts(tags, "received_at", size=self._size)
 
     def store_posts(self, posts: DataFrame, batch: BatchId) -> None:
-        self.counts.merge(self.count(posts), batch)
+        self.counts.append(self.count(posts), batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return window_totals(self.counts)
 
 
 def run_region_trends(
@@ -94,45 +95,17 @@ class FeedRelay(FeedJob):
     def __init__(self, spark: SparkSession, output: str, subscription: Subscription):
         super().__init__(spark, output)
         schema = "message_id BIGINT, text STRING, by_term BOOLEAN, by_box BOOLEAN"
-        self.forwarded = MergedTable(spark, f"{output}/forwarded", schema, unchanged, format="json")
+        self.forwarded = BatchLog(spark, f"{output}/forwarded", schema, format="json")
         self._subscription = subscription
 
     def store_posts(self, posts: DataFrame, batch: BatchId) -> None:
         received = subscribe(posts, self._subscription)
-        self.forwarded.merge(received.select("message_id", "text", "by_term", "by_box"), batch)
+        self.forwarded.append(received.select("message_id", "text", "by_term", "by_box"), batch)
 
     def result(self) -> DataFrame:
         return self.forwarded.read()
 
 
-class FirstDeliveries(StatefulJob):
-    """Each post of the feed once, from its first delivery, under ``posts``.
-
-    Seen posts never expire, since a redelivery may come at any time. A post is written again only
-    if a delivery turns up that is earlier than the stored one, which it then replaces.
-    """
-
-    def __init__(self, spark: SparkSession, output: str):
-        schema = "post_id STRING, message_id BIGINT, received_at TIMESTAMP, text STRING"
-        super().__init__(KeyedTable(spark, f"{output}/posts", schema, ["post_id"]))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # On a stream this is the batch's own time, which the checkpoint keeps for a replay.
-        batch_time = F.current_timestamp()
-        return (
-            posts_of(decode_feed(stream))
-            .where(F.col("post_id").isNotNull())
-            .withColumn("batch_time", batch_time)
-            .groupBy("post_id")
-            .agg(
-                F.min(F.struct("received_at", "message_id", "batch_time", "text")).alias("first"),
-                F.max("batch_time").alias("last_seen"),
-            )
-            .where(F.col("first.batch_time") == F.col("last_seen"))
-            .select("post_id", "first.message_id", "first.received_at", "first.text")
-        )
-
-
 class FeedHealth(StreamJob):
     """Per minute: messages by kind, and how many of its five-second intervals were silent.
 
@@ -145,7 +118,7 @@ class FeedHealth(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         counters = ", ".join(f"{name} BIGINT" for name in self._KINDS)
         schema = f"minute_start TIMESTAMP, {counters}, heard INT"
-        self.minutes = MergedTable(spark, f"{output}/minutes", schema, self._per_minute)
+        self.minutes = BatchLog(spark, f"{output}/minutes", schema)
 
     def _per_minute(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._KINDS)
@@ -164,8 +137,9 @@ class FeedHealth(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        self.minutes.merge(self._per_minute(rows), batch)
+        self.minutes.append(self._per_minute(rows), batch)
 
     def result(self) -> DataFrame:
         silent = MINUTE // self._INTERVAL_SECONDS - F.bit_count("heard")
-        return self.minutes.read().withColumn("silent_batches", silent).drop("heard")
+        minutes = self._per_minute(self.minutes.read())
+        return minutes.withColumn("silent_batches", silent).drop("heard")

@@ -3,7 +3,11 @@
 import math
 import time
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tagatlas.files import Folder
 from tagatlas.scratch import scratch_scope
 from tagatlas.session import is_local, settings_applied, shuffle_partitions
-from tagatlas.sinks.table import BatchId, KeyedTable
+from tagatlas.sinks.layout import BatchId
+from tagatlas.sinks.table import Table, upserting
 
 _POLL_SECONDS = 0.25
+_REPORT_EVERY_TRIGGER = {"spark.sql.streaming.noDataProgressEventInterval": "0"}
 
 
 @dataclass(frozen=True)
@@ -23,7 +29,8 @@ class Schedule:
     Without ``every`` it works off the input that is there and then stops. With it, a batch starts
     every so many seconds until ``duration`` seconds have passed, ``batches`` batches are done, the
     ``stop_file`` appears or, with ``until_idle``, no input is waiting; otherwise it runs for ever.
-    A batch that is under way at that moment is finished first.
+    A batch that is under way at that moment is finished first. A timed run also works off all that
+    it has received by then, and so does any run whose source cannot be read again, like a socket.
     """
 
     every: float | None = None
@@ -74,20 +81,36 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been stored so far."""
 
-    def run(self, stream: DataFrame, checkpoint: str, schedule: Schedule = CATCH_UP) -> DataFrame:
-        """Process ``stream`` from where ``checkpoint`` left off, and return the result."""
-        stored_batches = 0
+    def run(
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        schedule: Schedule = CATCH_UP,
+        halt: Event | None = None,
+    ) -> DataFrame:
+        """Process ``stream`` from where ``checkpoint`` left off, and return the result.
+
+        Setting ``halt`` from another thread stops the run gracefully.
+        """
+        self.begin()
+        deadline = time.monotonic() + schedule.duration
+        self._process(stream, checkpoint, schedule, halt or Event())
+        if time.monotonic() >= deadline and _is_replayable(stream):
+            self._process(stream, checkpoint, CATCH_UP, Event())
+        self.finish()
+        return self.result()
+
+    def _process(self, stream: DataFrame, checkpoint: str, schedule: Schedule, halt: Event) -> None:
+        spark, stored_batches = stream.sparkSession, 0
 
         def on_batch(rows: DataFrame, number: int) -> None:
             nonlocal stored_batches
-            spark = rows.sparkSession
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope(spark):
+            with scratch_scope(rows.sparkSession):
                 self.store(rows, BatchId(stream_id, number))
             stored_batches += 1
 
-        self.begin()
-        with settings_applied(stream.sparkSession, self.settings(stream.sparkSession)):
+        with settings_applied(spark, _REPORT_EVERY_TRIGGER | self.settings(spark)):
             query = (
                 self.prepare(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -97,21 +120,57 @@ class StreamJob(ABC):
                 .start()
             )
         deadline = time.monotonic() + schedule.duration
-        stop_file = schedule.stop_file and Folder(stream.sparkSession, schedule.stop_file)
+        stop_file = schedule.stop_file and Folder(spark, schedule.stop_file)
         try:
             while not query.awaitTermination(_POLL_SECONDS):
                 if (
-                    time.monotonic() >= deadline
+                    halt.is_set()
+                    or time.monotonic() >= deadline
                     or stored_batches >= schedule.batches
                     or (schedule.until_idle and _is_idle(query))
                     or (stop_file and stop_file.has(""))
                 ):
-                    _await_running_batch(query)
+                    (_await_running_batch if _is_replayable(stream) else _await_next_batch)(query)
                     break
         finally:
             query.stop()
-        self.finish()
-        return self.result()
+
+
+# A job's ``run`` with its stream and checkpoint already given.
+Run = Callable[..., DataFrame]
+
+
+def run_chained(leader: Run, follower: Run, schedule: Schedule = CATCH_UP) -> DataFrame:
+    """Run a job, and beside it one that follows its output; return the follower's result.
+
+    When either ends, the other stops. The follower then works off all that the leader has written.
+    """
+    if schedule.every is None:
+        leader(schedule)
+    else:
+        halt = Event()
+        with ThreadPoolExecutor(1) as pool:
+            following = pool.submit(follower, replace(CATCH_UP, every=schedule.every), halt)
+            following.add_done_callback(lambda _: halt.set())
+            try:
+                leader(schedule, halt)
+            finally:
+                halt.set()
+            following.result()
+    return follower(CATCH_UP)
+
+
+def _is_replayable(stream: DataFrame) -> bool:
+    """Whether a stream reads files, which are still there for the next run."""
+    return "FileSource[" in stream._jdf.queryExecution().analyzed().toString()
+
+
+def _await_next_batch(query: StreamingQuery) -> None:
+    """Return when a trigger that starts after this moment has been worked off."""
+    now = datetime.now(UTC)
+    while not query.awaitTermination(_POLL_SECONDS):
+        if (progress := query.lastProgress) and datetime.fromisoformat(progress["timestamp"]) > now:
+            return
 
 
 def _is_idle(query: StreamingQuery) -> bool:
@@ -134,13 +193,10 @@ def _await_running_batch(query: StreamingQuery) -> None:
 
 
 class StatefulJob(StreamJob):
-    """An aggregation in Spark's state store, whose changed rows are upserted into a table."""
+    """An aggregation in Spark's state store, whose batches are the rows that have changed."""
 
     output_mode = "update"
 
-    def __init__(self, table: KeyedTable):
-        self.table = table
-
     def settings(self, spark: SparkSession) -> dict[str, object]:
         # In update mode a batch without input has no output either.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
@@ -150,12 +206,23 @@ class StatefulJob(StreamJob):
             settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(spark))
         return settings
 
+    @staticmethod
+    def advance_state(rows: DataFrame) -> None:
+        """Read a replayed batch whose rows are stored already; only that saves its state."""
+        rows.write.format("noop").mode("append").save()
+
+
+class UpsertJob(StatefulJob):
+    """A stateful job that rewrites those partitions of a table in which rows have changed."""
+
+    def __init__(self, table: Table, keys: Sequence[str]):
+        self.table = table
+        self._keys = keys
+
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         if self.table.holds(batch):
-            # The rows of a replayed batch are stored already, but the state advances only if read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(rows, batch)
+            self.advance_state(rows)
+        self.table.merge(rows, upserting(*self._keys), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
-from tagatlas.functions.times import MINUTE, WINDOW_SECONDS, floor_time, shift_time, within
+from tagatlas.functions.times import (
+    MINUTE,
+    WINDOW_SECONDS,
+    floor_time,
+    hour_number,
+    hours_around,
+    shift_time,
+)
 from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.tags import explode_tags
 from tagatlas.operators.trends import lead_topics, sum_counts, tumbling_counts
-from tagatlas.sinks.table import BatchId, KeyedTable, MergedTable, summing
+from tagatlas.sinks.layout import BatchId
+from tagatlas.sinks.log import BatchLog
+from tagatlas.sinks.table import Table, upserting
 from tagatlas.sources.schemas import SCHEMAS
 from tagatlas.streaming.job import StreamJob
-from tagatlas.streaming.windows import with_time_span
+from tagatlas.streaming.windows import by_hour, with_hours
 
 _SLOT = ["abbr", "window_start"]
 
@@ -40,19 +49,15 @@ class PageTopics(StreamJob):
         rules: TagRules = DEFAULT_RULES,
     ):
         spark = directory.sparkSession
-        self.counts = MergedTable(
-            spark,
-            f"{output}/counts",
-            SCHEMAS["stored_counts"],
-            summing("n"),
-            sort_by=["window_start"],
+        self.counts = BatchLog(
+            spark, f"{output}/counts", SCHEMAS["stored_counts"], partition_by=by_hour()
         )
-        self.answers = KeyedTable(
+        self.answers = Table(
             spark,
             f"{output}/answers",
             "abbr STRING, window_start TIMESTAMP, request_id BIGINT, lead_tag STRING, n BIGINT",
-            [*_SLOT, "request_id"],
-            sort_by=["window_start"],
+            partition_by="hour",
+            partition_value=hour_number("window_start"),
         )
         self._regions = measure(directory.select("name", "abbr").dropna())
         self._lookback = lookback
@@ -61,14 +66,14 @@ class PageTopics(StreamJob):
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         tags = explode_tags(rows.select("abbr", "received_at", "value"), "value", self._rules)
-        fresh, span = with_time_span(tumbling_counts(tags, "received_at", size=self._size))
-        self.counts.merge(fresh, batch)
+        fresh, hours = with_hours(tumbling_counts(tags, "received_at", size=self._size))
+        self.counts.append(fresh, batch)
 
         asked = lookup(rows.select("request_id", "requested_at", "name"), self._regions, "name")
         window_start = floor_time("requested_at", self._size).alias("window_start")
         pending = asked.select("abbr", window_start, "request_id")
-        if span and self.answers.version:
-            pending = pending.unionByName(self._outdated_by(fresh, *span))
+        if hours and self.answers.version:
+            pending = pending.unionByName(self._outdated_by(fresh, hours))
         self._answer(pending, batch)
 
     def _to_later_windows(self, counts: DataFrame) -> DataFrame:
@@ -77,20 +82,20 @@ class PageTopics(StreamJob):
         moved = shift_time("window_start", F.col("ahead"))
         return counts.withColumn("ahead", F.explode(ahead)).withColumn("window_start", moved)
 
-    def _outdated_by(self, fresh: DataFrame, first: int, last: int) -> DataFrame:
+    def _outdated_by(self, fresh: DataFrame, hours: list[str]) -> DataFrame:
         affected = self._to_later_windows(fresh).select(*_SLOT).distinct()
-        answered = self.answers.read().where(within("window_start", first, last + self._lookback))
+        answered = self.answers.read_partitions(hours_around(hours, after=self._lookback))
         return lookup(answered, affected, _SLOT, "left_semi").select(*_SLOT, "request_id")
 
     def _answer(self, requests: DataFrame, batch: BatchId) -> None:
-        requests, span = with_time_span(requests)
-        if span:
-            first, last = span
-            recent = self.counts.read().where(within("window_start", first - self._lookback, last))
+        requests, hours = with_hours(requests)
+        if hours:
+            recent = self.counts.read(hour=hours_around(hours, before=self._lookback))
             slots = requests.select(*_SLOT).distinct()
             relevant = lookup(self._to_later_windows(recent), slots, _SLOT, "left_semi")
             leads = lead_topics(sum_counts(relevant, _SLOT), _SLOT).withColumnRenamed("lead_n", "n")
-            self.answers.upsert(lookup(requests, leads, _SLOT, "left"), batch)
+            answers = lookup(requests, leads, _SLOT, "left")
+            self.answers.merge(answers, upserting("request_id"), batch)
 
     def result(self) -> DataFrame:
         return self.answers.read().select("request_id", "abbr", "lead_tag", "n")

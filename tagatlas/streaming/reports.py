@@ -1,12 +1,15 @@
-"""Jobs that publish a complete map report after every micro-batch."""
+"""Jobs that publish a complete map report after every micro-batch of new counts."""
 
-from functools import partial
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagatlas.files import plain_paths
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
 from tagatlas.jobs.reports import MapInputs
+from tagatlas.operators.ranking import first_per_group
 from tagatlas.operators.report import (
     PLAIN_SEARCH,
     ExampleSearch,
@@ -15,95 +18,150 @@ from tagatlas.operators.report import (
     region_topics,
     with_examples,
 )
-from tagatlas.operators.stored import region_totals
-from tagatlas.scratch import materialize
+from tagatlas.operators.stored import usable
+from tagatlas.operators.trends import SKIPPED_RANKS, SUBTOPICS, most_used_first
 from tagatlas.sinks.geojson import ReportDocument
-from tagatlas.sinks.table import BatchId, MergedTable, summing
-from tagatlas.sources.regions import read_regions
+from tagatlas.sinks.layout import BatchId
+from tagatlas.sinks.log import BatchLog
+from tagatlas.sinks.table import Table
+from tagatlas.sources.tables import read_table
 from tagatlas.streaming.feed import RegionTrends
-from tagatlas.streaming.job import StreamJob
+from tagatlas.streaming.job import StatefulJob
 
 
-class LiveReport:
-    """The published ``report``, and the two tables from which it is rebuilt.
+class PostIndex:
+    """The newest posts of every tag, kept in step with a table of posts that others change.
 
-    ``totals`` sums all stored counts per region and tag, and ``examples`` keeps the newest posts of
-    every tag. So a refresh reads what is new, and never again all windows or all posts. The map
-    inputs, case reports among them, are read anew each time.
+    Only files that were added are read. If a file was changed or has gone, the index is rebuilt.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        inputs: MapInputs,
-        output: str,
+        posts: str,
+        location: str,
         search: ExampleSearch = PLAIN_SEARCH,
-        variable: str | None = None,
         rules: TagRules = DEFAULT_RULES,
     ):
-        self._newest = partial(newest_examples, limit=search.limit)
-        self.totals = MergedTable(spark, f"{output}/totals", None, summing("n"))
-        self.examples = MergedTable(spark, f"{output}/examples", None, self._newest)
-        self.document = ReportDocument(spark, f"{output}/report", variable)
-        self._inputs = inputs
+        self._index = Table(spark, location, sort_by=["folded_tag"])
+        self._posts = posts
         self._search = search
         self._rules = rules
 
-    def refresh(self, counts: DataFrame, posts: DataFrame, recency: str, batch: BatchId) -> None:
-        """Take in new window counts and new posts, ordered by the column ``recency``; publish."""
-        self.totals.merge(region_totals(counts), batch)
-        identified = posts.dropna(subset=["post_id"])
-        candidates = example_candidates(identified, recency, self._search.anchored, self._rules)
-        self.examples.merge(self._newest(candidates), batch)
-
-        topics = region_topics(self.totals.read())
-        topics = with_examples(topics, self.examples.read(), self._search.limit)
-        self.document.publish(self._inputs.report(topics), batch)
-
-
-def counts_and_posts(counts: DataFrame, posts: DataFrame) -> DataFrame:
-    """Both streams as the one that :class:`ReportRefresher` runs on, with a single checkpoint."""
-    return counts.select("abbr", "tag", "n").unionByName(
-        posts.select("post_id", "ts", "text"), allowMissingColumns=True
-    )
+    def candidates(self) -> DataFrame:
+        """The candidates for examples among the posts as they are now."""
+        posts = read_table(self._index.spark, self._posts, "posts")
+        files = self._files(posts)
+        indexed = self._index.note
+        if indexed != (current := self._describe(files)):
+            until = int(indexed.partition(" ")[0] or 0)
+            if indexed == self._describe([file for file in files if file[0] <= until]):
+                changed_at = F.col("_metadata.file_modification_time")
+                added = posts.where(changed_at > F.timestamp_millis(F.lit(until)))
+                self._index.append(self._newest(added), note=current)
+            else:
+                self._index.replace(self._newest(posts), note=current)
+        return self._index.read()
+
+    def _newest(self, posts: DataFrame) -> DataFrame:
+        found = example_candidates(posts, anchored=self._search.anchored, rules=self._rules)
+        return newest_examples(found, self._search.limit)
+
+    @staticmethod
+    def _files(posts: DataFrame) -> list[tuple[int, int, str]]:
+        """When each file was changed, its size and its path, without opening any."""
+        listing = posts.sparkSession.read.format("binaryFile").load(plain_paths(posts.inputFiles()))
+        facts = listing.select(F.unix_millis("modificationTime"), "length", "path")
+        return sorted(map(tuple, facts.collect()))
+
+    @staticmethod
+    def _describe(files: list[tuple[int, int, str]]) -> str:
+        """The time of the newest of the files, and a digest of them all."""
+        return f"{files[-1][0] if files else 0} {hashlib.sha256(repr(files).encode()).hexdigest()}"
+
+
+class ReportRefresher(StatefulJob):
+    """Publishes the report after each batch of a stream of window counts.
+
+    Totals live in the state store and only grow. So a region's ``leaders`` are among its earlier
+    leaders and the tags that the batch changed, and nothing else is ranked. The map, the cases and
+    the ``candidates`` for examples are taken as they are at each refresh. With ``activity``, every
+    region also shows its ``total_n`` and its ``newest_window``.
+    """
 
+    def __init__(
+        self,
+        inputs: MapInputs,
+        candidates: Callable[[], DataFrame],
+        document: ReportDocument,
+        output: str,
+        examples: int = PLAIN_SEARCH.limit,
+        activity: bool = False,
+    ):
+        schema = "abbr STRING, tag STRING, n BIGINT, newest_window TIMESTAMP, rank INT"
+        self.leaders = Table(document.spark, f"{output}/leaders", schema)
+        self.document = document
+        self._inputs = inputs
+        self._candidates = candidates
+        self._examples = examples
+        self._activity = activity
+        self._has_published = False
 
-class ReportRefresher(StreamJob):
-    """Refreshes a live report whenever window counts or posts arrive."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # The null tag stands for all tags of a region.
+        tag = F.explode(F.array("tag", F.lit(None)))
+        totals = usable(stream).withColumn("tag", tag).groupBy("abbr", "tag")
+        return totals.agg(F.sum("n").alias("n"), F.max("window_start").alias("newest_window"))
 
-    def __init__(self, report: LiveReport):
-        self.report = report
+    def begin(self) -> None:
+        self._has_published = False
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        is_post = F.col("post_id").isNotNull()
-        self.report.refresh(rows.where(~is_post), rows.where(is_post), "ts", batch)
+        if self.leaders.holds(batch):
+            self.advance_state(rows)
+        known = rows.unionByName(self.leaders.read().drop("rank")).groupBy("abbr", "tag")
+        current = known.agg(*(F.max(name).alias(name) for name in ("n", "newest_window")))
+        groups, limit = ["abbr", F.col("tag").isNull()], SKIPPED_RANKS + SUBTOPICS
+        self.leaders.replace(first_per_group(current, groups, most_used_first(), limit), batch)
+        self.document.publish(self.report())
+        self._has_published = True
+
+    def finish(self) -> None:
+        if not self._has_published:
+            self.document.publish(self.report())
+
+    def report(self) -> DataFrame:
+        """The report from the current leaders."""
+        leaders = self.leaders.read()
+        topics = region_topics(leaders.dropna(subset="tag"))
+        topics = with_examples(topics, self._candidates(), self._examples)
+        if self._activity:
+            overall = leaders.where(F.col("tag").isNull()).withColumnRenamed("n", "total_n")
+            topics = overall.select("abbr", "total_n", "newest_window").join(topics, "abbr", "left")
+        return self._inputs.report(topics)
 
     def result(self) -> DataFrame:
-        return self.report.document.read()
+        return self.document.read()
 
 
-class FeedToReport(RegionTrends):
-    """The whole application: from the raw feed through stored ``counts`` to the live report.
-
-    Example posts are the feed's most recent deliveries.
-    """
+class TrendsWithExamples(RegionTrends):
+    """The feed's ``counts``, and under ``examples`` each batch's last deliveries of every tag."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        inputs: MapInputs,
+        regions: DataFrame,
         output: str,
         search: ExampleSearch = PLAIN_SEARCH,
-        variable: str | None = None,
         rules: TagRules = DEFAULT_RULES,
     ):
-        super().__init__(read_regions(spark, inputs.regions), output, rules=rules)
-        self.report = LiveReport(spark, inputs, output, search, variable, rules)
+        super().__init__(regions, output, rules=rules)
+        schema = "folded_tag STRING, post_id STRING, recency BIGINT"
+        self.examples = BatchLog(regions.sparkSession, f"{output}/examples", schema)
+        self._search = search
 
     def store_posts(self, posts: DataFrame, batch: BatchId) -> None:
-        counts = materialize(self.count(posts))
-        self.counts.merge(counts, batch)
-        self.report.refresh(counts, posts, "message_id", batch)
-
-    def result(self) -> DataFrame:
-        return self.report.document.read()
+        identified = posts.dropna(subset="post_id")
+        found = example_candidates(identified, "message_id", self._search.anchored, self._rules)
+        # New counts set off a refresh, which should already find their examples.
+        self.examples.append(newest_examples(found, self._search.limit), batch)
+        super().store_posts(posts, batch)

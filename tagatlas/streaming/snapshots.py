@@ -1,20 +1,23 @@
 """Collection runs: count lines for a while, and load the counts when the run stops."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
-from tagatlas.functions.times import LATE_SECONDS, WINDOW_SECONDS
+from tagatlas.functions.times import LATE_SECONDS, WINDOW_SECONDS, hour_number
 from tagatlas.jobs.counts import counts_by_region
 from tagatlas.jobs.loading import drain_staging
-from tagatlas.operators.joins import lookup
 from tagatlas.operators.stored import WINDOW_KEY
 from tagatlas.operators.tags import explode_tags
 from tagatlas.operators.trends import latest_window, tumbling_counts
-from tagatlas.scratch import materialize
-from tagatlas.sinks.table import BatchId, KeyedTable, Table
+from tagatlas.scratch import materialize_with
+from tagatlas.sinks.layout import BatchId
+from tagatlas.sinks.table import Table
 from tagatlas.sources.schemas import SCHEMAS
-from tagatlas.streaming.job import StatefulJob
+from tagatlas.sources.staging import parse_staged_lines
+from tagatlas.streaming.job import UpsertJob
 from tagatlas.streaming.windows import LineJob, watermarked_counts
 
 _SNAPSHOT_NAMES = {"tag": "hashtags", "n": "count"}
@@ -23,8 +26,8 @@ _SNAPSHOT_NAMES = {"tag": "hashtags", "n": "count"}
 class RegionSnapshots(LineJob):
     """Each region's latest window with tags: JSON in ``staging`` while running, then ``counts``.
 
-    ``latest`` outlives the staging folders, so a window that a stop cuts in two is still completed
-    after the restart.
+    A snapshot's lines hold ``hashtags`` and ``count``, and its path the region and the window.
+    A window that a stop cuts in two is completed from the loaded counts after the restart.
     """
 
     def __init__(
@@ -35,33 +38,45 @@ class RegionSnapshots(LineJob):
         rules: TagRules = DEFAULT_RULES,
     ):
         super().__init__(rules)
-        self.latest = Table(spark, f"{output}/latest", SCHEMAS["stored_counts"])
         self.staging = Table(
             spark,
             f"{output}/staging",
             format="json",
             partition_by="abbr",
+            subfolder="second",
             sort_by=[F.desc("count"), "hashtags"],
-            retention=0,
+            keep=0,
         )
         self.counts = counts_by_region(spark, f"{output}/counts")
         self.bad_lines = Table(spark, f"{output}/bad_lines")
         self._size = size
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        fresh = materialize(tumbling_counts(rows, "received_at", size=self._size))
-        self.latest.replace(latest_window(self.latest.read().unionByName(fresh)), batch)
-        touched = lookup(self.latest.read(), fresh.select("abbr").distinct(), "abbr", "left_semi")
-        self.staging.replace_partitions(touched.withColumnsRenamed(_SNAPSHOT_NAMES), batch)
+        fresh, touched = materialize_with(
+            tumbling_counts(rows, "received_at", size=self._size),
+            regions=F.to_json(F.collect_set("abbr")),
+        )
+        regions = json.loads(touched["regions"])
+        staged = parse_staged_lines(self._staged_lines().where(F.col("abbr").isin(regions)))
+        earlier = self.counts.read_partitions(regions).unionByName(staged.select(*WINDOW_KEY, "n"))
+        # A staged count already includes what was loaded of the same window.
+        earlier = earlier.groupBy(*WINDOW_KEY).agg(F.max("n").alias("n"))
+        second = F.unix_seconds("window_start").alias("second")
+        snapshots = latest_window(fresh.unionByName(earlier)).select("abbr", second, "tag", "n")
+        self.staging.replace_partitions(snapshots.withColumnsRenamed(_SNAPSHOT_NAMES), batch)
+
+    def _staged_lines(self) -> DataFrame:
+        window_start = F.timestamp_seconds(F.col("second").cast("long"))
+        return self.staging.read_raw_lines().withColumn("window_start", window_start).drop("second")
 
     def finish(self) -> None:
-        drain_staging(self.staging.read_raw_lines(), self.staging, self.counts, self.bad_lines)
+        drain_staging(self._staged_lines(), self.staging, self.counts, self.bad_lines)
 
     def result(self) -> DataFrame:
         return self.counts.read().withColumnsRenamed(_SNAPSHOT_NAMES)
 
 
-class TimedCollection(StatefulJob):
+class TimedCollection(UpsertJob):
     """Window counts of lines that come in time order, loaded into ``counts`` at the stop.
 
     The load replaces the regions that were heard in this collection and leaves the others alone.
@@ -76,7 +91,8 @@ class TimedCollection(StatefulJob):
         lateness: int = LATE_SECONDS,
         rules: TagRules = DEFAULT_RULES,
     ):
-        super().__init__(KeyedTable(spark, windows, SCHEMAS["stored_counts"], WINDOW_KEY))
+        hourly = {"partition_by": "hour", "partition_value": hour_number("window_start")}
+        super().__init__(Table(spark, windows, SCHEMAS["stored_counts"], **hourly), WINDOW_KEY)
         self.counts = counts_by_region(spark, counts)
         self._size = size
         self._lateness = lateness

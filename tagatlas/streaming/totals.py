@@ -13,12 +13,20 @@ from tagatlas.operators.subscriptions import LANGUAGES, region_index, regional_t
 from tagatlas.operators.tags import explode_tags
 from tagatlas.operators.trends import count_tags
 from tagatlas.scratch import materialize
-from tagatlas.sinks.table import BatchId, KeyedTable, MergedTable, Table
-from tagatlas.streaming.job import StatefulJob, StreamJob
+from tagatlas.sinks.layout import BatchId
+from tagatlas.sinks.table import Table
+from tagatlas.streaming.job import StreamJob, UpsertJob
 from tagatlas.streaming.windows import LineJob
 
+_BUCKETS = 16
 
-class RunningCounts(StatefulJob):
+
+def _bucketed(spark: SparkSession, location: str, schema: str, key: str) -> Table:
+    bucket = F.pmod(F.xxhash64(key), _BUCKETS)
+    return Table(spark, location, schema, partition_by="bucket", partition_value=bucket)
+
+
+class RunningCounts(UpsertJob):
     """``totals`` per region and tag, with the time of the newest post among them."""
 
     def __init__(
@@ -29,8 +37,8 @@ class RunningCounts(StatefulJob):
         rules: TagRules = DEFAULT_RULES,
     ):
         schema = "abbr STRING, tag STRING, total BIGINT, last_ts TIMESTAMP"
-        spark = regions.sparkSession
-        super().__init__(KeyedTable(spark, f"{output}/totals", schema, ["abbr", "tag"]))
+        totals = Table(regions.sparkSession, f"{output}/totals", schema, partition_by="abbr")
+        super().__init__(totals, ["abbr", "tag"])
         self._regions = region_index(regions)
         self._languages = languages
         self._rules = rules
@@ -43,23 +51,24 @@ class RunningCounts(StatefulJob):
         )
 
 
-class LineTotals(StatefulJob):
+class LineTotals(UpsertJob):
     """``totals`` per tag over bare text lines, such as those of a watched folder."""
 
     def __init__(self, spark: SparkSession, output: str, rules: TagRules = DEFAULT_RULES):
-        super().__init__(KeyedTable(spark, f"{output}/totals", "tag STRING, n BIGINT", ["tag"]))
+        totals = _bucketed(spark, f"{output}/totals", "tag STRING, n BIGINT", "tag")
+        super().__init__(totals, ["tag"])
         self._rules = rules
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_tags(explode_tags(stream, "value", self._rules))
 
 
-class LiveCaseTotals(StatefulJob):
+class LiveCaseTotals(UpsertJob):
     """Each county's newest report under ``counties``; the result totals them per state."""
 
     def __init__(self, spark: SparkSession, output: str):
         schema = "county_id BIGINT, date DATE, confirmed_cases BIGINT, deaths BIGINT, state STRING"
-        super().__init__(KeyedTable(spark, f"{output}/counties", schema, ["county_id"]))
+        super().__init__(_bucketed(spark, f"{output}/counties", schema, "county_id"), ["county_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return newest_per_county(stream)
@@ -78,18 +87,18 @@ class ExampleIndex(StreamJob):
         self, spark: SparkSession, output: str, limit: int = 10, rules: TagRules = DEFAULT_RULES
     ):
         schema = "folded_tag STRING, post_id BIGINT, recency TIMESTAMP, rank INT"
-        self.examples = MergedTable(spark, f"{output}/examples", schema, self._newest)
+        self.examples = _bucketed(spark, f"{output}/examples", schema, "folded_tag")
         self._limit = limit
         self._rules = rules
 
-    def _newest(self, candidates: DataFrame) -> DataFrame:
-        return newest_examples(candidates, self._limit)
+    def _newest(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return newest_examples(stored.unionByName(fresh), self._limit)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return example_candidates(stream, rules=self._rules)
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        self.examples.merge(self._newest(rows), batch)
+        self.examples.merge(newest_examples(rows, self._limit), self._newest, batch)
 
     def result(self) -> DataFrame:
         ts = F.col("recency").alias("ts")

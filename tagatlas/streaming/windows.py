@@ -6,7 +6,7 @@ no state on the executors, drop no straggler and hold no window back when they s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
@@ -15,30 +15,57 @@ from tagatlas.functions.times import (
     MINUTE,
     WINDOW_SECONDS,
     floor_time,
+    hour_number,
     is_late,
-    within,
+    utc_day,
 )
+from tagatlas.operators.stored import usable
 from tagatlas.operators.subscriptions import LANGUAGES, region_index, regional_tags
 from tagatlas.operators.tags import explode_tags
-from tagatlas.operators.trends import REGION, sliding_counts, top_tags, tumbling_counts
+from tagatlas.operators.trends import REGION, sliding_counts, sum_counts, top_tags, tumbling_counts
 from tagatlas.scratch import materialize_with
-from tagatlas.sinks.table import BatchId, KeyedTable, MergedTable, summing, unchanged
+from tagatlas.sinks.layout import BatchId, labels_present
+from tagatlas.sinks.log import BatchLog
+from tagatlas.sinks.table import Table, summing
 from tagatlas.sources.schemas import SCHEMAS
-from tagatlas.streaming.job import StatefulJob, StreamJob
+from tagatlas.streaming.job import StreamJob
 
 WINDOW_COUNTS_SCHEMA = "window_start TIMESTAMP, tag STRING, n BIGINT"
 
 
-def regional_window_table(spark: SparkSession, location: str) -> MergedTable:
-    """The table, kept by region, to which live jobs add their window counts."""
-    return MergedTable(spark, location, SCHEMAS["stored_counts"], summing("n"), partition_by="abbr")
+def by_hour(instant: str = "window_start") -> dict[str, Column]:
+    """Subfolders by hour, so that a batch need not list or read the distant past."""
+    return {"hour": hour_number(instant)}
 
 
-def with_time_span(rows: DataFrame) -> tuple[DataFrame, tuple[int, int] | None]:
-    """Materialize rows, and give their first and last ``window_start`` in epoch seconds, if any."""
-    start = F.unix_seconds("window_start")
-    stored, span = materialize_with(rows, first=F.min(start), last=F.max(start))
-    return stored, None if span["first"] is None else (span["first"], span["last"])
+def with_hours(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Materialize rows, and give the hours in which their windows start."""
+    stored, found = materialize_with(rows, hours=labels_present(hour_number("window_start")))
+    return stored, found["hours"].split()
+
+
+def regional_window_log(spark: SparkSession, location: str) -> BatchLog:
+    """Plain Parquet by day and region, to which live jobs add window counts that sum up."""
+    folders = {"day": utc_day("window_start"), "abbr": F.col("abbr")}
+    return BatchLog(spark, location, SCHEMAS["stored_counts"], partition_by=folders)
+
+
+def daily_window_log(earlier: DataFrame, location: str) -> BatchLog:
+    """The same by day alone, starting once and for all from the usable ``earlier`` counts."""
+    counts = BatchLog(
+        earlier.sparkSession,
+        location,
+        SCHEMAS["stored_counts"],
+        partition_by={"day": utc_day("window_start")},
+        sort_by=["abbr", "window_start"],
+    )
+    counts.append(usable(earlier), BatchId("earlier", 0))
+    return counts
+
+
+def window_totals(counts: BatchLog) -> DataFrame:
+    """One row per region, window and tag of such a log."""
+    return sum_counts(counts.read(), ["abbr", "window_start"])
 
 
 def watermarked_counts(
@@ -78,8 +105,8 @@ class PunctualTrends(StreamJob):
         rules: TagRules = DEFAULT_RULES,
     ):
         spark = regions.sparkSession
-        self.counts = regional_window_table(spark, f"{output}/counts")
-        self.late = MergedTable(spark, f"{output}/late", SCHEMAS["posts"], unchanged)
+        self.counts = regional_window_log(spark, f"{output}/counts")
+        self.late = BatchLog(spark, f"{output}/late", SCHEMAS["posts"])
         self._regions = region_index(regions)
         self._lateness = lateness
         self._languages = languages
@@ -87,16 +114,42 @@ class PunctualTrends(StreamJob):
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         late = is_late(self._lateness)
-        self.late.merge(rows.where(late), batch)
+        self.late.append(rows.where(late), batch)
         tags = regional_tags(rows.where(~late), self._regions, self._languages, self._rules)
-        self.counts.merge(tumbling_counts(tags, "ts"), batch)
+        self.counts.append(tumbling_counts(tags, "ts"), batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return window_totals(self.counts)
 
 
-class LateCorrectedCounts(StatefulJob):
-    """``counts`` by the time of writing, in which a late post corrects its window, however old."""
+class PostCollector(StreamJob):
+    """Adds the regional counts of all posts to a log, by their time of writing."""
+
+    def __init__(
+        self,
+        regions: DataFrame,
+        counts: BatchLog,
+        languages: Sequence[str] = LANGUAGES,
+        rules: TagRules = DEFAULT_RULES,
+    ):
+        self.counts = counts
+        self._regions = region_index(regions)
+        self._languages = languages
+        self._rules = rules
+
+    def store(self, rows: DataFrame, batch: BatchId) -> None:
+        tags = regional_tags(rows, self._regions, self._languages, self._rules)
+        self.counts.append(tumbling_counts(tags, "ts"), batch)
+
+    def result(self) -> DataFrame:
+        return window_totals(self.counts)
+
+
+class LateCorrectedCounts(StreamJob):
+    """``counts`` by the time of writing, in which a late post corrects its window, however old.
+
+    A batch is counted by itself and merged into the hours that it touches.
+    """
 
     def __init__(
         self,
@@ -106,16 +159,23 @@ class LateCorrectedCounts(StatefulJob):
         rules: TagRules = DEFAULT_RULES,
     ):
         schema = f"{WINDOW_COUNTS_SCHEMA}, late_n BIGINT"
-        super().__init__(KeyedTable(spark, f"{output}/counts", schema, ["window_start", "tag"]))
+        hour = hour_number("window_start")
+        self.counts = Table(
+            spark, f"{output}/counts", schema, partition_by="hour", partition_value=hour
+        )
         self._size = size
         self._rules = rules
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            explode_tags(stream, rules=self._rules)
+    def store(self, rows: DataFrame, batch: BatchId) -> None:
+        fresh = (
+            explode_tags(rows, rules=self._rules)
             .groupBy(floor_time("ts", self._size).alias("window_start"), "tag")
             .agg(F.count("*").alias("n"), F.count_if(is_late()).alias("late_n"))
         )
+        self.counts.merge(fresh, summing("n", "late_n"), batch)
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
 
 
 class LineJob(StreamJob):
@@ -128,6 +188,20 @@ class LineJob(StreamJob):
         return explode_tags(stream.select("abbr", "received_at", "value"), "value", self._rules)
 
 
+class LineCollector(LineJob):
+    """Adds each region's counts of text lines to a log, by their time of arrival."""
+
+    def __init__(self, counts: BatchLog, rules: TagRules = DEFAULT_RULES):
+        super().__init__(rules)
+        self.counts = counts
+
+    def store(self, rows: DataFrame, batch: BatchId) -> None:
+        self.counts.append(tumbling_counts(rows, "received_at"), batch)
+
+    def result(self) -> DataFrame:
+        return window_totals(self.counts)
+
+
 class SlidingCounts(LineJob):
     """Each region's ``counts`` over the last ``size`` seconds, every ``slide`` seconds."""
 
@@ -141,15 +215,15 @@ class SlidingCounts(LineJob):
     ):
         super().__init__(rules)
         schema = "abbr STRING, window_start TIMESTAMP, window_end TIMESTAMP, tag STRING, n BIGINT"
-        self.counts = MergedTable(spark, f"{output}/counts", schema, summing("n"))
+        self.counts = BatchLog(spark, f"{output}/counts", schema)
         self._size = size
         self._slide = slide
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        self.counts.merge(sliding_counts(rows, "received_at", self._size, self._slide), batch)
+        self.counts.append(sliding_counts(rows, "received_at", self._size, self._slide), batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return sum_counts(self.counts.read(), ["abbr", "window_start", "window_end"])
 
 
 class WindowPreview(LineJob):
@@ -159,15 +233,21 @@ class WindowPreview(LineJob):
         self, spark: SparkSession, output: str, limit: int = 10, rules: TagRules = DEFAULT_RULES
     ):
         super().__init__(rules)
-        self.counts = MergedTable(spark, f"{output}/counts", WINDOW_COUNTS_SCHEMA, summing("n"))
+        self.counts = BatchLog(
+            spark, f"{output}/counts", WINDOW_COUNTS_SCHEMA, partition_by=by_hour()
+        )
         self._limit = limit
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        counts, span = with_time_span(tumbling_counts(rows, "received_at", by=[]))
-        if span:
-            self.counts.merge(counts, batch)
-            leaders = self.result().where(within("window_start", *span))
+        counts, hours = with_hours(tumbling_counts(rows, "received_at", by=[]))
+        if hours:
+            self.counts.append(counts, batch)
+            reached = F.col("window_start") <= counts.agg(F.max("window_start")).scalar()
+            leaders = self._leaders(self.counts.read(hour=[max(hours, key=int)]).where(reached))
             leaders.orderBy(F.desc("window_start"), "rank").show(self._limit)
 
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        return top_tags(sum_counts(counts, ["window_start"]), ["window_start"], self._limit)
+
     def result(self) -> DataFrame:
-        return top_tags(self.counts.read(), ["window_start"], self._limit)
+        return self._leaders(self.counts.read())

@@ -200,9 +200,18 @@ def awkward_tables() -> dict[str, list[tuple]]:
     renames = [(dice.maybe(dice.choice(TAGS[5:18])), dice.choice(TAGS[5:20])) for _ in range(30)]
     counts = [dice.stored_count() for _ in range(600)]
     reports = [dice.case_report() for _ in range(250)] + [(9, None, "EL", None, 5, 5)]
+    notices = [json.dumps({"delete": {"status": {"id_str": str(n * n % 130)}}}) for n in range(40)]
+    notices += ['{"delete": {"status": {"id_str": 2}}}', '{"delete": "3"}']
+    reposts = [
+        (number, ts, arrival, author, f"RT @a_1: {text[:number]}{'…' * (number % 3 > 0)}", *rest)
+        for number, (_, ts, arrival, author, text, *rest) in enumerate(posts[100:160], start=1)
+        if text
+    ]
     return {
-        "posts": posts + posts[:40] + posts[:5],
-        "feed_messages": _numbered([(at(dice.second()), payload) for payload in payloads]),
+        "posts": posts + posts[:40] + posts[:5] + reposts + reposts[:3],
+        "feed_messages": _numbered(
+            [(at(dice.second()), payload) for payload in payloads] + [(at(0), n) for n in notices]
+        ),
         "text_lines": _numbered(lines + lines[:20] + [("EL", at(9999), "no tags at the end")]),
         "stored_counts": counts + counts[:50] + [("EL", at(9 * DAY), "#uncounted", 0)],
         "staged_counts": _numbered(STAGED_LINES),

@@ -29,6 +29,8 @@ def test_a_load_reports_bad_lines_and_clears_only_what_it_loaded(spark, awkward,
     reported = stored(spark, tmp_path / "bad_lines", "abbr", "file_name")
     assert reported == [(abbr, "part-0.json") for abbr in broken]
     assert {abbr for (abbr,) in stored(spark, tmp_path / "staging", "abbr")} == {*broken, "XX"}
+    assert len(list(tmp_path.glob("staging/data/*/by_abbr=*"))) == len(broken) + 1
+    assert (None,) not in stored(spark, tmp_path / "counts", "window_start")
     assert rows(counts.load_staged_counts(spark, awkward, str(tmp_path))) == summary
 
 
@@ -108,6 +110,20 @@ def test_every_message_lands_in_exactly_one_table(spark, awkward, tmp_path):
     assert (0, "malformed", "Service Unavailable") in rejects
 
 
+def test_a_repeated_nested_key_spoils_only_its_own_field(spark, tmp_path):
+    payloads = [
+        '{"text":"a","coordinates":{"type":"P","type":"P","coordinates":[1,2]}}',
+        '{"lang":{"x":{"k":1,"k":2},"lang":"de"},"text":"b","id_str":"7"}',
+        '{"text":{"k":1,"k":2}}',
+    ]
+    folder = write_tables(tmp_path, feed_messages=[(n, at(0), p) for n, p in enumerate(payloads)])
+    assert rows(feed.decode_posts(spark, folder)) == [
+        (0, "post", None, at(0), "a", None, 2.0, 1.0),
+        (1, "post", "7", at(0), "b", None, None, None),
+        (2, "no_text", None, None, None, None, None, None),
+    ]
+
+
 def test_routed_posts_are_stored_by_region_and_the_others_apart(spark, tmp_path):
     posts = [post(1, "edge", (2.0, 2.0)), post(2, "outside", (9.0, 9.0)), post(3, "nowhere")]
     folder = write_tables(tmp_path, posts=posts, regions=REGIONS[:2])

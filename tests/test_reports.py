@@ -1,21 +1,27 @@
 """What the report jobs write, read back with Python's own JSON parser."""
 
 import json
+import os
 from collections import Counter
 from functools import partial
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tagatlas.jobs.reports import MapInputs
 from tagatlas.plans import files, maps, pages, reports
 from tagatlas.sinks.geojson import ReportDocument
+from tagatlas.sinks.layout import BatchId
 from tagatlas.sinks.table import Table
 from tagatlas.sources.maps import count_features, parse_map_files, read_map_files
 from tagatlas.sources.tables import DataFolder, stream_table
+from tagatlas.streaming.job import Schedule
+from tagatlas.streaming.reports import PostIndex, ReportRefresher
+from tagatlas.streaming.windows import regional_window_log
 from tests.awkward import COUNTIES, OVERLAPPING, UNCLOSED, WITH_HOLE
-from tests.support import at, frame, rows, run_sql, write_tables
+from tests.support import arrow_table, at, frame, plan_of, post, rows, run_sql, write_tables
 
 FEATURE = "id STRING, type STRING, geometry STRING, name STRING"
 
@@ -25,17 +31,15 @@ def strict_json(text: str):
 
 
 def served(document: ReportDocument) -> str:
-    paths = (Path(unquote(urlparse(file).path)) for file in document.files())
-    return "".join(path.read_text(encoding="utf-8") for path in paths)
+    return Path(document.path).read_text(encoding="utf-8")
 
 
 def test_the_published_report_is_one_valid_document(spark, awkward, tmp_path):
     reports.region_report(spark, awkward, str(tmp_path))
-    document = ReportDocument(spark, str(tmp_path))
+    document = ReportDocument.under(spark, str(tmp_path))
     collection = strict_json(served(document))
     features = {feature["id"]: feature for feature in collection["features"]}
 
-    assert len(document.files()) == 1
     assert collection["type"] == "FeatureCollection"
     assert [features[id]["geometry"] for id in ("01", "02", "03")] == [WITH_HOLE, OVERLAPPING, None]
     assert features["99"]["properties"] == {"name": "No Region", "density": 2.0}
@@ -62,27 +66,80 @@ def test_the_map_is_published_from_plain_files_and_the_live_jobs_counts(spark, a
     shapes.write_text('var shapes = {"features": [')
     with pytest.raises(Exception, match="not a readable feature collection"):
         publish()
-    assert Table(spark, f"{tmp_path}/site").version == 2
+    assert [entry.name for entry in (tmp_path / "site").iterdir()] == ["report.json"]
+    assert len(strict_json((tmp_path / "site/report.json").read_text())["features"]) == 1
+
+
+def test_a_table_that_is_rewritten_cannot_be_streamed(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(frame(spark, "stored_counts", []))
     with pytest.raises(ValueError, match="replaced files"):
-        stream_table(spark, f"{tmp_path}/live/counts", "stored_counts")
+        stream_table(spark, str(tmp_path), "stored_counts")
+
+
+@pytest.fixture
+def elm(spark, tmp_path) -> str:
+    """A data folder with one region, its feature and no cases."""
+    features = [("01", "Feature", ("Elm", None), None)]
+    regions = [("01", "Elm", "EL", 0.0, 0.0, 1.0, 1.0)]
+    return write_tables(tmp_path, map_features=features, regions=regions, case_reports=[])
+
+
+def test_the_feeds_report_includes_counts_that_were_stored_before(spark, elm, tmp_path):
+    earlier = frame(spark, "stored_counts", [("EL", at(0), "#top", 9), ("EL", at(0), "#old", 5)])
+    regional_window_log(spark, f"{elm}/output/counts").append(earlier, BatchId("earlier", 0))
+    message = {"text": "#new", "lang": "en", "coordinates": {"coordinates": [1, 1]}}
+    write_tables(tmp_path, feed_messages=[(1, at(0), json.dumps(message))])
+    live = Schedule(every=0.5, until_idle=True)
+    published = reports.feed_to_map_report(spark, elm, f"{elm}/output", live)
+    assert rows(published.select("topics")) == [("#old=5 #new=1",)]
+    assert not spark.streams.active
+
+
+def test_a_refresh_follows_added_and_replaced_posts_at_one_path(spark, elm, tmp_path):
+    def refresh(name: str, post_id: int) -> list[str]:
+        (tmp_path / "posts.parquet").mkdir(exist_ok=True)
+        posts = arrow_table("posts", [post(post_id, "#covid #lead")])
+        pq.write_table(posts, tmp_path / "posts.parquet" / name)
+        reports.refresh_report(spark, elm, f"{elm}/site")
+        (feature,) = strict_json((tmp_path / "site/report.json").read_text())["features"]
+        return feature["properties"]["tweets_id"]
+
+    write_tables(tmp_path, stored_counts=[("EL", at(0), "#top", 2), ("EL", at(0), "#Lead", 1)])
+    assert refresh("a b.parquet", 1) == ["1"]
+    assert refresh("a b.parquet", 2) == ["2"]
+
+    # Damaged on purpose, with its size and time kept: an indexed file must not be read again.
+    indexed = tmp_path / "posts.parquet/a b.parquet"
+    facts = indexed.stat()
+    indexed.write_bytes(bytes(facts.st_size))
+    os.utime(indexed, ns=(facts.st_atime_ns, facts.st_mtime_ns))
+    assert refresh("c.parquet", 3) == ["3", "2"]
+
+
+def test_a_refresh_ranks_only_the_examples_of_lead_tags(spark, elm):
+    data = DataFolder(spark, write_tables(Path(elm), posts=[post(1, "#lead")]))
+    index = PostIndex(spark, data.path("posts"), f"{elm}/examples")
+    live = ReportDocument.under(spark, elm)
+    plan = plan_of(ReportRefresher(MapInputs.of(data), index.candidates, live, elm).report())
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")
 
 
 def test_a_failed_build_leaves_the_live_report_unchanged(spark, tmp_path):
     report = frame(spark, FEATURE, [("01", "Feature", None, "Elm")])
-    ReportDocument(spark, str(tmp_path)).publish(report)
-    before = served(ReportDocument(spark, str(tmp_path)))
+    ReportDocument.under(spark, str(tmp_path)).publish(report)
+    before = served(ReportDocument.under(spark, str(tmp_path)))
     failing = report.withColumn("name", F.raise_error("made to fail").cast("string"))
     with pytest.raises(Exception, match="made to fail"):
-        ReportDocument(spark, str(tmp_path)).publish(failing)
-    assert served(ReportDocument(spark, str(tmp_path))) == before
+        ReportDocument.under(spark, str(tmp_path)).publish(failing)
+    assert served(ReportDocument.under(spark, str(tmp_path))) == before
 
 
-@pytest.mark.parametrize(("size", "parts"), [(0, 1), (1, 1), (60, 5)])
-def test_a_large_document_is_written_in_parts_that_join_up(spark, tmp_path, size, parts):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("size", [0, 1, 60])
+def test_a_document_that_many_tasks_write_is_one_file(spark, tmp_path, size):
     ids = [f"{number:02}" for number in range(size)]
-    document = ReportDocument(spark, str(tmp_path), part_bytes=1000)
+    document = ReportDocument.under(spark, str(tmp_path))
     document.publish(frame(spark, FEATURE, [(id, "Feature", None, "é") for id in reversed(ids)]))
-    assert len(document.files()) == parts
     assert [feature["id"] for feature in strict_json(served(document))["features"]] == ids
 
 
@@ -94,7 +151,7 @@ def test_a_variable_name_cannot_smuggle_in_script(spark, tmp_path):
 def test_the_export_has_the_same_features_as_lines_and_as_a_script(spark, awkward, tmp_path):
     exported = rows(reports.feature_export(spark, awkward, str(tmp_path), "data"))
     features = [strict_json(line) for _, line, _ in exported]
-    script = served(ReportDocument(spark, f"{tmp_path}/document"))
+    script = served(ReportDocument(spark, f"{tmp_path}/report.js"))
 
     assert script.startswith("var data = ") and script.endswith(";\n")
     assert strict_json(script.removeprefix("var data = ")[:-2])["features"] == features
@@ -108,7 +165,7 @@ def test_the_export_has_the_same_features_as_lines_and_as_a_script(spark, awkwar
         numbered = (f"{n}. {tag}" for n, tag in zip(range(1, 6), properties.get("topics", {})))
         assert " ".join(numbered) == (shown[-1] or "")
 
-    parsed = parse_map_files(read_map_files(spark, f"{tmp_path}/document/data"))
+    parsed = parse_map_files(read_map_files(spark, f"{tmp_path}/report.js"))
     assert rows(count_features(parsed).drop("file_id")) == [(True, 7, 7)]
 
 

@@ -58,6 +58,7 @@ def test_without_broadcasts(concurrently, awkward, name):
     [
         "anchor_distance",
         "append_window_snapshots",
+        "apply_delete_notices",
         "backfill_window_counts",
         "collect_region_snapshot",
         "dense_post_areas",
@@ -66,6 +67,7 @@ def test_without_broadcasts(concurrently, awkward, name):
         "frequent_tag_sets",
         "live_page_topics",
         "load_staged_counts",
+        "shared_counts_table",
         "sweep_region_subscriptions",
     ],
 )

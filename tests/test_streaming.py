@@ -1,18 +1,20 @@
 """Streams give the same result however their input is cut, ordered, stopped or crashed."""
 
 import json
+import os
 import time
 from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tagatlas.files import Folder
 from tagatlas.jobs.counts import counts_by_region
 from tagatlas.operators.tags import explode_tags
 from tagatlas.plans.catalog import QUERIES
 from tagatlas.plans.files import relay_feed, watch_folder
-from tagatlas.sinks.table import Table
 from tagatlas.sources.tables import DataFolder, stream_table
 from tagatlas.sources.text import socket_lines
 from tagatlas.streaming.job import Schedule
@@ -43,14 +45,14 @@ LIVE_TABLES = ["feed_messages", "posts", "text_lines", "page_requests"]
 @pytest.fixture
 def doomed_outputs(monkeypatch) -> set[str]:
     """A stream that writes below one of these fails between a table commit and its checkpoint."""
-    doomed, commit = set(), Table._commit
+    doomed, create = set(), Folder.create
 
-    def commit_and_crash(table, *arguments):
-        commit(table, *arguments)
-        if table._root.location.startswith(tuple(doomed)):
+    def commit_and_crash(folder, *arguments):
+        create(folder, *arguments)
+        if folder.location.startswith(tuple(doomed)):
             raise RuntimeError("made to crash")
 
-    monkeypatch.setattr(Table, "_commit", commit_and_crash)
+    monkeypatch.setattr(Folder, "create", commit_and_crash)
     return doomed
 
 
@@ -59,8 +61,8 @@ def lines(*records: tuple[str, float, str]) -> list[tuple]:
 
 
 def stored_rows(spark, location) -> int:
-    """How many rows were ever written to a table and not compacted away."""
-    return Table(spark, str(location)).read().count()
+    """How many rows the files of an output hold."""
+    return spark.read.parquet(str(location)).count()
 
 
 @pytest.mark.parametrize("name", STREAMING)
@@ -108,7 +110,7 @@ def test_the_relay_quarantines_what_is_not_a_post(spark, tmp_path):
 
     forwarded = relay_feed(spark, source, output, ("regen",), ("de",), "0,0,1,2", mode="all")
     assert rows(forwarded) == [(0, "Regen!\nviel", True, True)]
-    assert rows(Table(spark, f"{output}/rejects").read()) == [(3, at(0), "malformed", payloads[3])]
+    assert rows(spark.read.parquet(f"{output}/rejects")) == [(3, at(0), "malformed", payloads[3])]
 
 
 def test_a_redelivered_post_is_not_written_again_after_a_restart(spark, tmp_path):
@@ -119,6 +121,39 @@ def test_a_redelivered_post_is_not_written_again_after_a_restart(spark, tmp_path
         result = QUERIES["drop_redelivered_posts"](spark, folder, f"{tmp_path}/output")
     assert [row[-1][-1] for row in rows(result)] == ["0", "0", "1"]
     assert stored_rows(spark, tmp_path / "output/posts") == 3
+    state = spark.read.format("statestore").load(f"{tmp_path}/output/checkpoint")
+    assert "string" not in state.schema["value"].simpleString()
+
+
+def test_a_deleted_post_leaves_the_archive_and_does_not_come_back(spark, tmp_path):
+    def deliver(first_id: int, *messages: dict):
+        records = [(first_id + n, at(first_id), json.dumps(one)) for n, one in enumerate(messages)]
+        folder = write_tables(tmp_path, feed_messages=records)
+        return rows(QUERIES["apply_delete_notices"](spark, folder, f"{tmp_path}/output"))
+
+    # Made-up messages.
+    a, b, c = ({"id_str": name, "text": f"#all #{name} #all"} for name in "abc")
+    no_b, no_c = ({"delete": {"status": {"id_str": name}}} for name in "bc")
+    assert deliver(0, a, b, no_c) == [("#a", 1, 0, "a"), ("#all", 4, 0, "b"), ("#b", 1, 0, "b")]
+    assert deliver(10, no_b, b, c) == [
+        ("#a", 1, 0, "a"),
+        ("#all", 2, 4, "a"),
+        ("#b", 0, 1, None),
+        ("#c", 0, 1, None),
+    ]
+    texts = spark.read.parquet(f"{tmp_path}/output/posts").select("text").dropna()
+    assert rows(texts) == [(a["text"],)]
+
+
+def test_a_late_post_in_an_old_file_rewrites_only_its_hour(spark, tmp_path):
+    folder = write_tables(tmp_path, posts=[post(1, "#a"), post(2, "#a", second=7200)])
+    QUERIES["late_corrected_counts"](spark, folder, f"{tmp_path}/output")
+    earlier = set(tmp_path.glob("posts.parquet/*"))
+    write_tables(tmp_path, posts=[(3, at(1), at(9000), 1, "#a", "en", None, None)])
+    os.utime(*set(tmp_path.glob("posts.parquet/*")) - earlier, (0, time.time() - 8 * 86_400))
+    counts = QUERIES["late_corrected_counts"](spark, folder, f"{tmp_path}/output")
+    assert rows(counts) == [(at(0), "#a", 2, 1), (at(7200), "#a", 1, 0)]
+    assert len(list(tmp_path.glob("output/counts/data/*/by_hour=*"))) == 3
 
 
 def test_an_alert_is_written_once_and_withdrawn_if_stragglers_explain_it(spark, tmp_path):
@@ -126,19 +161,23 @@ def test_an_alert_is_written_once_and_withdrawn_if_stragglers_explain_it(spark,
         folder = write_tables(tmp_path, posts=posts)
         return rows(QUERIES["tag_burst_alerts"](spark, folder, f"{tmp_path}/output"))
 
-    alert = ("#a", at(60), 5, 8)
+    alert = ("#a", at(60), 6, 8)
     assert deliver(post(1, "#a " * 4, second=-60), post(2, "#a " * 4)) == []
-    assert deliver(post(3, "#a " * 5, second=60)) == [alert]
-    assert deliver(post(4, "#b", second=200)) == [alert]
+    assert deliver(post(3, "#a " * 5, second=60)) == [("#a", at(60), 5, 8)]
+    assert deliver(post(6, "#a", second=61)) == [alert]
+    assert not list(tmp_path.glob("output/alerts/*/*.parquet"))
+    assert deliver(post(4, "no tag", second=200)) == [alert]
     assert stored_rows(spark, tmp_path / "output/alerts") == 1
-    assert deliver(post(5, "#a", second=-240)) == []
+    assert deliver(post(5, "#a #a", second=-240)) == []
+    assert not list(tmp_path.glob("output/alerts/*/*.parquet"))
 
 
 def test_history_gets_each_window_once_in_order_of_count(spark, tmp_path):
-    for delivery in (lines(("EL", 0, "#a #b #b")), lines(("EL", 10, "none"), ("EL", 25, "#c"))):
+    rest_of_window = lines(("EL", 9, "#b"), ("EL", 10, "none"), ("EL", 25, "#c"))
+    for delivery in (lines(("EL", 0, "#a #b")), rest_of_window, lines(("EL", 30, "#open"))):
         folder = write_tables(tmp_path, text_lines=delivery)
         QUERIES["append_window_snapshots"](spark, folder, f"{tmp_path}/output")
-    files = tmp_path.glob("output/history/data/*/by_abbr=EL/*.json")
+    files = tmp_path.glob("output/history/by_abbr=EL/*/*.json")
     written = [[json.loads(line) for line in file.read_text().splitlines()] for file in files]
     assert sorted([(line["hashtags"], line["count"]) for line in file] for file in written) == [
         [("#b", 2), ("#a", 1)],
@@ -157,7 +196,8 @@ def test_staging_is_cleared_only_after_its_load_succeeded(spark, tmp_path, monke
     monkeypatch.setattr(job.counts, "replace_partitions", fail)
     with pytest.raises(OSError, match="made to fail"):
         job.run(stream, f"{tmp_path}/checkpoint")
-    assert rows(job.staging.read().select("hashtags", "count")) == [("#new", 2)]
+    (snapshot,) = tmp_path.glob("staging/data/*/by_abbr=EL/*/*.json")
+    assert json.loads(snapshot.read_text()) == {"hashtags": "#new", "count": 2}
 
     job = RegionSnapshots(spark, str(tmp_path))
     assert rows(job.run(stream, f"{tmp_path}/checkpoint")) == [("EL", at(10), "#new", 2)]
@@ -170,7 +210,7 @@ def test_a_run_removes_the_snapshots_that_it_staged_and_loaded(spark, tmp_path):
     assert list((tmp_path / "staging/data").iterdir()) == []
 
 
-def test_a_stop_file_ends_an_endless_job_with_its_last_window_closed(spark, tmp_path):
+def test_a_stop_file_ends_an_endless_job_with_its_last_window_counted(spark, tmp_path):
     folder = write_tables(tmp_path, posts=[post(1, "#a " * 5)])
     schedule = Schedule(every=0.5, stop_file=f"{tmp_path}/checkpoint/offsets/0")
     alerts = QUERIES["tag_burst_alerts"](spark, folder, str(tmp_path), schedule)
@@ -190,6 +230,27 @@ def test_a_timed_collection_stops_by_itself_and_loads_its_region(spark, tmp_path
     assert rows(result) == [("EL", at(0), "#a", 1), ("EL", at(10), "#a", 2), earlier[1]]
 
 
+def test_a_timed_stop_loads_a_line_that_arrived_after_the_last_trigger(spark, tmp_path):
+    class Receiving(TimedCollection):
+        def store(self, counts, batch):
+            super().store(counts, batch)
+            if batch.number == 0:
+                write_tables(tmp_path, text_lines=lines(("EL", 2, "#a")))
+
+    folder = write_tables(tmp_path, text_lines=lines(("EL", 1, "#a")))
+    job = Receiving(spark, f"{tmp_path}/windows", f"{tmp_path}/counts")
+    stream, schedule = DataFolder(spark, folder).stream("text_lines"), Schedule(86_400, duration=3)
+    assert rows(job.run(stream, f"{tmp_path}/checkpoint", schedule)) == [("EL", at(0), "#a", 2)]
+
+
+def test_a_source_without_files_is_read_once_more_after_the_stop(spark, tmp_path):
+    ticks = spark.readStream.format("rate").load().select(F.lit("EL"), "timestamp", F.lit("#a"))
+    stream = ticks.toDF("abbr", "received_at", "value")
+    job = TimedCollection(spark, f"{tmp_path}/windows", f"{tmp_path}/counts")
+    loaded = job.run(stream, f"{tmp_path}/checkpoint", Schedule(every=6, duration=4))
+    assert sum(n for *_, n in rows(loaded)) >= 2
+
+
 def test_the_socket_source_fits_the_timed_collection(spark, tmp_path):
     job = TimedCollection(spark, f"{tmp_path}/windows", f"{tmp_path}/counts")
     plan = job.prepare(socket_lines(spark, "EL"))
@@ -219,12 +280,13 @@ def test_the_preview_prints_each_batch(spark, tmp_path, capsys):
     assert "#seen" in capsys.readouterr().out
 
 
-def test_a_watched_folder_counts_each_file_once(spark, tmp_path):
+def test_a_watched_folder_counts_each_file_once_however_old(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
     (inbox / "1.txt").write_text("#é #a\r\n#a", encoding="utf-8")
     assert rows(watch_folder(spark, str(inbox), output)) == [("#a", 2), ("#é", 1)]
     (inbox / "2.txt").write_text("#a", encoding="utf-8")
+    os.utime(inbox / "2.txt", (0, time.time() - 8 * 86_400))
     assert rows(watch_folder(spark, str(inbox), output)) == [("#a", 3), ("#é", 1)]
 
 

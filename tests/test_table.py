@@ -1,11 +1,15 @@
-"""Output tables: atomic changes, replays, compaction, and what is ever removed."""
+"""Output tables: atomic changes, replays, merges, and what is ever removed."""
 
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tagatlas.sinks.table import BatchId, KeyedTable, MergedTable, Table, summing
+from tagatlas.files import Folder
+from tagatlas.sinks.layout import BatchId
+from tagatlas.sinks.log import BatchLog
+from tagatlas.sinks.table import Table, summing, upserting
 from tests.support import frame, plan_of, rows
 
 SCHEMA = "abbr STRING, n BIGINT"
@@ -71,27 +75,73 @@ def test_a_replayed_batch_is_written_once_per_stream(spark, tmp_path, counts):
     assert rows(Table(spark, str(tmp_path)).read()) == [("EL", 1)] * 2
 
 
-def test_compaction_keeps_the_sums_and_bounds_the_files(spark, tmp_path, counts):
-    table = MergedTable(spark, str(tmp_path), SCHEMA, summing("n"), fan_in=2, retention=0)
+def test_merging_keeps_the_sums_and_bounds_the_files(spark, tmp_path, counts):
+    table = Table(spark, str(tmp_path), SCHEMA, partition_by="abbr", keep=0)
     for number in range(7):
-        table.merge(counts(("EL", number), (f"R{number % 2}", 1)), BatchId("stream", number))
+        fresh = counts(("EL", number), (f"R{number % 2}", 1))
+        table.merge(fresh, summing("n"), BatchId("stream", number))
     assert rows(table.read()) == [("EL", 21), ("R0", 4), ("R1", 3)]
-    assert write_folders(tmp_path) == 3
+    assert len(list(tmp_path.glob("data/*/*/*.parquet"))) == 3
     assert table.holds(BatchId("stream", 6))
 
 
 def test_an_upsert_replaces_only_its_own_keys(spark, tmp_path, counts):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["abbr"], fan_in=2)
-    for change in ([("EL", 9), ("YE", 2)], [("EL", 5)], [("EL", None), ("ZO", 3)]):
-        table.upsert(counts(*change))
-    assert rows(table.read()) == [("EL", None), ("YE", 2), ("ZO", 3)]
+    table = Table(spark, str(tmp_path), SCHEMA, partition_by="abbr")
+    for change in ([("_É *", 9), ("", 1), ("YE", 2)], [("_É *", None), ("", 5), ("ZO", 3)]):
+        table.merge(counts(*change), upserting("abbr"))
+    assert rows(table.read()) == [("", 5), ("YE", 2), ("ZO", 3), ("_É *", None)]
+
+
+def test_an_old_handle_sees_the_newest_version_and_writes_after_it(spark, tmp_path, counts):
+    old, later = Table(spark, str(tmp_path)), Table(spark, str(tmp_path), keep=0)
+    old.replace(counts(("EL", 1)))
+    for n in (2, 3):
+        later.replace(counts(("EL", n)))
+    assert rows(old.read()) == [("EL", 3)]
+    old.append(counts(("YE", 4)))
+    assert rows(later.read()) == [("EL", 3), ("YE", 4)]
+
+
+def plain_sum(folder: Path) -> int:
+    return duckdb.sql(f"SELECT sum(n) FROM '{folder}/**/*.parquet'").fetchall()[0][0]
+
+
+def test_a_log_sums_up_for_other_tools_after_crashes_and_a_merge(
+    spark, tmp_path, counts, monkeypatch
+):
+    def log() -> BatchLog:
+        return BatchLog(spark, f"{tmp_path}/log", SCHEMA, partition_by={"abbr": F.col("abbr")})
+
+    def interrupt(step, move=Folder.move) -> None:
+        def move_and_fail(*arguments):
+            move(*arguments)
+            raise OSError("made to fail")
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+            patch.setattr(Folder, "move", move_and_fail)
+            step()
+
+    for number in range(9):
+        fresh, batch = counts(("EL", 1), ("", 2), (f"R{number}", 4)), BatchId("stream", number)
+        if number == 3:
+            interrupt(lambda: log().append(fresh, batch))
+        log().append(fresh, batch)
+        log().append(fresh, batch)
+        assert plain_sum(tmp_path / "log") == 7 * (number + 1)
+
+    before = rows(log().read())
+    interrupt(log().merge_files)
+    log().merge_files()
+    assert rows(log().read()) == before and plain_sum(tmp_path / "log") == 63
+    assert len(log().files()) == 11
+    assert plain_sum(tmp_path / "log.batches/replaced") == 27
 
 
 def test_only_a_writers_own_replaced_files_are_removed(spark, tmp_path, counts):
     Table(spark, str(tmp_path)).replace(counts(("EL", 1)))
     (tmp_path / "notes.txt").write_text("someone else's")
     earlier = set(tmp_path.rglob("*"))
-    table = Table(spark, str(tmp_path), retention=0)
+    table = Table(spark, str(tmp_path), keep=0)
     for n in (2, 3, 4):
         table.replace(counts(("EL", n)))
     assert earlier <= set(tmp_path.rglob("*"))
