@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, fields
 
 from tagatlas.plans.catalog import FILE_JOBS, QUERIES
@@ -10,6 +10,8 @@ from tagatlas.scratch import scratch_scope
 from tagatlas.session import build_session
 from tagatlas.streaming.job import Schedule
 
+COMMANDS = QUERIES | FILE_JOBS
+
 
 def _add_schedule(parser: argparse.ArgumentParser, default: Schedule) -> None:
     group = parser.add_argument_group("schedule")
@@ -39,11 +41,11 @@ def _add_parameters(parser: argparse.ArgumentParser, query: Callable) -> None:
             parser.add_argument(option, type=type(default), default=default, help="%(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tagatlas", description="Regional hashtag trends.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, query in (QUERIES | FILE_JOBS).items():
+    for name, query in queries.items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_parameters(command, query)
@@ -53,9 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one command."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(queries).parse_args(argv))
     query, save, rows = (arguments.pop(name) for name in ("query", "save", "rows"))
     if "every" in arguments:
         arguments["schedule"] = Schedule(*(arguments.pop(field.name) for field in fields(Schedule)))

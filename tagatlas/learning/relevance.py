@@ -33,7 +33,7 @@ def _weigh_words(documents: DataFrame, base_rate: float, smoothing: float) -> Da
 
     hits, uses = F.col("hits"), F.col("uses")
     return (
-        lookup(words, vocabulary, "word", "left")
+        lookup(words, vocabulary, "word", "left", uses="uses")
         .groupBy(*post)
         .agg(
             summed(hits, uses).alias("evidence"),

@@ -10,10 +10,12 @@ batch the folder holds each row exactly once. It may have many readers, but one
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from itertools import count, groupby
 from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,19 +48,33 @@ class BatchLog:
         self._ledger = Folder(spark, f"{self.location}.batches")
         self._partition_by = partition_by or {}
         self._sort_by = sort_by
-        # Stands in the name of every file that this object has written, and so may remove.
-        self._signature = uuid.uuid4().hex
+        self._own_writes: set[str] = set()
 
     def read(self, **labels: Collection[str]) -> DataFrame:
         """All rows, or those in the subfolders with the given labels; no others are listed."""
         if labels:
-            return self._read(self._files.matching(self._folders(labels)))
-        return self._read([""] if self._files.has("") else [])
+            return self.read_files(self._files.matching(self._folders(labels)))
+        return self.read_files([""] if self._files.has("") else [])
 
     def files(self, **labels: Collection[str]) -> list[str]:
         """The names of the files that :meth:`read` reads."""
         return self._files.matching(f"{self._folders(labels)}part-*")
 
+    def files_holding(self, keys: DataFrame, **labels: Collection[str]) -> list[str]:
+        """Those of the :meth:`files` with a row that agrees with a row of ``keys``."""
+        if not all(labels.values()):
+            return []
+        rows = self.read(**labels).select(*keys.columns, "_metadata.file_path")
+        paths = rows.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        levels = len(self._partition_by) + 1
+        return sorted("/".join(unquote(path).split("/")[-levels:]) for (path,) in paths.collect())
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows of the named files or subfolders."""
+        reader = self.spark.read.format(self.format).schema(self.schema)
+        rows = reader.load([self._files / name for name in names], recursiveFileLookup=True)
+        return rows if names else rows.limit(0)
+
     def resume(self, batch: BatchId) -> bool:
         """Whether a batch has been written before. If it has, it is now fully in place."""
         if written := self._ledger.has(marker := _marker(batch)):
@@ -74,8 +90,9 @@ class BatchLog:
             return
         labels = {f"by_{name}": folder_label(value) for name, value in self._partition_by.items()}
         rows = frame.withColumns(labels).select(*StructType.fromDDL(self.schema).names, *labels)
-        draft = f"draft-{self._signature}-{uuid.uuid4().hex}"
+        draft = f"draft-{uuid.uuid4().hex}"
         write_files(rows, self._ledger / draft, self.format, list(labels), self._sort_by)
+        self._own_writes.update(_write_ids(self._first_file(draft)))
         change = {"draft": draft, "replaced": list(replacing)}
         self._ledger.create(_marker(batch), json.dumps(change).encode())
         self._move_in(**change)
@@ -92,30 +109,36 @@ class BatchLog:
         small = [name for name in self.files() if self._files.size(name) < small_bytes]
         folders = (list(names) for _, names in groupby(small, dirname))
         if crowded := [name for names in folders if len(names) > 1 for name in names]:
-            self.append(self._read(crowded), batch, crowded)
+            self.append(self.read_files(crowded), batch, crowded)
 
     def _folders(self, labels: Mapping[str, Collection[str]]) -> str:
         """A pattern for the subfolders with the given labels, at the levels that have any given."""
         wanted = {name: "{" + ",".join(values) + "}" for name, values in labels.items()}
         return "".join(f"by_{name}={wanted.get(name, '*')}/" for name in self._partition_by)
 
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format(self.format).schema(self.schema)
-        rows = reader.load([self._files / name for name in names], recursiveFileLookup=True)
-        return rows if names else rows.limit(0)
+    def _first_file(self, name: str) -> str:
+        for _ in range(len(self._partition_by) + 1):
+            name = "/".join([name, *self._ledger.names(name)[:1]])
+        return name
 
     def _move_in(self, draft: str, replaced: Sequence[str]) -> None:
-        signature = self._signature if self._signature in draft else "resumed"
-        written = Folder(self.spark, self._ledger / draft)
-        for name in written.matching(f"{self._folders({})}part-*"):
-            folder, _, rest = name.rpartition("part-")
-            written.move(name, self._files / f"{folder}part-{signature}-{rest}")
+        waiting = self._ledger.names(draft)
+        while waiting:
+            if self._files.has(name := waiting.pop()):
+                waiting += [f"{name}/{entry}" for entry in self._ledger.names(f"{draft}/{name}")]
+            else:
+                self._ledger.move(f"{draft}/{name}", self._files / name)
         for name in filter(self._files.has, replaced):
-            if self._signature in name:
+            if self._own_writes.intersection(_write_ids(name)):
                 self._files.remove(name)
             else:
                 self._files.move(name, self._ledger / f"replaced/{name}")
 
 
+def _write_ids(name: str) -> list[str]:
+    """The id that Spark puts into the names of all files of one write, if this name has one."""
+    return re.findall(r"part-\d+-([0-9a-f-]{36})", name)
+
+
 def _marker(batch: BatchId) -> str:
     return f"{batch.stream}-{batch.number}"

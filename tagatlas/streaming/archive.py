@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules, tags_of
 from tagatlas.functions.times import hour_number
-from tagatlas.scratch import cached, materialize, materialize_with
+from tagatlas.scratch import cached, materialize_with
 from tagatlas.sinks.layout import BatchId, labels_present
 from tagatlas.sinks.log import BatchLog
 from tagatlas.sources.feed import decode_feed, deleted_id
@@ -20,7 +20,7 @@ class FirstDeliveries(StatefulJob):
 
     The state store remembers a few numbers per post, and no text. They never expire, since a
     redelivery may come at any time. If a delivery turns up that is earlier than the stored one, the
-    hour that holds the stored one is rewritten.
+    file that holds the stored one is rewritten.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -80,19 +80,28 @@ class FirstDeliveries(StatefulJob):
             self.advance_state(rows)
             return
         changes, hours = self.changes(rows)
-        others = self.posts.read(hour=hours).join(changes, "post_id", "left_anti")
-        rewritten = others.unionByName(changes.drop("deleted"))
-        self.posts.append(rewritten, batch, self.posts.files(hour=hours))
+        outdated = self.posts.files_holding(changes.select("post_id"), hour=hours)
+        others = self.posts.read_files(outdated).join(changes, "post_id", "left_anti")
+        self.posts.append(others.unionByName(changes.drop("deleted")), batch, outdated)
 
     def result(self) -> DataFrame:
         return self.posts.read()
 
 
+def _hourly_totals(posts: DataFrame) -> DataFrame:
+    uses, deleted = posts.withColumn("tag", F.explode("tags")), F.col("deleted")
+    return uses.groupBy(hour_number("received_at").alias("hour"), "tag").agg(
+        F.count_if(~deleted).alias("n"),
+        F.count_if(deleted).alias("retracted_n"),
+        F.max(F.when(~deleted, F.struct("message_id", "post_id"))).alias("example"),
+    )
+
+
 class HonouredDeletions(FirstDeliveries):
     """The archive without the posts that a notice has deleted, and ``totals`` per tag.
 
     Deleted posts lie in the partition ``by_deleted=true``, with their tags but without their text.
-    ``totals`` has partial sums that are appended and rewritten along with the hours of ``posts``.
+    ``totals`` has partial sums by hour; those of an hour that loses a post are taken anew.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: TagRules = DEFAULT_RULES):
@@ -119,26 +128,25 @@ class HonouredDeletions(FirstDeliveries):
             self.advance_state(rows)
             return
         changes, hours = self.changes(rows)
-        is_new, deleted = F.col("message_id").isNotNull(), F.col("deleted")
-        fates = changes.select("post_id", is_new.alias("displaced"), deleted.alias("deleted_now"))
-        stored = self.posts.read(hour=hours).join(fates, "post_id", "left")
+        # The posts come last, because a replay must find them as they were before the batch.
+        totals = _hourly_totals(self._changed(self.posts.read(hour=hours), changes))
+        self.totals.append(totals, batch, self.totals.files(hour=hours))
+        outdated = self.posts.files_holding(changes.select("post_id"), hour=hours)
+        self.posts.append(self._changed(self.posts.read_files(outdated), changes), batch, outdated)
+
+    def _changed(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """Some stored posts as the changes leave them, and the newly arrived ones."""
+        is_new = F.col("message_id").isNotNull()
+        fates = changes.select("post_id", is_new, "deleted").toDF("post_id", "displaced", "gone")
         arrived = changes.where(is_new).withColumn("tags", tags_of(F.col("text"), self._rules))
-        rewritten = materialize(
-            stored.where(~F.col("displaced").eqNullSafe(True))
-            .withColumn("deleted", F.coalesce("deleted_now", deleted))
-            .drop("displaced", "deleted_now")
+        return (
+            stored.join(fates, "post_id", "left")
+            .where(~F.col("displaced").eqNullSafe(True))
+            .withColumn("deleted", F.coalesce("gone", "deleted"))
+            .drop("displaced", "gone")
             .unionByName(arrived)
-            .withColumn("text", F.when(~deleted, F.col("text")))
-        )
-        uses = rewritten.withColumn("tag", F.explode("tags"))
-        totals = uses.groupBy(hour_number("received_at").alias("hour"), "tag").agg(
-            F.count_if(~deleted).alias("n"),
-            F.count_if(deleted).alias("retracted_n"),
-            F.max(F.when(~deleted, F.struct("message_id", "post_id"))).alias("example"),
+            .withColumn("text", F.when(~F.col("deleted"), F.col("text")))
         )
-        # The posts come last, because a replay must find them as they were before the batch.
-        self.totals.append(totals, batch, self.totals.files(hour=hours))
-        self.posts.append(rewritten, batch, self.posts.files(hour=hours))
 
     def result(self) -> DataFrame:
         return (
