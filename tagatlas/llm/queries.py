@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tagatlas.llm.exact_dedup import mark_exact_copies
 from tagatlas.llm.line_dedup import drop_repeated_lines
 from tagatlas.llm.mixing import Recipe, allot, cyclic_weights
-from tagatlas.llm.packing import cut_into_pieces, pack
+from tagatlas.llm.packing import assemble_sequences, cut_into_pieces, pack
 from tagatlas.llm.quality import LINE_FAULTS, assess_quality
 from tagatlas.llm.simhash import near_copy_groups
 from tagatlas.llm.substring_dedup import remove_repeated_passages
 from tagatlas.llm.text import ascii_lower, text_or_empty
+from tagatlas.llm.token_counts import count_tokens
 from tagatlas.llm.tokenizer import tokenizer_file
 from tagatlas.llm.toxicity import ToxicityModel, fit_toxicity
 from tagatlas.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -162,3 +163,19 @@ def sequence_layout(
 ) -> DataFrame:
     """Pack all documents into training sequences, and say where each piece lies."""
     return packed_pieces(_texts(spark, folder), tokenizer_folder)
+
+
+def training_sequences(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Pack all documents into training sequences, and return their token ids."""
+    vocabulary = tokenizer_file(TRAINING_VOCABULARY, tokenizer_folder)
+    pieces = cut_into_pieces(_texts(spark, folder), vocabulary, SEQUENCE_TOKENS)
+    return assemble_sequences(pack(pieces, SEQUENCE_TOKENS))
+
+
+def token_trees(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document with its token count, and the tree that keeps the count under later edits."""
+    vocabulary = tokenizer_file(TRAINING_VOCABULARY, tokenizer_folder)
+    counted = count_tokens(_texts(spark, folder), vocabulary)
+    return counted.select("doc_id", "text", "n_tokens", "tree")

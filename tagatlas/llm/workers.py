@@ -1,6 +1,7 @@
 """Running vectorised Python on the executors, in portions of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -40,9 +41,9 @@ def ship_library(spark: SparkSession) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create("tagatlas-code.zip", content.getvalue())
-    spark.sparkContext.addPyFile(folder.uri("tagatlas-code.zip"))
+    folder, name = Folder(spark, scratch_folder(spark, "code")), f"tagatlas-{uuid.uuid4().hex}.zip"
+    folder.create(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.uri(name))
     _shipped.add(spark.sparkContext)
 
 
