@@ -7,9 +7,10 @@ that minimum are verified bit by bit.
 One index for a whole corpus would have only 2,048 lists, each holding a 256th of it. So the index
 is sharded: in one half of two close fingerprints at most d // 2 bytes differ, and every choice of
 the other bytes of a half names a shard. No close pair is lost by that. Equal fingerprints enter the
-index once, and a shard that is still large is cut into tiles.
+index once. A shard that is still large is split by further bytes, and only then cut into tiles.
 """
 
+from collections.abc import Iterable
 from functools import partial
 from itertools import combinations
 
@@ -28,6 +29,7 @@ from tagatlas.operators.ranking import first_per_group
 from tagatlas.scratch import materialize
 
 _BYTES = 8
+_SHARD = ["mask", "shard"]
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 _SHINGLES_AT_ONCE = 1 << 18
 _TALLIES_AT_ONCE = 1 << 20
@@ -68,34 +70,65 @@ def _signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(map_portions(hashed, _majority_bits, schema, "hashes", _SHINGLES_AT_ONCE))
 
 
-def _shard_masks(max_distance: int) -> list[int]:
-    """Masks of bytes, under at least one of which two close fingerprints are equal."""
+def _masks(choices: Iterable[tuple[int, ...]]) -> Column:
+    """An array with a mask for each choice of byte positions."""
+    patterns = (bytes(255 * (at in chosen) for at in range(_BYTES)) for chosen in choices)
+    masks = (int.from_bytes(pattern, "little", signed=True) for pattern in patterns)
+    return F.array(*map(F.lit, masks)).cast("array<long>")
+
+
+def _sharded(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint under each ``mask``; under one of them, two close ones are equal."""
     half = _BYTES // 2
-    return [
-        int.from_bytes(bytes(255 * (at in fixed) for at in range(_BYTES)), "little", signed=True)
-        for start in (0, half)
-        for fixed in combinations(range(start, start + half), half - max_distance // 2)
-    ]
+    fixed = half - max_distance // 2
+    choices = [*combinations(range(half), fixed), *combinations(range(half, _BYTES), fixed)]
+    entries = fingerprints.select("fingerprint", F.explode(_masks(choices)).alias("mask"))
+    return entries.withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
-def _index_entries(fingerprints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
-    """Each fingerprint in each of its shards; any two of a shard share a ``tile`` of two blocks."""
-    mask = F.explode(F.array(*(F.lit(mask).cast("long") for mask in _shard_masks(max_distance))))
-    entries = fingerprints.select("fingerprint", mask.alias("mask"))
-    entries = entries.withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    sizes = entries.groupBy("mask", "shard").count().where(F.col("count") > 2 * block_rows)
+def _crowded(entries: DataFrame, block_rows: int) -> Measured:
+    return measure(entries.groupBy(*_SHARD).count().where(F.col("count") > 2 * block_rows))
+
+
+def _narrowed(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Split shards by every way of completing their bytes to the minimum that close pairs share.
+
+    Only ``max_distance`` bytes then vary within a shard, so its size no longer follows the corpus.
+    """
+    complete = _masks(combinations(range(_BYTES), _BYTES - max_distance))
+    mask, wider = F.col("mask"), F.col("wider")
+    return (
+        entries.withColumn("wider", F.explode(complete))
+        .where(wider.bitwiseAND(mask) == mask)
+        .withColumn("shard", F.xxhash64(wider, wider.bitwiseAND(F.col("fingerprint"))))
+        .drop("wider")
+    )
+
 
+def _tiled(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Deal crowded shards into blocks, and give each two blocks a ``tile``."""
     blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
     tile = F.least(own, other) * blocks + F.greatest(own, other)
     return (
-        lookup(entries, sizes, ["mask", "shard"], "left", uses="count")
+        lookup(entries, _crowded(entries, block_rows), _SHARD, "left", uses="count")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .where((own != other) | (blocks == 1))
-        .select("mask", "shard", tile.alias("tile"), "fingerprint")
+        .select(*entries.columns, tile.alias("tile"))
     )
 
 
+def _index_entries(fingerprints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """The fingerprints in groups of bounded size, such that any two close ones share a group."""
+    entries = _sharded(fingerprints, max_distance)
+    crowded = _crowded(entries, block_rows)
+    roomy = lookup(entries, crowded, _SHARD, "left_anti", uses="count").withColumn("tile", F.lit(0))
+    if not crowded.rows:
+        return roomy
+    split = _narrowed(lookup(entries, crowded, _SHARD, "left_semi", uses="count"), max_distance)
+    return roomy.unionByName(_tiled(split, block_rows))
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the trees of the linked entries, leaving every entry pointed at its root."""
     while (apart := roots[left] != roots[right]).any():
@@ -107,7 +140,8 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 def _link_within_tiles(max_distance: int, entries: pa.RecordBatch) -> dict:
     """Edges that connect the same fingerprints as the close pairs of each tile do."""
-    mask, shard, tile, fingerprints = (column.to_numpy() for column in entries.columns)
+    names = (*_SHARD, "tile", "fingerprint")
+    mask, shard, tile, fingerprints = (entries[name].to_numpy() for name in names)
     indexed = _as_bytes(mask) == 0
     missing = _BYTES - max_distance - (~indexed).sum(axis=1)
 
@@ -145,7 +179,7 @@ def fingerprint_components(
         raise ValueError("shared bytes can reveal distances from 0 to 6 bits only")
     entries = _index_entries(fingerprints, max_distance, block_rows)
     link = partial(_link_within_tiles, max_distance)
-    edges = map_groups(entries, ["mask", "shard", "tile"], link, "a long, b long")
+    edges = map_groups(entries, [*_SHARD, "tile"], link, "a long, b long")
     return connected_components(edges).withColumnRenamed("node", "fingerprint")
 
 
