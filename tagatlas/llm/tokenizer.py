@@ -6,6 +6,7 @@ encoded without the rest of its text.
 """
 
 import os
+import re
 from array import array
 from functools import cached_property
 from pathlib import Path
@@ -22,8 +23,8 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 1, 2
 
 _CACHED_PRE_TOKENS = 600_000
 _LONGEST_CACHED = 32
-_ENCODED_AT_ONCE = 4096
-_PROBE = "It's  12.5%,\n\n  or so. Ünḯcöde  x\tfor all,\r\nof them... ' s 世界 (ok).\n"
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+_PROBE = "It's  12.5%,\n\n  or miXed. Ünḯcöde  x\tfor all,\r\nof them... ' s 世界 (ok).\n"
 
 _SPACE, _LETTER, _STOP, _UNSURE = 1, 2, 3, 4
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -64,6 +65,42 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class _Vocabulary:
+    """A tokenizer that is quick on single words.
+
+    Normalising and splitting a word cost several times as much as its merges, although for Latin
+    letters they only respell it letter by letter. So the tokenizer is asked once how it respells
+    each letter, and words of those letters go straight to its model.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._merge = self.tokenizer.model.tokenize
+
+        stem, self._respelled = self._shown(" a"), {}
+        if stem.endswith("a"):
+            shown = {ord(letter): self._shown(f" a{letter}") for letter in _LATIN_LETTERS}
+            self._respelled = {code: word[len(stem) :] for code, word in shown.items() if word}
+        letters = "".join(map(chr, self._respelled))
+        self._is_word = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
+        self._respelled[ord(" ")] = stem[:-1]
+
+    def _shown(self, text: str) -> str:
+        """The text as the model gets to see it, or nothing if it is split on the way."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        pieces = splitter.pre_tokenize_str(text) if splitter else []
+        return pieces[0][0] if len(pieces) == 1 else ""
+
+    def ids(self, text: str) -> list[int]:
+        """The ids of one pre-token."""
+        if self._is_word(text):
+            return [token.id for token in self._merge(text.translate(self._respelled))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class Encoder:
     """A ``tokenizers`` vocabulary. As a broadcast value it keeps its cache from task to task."""
 
@@ -76,41 +113,36 @@ class Encoder:
         """Read a local file; refuse a tokenizer that is seen to merge across the cuts."""
         definition = Path(path).read_text(encoding="utf-8")
         trial = cls(definition)
-        whole = trial._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if trial.encode(pa.array([_PROBE])).ids.tolist() != whole:
+        tokenizer = trial._vocabulary.tokenizer
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + "".join(f" {token} a{token}\n\n{token}" for token in added)
+        whole = tokenizer.encode(probe, add_special_tokens=False).ids
+        if trial.encode(pa.array([probe])).ids.tolist() != whole:
             raise ValueError(f"{path} does not encode words independently of their neighbours")
         return cls(definition)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _vocabulary(self) -> _Vocabulary:
+        return _Vocabulary(self._definition)
+
+    def _encode_anew(self, pre_token: bytes) -> bytes:
+        packed = array("I", self._vocabulary.ids(pre_token.decode(errors="replace"))).tobytes()
+        if len(pre_token) <= _LONGEST_CACHED:
+            self._cache[pre_token] = packed
+        return packed
 
     def _packed_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
         if len(self._cache) > _CACHED_PRE_TOKENS:
             self._cache.clear()
-        packed = list(map(self._cache.get, pre_tokens))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _ENCODED_AT_ONCE):
-            some = unknown[start : start + _ENCODED_AT_ONCE]
-            texts = [pre_tokens[index].decode(errors="replace") for index in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(some, encodings):
-                packed[index] = array("I", encoding.ids).tobytes()
-                if len(pre_tokens[index]) <= _LONGEST_CACHED:
-                    self._cache[pre_tokens[index]] = packed[index]
-        return packed
+        return [self._cache.get(one) or self._encode_anew(one) for one in pre_tokens]
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of texts that are not null, with no special tokens added."""
         data, offsets = flat_bytes(texts)
         cuts = _cuts(data, offsets)
         pre_tokens = cut_bytes(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(pre_tokens.dictionary.to_pylist()), pa.large_binary())
+        distinct = pre_tokens.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
         ids, id_bytes = flat_bytes(packed.take(pre_tokens.indices))
         text_offsets = np.searchsorted(cuts, offsets)
         return Encoded(data, ids.view(np.uint32), cuts, id_bytes // 4, text_offsets)
