@@ -92,8 +92,8 @@ def lookup(
 
 def _salts_per_key(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], uses: str | None
-) -> Column:
-    """An expression over the key columns for how many tasks should share that key."""
+) -> Column | None:
+    """An expression for how many tasks should share a key; None if no key needs several."""
     if facts.isStreaming:
         return F.lit(_STREAM_SALTS)
     task_rows = _setting(facts, HOT_KEY_ROWS)
@@ -105,7 +105,7 @@ def _salts_per_key(
         F.when(key == value, min(tasks, math.ceil(rows / task_rows)))
         for value, rows in hot.orderBy(F.desc("count")).take(_SALTED_KEYS)
     ]
-    return F.coalesce(*salts, F.lit(1))
+    return F.coalesce(*salts, F.lit(1)) if salts else None
 
 
 def salted_join(
@@ -113,6 +113,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts`` and copies its ``table`` rows."""
     salts = _salts_per_key(facts, table, keys, uses)
+    if salts is None:
+        return facts.join(table.hint("merge"), list(keys), how)
     # The partition number separates identical rows and, unlike rand(), is the same on a retry.
     spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
     salted = facts.withColumn("_salt", F.pmod(spread, salts).cast("int"))

@@ -82,28 +82,28 @@ class ClosingWindows(StreamJob):
         return self.evaluate(sum_counts(known, [*self._by, "window_start"]))
 
     def _log(self, closing: DataFrame, seen: dict, batch: BatchId) -> None:
+        """Write the results that the ``closing`` counts settle or change."""
         hours = hours_around(seen["hours"].split(), after=self._lookback)
         ahead = F.explode(F.sequence(F.lit(0), F.lit(self._lookback), F.lit(self._size)))
         affected = measure(
-            closing.select("window_start", ahead.alias("ahead"))
-            .select(shift_time("window_start", F.col("ahead")).alias("window_start"))
+            closing.withColumn("ahead", ahead)
+            .select(*self._by, shift_time("window_start", F.col("ahead")).alias("window_start"))
             .where(F.unix_seconds("window_start") < F.lit(seen["newest"]))
             .distinct()
         )
+        window = affected.frame.columns
         needed = hours if seen["stragglers"] or self._lookback else []
-        rows = lookup(self._evaluated(closing, needed), affected, "window_start", "left_semi")
-        if not seen["stragglers"]:
-            self.results.append(rows, batch)
-            return
-
-        logged = self.results.read(hour=hours)
-        rows = materialize(rows.select(logged.columns))
-        outdated = lookup(logged, affected, "window_start", "left_semi").select(logged.columns)
-        if outdated.subtract(rows).isEmpty():
-            self.results.append(rows.subtract(outdated), batch)
-        else:
-            rows = rows.unionByName(lookup(logged, affected, "window_start", "left_anti"))
-            self.results.append(rows, batch, replacing=self.results.files(hour=hours))
+        rows = lookup(self._evaluated(closing, needed), affected, window, "left_semi")
+        outdated = []
+        if seen["stragglers"]:
+            logged = self.results.read(hour=hours)
+            logged = materialize(lookup(logged, affected, window, "left_semi"))
+            rows = materialize(rows.select(logged.columns))
+            wrong = logged.subtract(rows)
+            outdated = self.results.files_holding(wrong, hour=hours)
+            still_right = self.results.read_files(outdated).select(logged.columns).subtract(wrong)
+            rows = rows.subtract(logged).union(still_right)
+        self.results.append(rows, batch, outdated)
 
 
 class WindowHistory(ClosingWindows):
