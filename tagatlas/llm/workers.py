@@ -25,11 +25,12 @@ from tagatlas.scratch import scratch_folder
 Kernel = Callable[[pa.RecordBatch], Mapping[str, object]]
 
 PORTION_SIZE = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
     if spark.sparkContext in _shipped:
         return
@@ -47,6 +48,14 @@ def ship_library(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch size that it has been given is left alone."""
+    _ship_library(spark)
+    # Each task holds several copies of a batch outside the heap, where an executor has little room.
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * PORTION_SIZE)
+
+
 def _portions(batch: pa.RecordBatch, by: str, size: int) -> Iterator[pa.RecordBatch]:
     length = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
     for rows in bounded_ranges(length(batch[by]).fill_null(0).to_numpy(), size):
@@ -73,7 +82,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Stream each partition through ``task``, which yields the columns of ``schema`` by name."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +124,7 @@ def with_computed(
 
     Only the inputs travel to Python, in portions that are bounded by the size of the first.
     """
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     result, names = StructType.fromDDL(schema), list(inputs)
     fields = to_arrow_schema(result)
 
