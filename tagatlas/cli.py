@@ -43,7 +43,7 @@ def _add_parameters(parser: argparse.ArgumentParser, query: Callable) -> None:
 
 def build_parser(queries: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="tagatlas", description="Regional hashtag trends.")
+    parser = argparse.ArgumentParser(prog="tagatlas", description="Run a ready-made job.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, query in queries.items():
         purpose = inspect.getdoc(query)
