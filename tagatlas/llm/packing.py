@@ -22,8 +22,6 @@ from tagatlas.operators.joins import Measured, lookup
 from tagatlas.operators.ranking import number_rows
 from tagatlas.scratch import materialize, release
 
-_PORTION_SIZE = 4 << 20
-
 
 def _cut(encoder: Broadcast, capacity: int, separator: int, documents: pa.RecordBatch) -> dict:
     encoded = encoder.value.encode(documents["text"])
@@ -55,7 +53,6 @@ def cut_into_pieces(
         documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")),
         partial(_cut, encoder, capacity, separator),
         "doc_id long, piece int, start long, length long, ids binary",
-        size=_PORTION_SIZE,
     )
 
 

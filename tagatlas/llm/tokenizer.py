@@ -21,7 +21,8 @@ from tagatlas.llm.arrays import cut_bytes, flat_bytes
 # Whether a text may be cut at a place depends on so many characters before and after it.
 CONTEXT_BEFORE, CONTEXT_AFTER = 1, 2
 
-_CACHED_PRE_TOKENS = 600_000
+# About 25 MB. The pre-tokens that a worker meets first are mostly the common ones, so they stay.
+_CACHED_PRE_TOKENS = 170_000
 _LONGEST_CACHED = 32
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 _PROBE = "It's  12.5%,\n\n  or miXed. Ünḯcöde  x\tfor all,\r\nof them... ' s 世界 (ok).\n"
@@ -127,13 +128,11 @@ class Encoder:
 
     def _encode_anew(self, pre_token: bytes) -> bytes:
         packed = array("I", self._vocabulary.ids(pre_token.decode(errors="replace"))).tobytes()
-        if len(pre_token) <= _LONGEST_CACHED:
+        if len(pre_token) <= _LONGEST_CACHED and len(self._cache) < _CACHED_PRE_TOKENS:
             self._cache[pre_token] = packed
         return packed
 
     def _packed_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
-        if len(self._cache) > _CACHED_PRE_TOKENS:
-            self._cache.clear()
         return [self._cache.get(one) or self._encode_anew(one) for one in pre_tokens]
 
     def encode(self, texts: pa.Array) -> Encoded:

@@ -60,6 +60,7 @@ def _portions(batch: pa.RecordBatch, by: str, size: int) -> Iterator[pa.RecordBa
     length = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
     for rows in bounded_ranges(length(batch[by]).fill_null(0).to_numpy(), size):
         yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def _whole_groups(
