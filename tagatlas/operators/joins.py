@@ -76,20 +76,30 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     uses: str | None = None,
+    key_part: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``facts`` to ``table``; ``how`` is inner, left, left_semi or left_anti.
 
     ``uses`` names a column of ``table`` that tells how many facts have the key, if every frequent
     key is in the table. It spares a shuffle join the pass over ``facts`` that finds the hot keys.
+    So does ``key_part``, a table that holds a part of each fact's key and is cheaper to read, such
+    as the ids of long texts: if none of its values is hot, no whole key can be.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not isinstance(table, Measured):
         table = measure(table)
     if table.size <= _setting(facts, BROADCAST_BYTES):
         return facts.join(F.broadcast(table.frame), keys, how)
+    if key_part is not None and not _has_hot_value(key_part):
+        return facts.join(table.frame.hint("merge"), keys, how)
     return salted_join(facts, table.frame, keys, how, uses)
 
 
+def _has_hot_value(values: DataFrame) -> bool:
+    counts = values.groupBy(F.xxhash64(*values.columns)).count()
+    return not counts.where(F.col("count") > _setting(values, HOT_KEY_ROWS)).isEmpty()
+
+
 def _salts_per_key(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], uses: str | None
 ) -> Column | None:
@@ -116,7 +126,9 @@ def salted_join(
     if salts is None:
         return facts.join(table.hint("merge"), list(keys), how)
     # The partition number separates identical rows and, unlike rand(), is the same on a retry.
-    spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    salted = facts.withColumn("_salt", F.pmod(spread, salts).cast("int"))
+    # Rows are hashed as text, since maps and variants have no hash of their own.
+    spread = F.xxhash64(F.spark_partition_id(), F.struct("*").cast("string"))
+    salt = F.when(salts > 1, F.pmod(spread, salts)).otherwise(0)
+    salted = facts.select("*", salt.cast("int").alias("_salt"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
