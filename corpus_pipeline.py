@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, works on all that the one before it kept, and but for
-the last returns the columns of ``documents``.
+the last returns the columns of ``documents``. Further columns of any name or type pass through
+unchanged, texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,46 @@ from tagatlas.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic."""
+    """Drop the documents that a model of the folder's labels finds toxic.
+
+    Null and empty texts stay, as does everything if there are no labels. Repeated rows share one
+    verdict, and a row without an id is judged like any other.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each text."""
+    """Keep the document with the largest id of each text, A to Z lower-cased.
+
+    Null and empty texts are equal, a null id ranks lowest, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    All texts without a word form one group. A row without an id stays only if its group has no row
+    with one, and of repeated rows one stays.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it; its copies keep its id."""
+    """Give each document as often as the mix takes it; its copies keep its id.
+
+    Null is a source of its own, a null text has no words, and a source without any words is left
+    out. Repeated rows are taken equally often.
+    """
     return mix(docs, TRAINING_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy in a training sequence."""
+    """Place every piece of every copy in a training sequence.
+
+    A null or empty text is a piece of one separator. Repeated rows each get their own places, a
+    null id stays null, and no column but ``doc_id`` is carried over.
+    """
     return packed_pieces(docs)
 
 
