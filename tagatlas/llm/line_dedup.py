@@ -196,7 +196,7 @@ class LineIndex:
 
         rows = documents.select(row_key().alias("row"), F.struct("*").alias("record"))
         all_lines = lines_of(text_or_empty("record.text"))
-        cleaned = lookup(rows, drops, "row", "left").select(
+        cleaned = lookup(rows, drops, "row", "left", key_part=documents.select("doc_id")).select(
             "record",
             F.size(all_lines).cast("long").alias("n_lines"),
             F.size(dropped).cast("long").alias("n_dropped"),

@@ -210,10 +210,11 @@ def _orders(seeds: DataFrame, group_rows: int) -> Measured:
     return orders
 
 
-def _matches(pieces: DataFrame, orders: Measured, anchoring: Anchoring) -> DataFrame:
+def _matches(ordered: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The repeats and witnesses among the excerpts that pieces with ``orders`` give."""
     schema = f"{_PIECE_FIELDS}, bytes binary, anchor int, seed long, shares int"
     cut = partial(_cut_excerpts, anchoring)
-    excerpts = map_portions(lookup(pieces, orders, _PIECE), cut, schema, "bytes", _PIECE_WINDOWS)
+    excerpts = map_portions(ordered, cut, schema, "bytes", _PIECE_WINDOWS)
     # The partition number separates repeated rows and, unlike rand(), is the same on a retry.
     share = F.pmod(F.xxhash64(F.spark_partition_id(), *_PIECE), F.col("shares"))
     return map_groups(
@@ -239,9 +240,8 @@ def _repeated_spans(documents: DataFrame, window: int, group_rows: int) -> Measu
         list_seeds = partial(_list_seeds, anchoring)
         seeds = materialize(map_portions(pieces, list_seeds, schema, "bytes", _PIECE_WINDOWS))
         orders = _orders(seeds, group_rows)
-        matches, totals = materialize_with(
-            _matches(pieces, orders, anchoring), witnesses=F.count("bytes")
-        )
+        ordered = lookup(pieces, orders, _PIECE, key_part=seeds.select(*_PIECE))
+        matches, totals = materialize_with(_matches(ordered, anchoring), witnesses=F.count("bytes"))
         release(orders.frame)
         steps += [seeds, matches]
         span = F.struct(F.col("origin").alias("start"), "end")
@@ -289,7 +289,8 @@ def remove_repeated_passages(
     removed = F.aggregate(
         spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
     )
-    cut = lookup(rows, _repeated_spans(documents, min_bytes, group_rows), "row", "left").select(
+    repeated = _repeated_spans(documents, min_bytes, group_rows)
+    cut = lookup(rows, repeated, "row", "left", key_part=documents.select("doc_id")).select(
         "record",
         F.length(content).cast("long").alias("n_bytes"),
         removed.alias("n_removed"),

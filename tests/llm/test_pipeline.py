@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tagatlas.llm.queries import read
 from tagatlas.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, bag, documents, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, plan_of
 
 
 def test_planted_documents_leave_at_their_stage(spark, tmp_path):
@@ -36,6 +38,24 @@ def test_planted_documents_leave_at_their_stage(spark, tmp_path):
     assert first_pieces == Counter({(doc_id,): count for doc_id, count in mixed.items()})
 
 
+def test_a_large_group_of_copies_keeps_its_metadata(spark, tmp_path, as_if_large):
+    rows = [(number, prose(1, 60), "a") for number in range(200)] + [(None, None, None)] * 2
+    extras = {"meta": F.create_map(F.lit("id"), "doc_id"), "crawl.date": F.lit(None).cast("date")}
+    given = documents(spark, rows).withColumns(extras)
+    kept = corpus_pipeline.remove_exact_copies(spark, given, str(tmp_path))
+    assert "_salt" in plan_of(kept) and kept.dtypes == given.dtypes
+    assert bag(kept, "doc_id", "meta.id") == Counter([(199, 199), (None, None)])
+
+
+def test_a_corpus_of_nulls_passes_every_stage(spark, tmp_path):
+    frame(spark, "doc_id long, toxic int", [(None, None)]).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    nulls = documents(spark, [(None, None, None)] * 3)
+    counts = [stage(spark, nulls, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES]
+    assert counts == [3, 1, 1, 0, 3]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", "doc_id long, toxic int")):
         frame(spark, schema, []).write.parquet(f"{tmp_path}/{name}.parquet")
