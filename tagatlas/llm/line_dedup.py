@@ -30,7 +30,7 @@ from tagatlas.llm.text import (
     unpack_record,
 )
 from tagatlas.llm.workers import map_batches
-from tagatlas.operators.joins import lookup, measure
+from tagatlas.operators.joins import Measured, lookup, measure
 from tagatlas.scratch import materialize, materialize_with, release
 
 _TABLES = {
@@ -64,6 +64,31 @@ def _keys(rules: LineRules) -> Column:
     return F.transform(F.transform(lines_of(text_or_empty()), strip), key_of)
 
 
+def _keyed_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
+    """The ``row``, ``line`` number and ``key`` of every line that is long enough."""
+    keys = F.posexplode_outer(_keys(rules)).alias("line", "key")
+    return documents.select(row_key().alias("row"), "text").select("row", keys).dropna(subset="key")
+
+
+def _without_lines(documents: DataFrame, drops: Measured) -> DataFrame:
+    """Add what is left of each ``row`` without its ``dropped`` line numbers."""
+    dropped = F.coalesce("dropped", F.array())
+
+    def kept_text(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.concat_ws("\n", F.transform(staying, lambda number: lines[number]))
+
+    rows = documents.select(row_key().alias("row"), F.struct("*").alias("record"))
+    all_lines = lines_of(text_or_empty("record.text"))
+    cleaned = lookup(rows, drops, "row", "left", key_part=documents.select("doc_id")).select(
+        "record",
+        F.size(all_lines).cast("long").alias("n_lines"),
+        F.size(dropped).cast("long").alias("n_dropped"),
+        let(all_lines, kept_text).alias("kept_text"),
+    )
+    return unpack_record(cleaned)
+
+
 def _tallies(counts: DataFrame, stands: Column) -> DataFrame:
     """The counts that still stand, and zero for the others, beside what they were ``before``."""
     return counts.select(
@@ -150,11 +175,7 @@ class LineIndex:
 
     def insert(self, documents: DataFrame) -> "LineIndex":
         """The index with these documents added. No earlier text is read."""
-        keys = F.explode_outer(_keys(self.rules)).alias("key")
-        held = documents.select(keys, F.col("doc_id").cast("long")).dropna(subset="key")
-        added = materialize(held.subtract(self.references))
-        tallies = _tallies(self.counts, F.lit(True))
-        return self._recounted(self.references.union(added), tallies, added)
+        return self._with_lines(_keyed_lines(documents, self.rules))
 
     def delete(self, documents: DataFrame) -> "LineIndex":
         """The index as if these ``doc_id``s had never been inserted; unknown ids change nothing."""
@@ -179,30 +200,30 @@ class LineIndex:
         them. A null or empty text is one empty line. The input is never changed, so cleaning it
         again after a deletion brings back the lines that are no longer boilerplate.
         """
-        keys = F.posexplode_outer(_keys(self.rules)).alias("line", "key")
-        keyed = documents.select(row_key().alias("row"), "text").select("row", keys)
-        lines = materialize(keyed.dropna(subset="key"))
-        suspects = map_batches(self._routed(lines.select("key").distinct()), _screen, "key binary")
-        found = lookup(lines, self.boilerplate().join(suspects, "key"), "key")
-        lost = found.where(~F.col("row.doc_id").eqNullSafe(F.col("owner")))
-        drops = measure(lost.groupBy("row").agg(F.collect_set("line").alias("dropped")))
+        lines = materialize(_keyed_lines(documents, self.rules))
+        drops = self._drops(lines)
         release(lines)
+        return _without_lines(documents, drops)
 
-        dropped = F.coalesce("dropped", F.array())
+    def ingest(self, documents: DataFrame) -> tuple["LineIndex", DataFrame]:
+        """:meth:`insert` a batch and :meth:`clean` it by the new index, keying its lines once."""
+        lines = materialize(_keyed_lines(documents, self.rules))
+        index = self._with_lines(lines)
+        drops = index._drops(lines)
+        release(lines)
+        return index, _without_lines(documents, drops)
 
-        def kept_text(lines: Column) -> Column:
-            staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-            return F.concat_ws("\n", F.transform(staying, lambda number: lines[number]))
+    def _with_lines(self, lines: DataFrame) -> "LineIndex":
+        added = materialize(lines.select("key", "row.doc_id").subtract(self.references))
+        tallies = _tallies(self.counts, F.lit(True))
+        return self._recounted(self.references.union(added), tallies, added)
 
-        rows = documents.select(row_key().alias("row"), F.struct("*").alias("record"))
-        all_lines = lines_of(text_or_empty("record.text"))
-        cleaned = lookup(rows, drops, "row", "left", key_part=documents.select("doc_id")).select(
-            "record",
-            F.size(all_lines).cast("long").alias("n_lines"),
-            F.size(dropped).cast("long").alias("n_dropped"),
-            let(all_lines, kept_text).alias("kept_text"),
-        )
-        return unpack_record(cleaned)
+    def _drops(self, lines: DataFrame) -> Measured:
+        """Per ``row`` that loses any lines, their numbers as ``dropped``."""
+        suspects = map_batches(self._routed(lines.select("key").distinct()), _screen, "key binary")
+        found = lookup(lines, self.boilerplate().join(suspects, "key"), "key")
+        lost = found.where(~F.col("row.doc_id").eqNullSafe(F.col("owner")))
+        return measure(lost.groupBy("row").agg(F.collect_set("line").alias("dropped")))
 
     def _routed(self, keys: DataFrame) -> DataFrame:
         """The keys dealt out to their shards, each shard's filter coming before its keys."""
@@ -242,4 +263,5 @@ class LineIndex:
 
 def drop_repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Index the documents and :meth:`LineIndex.clean` them in one go."""
-    return LineIndex.empty(documents.sparkSession, rules).insert(documents).clean(documents)
+    _, cleaned = LineIndex.empty(documents.sparkSession, rules).ingest(documents)
+    return cleaned

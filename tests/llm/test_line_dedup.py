@@ -66,7 +66,9 @@ def test_insertions_and_deletions_across_a_restart(spark, tmp_path):
 
     small = LineIndex.empty(spark, RULES).insert(documents(spark, first))
     check(small, first)
-    small.insert(documents(spark, second)).save(f"{tmp_path}/index")
+    larger, cleaned = small.ingest(documents(spark, second))
+    assert bag(cleaned, *COLUMNS) == by_counting(second, first + second)
+    larger.insert(documents(spark, first)).save(f"{tmp_path}/index")
     grown = LineIndex.load(spark, f"{tmp_path}/index")
     check(grown, first + second)
 
