@@ -39,7 +39,9 @@ def test_on_awkward_tables_in_a_far_time_zone(concurrently, awkward, name):
     "name",
     [
         "box_coverage_audit",
+        "feed_region_trends",
         "latest_window",
+        "live_subscription_trends",
         "match_subscriptions",
         "region_detail",
         "region_report",
