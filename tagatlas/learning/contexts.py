@@ -1,24 +1,30 @@
 """Hashtags described by the words that are used around them."""
 
+import math
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import TagRules, tags_of, words_of
 from tagatlas.learning.text import surprise
 from tagatlas.operators.joins import lookup, measure
-from tagatlas.operators.ranking import first_per_group, running_total
+from tagatlas.operators.ranking import first_per_group
 from tagatlas.scratch import materialize, materialize_with
-from tagatlas.session import shuffle_partitions
+from tagatlas.tasks import range_members, ship_library
 
 # Fewer posts than this say nothing about a word or tag.
 MIN_POSTS = 5
 # A word is part of a tag's context if it is this much commoner there, and not just by chance.
 _MIN_LIFT = 1.5
 _MIN_SURPRISE = 6
-# A word that lists more tags than this is shared among tasks.
-_TAGS_PER_BLOCK = 256
+# A task compares two blocks of contexts, each of about this size at most.
+_BLOCK_BYTES = 32 << 20
+_SIMILARITY_STEPS = 1_000_000
 
 
 class Corpus(NamedTuple):
@@ -71,49 +77,75 @@ def tag_contexts(corpus: Corpus, is_context: Column) -> DataFrame:
     return lookup(telling, lengths, "tag").select("tag", "posts", "word", weight, "explained")
 
 
-def _candidates(vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """Each tag with the commoner ones that can reach ``min_similarity`` over two or more words.
-
-    Words are ordered from common to rare. All that two tags share lies at or before their rarest
-    shared word, so the lengths of their vectors up to that word bound their similarity (Anastasiu
-    and Karypis, 2014). A tag need therefore not be listed under its commonest words at all.
-    """
-    usage = vectors.groupBy("word").agg(F.count("*").alias("tags"))
-    entries = lookup(vectors, usage, "word", uses="tags")
-    order, square = [F.desc("tags"), "word"], F.col("weight") ** 2
-    summed = running_total(entries, ["tag"], order, square, "sum")
-    least = max(0.0, min_similarity - 1e-6) ** 2
-    listed = summed.where((F.col("sum") >= least) & (F.col("sum") > square))
-
-    blocks, facts = F.ceil(F.col("tags") / _TAGS_PER_BLOCK), ("tag", "posts", "sum")
-    own = listed.select("word", F.pmod(F.xxhash64("tag"), blocks).alias("block"), *facts)
-    others = listed.select("word", F.explode(F.sequence(F.lit(0), blocks - 1)), *facts)
-    others = others.toDF("word", "block", "related_tag", "related_posts", "related_sum")
-    return (
-        own.repartition(shuffle_partitions(vectors.sparkSession), "word", "block")
-        .join(others, ["word", "block"])
-        .where(F.struct("related_posts", "related_tag") > F.struct("posts", "tag"))
-        .where(F.col("sum") * F.col("related_sum") >= least)
-        .select("tag", "related_tag", "related_posts")
-        .distinct()
+def _best_matches(min_similarity: float, limit: int, tags: pa.Table) -> pa.Table:
+    """Each tag's ``limit`` most similar commoner ones among the tags of its ``partner`` block."""
+    tags = tags.sort_by([("posts", "descending"), ("tag", "descending")])
+    by_name = pc.rank(tags["tag"]).to_numpy()
+    contexts = tags["context"].combine_chunks()
+    words, weights = contexts.flatten().flatten()
+    words, weights = words.dictionary_encode().indices.to_numpy(), weights.to_numpy()
+    owners = pc.list_parent_indices(contexts).to_numpy()
+    block, partner = (tags[name].to_numpy()[owners] for name in ("block", "partner"))
+
+    # Each word lists its tags block by block, commonest first, so a tag meets a prefix of a list.
+    lists = 2 * words.astype(np.int64)
+    places = (lists + (block > partner)) * len(tags) + owners
+    order = np.argsort(places)
+    places, listed_tags, listed_weights = places[order], owners[order], weights[order]
+    wanted = (lists + (partner > block)) * len(tags)
+    starts = np.searchsorted(places, wanted)
+    sizes = np.searchsorted(places, wanted + owners) - starts
+
+    found = [np.zeros((3, 0), dtype=np.int64)]
+    for tag, (first, last) in enumerate(pairwise(contexts.offsets.to_pylist())):
+        met = range_members(starts[first:last], sizes[first:last])
+        others, own_weights = listed_tags[met], np.repeat(weights[first:last], sizes[first:last])
+        sums = np.bincount(others, own_weights * listed_weights[met])
+        near = np.flatnonzero(sums >= min_similarity - 1 / _SIMILARITY_STEPS)
+        if len(near):
+            steps = (sums[near] * _SIMILARITY_STEPS + 0.5).astype(np.int64)
+            fits = (steps / _SIMILARITY_STEPS >= min_similarity) & (np.bincount(others)[near] > 1)
+            near, steps = near[fits], steps[fits]
+            best = np.lexsort((by_name[near], -steps))[:limit]
+            found.append([np.full(len(best), tag), near[best], steps[best]])
+    own, related, steps = np.hstack(found)
+    return pa.table(
+        {
+            "tag": tags["tag"].take(own),
+            "posts": tags["posts"].take(own),
+            "related_tag": tags["tag"].take(related),
+            "related_posts": tags["posts"].take(related),
+            "similarity": steps / _SIMILARITY_STEPS,
+        }
     )
 
 
 def similar_tags(contexts: DataFrame, min_similarity: float, limit: int) -> DataFrame:
     """For each ``tag``, the commoner tags with the most similar contexts, by ``rank``.
 
-    The search is exact: every pair that can reach ``min_similarity`` is compared in full.
+    The search is exact: every pair that shares two or more words is compared in full. Tags are
+    dealt into blocks of bounded size, and every two blocks meet in a task that passes on only each
+    tag's best matches. So the pairs themselves are never shuffled or stored.
     """
-    vectors = measure(contexts.select("tag", "posts", "word", "weight"))
-    related = vectors.reshaped(vectors.frame.drop("posts").toDF("related_tag", "word", "other"))
-    spelled_out = lookup(_candidates(vectors.frame, min_similarity), vectors, "tag")
-    similarity = F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("similarity")
-    pairs = (
-        lookup(spelled_out, related, ["related_tag", "word"])
-        .groupBy("tag", "posts", "related_tag", "related_posts")
-        .agg(similarity, F.count("*").alias("shared_words"))
-        .where((F.col("similarity") >= min_similarity) & (F.col("shared_words") > 1))
+    spark = contexts.sparkSession
+    ship_library(spark)
+    context = F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("context")
+    vectors = measure(contexts.groupBy("tag", "posts").agg(context))
+    for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism)
+    blocks = max(for_all_cores, math.ceil(vectors.size / _BLOCK_BYTES))
+
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    matches = (
+        vectors.frame.withColumn("block", F.pmod(F.xxhash64("tag"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("task", (high * (high + 1) / 2 + low).cast("int"))
+        .repartitionById(math.comb(blocks + 1, 2), "task")
+        .groupBy("task")
+        .applyInArrow(
+            lambda tags: _best_matches(min_similarity, limit, tags),
+            "tag string, posts long, related_tag string, related_posts long, similarity double",
+        )
     )
-    return first_per_group(pairs, ["tag"], [F.desc("similarity"), "related_tag"], limit).select(
+    return first_per_group(matches, ["tag"], [F.desc("similarity"), "related_tag"], limit).select(
         "tag", "rank", "related_tag", "similarity", "posts", "related_posts"
     )

@@ -63,7 +63,8 @@ def discover_themes(
 
     placed = region_index(regions).join(corpus.documents)
     uses = placed.select("abbr", F.explode("words").alias("word"))
-    counts = lookup(uses, words, "word", "left_semi").groupBy("abbr", "word").count()
+    vocabulary = words.frame.select("word").distinct()
+    counts = lookup(uses, vocabulary, "word", "left_semi").groupBy("abbr", "word").count()
     masses, overall = materialize_with(
         lookup(counts, words, "word")
         .groupBy("abbr", "component")

@@ -1,10 +1,12 @@
 """Helpers that the tests share."""
 
+import io
 import math
 import os
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -140,3 +142,12 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame) -> float:
+    """Compute a result, and add up the rows of all shuffles in its final plan."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    stages = re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([\d.E+]+)", plan.getvalue())
+    return sum(map(float, dict(stages).values()))
