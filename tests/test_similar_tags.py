@@ -6,7 +6,8 @@ from random import Random
 import pytest
 
 from tagatlas.learning.contexts import similar_tags
-from tests.support import assert_rows, frame, shuffled_rows
+from tagatlas.learning.related import related_tags
+from tests.support import assert_rows, frame, post, shuffled_rows
 
 CONTEXTS = "tag STRING, posts BIGINT, word STRING, weight DOUBLE"
 
@@ -40,3 +41,14 @@ def test_the_pairs_of_a_crowded_subject_are_not_shuffled(spark):
     matches = similar_tags(frame(spark, CONTEXTS, entries), 0.3, limit=1)
     assert 0 < shuffled_rows(matches) < math.comb(400, 2) / 4
     assert_rows(matches, [(f"#{n:03}", 1, f"#{n + 1:03}", 1.0, 5, 5) for n in range(399)])
+
+
+def test_hundreds_of_synonyms_are_ranked_without_shuffling_their_pairs(spark):
+    tags = [f"#{n:03}" for n in range(400)]
+    texts = [f"rain cloud {tag}" for tag in tags] * 5 + ["other"] * 18_000
+    related = related_tags(frame(spark, "posts", [post(n, text) for n, text in enumerate(texts)]))
+    assert 0 < shuffled_rows(related) < math.comb(400, 2) / 4
+    expected = [
+        (tag, *match) for n, tag in enumerate(tags) for match in enumerate(tags[n + 1 : n + 4], 1)
+    ]
+    assert_rows(related.select("tag", "rank", "related_tag"), expected)
