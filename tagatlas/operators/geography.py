@@ -1,19 +1,26 @@
 """Where posts come from: by region box, by true shape and by grid cell."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagatlas.functions.common import once, or_zero
+from tagatlas.functions.common import once, or_zero, sum_if
 from tagatlas.functions.geometry import on_globe
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules, tags_of
 from tagatlas.operators.components import connected_components
 from tagatlas.operators.ranking import first_per_group
-from tagatlas.operators.spatial import points_in_shapes
+from tagatlas.operators.spatial import ShapeTiles, points_in_shapes
 from tagatlas.operators.subscriptions import region_index
 from tagatlas.scratch import materialize, materialize_with
+from tagatlas.tasks import range_members
+
+# How many tags a tile reports for a shape at first. The result does not depend on it.
+_FIRST_TAGS = 8
 
 
 def route_posts(posts: DataFrame, regions: DataFrame) -> DataFrame:
@@ -79,6 +86,81 @@ def grid_topics(
     return area_topics(placed, ["cell_y", "cell_x"], rules)
 
 
+def _tally(posts: pa.Table, shapes: pa.Table, members: Iterator[np.ndarray]) -> pa.Table:
+    """Per shape in one tile: its posts, those with the anchor, and its ``leaders``, best first.
+
+    These are the tags within the shape's ``slack`` of the most used, or without one the first few.
+    """
+    tags, anchored = posts["tags"].combine_chunks(), posts["anchored"].to_numpy()
+    names = tags.flatten().unique().sort()
+    codes = pc.index_in(tags.flatten(), names).to_numpy()
+    sizes = tags.value_lengths().to_numpy()
+    starts = sizes.cumsum() - sizes
+    slacks = shapes["slack"].to_pylist() if "slack" in shapes.column_names else None
+
+    totals = np.zeros((3, len(shapes)), dtype=np.int64)
+    leaders = [np.zeros((2, 0), dtype=np.int64)]
+    for shape, inside in enumerate(members):
+        used = codes[range_members(starts[inside], sizes[inside])]
+        used, counts = np.unique(used, return_counts=True)
+        wanted = np.sum(counts >= counts.max(initial=0) - slacks[shape]) if slacks else _FIRST_TAGS
+        best = np.argsort(-counts, kind="stable")[:wanted]
+        totals[:, shape] = len(inside), np.count_nonzero(anchored[inside]), len(best)
+        leaders.append([used[best], counts[best]])
+    used, counts = np.hstack(leaders)
+    listed = pa.StructArray.from_arrays([names.take(used), counts], ["tag", "n"])
+    return pa.table(
+        {
+            "id": shapes["id"],
+            "posts": totals[0],
+            "anchor_posts": totals[1],
+            "leaders": pa.ListArray.from_arrays([0, *totals[2].cumsum()], listed),
+        }
+    )
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    """Per shape: its totals, its best reported tag, and the ``slack`` by which any can beat it."""
+    opens_tally = F.coalesce("index", F.lit(0)) == 0
+    return (
+        tallies.select("*", F.posexplode_outer("leaders").alias("index", "leader"))
+        .groupBy("id", "leader.tag")
+        .agg(
+            F.sum("leader.n").alias("n"),
+            sum_if(opens_tally, F.col("posts")).alias("posts"),
+            sum_if(opens_tally, F.col("anchor_posts")).alias("anchor_posts"),
+            sum_if(opens_tally, F.col("leader.n")).alias("most"),
+        )
+        .transform(_with_lead, ["id"], "posts", "anchor_posts", "most")
+        .withColumn("slack", F.coalesce(F.col("most") - F.col("lead_n"), F.lit(0)))
+        .drop("most")
+    )
+
+
+def shape_topics(posts: DataFrame, shapes: DataFrame, rules: TagRules = DEFAULT_RULES) -> DataFrame:
+    """The :func:`area_topics` of the ``id`` of every GeoJSON ``geometry`` that holds any posts.
+
+    Each tile first reports a shape's few most used tags. No tag can beat the sum of the tiles'
+    greatest counts, so a shape whose best tag reaches that sum is settled. If it falls short by
+    some slack, any tag as good is within that slack of the top in every tile; a second pass reports
+    all of those. So the lead is exact, although the long tail of tags is not shuffled.
+    """
+    tags = F.coalesce(tags_of(F.col("text"), rules), F.array())
+    tagged = posts.select("lat", "lon", once(tags).alias("tags")).withColumns(
+        {
+            "anchored": F.array_contains("tags", rules.anchor),
+            "tags": F.array_remove("tags", rules.anchor),
+        }
+    )
+    tiles = ShapeTiles(tagged, shapes)
+    totals = f"id {shapes.schema['id'].dataType.simpleString()}, posts long, anchor_posts long"
+    schema = f"{totals}, leaders array<struct<tag: string, n: long>>"
+    first = materialize(_add_up(tiles.summarise(_tally, schema)).where(F.col("posts") > 0))
+    unsettled = first.where(F.col("slack") > 0).select("id", "slack")
+    second = _add_up(tiles.summarise(_tally, schema, unsettled))
+    return first.where(F.col("slack") == 0).unionByName(second).drop("slack")
+
+
 def county_topics(
     posts: DataFrame, features: DataFrame, rules: TagRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -86,11 +168,19 @@ def county_topics(
     drawn = features.dropna(subset=["feature_id"]).where(F.col("geometry_type").endswith("Polygon"))
     first = first_per_group(drawn, ["feature_id"], ["file_id", "position"], 1)
     shapes = materialize(first.select(F.col("feature_id").alias("id"), "geometry"))
-    topics = area_topics(points_in_shapes(posts, shapes), ["id"], rules)
+    topics = shape_topics(posts, shapes, rules)
     counties = shapes.select("id").join(topics, "id", "left").fillna(0, ["posts", "anchor_posts"])
     return counties.withColumnRenamed("id", "feature_id")
 
 
+def _with_lead(counts: DataFrame, area: Sequence[str], *totals: str) -> DataFrame:
+    """From a row per area and ``tag``: the summed ``totals``, and the tag of greatest ``n``."""
+    contender = F.struct(-F.col("n"), F.col("tag").alias("lead_tag"), F.col("n").alias("lead_n"))
+    lead = F.min(F.when(F.col("tag").isNotNull(), contender)).alias("lead")
+    summed = counts.groupBy(*area).agg(*(F.sum(name).alias(name) for name in totals), lead)
+    return summed.select(*area, *totals, "lead.lead_tag", "lead.lead_n")
+
+
 def area_topics(
     posts: DataFrame, area: Sequence[str], rules: TagRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -101,7 +191,6 @@ def area_topics(
     )
     # A post is counted with its first occurrence, so one pass yields post and tag counts alike.
     opens_post = F.coalesce("index", F.lit(0)) == 0
-    contender = F.struct(-F.col("n"), F.col("tag").alias("lead_tag"), F.col("n").alias("lead_n"))
     return (
         occurrences.groupBy(*area, "tag")
         .agg(
@@ -109,13 +198,7 @@ def area_topics(
             F.count_if(opens_post).alias("posts"),
             F.count_if(opens_post & F.col("anchored")).alias("anchor_posts"),
         )
-        .groupBy(*area)
-        .agg(
-            F.sum("posts").alias("posts"),
-            F.sum("anchor_posts").alias("anchor_posts"),
-            F.min(F.when(F.col("tag").isNotNull(), contender)).alias("lead"),
-        )
-        .select(*area, "posts", "anchor_posts", "lead.lead_tag", "lead.lead_n")
+        .transform(_with_lead, area, "posts", "anchor_posts")
     )
 
 
