@@ -54,11 +54,20 @@ class Calibration(NamedTuple):
         return sigmoid(self.slope * scores + self.intercept)
 
     @classmethod
-    def fit(cls, scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Calibration":
-        """Fit by damped Newton steps; softened targets keep it finite on separable classes."""
+    def fit(
+        cls,
+        scores: np.ndarray,
+        labels: np.ndarray,
+        weights: np.ndarray,
+        examples: np.ndarray | int = 1,
+    ) -> "Calibration":
+        """Fit by damped Newton steps; softened targets keep it finite on separable classes.
+
+        ``examples`` says how often each score was observed with its label.
+        """
         if not len(scores):
             return cls()
-        positives, negatives = labels.sum(), (~labels).sum()
+        positives, negatives = (labels * examples).sum(), (~labels * examples).sum()
         targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
         features = np.column_stack([scores, np.ones(len(scores))])
         weights = weights / weights.sum()
