@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagatlas.functions.tags import ANCHOR
 from tagatlas.operators.components import connected_components
 from tagatlas.operators.cooccurrence import Baskets, tag_links
-from tagatlas.operators.joins import lookup, measure
+from tagatlas.operators.joins import Measured, lookup, measure
 from tagatlas.operators.pairs import tiled_pairs
 from tagatlas.scratch import cached, materialize, release
 
@@ -21,6 +21,8 @@ _LAYERS_PER_PLAN = 32
 _STEPS_PER_PLAN = 5
 # Adaptive execution leaves cached partitions as they are, so they are sized by hand.
 _BYTES_PER_TASK = 64 << 20
+# The number of the tag from which a walk starts; all other tags count up from 0.
+_ORIGIN = -1
 
 
 def tag_groups(baskets: Baskets, min_posts: int = 2) -> DataFrame:
@@ -100,6 +102,43 @@ def _link_counts(memberships: DataFrame) -> DataFrame:
     return counted.groupBy("tag").agg(F.sum("links").alias("links"))
 
 
+def _walk(memberships: Measured, steps: int, damping: float) -> DataFrame:
+    """Each numbered ``tag`` with its ``score`` after the steps.
+
+    The baskets are dealt into parts once and then stay where they are. A step moves only one number
+    per tag and part in either direction: the tag's score, and what the part's baskets hand to it.
+    """
+    cores = memberships.frame.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, memberships.size // _BYTES_PER_TASK)
+    dealt = memberships.frame.withColumn("part", F.pmod(F.hash("basket"), parts)).drop("baskets")
+    laid_out = dealt.repartitionById(parts, "part").sortWithinPartitions("part", "basket")
+
+    is_origin = F.col("tag") == _ORIGIN
+    offered = F.col("score") / F.col("weight")
+    from_others = F.sum(offered).over(Window.partitionBy("part", "basket")) - offered
+    from_all_parts = F.sum("received").over(Window.partitionBy("tag"))
+    restart = F.when(is_origin, 1 - damping).otherwise(0.0)
+    with cached(laid_out) as by_basket:
+        present = by_basket.select("part", "tag").distinct()
+        scores = stored = present.withColumn("score", is_origin.cast("double"))
+        for step in range(steps):
+            if step and step % _STEPS_PER_PLAN == 0:
+                scores = materialize(scores)
+                release(stored)
+                stored = scores
+            delivered = scores.repartitionById(parts, "part").hint("shuffle_hash")
+            scores = (
+                by_basket.join(delivered, ["part", "tag"])
+                .select("part", "tag", (F.col("posts") * from_others).alias("received"))
+                .groupBy("part", "tag")
+                .agg(F.sum("received").alias("received"))
+                .select("part", "tag", (damping * from_all_parts + restart).alias("score"))
+            )
+        scores = materialize(scores.groupBy("tag").agg(F.max("score").alias("score")))
+    release(stored)
+    return scores
+
+
 def affinity_to(
     baskets: Baskets, origin: str = ANCHOR, steps: int = 15, damping: float = 0.85
 ) -> DataFrame:
@@ -110,25 +149,15 @@ def affinity_to(
     """
     shared = baskets.memberships().where(F.col("size") > 1)
     weight = F.sum(F.col("posts") * (F.col("size") - 1)).alias("weight")
-    usage = measure(shared.groupBy("tag").agg(weight, F.count("*").alias("baskets")))
-    memberships, _, size = measure(lookup(shared, usage, "tag"))
-    cores = memberships.sparkSession.sparkContext.defaultParallelism
-    laid_out = memberships.repartition(max(cores, size // _BYTES_PER_TASK), "basket")
-
-    is_origin = F.col("tag") == origin
-    offered = F.col("score") / F.col("weight")
-    from_others = F.sum(offered).over(Window.partitionBy("basket")) - offered
-    restart = F.when(is_origin, 1 - damping).otherwise(0.0)
-    scores = usage.frame.select("tag", is_origin.cast("double").alias("score"))
-    # Laid out by basket once, the memberships need no further shuffle while scores are broadcast.
-    with cached(laid_out.sortWithinPartitions("basket")) as by_basket:
-        for steps_left in reversed(range(steps)):
-            scores = (
-                lookup(by_basket, usage.reshaped(scores), "tag")
-                .select("tag", (F.col("posts") * from_others).alias("received"))
-                .groupBy("tag")
-                .agg((damping * F.sum("received") + restart).alias("score"))
-            )
-            if steps_left % _STEPS_PER_PLAN == 0:
-                scores = materialize(scores)
-    return _link_counts(memberships).join(scores, "tag")
+    usage = shared.groupBy(F.col("tag").alias("name")).agg(weight, F.count("*").alias("baskets"))
+    # Until the end tags go by numbers, which are much smaller to shuffle than their names.
+    number = F.when(F.col("name") == origin, _ORIGIN).otherwise(F.monotonically_increasing_id())
+    usage = measure(usage.withColumn("tag", number))
+    numbered = lookup(shared.withColumnRenamed("tag", "name"), usage, "name", uses="baskets")
+    memberships = measure(numbered.drop("name"))
+    return (
+        _link_counts(memberships.frame)
+        .join(_walk(memberships, steps, damping), "tag")
+        .join(usage.frame, "tag")
+        .select(F.col("name").alias("tag"), "links", "score")
+    )

@@ -13,8 +13,9 @@ from tagatlas.operators.profiles import distinctive_tags
 from tagatlas.operators.renames import final_names, spelling_variants
 from tagatlas.operators.spatial import BoxIndex, points_in_shapes
 from tagatlas.operators.tag_graph import affinity_to, distances_from
+from tagatlas.scratch import materialize
 from tests.awkward import square
-from tests.support import assert_rows, frame, post, rows
+from tests.support import AS_IF_LARGE, assert_rows, frame, post, rows, shuffled_rows
 
 BOXES = "box INT, lat_min DOUBLE, lon_min DOUBLE, lat_max DOUBLE, lon_max DOUBLE"
 POINTS = "point INT, lat DOUBLE, lon DOUBLE"
@@ -135,6 +136,22 @@ def test_links_and_affinity_with_posts_of_hundreds_of_tags(spark):
     assert_rows(tag_links(baskets), [(a, b, n) for (a, b), n in weights.items() if a < b and n > 1])
 
 
+def test_a_walk_without_broadcasts_leaves_the_baskets_in_place(spark, configure, monkeypatch):
+    sets = list(combinations(["#covid19", *(f"#{n}" for n in range(19))], 4))
+    baskets, shuffled = baskets_of(spark, sets), []
+    expected = rows(affinity_to(baskets, steps=6))
+
+    def store(step):
+        shuffled.append(shuffled_rows(step))
+        return materialize(step)
+
+    configure({**AS_IF_LARGE, "spark.tagatlas.hotKeyRows": 1_000_000})
+    monkeypatch.setattr("tagatlas.operators.tag_graph.materialize", store)
+    assert_rows(affinity_to(baskets, steps=6), expected)
+    memberships = 4 * len(sets)
+    assert 0 < sum(shuffled) < 6 * memberships
+
+
 def test_distances_follow_a_chain_to_its_end(spark, monkeypatch):
     monkeypatch.setattr("tagatlas.operators.tag_graph._LAYERS_PER_PLAN", 3)
     chain = ["#covid19", *(f"#{n}" for n in range(1, 8))]
