@@ -1,7 +1,7 @@
 """Hashtags described by the words that are used around them."""
 
 import math
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import TagRules, tags_of, words_of
 from tagatlas.learning.text import surprise
-from tagatlas.operators.joins import lookup, measure
+from tagatlas.operators.joins import Measured, can_broadcast, lookup, measure
 from tagatlas.operators.ranking import first_per_group
-from tagatlas.scratch import materialize, materialize_with
+from tagatlas.scratch import materialize, materialize_with, release
 from tagatlas.tasks import range_members, ship_library
 
 # Fewer posts than this say nothing about a word or tag.
@@ -22,28 +22,53 @@ MIN_POSTS = 5
 # A word is part of a tag's context if it is this much commoner there, and not just by chance.
 _MIN_LIFT = 1.5
 _MIN_SURPRISE = 6
-# A task compares two blocks of contexts, each of about this size at most.
-_BLOCK_BYTES = 32 << 20
+# No task gathers all posts of a tag that has more than this many, or this share of the corpus.
+_GATHERED_POSTS = 100_000
+_GATHERED_SHARE = 0.005
+# A task counts about this many meetings of a tag and a word, which it can do without spilling.
+_TASK_MEETINGS = 1_000_000
+# A task compares two blocks of contexts at a time, each of about this size at most.
+_BLOCK_BYTES = 16 << 20
+_TASKS_PER_BLOCK = 4
 _SIMILARITY_STEPS = 1_000_000
 
 
 class Corpus(NamedTuple):
-    """The distinct posts, stored with their ``tags`` and ``words``, and their number."""
+    """The distinct posts, stored with their ``tags`` and ``words``, and their number.
+
+    ``meetings`` is how often any tag stands in a post with any word.
+    """
 
     documents: DataFrame
     posts: int
+    meetings: int
+
+
+def _distinct(posts: DataFrame) -> DataFrame:
+    """The distinct rows. Unless very many ids are repeated, only those ids' texts are shuffled."""
+    keyed = posts.withColumn("key", F.xxhash64("post_id"))
+    repeated = measure(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if not can_broadcast(repeated):
+        return posts.distinct()
+    copies = lookup(keyed, repeated, "key", "left_semi").distinct()
+    return lookup(keyed, repeated, "key", "left_anti").union(copies).drop("key")
 
 
-def build_corpus(posts: DataFrame, rules: TagRules, *keep: str) -> Corpus:
-    """Split every distinct post once, and keep the ``keep`` columns with it."""
+def build_corpus(
+    posts: DataFrame, rules: TagRules, is_context: Callable[[Column], Column], *keep: str
+) -> Corpus:
+    """Split every distinct post once, and keep the ``keep`` columns with it.
+
+    ``is_context`` says which words may take part.
+    """
     tags = F.array_distinct(tags_of(F.col("text"), rules)).alias("tags")
+    words = F.filter(words_of(F.col("text")), is_context).alias("words")
     documents, totals = materialize_with(
-        posts.select("post_id", "text", *keep)
-        .distinct()
-        .select(*keep, tags, words_of(F.col("text")).alias("words")),
+        _distinct(posts.select("post_id", "text", *keep)).select(*keep, tags, words),
         posts=F.count("words"),
+        meetings=F.sum(F.array_size("tags").cast("long") * F.array_size("words")),
     )
-    return Corpus(documents, totals["posts"])
+    return Corpus(documents, totals["posts"], totals["meetings"] or 0)
 
 
 def _usage(corpus: Corpus, item: str, count: str) -> DataFrame:
@@ -51,53 +76,86 @@ def _usage(corpus: Corpus, item: str, count: str) -> DataFrame:
     return uses.groupBy(item).agg(F.count("*").alias(count)).where(F.col(count) >= MIN_POSTS)
 
 
-def tag_contexts(corpus: Corpus, is_context: Column) -> DataFrame:
+def _meetings(corpus: Corpus, tags: Measured) -> DataFrame:
+    """The ``count`` of posts per ``tag`` and ``word``; tags outside ``tags`` may be left out.
+
+    Most pairs occur once in a task, so counting them there would shuffle a row for nearly every
+    meeting. Instead, a post's words travel to its tag as one string. Only the commonest tags, whose
+    pairs do repeat, are counted where they are read.
+    """
+    most = min(_GATHERED_POSTS, _GATHERED_SHARE * corpus.posts)
+    commonest = measure(tags.frame.where(F.col("posts") > most))
+    tagged = corpus.documents.select(F.explode("tags").alias("tag"), "words")
+    in_place = lookup(tagged, commonest, "tag", "left_semi", uses="posts")
+    others = lookup(tagged, commonest, "tag", "left_anti", uses="posts")
+    if can_broadcast(tags):
+        others = lookup(others, tags, "tag", "left_semi")
+
+    cores = tagged.sparkSession.sparkContext.defaultParallelism
+    gathered = (
+        others.where(F.array_size("words") > 0)
+        .withColumn("words", F.concat_ws(" ", "words"))
+        .repartition(max(cores, math.ceil(corpus.meetings / _TASK_MEETINGS)), "tag")
+        .withColumn("words", F.split("words", " "))
+    )
+
+    def count(posts: DataFrame) -> DataFrame:
+        return posts.select("tag", F.explode("words").alias("word")).groupBy("tag", "word").count()
+
+    return count(in_place).union(count(gathered))
+
+
+def tag_contexts(corpus: Corpus) -> DataFrame:
     """Each ``tag`` that has enough ``posts`` as a unit vector: a ``weight`` per ``word``.
 
-    ``is_context`` says which words may take part. ``explained`` is the share of a word's posts that
-    go back to the tag, beyond what chance would give.
+    ``explained`` is the share of a word's posts that go back to the tag, beyond what chance would
+    give.
     """
     tags = measure(_usage(corpus, "tag", "posts"))
-    words = measure(_usage(corpus, "word", "word_posts").where(is_context))
-    tagged = corpus.documents.select(F.explode("tags").alias("tag"), "words")
-    pairs = lookup(tagged, tags, "tag", "left_semi", uses="posts")
-    pairs = pairs.select("tag", F.explode("words").alias("word"))
-    meetings = lookup(pairs, words, "word", "left_semi").groupBy("tag", "word").count()
+    words = measure(_usage(corpus, "word", "word_posts"))
+    meetings = materialize(_meetings(corpus, tags).where(F.col("count") > 1))
 
     hits, expected = F.col("count"), F.col("posts") / corpus.posts * F.col("word_posts")
     telling = materialize(
-        lookup(lookup(meetings.where(hits > 1), tags, "tag"), words, "word")
+        lookup(lookup(meetings, tags, "tag"), words, "word")
         .withColumn("surprise", surprise(hits, expected))
         .where((hits >= _MIN_LIFT * expected) & (F.col("surprise") >= _MIN_SURPRISE))
         .where(F.col("tag") != F.col("word"))
         .withColumn("explained", (hits - expected) / F.col("word_posts"))
     )
+    release(meetings, tags.frame, words.frame)
     lengths = telling.groupBy("tag").agg(F.sum("surprise").alias("squared_length"))
     weight = F.sqrt(F.col("surprise") / F.col("squared_length")).alias("weight")
     return lookup(telling, lengths, "tag").select("tag", "posts", "word", weight, "explained")
 
 
-def _best_matches(min_similarity: float, limit: int, tags: pa.Table) -> pa.Table:
-    """Each tag's ``limit`` most similar commoner ones among the tags of its ``partner`` block."""
-    tags = tags.sort_by([("posts", "descending"), ("tag", "descending")])
+def _best_matches(
+    block: pa.StructArray, partners: pa.StructArray, min_similarity: float, limit: int
+) -> pa.Table:
+    """For each tag of a block, the ``limit`` most similar commoner ones among the partners."""
+    tags = pa.Table.from_struct_array(pa.concat_arrays([block, partners]))
+    # The sort is stable, so a tag that is on both sides does not find itself among those ahead.
+    ranking = pc.sort_indices(tags, [("posts", "descending"), ("tag", "descending")])
+    tags, is_partner = tags.take(ranking), ranking.to_numpy() >= len(block)
+    partner_rows = np.flatnonzero(is_partner)
     by_name = pc.rank(tags["tag"]).to_numpy()
     contexts = tags["context"].combine_chunks()
     words, weights = contexts.flatten().flatten()
     words, weights = words.dictionary_encode().indices.to_numpy(), weights.to_numpy()
     owners = pc.list_parent_indices(contexts).to_numpy()
-    block, partner = (tags[name].to_numpy()[owners] for name in ("block", "partner"))
-
-    # Each word lists its tags block by block, commonest first, so a tag meets a prefix of a list.
-    lists = 2 * words.astype(np.int64)
-    places = (lists + (block > partner)) * len(tags) + owners
-    order = np.argsort(places)
-    places, listed_tags, listed_weights = places[order], owners[order], weights[order]
-    wanted = (lists + (partner > block)) * len(tags)
-    starts = np.searchsorted(places, wanted)
-    sizes = np.searchsorted(places, wanted + owners) - starts
-
-    found = [np.zeros((3, 0), dtype=np.int64)]
-    for tag, (first, last) in enumerate(pairwise(contexts.offsets.to_pylist())):
+
+    # Each word lists its partners, commonest first, so a tag meets a prefix of a list.
+    lists = words.astype(np.int64) * len(tags)
+    ahead = (is_partner.cumsum() - is_partner)[owners]
+    listed = np.flatnonzero(is_partner[owners])
+    listed = listed[np.argsort(words[listed], kind="stable")]
+    places, listed_tags, listed_weights = (lists + ahead)[listed], ahead[listed], weights[listed]
+    starts = np.searchsorted(places, lists)
+    sizes = np.searchsorted(places, lists + ahead) - starts
+
+    found, offsets = [np.zeros((3, 0), dtype=np.int64)], contexts.offsets.to_pylist()
+    for tag in np.flatnonzero(~is_partner).tolist():
+        first, last = offsets[tag : tag + 2]
         met = range_members(starts[first:last], sizes[first:last])
         others, own_weights = listed_tags[met], np.repeat(weights[first:last], sizes[first:last])
         sums = np.bincount(others, own_weights * listed_weights[met])
@@ -105,7 +163,7 @@ def _best_matches(min_similarity: float, limit: int, tags: pa.Table) -> pa.Table
         if len(near):
             steps = (sums[near] * _SIMILARITY_STEPS + 0.5).astype(np.int64)
             fits = (steps / _SIMILARITY_STEPS >= min_similarity) & (np.bincount(others)[near] > 1)
-            near, steps = near[fits], steps[fits]
+            near, steps = partner_rows[near[fits]], steps[fits]
             best = np.lexsort((by_name[near], -steps))[:limit]
             found.append([np.full(len(best), tag), near[best], steps[best]])
     own, related, steps = np.hstack(found)
@@ -120,31 +178,45 @@ def _best_matches(min_similarity: float, limit: int, tags: pa.Table) -> pa.Table
     )
 
 
+def _block_pairs(contexts: DataFrame) -> DataFrame:
+    """A row for every ``block`` of tags with every block of ``partners``, itself included.
+
+    The product is formed while the stored blocks are read, so their copies never reach a disk.
+    """
+    context = F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("context")
+    vectors = measure(contexts.groupBy("tag", "posts").agg(context))
+    cores = contexts.sparkSession.sparkContext.defaultParallelism
+    count = math.ceil(max(_TASKS_PER_BLOCK, cores / _TASKS_PER_BLOCK, vectors.size / _BLOCK_BYTES))
+    blocks = materialize(
+        vectors.frame.withColumn("number", F.pmod(F.xxhash64("tag"), count).cast("int"))
+        .repartitionById(count, "number")
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("tag", "posts", "context")).alias("block"))
+    )
+    release(vectors.frame)
+    # A task holds one block of the right side, and streams its share of the left side past it.
+    partners = blocks.select(F.col("block").alias("partners")).coalesce(_TASKS_PER_BLOCK)
+    held = blocks.repartitionById(count, "number").select("block")
+    return partners.crossJoin(held.hint("shuffle_replicate_nl"))
+
+
 def similar_tags(contexts: DataFrame, min_similarity: float, limit: int) -> DataFrame:
     """For each ``tag``, the commoner tags with the most similar contexts, by ``rank``.
 
     The search is exact: every pair that shares two or more words is compared in full. Tags are
-    dealt into blocks of bounded size, and every two blocks meet in a task that passes on only each
-    tag's best matches. So the pairs themselves are never shuffled or stored.
+    dealt into blocks of bounded size, and a block meets all others in a few tasks that pass on only
+    each tag's best matches. So what is shuffled or stored grows with the tags, not their pairs.
     """
-    spark = contexts.sparkSession
-    ship_library(spark)
-    context = F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("context")
-    vectors = measure(contexts.groupBy("tag", "posts").agg(context))
-    for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism)
-    blocks = max(for_all_cores, math.ceil(vectors.size / _BLOCK_BYTES))
-
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    matches = (
-        vectors.frame.withColumn("block", F.pmod(F.xxhash64("tag"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("task", (high * (high + 1) / 2 + low).cast("int"))
-        .repartitionById(math.comb(blocks + 1, 2), "task")
-        .groupBy("task")
-        .applyInArrow(
-            lambda tags: _best_matches(min_similarity, limit, tags),
-            "tag string, posts long, related_tag string, related_posts long, similarity double",
-        )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, partners in zip(batch["block"], batch["partners"]):
+                best = _best_matches(block.values, partners.values, min_similarity, limit)
+                yield from best.to_batches()
+
+    ship_library(contexts.sparkSession)
+    matches = _block_pairs(contexts).mapInArrow(
+        compare, "tag string, posts long, related_tag string, related_posts long, similarity double"
     )
     return first_per_group(matches, ["tag"], [F.desc("similarity"), "related_tag"], limit).select(
         "tag", "rank", "related_tag", "similarity", "posts", "related_posts"

@@ -2,15 +2,20 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules, canonical_tag
 from tagatlas.learning.contexts import build_corpus, similar_tags, tag_contexts
+from tagatlas.scratch import release, shuffles_released
 
 _MENTION_TAG_OR_LINK = "^@|#|://"
 
 
+def _is_context(word: Column) -> Column:
+    return ~word.rlike(_MENTION_TAG_OR_LINK)
+
+
 def related_tags(
     posts: DataFrame,
     limit: int = 3,
@@ -22,8 +27,10 @@ def related_tags(
     Every tag with a handful of posts takes part, however large the corpus is.
     The alias list is not applied, so pairs that are ``already_aliases`` show that the model works.
     """
-    corpus = build_corpus(posts, replace(rules, aliases=(), fold_case=True))
-    contexts = tag_contexts(corpus, ~F.col("word").rlike(_MENTION_TAG_OR_LINK))
-    pairs = similar_tags(contexts, min_similarity, limit)
+    with shuffles_released(posts.sparkSession):
+        corpus = build_corpus(posts, replace(rules, aliases=(), fold_case=True), _is_context)
+        contexts = tag_contexts(corpus)
+        release(corpus.documents)
+        pairs = similar_tags(contexts, min_similarity, limit)
     listed = canonical_tag(F.col("tag"), rules) == canonical_tag(F.col("related_tag"), rules)
     return pairs.withColumn("already_aliases", listed)

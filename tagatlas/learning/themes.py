@@ -9,7 +9,7 @@ has a hashtag or not.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules
@@ -18,7 +18,7 @@ from tagatlas.operators.components import connected_components
 from tagatlas.operators.joins import lookup, measure
 from tagatlas.operators.ranking import first_per_group
 from tagatlas.operators.subscriptions import region_index
-from tagatlas.scratch import materialize_with
+from tagatlas.scratch import materialize_with, shuffles_released
 
 _MENTION_OR_LINK = "^@|://"
 
@@ -44,11 +44,15 @@ def discover_themes(
     A theme's tags must have ``min_posts`` together, whatever the size of the corpus. The tracked
     subject runs through all themes, so its own tags are left out.
     """
-    corpus = build_corpus(posts, replace(rules, fold_case=True), "lat", "lon")
-    is_context = ~F.col("word").rlike(_MENTION_OR_LINK) & ~F.col("word").isin(list(rules.aliases))
-    contexts = tag_contexts(corpus, is_context).where(F.col("tag") != rules.anchor)
 
-    attachments = similar_tags(contexts, min_similarity, limit=1)
+    def is_context(word: Column) -> Column:
+        return ~word.rlike(_MENTION_OR_LINK) & ~word.isin(list(rules.aliases))
+
+    with shuffles_released(posts.sparkSession):
+        corpus = build_corpus(posts, replace(rules, fold_case=True), is_context, "lat", "lon")
+        contexts = tag_contexts(corpus).where(F.col("tag") != rules.anchor)
+        attachments = similar_tags(contexts, min_similarity, limit=1)
+
     groups = connected_components(attachments.withColumnsRenamed({"tag": "a", "related_tag": "b"}))
     tags = contexts.select("tag", "posts").distinct()
     tags = tags.join(groups.toDF("tag", "group"), "tag", "left")
