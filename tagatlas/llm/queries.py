@@ -148,13 +148,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses to repeated passages of 400 bytes, and a digest of what it keeps."""
-    return remove_repeated_passages(_texts(spark, folder)).select(
+    """What each document loses to repeated passages of 400 bytes, and a digest of what it keeps.
+
+    Its words in repeated passages of over 50 words are counted too, however few bytes those have.
+    """
+    return remove_repeated_passages(_texts(spark, folder), report_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )
 
 

@@ -9,6 +9,8 @@ that order with a long common prefix are the repeats.
 A hot seed is dealt out over many tasks. Each settles what repeats within its share and passes on
 one witness of every distinct window. The witnesses then meet in a further pass, in which the whole
 window is the seed. So no group is large, nothing is skipped, and bytes confirm every match.
+
+Passages that are measured in words are found by the same search, over fixed-width codes of words.
 """
 
 from functools import partial, reduce
@@ -31,10 +33,10 @@ from tagatlas.llm.arrays import (
     run_numbers,
 )
 from tagatlas.llm.suffix_sort import sorted_neighbours
-from tagatlas.llm.text import ROW_KEY, let, row_key, text_or_empty, unpack_record
+from tagatlas.llm.text import ROW_KEY, let, row_key, text_or_empty, unpack_record, words_of
 from tagatlas.llm.workers import map_groups, map_portions, with_computed
 from tagatlas.operators.joins import Measured, lookup, measure
-from tagatlas.scratch import materialize, materialize_with, release
+from tagatlas.scratch import materialize, materialize_with, release, shuffles_released
 
 _SPANS = "array<struct<start: long, end: long>>"
 # A piece is ``bytes`` of the document ``row`` from the place ``origin`` on.
@@ -43,10 +45,20 @@ _PIECE_FIELDS = f"row {ROW_KEY}, origin long"
 # Long texts are cut into overlapping pieces of this many windows, so also of no more anchors.
 _PIECE_WINDOWS = 1 << 17
 _SUFFIXES_AT_ONCE = 1 << 18
+_WORD_CODE_BYTES = 6
+
+
+def _word_codes(text: Column) -> Column:
+    """The hashes of a text's words, in ``_WORD_CODE_BYTES`` each."""
+
+    def digits(word: Column) -> Column:
+        return F.lpad(F.hex(F.xxhash64(word)), 2 * _WORD_CODE_BYTES, "0")
 
+    return F.unhex(F.array_join(F.transform(words_of(text), digits), ""))
 
-def _pieces(documents: DataFrame, window: int) -> DataFrame:
-    """The texts in pieces of bounded size; each window lies in exactly one piece."""
+
+def _pieces(documents: DataFrame, encoded: Column, window: int) -> DataFrame:
+    """The ``encoded`` texts in pieces of bounded size; each window lies in exactly one piece."""
 
     def cut(whole: Column) -> Column:
         def piece(origin: Column) -> Column:
@@ -58,7 +70,7 @@ def _pieces(documents: DataFrame, window: int) -> DataFrame:
         return F.when(last >= 0, F.transform(origins, piece))
 
     keyed = documents.select(row_key().alias("row"), "text")
-    return keyed.select("row", F.inline(let(text_or_empty().cast("binary"), cut)))
+    return keyed.select("row", F.inline(let(encoded, cut)))
 
 
 def _span_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int) -> pa.Array:
@@ -225,15 +237,19 @@ def _matches(ordered: DataFrame, anchoring: Anchoring) -> DataFrame:
     )
 
 
-def _merge_spans(rows: pa.RecordBatch) -> dict:
+def _merge_spans(unit: int, rows: pa.RecordBatch) -> dict:
     owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["found"]).to_numpy())
     starts, ends = (field.to_numpy() for field in rows["found"].flatten().flatten())
-    return {"spans": _span_lists(owners, starts, ends, len(rows))}
+    # A repeat may begin or end inside a unit, which is then no part of it.
+    return {"spans": _span_lists(owners, (starts + unit - 1) // unit, ends // unit, len(rows))}
 
 
-def _repeated_spans(documents: DataFrame, window: int, group_rows: int) -> Measured:
-    """The maximal repeated ``spans`` of each ``row`` that has any."""
-    pieces, found, steps = _pieces(documents, window), [], []
+def _repeated_spans(
+    documents: DataFrame, encoded: Column, unit: int, min_units: int, group_rows: int
+) -> Measured:
+    """The maximal repeated ``spans`` of each ``row`` that has any, in units of ``unit`` bytes."""
+    window = unit * min_units
+    pieces, found, steps = _pieces(documents, encoded, window), [], []
     for number in count():
         anchoring = Anchoring(window, window if number else max(1, window // 4), number)
         schema = f"{_PIECE_FIELDS}, seeds array<long>, spans {_SPANS}"
@@ -252,11 +268,30 @@ def _repeated_spans(documents: DataFrame, window: int, group_rows: int) -> Measu
         pieces = matches.where(F.col("bytes").isNotNull()).drop("end")
 
     rows = reduce(DataFrame.union, found).groupBy("row").agg(F.collect_set("span").alias("spans"))
-    spans = measure(with_computed(rows, _merge_spans, f"spans {_SPANS}", found=F.col("spans")))
+    merge = partial(_merge_spans, unit)
+    spans = measure(with_computed(rows, merge, f"spans {_SPANS}", found=F.col("spans")))
     release(*steps)
     return spans
 
 
+def _total_length(spans: Column) -> Column:
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+
+
+def _with_word_counts(
+    repeated: Measured, documents: DataFrame, min_words: int, group_rows: int
+) -> Measured:
+    """Add each row's number of repeated ``words``, so that one join brings both to the texts."""
+    codes = _word_codes(text_or_empty())
+    passages = _repeated_spans(documents, codes, _WORD_CODE_BYTES, min_words, group_rows)
+    counts = passages.frame.select("row", _total_length(F.col("spans")).alias("words"))
+    both = measure(repeated.frame.join(counts, "row", "full"))
+    release(repeated.frame, passages.frame)
+    return both
+
+
 def _without(content: Column, spans: Column) -> Column:
     """The bytes between the spans, joined."""
     starts = F.array_prepend(spans["end"], 0)
@@ -271,7 +306,10 @@ def _without(content: Column, spans: Column) -> Column:
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_bytes: int = 400, group_rows: int = 512
+    documents: DataFrame,
+    min_bytes: int = 400,
+    group_rows: int = 512,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Cut out every byte within a string of ``min_bytes`` that also starts at any other place.
 
@@ -280,21 +318,31 @@ def remove_repeated_passages(
     exclusive ``end``, from 0) and the binary ``kept_bytes``, since a cut may split a character.
     Null and short texts lose nothing. Repeated rows are copies of each other, whatever their ids.
     One sort holds about ``group_rows`` excerpts at most.
+
+    Many short words can repeat without reaching ``min_bytes``. With ``report_words``, a second
+    search adds ``n_repeated_words``: the words, removed or not, within a run of that many which
+    also starts at any other place. It ignores white space and compares words by 48-bit hashes.
     """
     if not (0 < min_bytes <= _PIECE_WINDOWS and group_rows > 1):
         raise ValueError(f"min_bytes must be from 1 to {_PIECE_WINDOWS}, and group_rows above 1")
+    if report_words is not None and not 0 < report_words * _WORD_CODE_BYTES <= _PIECE_WINDOWS:
+        raise ValueError(f"report_words must be from 1 to {_PIECE_WINDOWS // _WORD_CODE_BYTES}")
     rows = documents.select(row_key().alias("row"), F.struct("*").alias("record"))
     content = text_or_empty("record.text").cast("binary")
     spans = F.coalesce("spans", F.array())
-    removed = F.aggregate(
-        spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
-    )
-    repeated = _repeated_spans(documents, min_bytes, group_rows)
+    reported = []
+    with shuffles_released(documents.sparkSession):
+        encoded = text_or_empty().cast("binary")
+        repeated = _repeated_spans(documents, encoded, 1, min_bytes, group_rows)
+        if report_words:
+            repeated = _with_word_counts(repeated, documents, report_words, group_rows)
+            reported.append(F.coalesce("words", F.lit(0)).alias("n_repeated_words"))
     cut = lookup(rows, repeated, "row", "left", key_part=documents.select("doc_id")).select(
         "record",
         F.length(content).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _total_length(spans).alias("n_removed"),
         spans.alias("spans"),
         let(content, lambda whole: _without(whole, spans)).alias("kept_bytes"),
+        *reported,
     )
     return unpack_record(cut)

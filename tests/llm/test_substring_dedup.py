@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tagatlas.llm import queries
 from tagatlas.llm.substring_dedup import remove_repeated_passages
 from tagatlas.llm.suffix_sort import PRIME, sorted_neighbours
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, odd_rows, prose, words
 from tests.support import sample_folder
 
 COLUMNS = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes")
@@ -33,6 +33,16 @@ def by_counting_windows(rows, width: int) -> Counter:
     return expected
 
 
+def by_counting_word_windows(rows, width: int) -> Counter:
+    texts = [(doc_id, tuple(words(text))) for doc_id, text, *_ in rows]
+    seen = Counter(text[at : at + width] for _, text in texts for at in range(len(text)))
+    expected = Counter()
+    for doc_id, text in texts:
+        starts = (at for at in range(len(text) - width + 1) if seen[text[at : at + width]] > 1)
+        expected[doc_id, len({place for at in starts for place in range(at, at + width)})] += 1
+    return expected
+
+
 def check(spark, rows: list[tuple], width: int, **options) -> None:
     cut = remove_repeated_passages(documents(spark, rows), width, **options)
     found = bag(cut.withColumn("n_spans", F.size("spans")), *COLUMNS)
@@ -85,7 +95,42 @@ def test_an_empty_table(spark):
 def test_the_query_on_the_sample(spark):
     folder = sample_folder("sf0.001")
     texts = bag(queries.read(spark, folder, "documents"), "doc_id", "text")
+    repeated_words = dict(by_counting_word_windows(texts, 51).keys())
     assert set(bag(queries.passage_removals(spark, folder), "*")) == {
-        (*figures, hashlib.sha256(kept).hexdigest())
+        (*figures, hashlib.sha256(kept).hexdigest(), repeated_words[figures[0]])
         for *figures, kept in by_counting_windows(texts, 400)
     }
+
+
+def test_the_query_reports_over_50_repeated_words_that_are_too_short_to_remove(spark, tmp_path):
+    # The passages are made up for the test: 51 short words, 50 short words and 51 long words.
+    short, fewer, long = (
+        " ".join(f"{stem}{number}" for number in range(length))
+        for stem, length in [("a", 51), ("b", 50), ("lengthy", 51)]
+    )
+    texts = [f"one {short} two", short.replace(" ", " \n"), f"three {fewer} four", fewer]
+    texts += [long, f"five {long}", prose(9, 200)]
+    rows = [(number, text, "s") for number, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.passage_removals(spark, str(tmp_path))
+    assert sorted(bag(result, "doc_id", "n_removed", "n_repeated_words").elements()) == [
+        (0, 0, 51),
+        (1, 0, 51),
+        (2, 0, 0),
+        (3, 0, 0),
+        (4, len(long), 51),
+        (5, len(long), 51),
+        (6, 0, 0),
+    ]
+
+
+def test_repeated_words_in_odd_rows_and_around_a_changing_word(spark, as_if_large):
+    dice, before, after = Random(3), prose(10, 12), prose(11, 12)
+    texts = [" ".join(dice.choices("ab", k=dice.randrange(60))) for _ in range(60)]
+    texts += [f"{before} {number} {after}" for number in range(300)]
+    texts += ["x " * 12, "y " * 13, "p q r " * 20_000]
+    rows = odd_rows() + [(100 + n, text, "s") for n, text in enumerate(texts)]
+    cut = remove_repeated_passages(documents(spark, rows), group_rows=32, report_words=12)
+    assert bag(cut, "doc_id", "n_repeated_words") == by_counting_word_windows(rows, 12)
+    found = bag(cut.withColumn("n_spans", F.size("spans")), *COLUMNS)
+    assert found == by_counting_windows(rows, 400)
