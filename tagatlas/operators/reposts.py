trace_reposts: match whole and cut-off quotes in one pass

Symptom: trace_reposts read all posts three times, and more often once the quotes were too many to broadcast.
Evidence: On 813,500 posts it read 2,988,416 rows in 10 scans. The costliest stage read 1,627,000 of them: a union with a scan and a join of its own for each kind of quote.
Fix: Key every match by the repost's body, so one pass gives an original's whole text and its beginnings. Few bodies are broadcast as hashes; many are joined after grouping, which needs no pass to find hot keys. Only cut-off bodies carry the original's text.
Effect: at 1 GB of input CPU 408 -> 424 s, shuffle 1.30 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.38 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 189 -> 153 MB; at 6 GB of input CPU 1512 -> 1144 s, shuffle 7.78 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 19.14 -> 8.28 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 302 -> 284 MB; with hot keys, at 1 GB of input CPU 487 -> 461 s, shuffle 1.30 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.38 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 189 -> 153 MB.

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.functions.tags import DEFAULT_RULES, TagRules, tags_of
-from tagatlas.operators.joins import Measured, lookup, measure
+from tagatlas.operators.joins import Measured, can_broadcast, lookup, measure
 from tagatlas.scratch import materialize
 
 _REPOST_MARK = r"\ART @[A-Za-z0-9_]+: "
 _CUT_MARK = "…"
-_QUOTE = ["cut", "quoted"]
+
+
+def _is_cut(body: str) -> Column:
+    return F.col(body).endswith(_CUT_MARK)
 
 
 def _magnitude(text: str) -> Column:
@@ -22,27 +25,54 @@ def _head(text: str, magnitude: Column) -> Column:
     return F.xxhash64(F.left(text, length)).alias("head")
 
 
-def _as_quoted(originals: DataFrame, quotes: Measured) -> DataFrame:
-    """Each original with every whole or cut-off form in which some repost quotes it.
+def _cut_lengths(bodies: DataFrame) -> DataFrame:
+    """The ``lengths`` of what cut-off bodies quote, listed by its ``head``."""
+    quoted = F.left("body", F.length("body") - 1).alias("quoted")
+    cut_off = bodies.where(_is_cut("body") & (F.col("body") != _CUT_MARK)).select(quoted)
+    return cut_off.groupBy(_head("quoted", _magnitude("quoted"))).agg(
+        F.collect_set(F.length("quoted")).alias("lengths")
+    )
+
+
+def _as_quoted(originals: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Each original with every ``body``, whole or cut off, in which some repost may quote it.
 
     An original has as many beginnings as characters. So cut-off quotes are first listed under
     their longest beginning whose length is a power of two, of which an original has only a few,
     and only the lengths that are listed there are tried.
+
+    Only a cut-off body can lack tags, so the original's ``text`` is null beside any other.
     """
-    cut_off = quotes.frame.where(F.col("cut") & (F.col("quoted") != ""))
-    lengths = cut_off.groupBy(_head("quoted", _magnitude("quoted"))).agg(
-        F.collect_set(F.length("quoted")).alias("lengths")
-    )
-    heads = originals.withColumn("magnitude", F.explode(F.sequence(F.lit(0), _magnitude("text"))))
-    beginnings = (
-        lookup(heads.select("*", _head("text", F.col("magnitude"))), lengths, "head")
-        .withColumn("length", F.explode("lengths"))
-        .select(*originals.columns, F.lit(True), F.left("text", "length"))
+    lengths = measure(_cut_lengths(bodies))
+    heads = originals.withColumn("longest", _magnitude("text"))
+    heads = heads.withColumn("magnitude", F.explode(F.sequence(F.lit(0), "longest")))
+    # The whole text is tried in the same pass, as a null length that goes with the longest head.
+    with_whole = F.array_append(F.coalesce("lengths", F.array()), F.lit(None).cast("int"))
+    tried = F.when(F.col("magnitude") == F.col("longest"), with_whole).otherwise(F.col("lengths"))
+    body = F.coalesce(F.concat(F.left("text", "length"), F.lit(_CUT_MARK)), "text")
+    forms = (
+        lookup(heads.select("*", _head("text", F.col("magnitude"))), lengths, "head", "left")
+        .withColumn("length", F.explode(tried))
+        .select(*originals.columns, body.alias("body"))
+        .withColumn("text", F.when(_is_cut("body"), F.col("text")))
     )
-    whole = originals.select("*", F.lit(False).alias("cut"), F.col("text").alias("quoted"))
-    # A body of the mark alone has no beginning to go by, but it still equals such a text.
-    only_mark = originals.where(F.col("text") == _CUT_MARK).select("*", F.lit(True), F.lit(""))
-    return lookup(whole.union(beginnings).union(only_mark), quotes, _QUOTE, "left_semi")
+    # The tasks of a shuffle join hold sorted rows already, and should not sort these as well.
+    return forms if can_broadcast(lengths) else materialize(forms)
+
+
+def _first_originals(originals: DataFrame, bodies: Measured) -> DataFrame:
+    """The first ``original`` that each ``body`` matches."""
+    forms = _as_quoted(originals, bodies.frame)
+    first = F.min(F.struct("received_at", "post_id", "text")).alias("original")
+    if not can_broadcast(bodies):
+        # Grouping first leaves no hot key, so the originals need not be read again to find one.
+        firsts = forms.groupBy("body").agg(first)
+        return firsts.join(bodies.frame.hint("merge"), "body", "left_semi")
+    # Hashes keep the broadcast small. A collision only lets in a body that no repost asks for.
+    digest = F.xxhash64("body").alias("digest")
+    digests = bodies.reshaped(bodies.frame.select(digest))
+    matches = lookup(forms.select("*", digest), digests, "digest", "left_semi")
+    return matches.groupBy("body").agg(first)
 
 
 def trace_reposts(posts: DataFrame, rules: TagRules = DEFAULT_RULES) -> DataFrame:
@@ -53,20 +83,16 @@ def trace_reposts(posts: DataFrame, rules: TagRules = DEFAULT_RULES) -> DataFram
     """
     texts = posts.select("post_id", "received_at", "text")
     is_repost, body = F.col("text").rlike(_REPOST_MARK), F.regexp_replace("text", _REPOST_MARK, "")
-    cut = F.col("text").endswith(_CUT_MARK)
-    quoted = F.left(body, F.length(body) - cut.cast("int"))
-    reposts = texts.where(is_repost).distinct().withColumns({"cut": cut, "quoted": quoted})
-    reposts = materialize(reposts)
+    reposts = materialize(texts.where(is_repost).distinct().withColumn("body", body).drop("text"))
 
-    matches = _as_quoted(texts.where(~is_repost), measure(reposts.select(*_QUOTE).distinct()))
-    first = F.min(F.struct("received_at", "post_id", "text")).alias("original")
-    traced = lookup(reposts, matches.groupBy(*_QUOTE).agg(first), _QUOTE, "left")
+    firsts = _first_originals(texts.where(~is_repost), measure(reposts.select("body").distinct()))
+    traced = lookup(reposts, firsts, "body", "left")
 
     original = F.when(F.col("original.received_at") <= F.col("received_at"), F.col("original"))
-    lost = F.array_except(tags_of(original["text"], rules), tags_of(F.col("text"), rules))
+    lost = F.array_except(tags_of(original["text"], rules), tags_of(F.col("body"), rules))
     return traced.select(
         "post_id",
-        "cut",
+        _is_cut("body").alias("cut"),
         original["post_id"].alias("original_id"),
         F.nullif(F.array_join(F.sort_array(lost), " "), F.lit("")).alias("recovered_tags"),
     )
