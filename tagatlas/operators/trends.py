sliding_counts: keep a tag's overlapping windows in one task

Symptom: sliding_counts wrote and read 100 MB of shuffle for 14 MB of text lines.
Evidence: Both sums were partitioned by window, which scattered the six copies of every ten-second count: 8 MB of counts became 50 MB in the batch, and 42 MB again when the log was added up.
Fix: Partition by region and tag. A batch shuffles only its ten-second counts and makes the windows afterwards from a running sum. The log holds the same rows as before; it is added up by tag and hour, where neighbouring windows compress well.
Effect: at 1 GB of input CPU 309 -> 324 s, shuffle 0.98 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 277 -> 134 MB; at 6 GB of input CPU 954 -> 707 s, shuffle 3.96 -> 1.37 GB, spill 1.34 -> 0.00 GB, read 1.58 -> 1.01 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 300 -> 288 s, shuffle 0.98 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 277 -> 134 MB.

@@ -35,18 +35,39 @@ def tumbling_counts(
     return count_tags(tags, [*by, floor_time(time, size).alias("window_start")])
 
 
+def _next_start(second: Column, slide: int) -> Column:
+    """The first multiple of ``slide`` after a second since the epoch."""
+    return second - F.pmod(second, F.lit(slide)) + slide
+
+
 def sliding_counts(
     tags: DataFrame, time: str, size: int, slide: int, by: Sequence[str] = REGION
 ) -> DataFrame:
     """Count occurrences in windows of ``size`` seconds, one of which starts every ``slide``.
 
     Occurrences are first counted in the short panes that the windows share, and only those counts
-    are copied to the overlapping windows.
+    are shuffled, so even a hot tag has one row per pane. A running sum adds each pane at the first
+    window that holds it and subtracts it after the last; the windows in between repeat that sum.
     """
-    panes = tumbling_counts(tags, time, by, math.gcd(size, slide))
-    window = F.window("window_start", f"{size} seconds", f"{slide} seconds")
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return sum_counts(panes, [*by, window]).select(*by, *bounds, "tag", "n")
+    if not 0 < slide <= size:
+        raise ValueError(f"the slide must be from 1 to the size of {size} seconds, not {slide}")
+    panes = tumbling_counts(tags, time, by, math.gcd(size, slide)).repartition(*by, "tag")
+    pane, n = F.unix_seconds("window_start"), F.col("n")
+    change = F.stack(F.lit(2), _next_start(pane - size, slide), n, _next_start(pane, slide), -n)
+    history = Window.partitionBy(*by, "tag").orderBy("since")
+    sums = (
+        panes.select(*by, "tag", change.alias("since", "n"))
+        .withColumns({"n": F.sum(n).over(history), "until": F.lead("since").over(history)})
+        .where((n > 0) & (F.col("since") < F.col("until")))
+    )
+    starts = F.explode(F.sequence("since", F.col("until") - slide, F.lit(slide)))
+    return sums.withColumn("start", starts).select(
+        *by,
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + size).alias("window_end"),
+        "tag",
+        "n",
+    )
 
 
 def most_used_first() -> list[Column]:

@@ -17,6 +17,7 @@ from tagatlas.functions.times import (
     floor_time,
     hour_number,
     is_late,
+    shift_time,
     utc_day,
 )
 from tagatlas.operators.stored import usable
@@ -24,6 +25,7 @@ from tagatlas.operators.subscriptions import LANGUAGES, region_index, regional_t
 from tagatlas.operators.tags import explode_tags
 from tagatlas.operators.trends import REGION, sliding_counts, sum_counts, top_tags, tumbling_counts
 from tagatlas.scratch import materialize_with
+from tagatlas.session import shuffle_partitions
 from tagatlas.sinks.layout import BatchId, labels_present
 from tagatlas.sinks.log import BatchLog
 from tagatlas.sinks.table import Table, summing
@@ -223,7 +225,16 @@ class SlidingCounts(LineJob):
         self.counts.append(sliding_counts(rows, "received_at", self._size, self._slide), batch)
 
     def result(self) -> DataFrame:
-        return sum_counts(self.counts.read(), ["abbr", "window_start", "window_end"])
+        # A tag's neighbouring windows compress well if they are shuffled together, and with their
+        # size in place of their end. Dealing them by the hour still spreads a hot tag.
+        size = F.unix_seconds("window_end") - F.unix_seconds("window_start")
+        rows = self.counts.read().withColumns({"hour": hour_number("window_start"), "size": size})
+        # The partial and the final sum share a task, which therefore gets half the usual rows.
+        tasks = 2 * shuffle_partitions(rows.sparkSession)
+        dealt = rows.repartition(tasks, "abbr", "hour", "tag")
+        end = shift_time("window_start", F.col("size")).alias("window_end")
+        totals = sum_counts(dealt, ["abbr", "hour", "window_start", "size"])
+        return totals.select("abbr", "window_start", end, "tag", "n")
 
 
 class WindowPreview(LineJob):
