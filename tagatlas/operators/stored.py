rollup_stored_counts: make the country's rows after shuffling

Symptom: rollup_stored_counts wrote and read 62 MB of shuffle for 3 MB of stored counts.
Evidence: Grouping sets doubled the rows before the first shuffle (610,397 read, 1,191,141 shuffled, 28 MB), and both levels were shuffled again by day (19 MB) and for the write (15 MB).
Fix: Shuffle only the regions' window sums, by day and tag, and make both levels in that task. Repeats are still summed first, so a hot tag brings a task at most one row per region and window of a day. The table is still written by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 230 -> 215 s, shuffle 0.55 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 102 MB; at 6 GB of input CPU 517 -> 425 s, shuffle 2.77 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.29 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 210 -> 217 s, shuffle 0.48 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 102 MB.

@@ -1,11 +1,12 @@
 """Reading and upkeep of stored window counts: ``abbr, window_start, tag, n``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.common import sum_if
 from tagatlas.functions.times import utc_day
 from tagatlas.operators.trends import sum_counts
+from tagatlas.session import shuffle_partitions
 
 WINDOW_KEY = ("abbr", "window_start", "tag")
 
@@ -66,15 +67,26 @@ def upsert_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def daily_rollup(counts: DataFrame) -> DataFrame:
-    """Daily sums, active windows and window peaks per tag, for each region and for the country."""
-    window = ["window_start", "tag"]
-    level = F.when(F.grouping("abbr") == 1, "country").otherwise("region").alias("level")
+    """Daily sums, active windows and window peaks per tag, for each region and for the country.
+
+    Both levels are made in the task that holds a tag's day. Repeated rows are summed before they
+    go there, so even a hot tag brings it at most one row per region and window of that day.
+    """
+    regional = sum_counts(usable(counts), ["abbr", "window_start"])
+    # These tasks both sort and sum, so adaptive execution is not left to merge them into few.
+    tasks = shuffle_partitions(counts.sparkSession)
+    days = regional.withColumn("day", utc_day("window_start")).repartition(tasks, "day", "tag")
+
+    # The first region of each window also carries the country's sum.
+    window = Window.partitionBy("day", "tag", "window_start")
+    is_first = F.col("abbr").eqNullSafe(F.min("abbr").over(window))
+    region = F.lit("region"), F.coalesce("abbr", F.lit("*")), "n"
+    country = F.lit("country"), F.lit("*"), "country_n"
     per_window = (
-        usable(counts)
-        .groupingSets([["abbr", *window], window], "abbr", *window)
-        .agg(level, F.sum("n").alias("n"))
+        days.withColumn("country_n", F.when(is_first, F.sum("n").over(window)))
+        .select("day", "tag", F.stack(F.lit(2), *region, *country).alias("level", "abbr", "n"))
+        .where(F.col("n").isNotNull())
     )
-    abbr = F.coalesce("abbr", F.lit("*")).alias("abbr")
-    return per_window.groupBy("level", abbr, utc_day("window_start").alias("day"), "tag").agg(
+    return per_window.groupBy("level", "abbr", "day", "tag").agg(
         F.sum("n").alias("n"), F.count("*").alias("windows"), F.max("n").alias("peak")
     )
